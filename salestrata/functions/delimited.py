@@ -25,19 +25,19 @@ def has_sound_quoting(line: Column) -> Column:
     return ~line.contains('"') | line.rlike(_SOUND_LINE)
 
 
-def raw_fields(line: Column) -> Column:
-    """The line's fields as written, quotes and empty trailing fields included."""
-    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ",", -1))
-
-
-def unquote(field: Column) -> Column:
-    """The text that a raw field stands for."""
+def _unquote(field: Column) -> Column:
     quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def field_value(field: Column) -> Column:
-    """The text that a raw field stands for, null if that is empty."""
-    return F.when(~field.isin("", '""'), unquote(field))
+def split_fields(line: Column) -> Column:
+    """The text of each of the line's fields, without its quoting; empty trailing fields count."""
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    unquoted = F.transform(as_written, _unquote)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ",", -1))
+
+
+def null_if_empty(field: Column) -> Column:
+    """The value that a field stands for: its text, or null if it has none."""
+    return F.when(field != "", field)

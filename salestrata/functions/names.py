@@ -5,6 +5,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from salestrata.schemas import WORD_BREAK
+
 
 def first_name(name: Column) -> Column:
     """The text before the first space (U+0020): the whole name if there is none."""
@@ -43,8 +45,7 @@ def plain_column_name(header: Column) -> Column:
 
 def snake_column_name(header: Column) -> Column:
     """The stricter rule: ASCII words, split at case changes too, joined by single underscores."""
-    separated = F.regexp_replace(header, "(?<=[a-z])(?=[A-Z])|[^A-Za-z0-9]+", "_")
-    return F.lower(F.btrim(separated, F.lit("_")))
+    return F.lower(F.btrim(F.regexp_replace(header, WORD_BREAK, "_"), F.lit("_")))
 
 
 def bare_column_name(header: Column) -> Column:

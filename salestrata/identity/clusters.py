@@ -9,6 +9,12 @@ from salestrata.operators.skew import lookup
 from salestrata.storage.workspace import materialize, measure
 
 
+def count_spellings(lines: DataFrame) -> DataFrame:
+    """Each name and postal code that an account has used, with the ``count`` of its lines."""
+    spelling = ["customer_id", "postal_code", "customer_name"]
+    return with_key(lines, "customer_id").groupBy(*spelling).count()
+
+
 def with_clusters(accounts: DataFrame, links: DataFrame, **totals: Column) -> DataFrame:
     """Give each account its cluster's least account id, its size and any further aggregates.
 
@@ -36,8 +42,8 @@ def account_clusters(lines: DataFrame) -> DataFrame:
     """
     signature = ["postal_code", "name"]
     name = F.replace(F.lower("customer_name"), F.lit(" ")).alias("name")
-    spellings = with_key(lines, "customer_id").groupBy("customer_id", "postal_code", "customer_name")
-    spellings = materialize(spellings.count().select("customer_id", "postal_code", name, "count"))
+    spellings = count_spellings(lines).select("customer_id", "postal_code", name, "count")
+    spellings = materialize(spellings)
 
     signed = spellings.where((F.col("postal_code") != "") & (F.col("name") != ""))
     holders = signed.groupBy(*signature).agg(

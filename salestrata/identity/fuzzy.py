@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.functions.names import name_words
-from salestrata.identity.clusters import with_clusters
-from salestrata.operators.dedup import with_key
+from salestrata.identity.clusters import count_spellings, with_clusters
 from salestrata.operators.skew import lookup
 from salestrata.storage.workspace import materialize, measure
 
@@ -55,25 +54,51 @@ def _forms(names: DataFrame) -> DataFrame:
     )
 
 
+def _shared_forms(names: DataFrame) -> DataFrame:
+    """Leave out the forms, by far the most, that one account has to itself.
+
+    They are told by an aggregation on numbers alone, which is much cheaper than one on text.
+    """
+    forms = materialize(_forms(names)).withColumn("place", F.xxhash64(*_FORM))
+    account = F.xxhash64("customer_id")
+    places = forms.groupBy("place").agg((F.min(account) != F.max(account)).alias("several"))
+    shared = lookup(forms, measure(places.where("several")), ["place"]).where("several")
+    return materialize(shared.drop("place", "several"))
+
+
 def _links(names: DataFrame) -> DataFrame:
     """Link every account that has a form to that form's hub, with the rule that justifies it."""
-    forms = materialize(_forms(names))
+    forms = _shared_forms(names)
     rule = F.col("rule")
     longer_name = F.when(rule == _SHORTENED, F.col("name"))
     groups = forms.groupBy(*_FORM).agg(
         F.min(F.struct("rule", "customer_id", "name")).alias("hub"),
-        (F.min("customer_id") != F.max("customer_id")).alias("shared"),
         (F.min(longer_name) == F.max(longer_name)).alias("unambiguous"),
     )
-    hubs = measure(groups.where(F.col("shared") & (F.col("hub.rule") != _SHORTENED)))
+    hubs = measure(groups.where(F.col("hub.rule") != _SHORTENED))
 
     # "J. Doe" is Jane Doe only if someone is written "J. Doe" and there is no John Doe as well.
     credible = (rule != _SHORTENED) | ((F.col("hub.rule") == _WHOLE) & F.col("unambiguous"))
     evidence = F.when(F.col("name") == F.col("hub.name"), _WHOLE).otherwise(rule)
-    return (
-        lookup(forms, hubs, _FORM)
-        .where(credible & (F.col("customer_id") != F.col("hub.customer_id")))
-        .select(F.col("hub.customer_id").alias("a"), F.col("customer_id").alias("b"), evidence.alias("rule"))
+    hub, account = F.col("hub.customer_id"), F.col("customer_id")
+    linked = lookup(forms, hubs, _FORM).where(credible & (account != hub))
+    return linked.select(hub.alias("a"), account.alias("b"), evidence.alias("rule"))
+
+
+def _strongest_rules(links: DataFrame) -> DataFrame:
+    ends = links.select(F.explode(F.array("a", "b")).alias("customer_id"), "rule")
+    strongest = F.get(F.lit(list(RULES)), F.min("rule"))
+    return ends.groupBy("customer_id").agg(strongest.alias("match_rule"))
+
+
+def _usual_names(spellings: DataFrame) -> DataFrame:
+    """Each account's lines, and the name that it has used most."""
+    uses = spellings.groupBy("customer_id", "customer_name", "named").agg(
+        F.sum("count").alias("lines")
+    )
+    usual = F.min(F.when(F.col("named"), F.struct(-F.col("lines"), "customer_name")))
+    return uses.groupBy("customer_id").agg(
+        usual["customer_name"].alias("customer_name"), F.sum("lines").alias("line_count")
     )
 
 
@@ -92,21 +117,12 @@ def match_accounts(lines: DataFrame) -> DataFrame:
     One-word names match only if equal. Matches chain. ``person_id`` is the least account id of the
     person, ``customer_name`` the account's most used name and ``match_rule`` its strongest link.
     """
-    spellings = with_key(lines, "customer_id").groupBy("customer_id", "postal_code", "customer_name")
-    spellings = materialize(spellings.count().withColumn("words", name_words(F.col("customer_name"))))
-    named = F.size("words") > 0
-    links = materialize(_links(spellings.where(named & (F.trim("postal_code") != ""))).distinct())
-
-    ends = links.select(F.explode(F.array("a", "b")).alias("customer_id"), "rule")
-    rules = ends.groupBy("customer_id").agg(F.get(F.lit(list(RULES)), F.min("rule")).alias("match_rule"))
-    uses = spellings.groupBy("customer_id", "customer_name", named.alias("named")).agg(
-        F.sum("count").alias("lines")
-    )
-    usual = F.min(F.when(F.col("named"), F.struct(-F.col("lines"), "customer_name")))
-    accounts = uses.groupBy("customer_id").agg(
-        usual["customer_name"].alias("customer_name"), F.sum("lines").alias("line_count")
-    )
-    people = with_clusters(accounts.join(rules, "customer_id"), links, person_lines=F.sum("line_count"))
+    spellings = count_spellings(lines).withColumn("words", name_words(F.col("customer_name")))
+    spellings = materialize(spellings).withColumn("named", F.size("words") > 0)
+    names = spellings.where(F.col("named") & (F.trim("postal_code") != ""))
+    links = materialize(_links(names).distinct())
+    accounts = _usual_names(spellings).join(_strongest_rules(links), "customer_id")
+    people = with_clusters(accounts, links, person_lines=F.sum("line_count"))
     return people.select(
         "customer_id",
         "customer_name",

@@ -8,14 +8,20 @@ from salestrata.identity.clusters import account_clusters
 from salestrata.identity.conflicts import conflicting_details
 from salestrata.identity.fuzzy import match_accounts
 from salestrata.jobs.defaults import OPEN_END, RUN_AT, new_table, standing_table
-from salestrata.operators.activity import month_end_activity, order_activity, split_names
+from salestrata.operators.activity import (
+    ACTIVITY_COUNTS,
+    month_end_activity,
+    order_activity,
+    split_names,
+)
 from salestrata.operators.conform import BY_MONTH, with_folders, with_typed_dates
 from salestrata.operators.merge import Versioning
 from salestrata.operators.versions import versions_from_latest_lines
 from salestrata.plans.gold_customer import refresh_activity, refresh_gold_customer
 from salestrata.plans.upsert import upsert_latest
-from salestrata.schemas import CUSTOMER_DETAILS, CUSTOMER_GROUP, EDIT_ORDER
+from salestrata.schemas import COUNTED_COLUMNS, CUSTOMER_DETAILS, CUSTOMER_GROUP, EDIT_ORDER
 from salestrata.sources.inputs import Inputs
+from salestrata.storage.workspace import fresh_folder
 
 ACCOUNTS = Versioning("customer_id", CUSTOMER_DETAILS, CUSTOMER_DETAILS, OPEN_END)
 
@@ -39,22 +45,23 @@ def customer_activity_distinct_orders(spark: SparkSession, data_dir: str) -> Dat
     return order_activity(Inputs(spark, data_dir).lines())
 
 
-def customer_activity_backfill(spark: SparkSession, data_dir: str, *, months: int = 12) -> DataFrame:
+def customer_activity_backfill(
+    spark: SparkSession, data_dir: str, *, months: int = 12
+) -> DataFrame:
     """Customer activity as it stood at each of the latest month ends, for trend reports."""
     return month_end_activity(Inputs(spark, data_dir).lines(), months)
 
 
 def gold_customer_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store customer activity, then bring it up to date from the months that updates touch."""
-    inputs = Inputs(spark, data_dir)
-    counted = ["row_id", "order_id", "order_date", *CUSTOMER_GROUP]
-    lines, activity = new_table(spark, "counted_lines", BY_MONTH), new_table(spark, "activity")
-    lines.publish(with_folders(inputs.lines().select(counted), BY_MONTH))
-    refresh_activity(lines, activity)
-
-    upsert_latest(with_typed_dates(inputs.updates()).select(*counted, *EDIT_ORDER), lines, "row_id")
-    refresh_activity(lines, activity)
-    return activity.read()
+    """Store customer activity, then correct it by the updated months and the moved windows."""
+    inputs, location = Inputs(spark, data_dir), fresh_folder(spark, "activity")
+    columns = ["row_id", *COUNTED_COLUMNS]
+    lines = new_table(spark, "counted_lines", BY_MONTH)
+    lines.publish(with_folders(inputs.lines().select(columns), BY_MONTH))
+    refresh_activity(lines, location)
+
+    upsert_latest(with_typed_dates(inputs.updates().select(*columns, *EDIT_ORDER)), lines, "row_id")
+    return refresh_activity(lines, location).read().select(*CUSTOMER_GROUP, *ACTIVITY_COUNTS)
 
 
 def customer_history_from_extracts(

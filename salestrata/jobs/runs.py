@@ -16,6 +16,7 @@ from salestrata.sources.exports import ExportFolder, extract_days, run_instant
 from salestrata.sources.inputs import Inputs
 from salestrata.sources.landing import Landing
 from salestrata.storage import files
+from salestrata.storage.table import Table
 from salestrata.storage.workspace import fresh_folder, materialize
 
 
@@ -62,7 +63,7 @@ def daily_run_restart(
     """
     inputs, root = Inputs(spark, data_dir), fresh_folder(spark, "restart_drill")
     settings = Settings.under(root, Landing(f"{root}/landing"), BY_MONTH, versioning=ORDERS)
-    adopt_history(inputs.history(), open_layer(spark, settings, "gold_sales"))
+    adopt_history(inputs.history(), Table(spark, settings.tables["gold_sales"].location))
 
     def as_readers_see_it(stage: str) -> DataFrame:
         history = open_layer(spark, settings, "gold_sales").read()

@@ -37,8 +37,9 @@ def silver_to_gold_sales(
     spark: SparkSession, data_dir: str, *, run_at: datetime = RUN_AT
 ) -> DataFrame:
     """Merge today's orders into the stored history and republish it in folders by order day."""
-    inputs, gold = Inputs(spark, data_dir), standing_table(spark, "gold_sales", BY_DAY)
-    adopt_history(inputs.history(), gold)
+    inputs, existing = Inputs(spark, data_dir), standing_table(spark, "gold_sales")
+    adopt_history(inputs.history(), existing)
+    gold = Table(spark, existing.location, BY_DAY)
     merge_gold_sales(inputs.lines(), gold, run_at, ORDERS)
     return read_history(gold)
 

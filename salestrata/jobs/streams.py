@@ -1,13 +1,17 @@
 """The streams, fed from the stored inputs in waves, with a stop and a restart between waves."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from salestrata.functions.dates import parse_date
 from salestrata.jobs.defaults import ORDERS
+from salestrata.operators.activity import ACTIVITY_COUNTS
 from salestrata.operators.skew import lookup
 from salestrata.plans.gold_sales import read_history
-from salestrata.schemas import VERSION_COLUMNS
+from salestrata.schemas import COUNTED_COLUMNS, CUSTOMER_GROUP, VERSION_COLUMNS
 from salestrata.sources.archive import restore_files
 from salestrata.sources.inputs import Inputs
 from salestrata.sources.landing import Landing, stream_csv
@@ -15,54 +19,66 @@ from salestrata.storage.table import Table
 from salestrata.storage.workspace import fresh_folder, measure
 from salestrata.streaming.batches import drain, in_waves, replay
 from salestrata.streaming.bronze import append_to_bronze, read_streamed_bronze
-from salestrata.streaming.gold import keep_customer_activity, keep_sales_history
+from salestrata.streaming.gold import (
+    EXPORTED_ORDER_COLUMNS,
+    keep_customer_activity,
+    keep_sales_history,
+)
 from salestrata.streaming.updates import (
     CURRENT_ORDER_COLUMNS,
+    MONITORED_COLUMNS,
     keep_change_table,
     keep_current_orders,
     keep_hourly_counts,
 )
 
+_Keeper = Callable[[DataFrame, str], DataStreamWriter]
+
 
 def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append landing CSV files to bronze in the order of their arrival, each exactly once."""
     archive, root = Inputs(spark, data_dir).archive(), fresh_folder(spark, "streamed_bronze")
     landing, bronze = Landing(f"{root}/landing"), f"{root}/bronze"
-    arrivals = archive.groupBy("file_name").agg(F.unix_seconds(F.min("arrived_at")).alias("arrival"))
-    for wave in in_waves(lookup(archive, measure(arrivals), ["file_name"]), F.col("arrival")):
+    arrival = F.unix_seconds(F.min("arrived_at")).alias("arrival")
+    arrivals = measure(archive.groupBy("file_name").agg(arrival))
+    for wave in in_waves(lookup(archive, arrivals, ["file_name"]), F.col("arrival")):
         restore_files(wave, landing.folder)
         drain(append_to_bronze(stream_csv(spark, landing), bronze), f"{root}/checkpoint")
     return read_streamed_bronze(spark, bronze)
 
 
-def _fed_by_updates(spark: SparkSession, data_dir: str, name: str, keep) -> DataFrame:
-    location = fresh_folder(spark, name)
-    delivery = F.unix_seconds("delivered_at")
-    replay(Inputs(spark, data_dir).updates(), delivery, lambda stream: keep(stream, location))
-    return Table(spark, location).read()
+def _kept_by(keep: _Keeper, rows: DataFrame, position: Column, name: str) -> DataFrame:
+    """The table that a stream has left after all the rows were replayed to it."""
+    location = fresh_folder(rows.sparkSession, name)
+    replay(rows, position, lambda stream: keep(stream, location))
+    return Table(rows.sparkSession, location).read()
 
 
 def stream_updates_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each line update once in a typed change table, despite retries and restarts."""
-    return _fed_by_updates(spark, data_dir, "line_changes", keep_change_table)
+    updates = Inputs(spark, data_dir).updates()
+    return _kept_by(keep_change_table, updates, F.unix_seconds("delivered_at"), "line_changes")
 
 
 def stream_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each order's latest shipping details; late messages never overwrite newer ones."""
-    orders = _fed_by_updates(spark, data_dir, "current_orders", keep_current_orders)
+    updates = Inputs(spark, data_dir).updates().select(*CURRENT_ORDER_COLUMNS, "delivered_at")
+    orders = _kept_by(keep_current_orders, updates, F.unix_seconds("delivered_at"), "orders")
     return orders.select(*CURRENT_ORDER_COLUMNS)
 
 
 def stream_hourly_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count update messages per hour of editing and ship mode, and how late they were delivered."""
-    return _fed_by_updates(spark, data_dir, "hourly_counts", keep_hourly_counts).drop("change_day")
+    updates = Inputs(spark, data_dir).updates().select(*MONITORED_COLUMNS)
+    counts = _kept_by(keep_hourly_counts, updates, F.unix_seconds("delivered_at"), "hourly_counts")
+    return counts.drop("change_day")
 
 
 def stream_gold_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each daily export into gold sales as it arrives, with no version made twice."""
     location = fresh_folder(spark, "streamed_gold_sales")
     replay(
-        Inputs(spark, data_dir).extracts(),
+        Inputs(spark, data_dir).extracts().select(*EXPORTED_ORDER_COLUMNS),
         F.unix_date("extract_date"),
         lambda stream: keep_sales_history(stream, location, ORDERS),
     )
@@ -71,10 +87,7 @@ def stream_gold_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gold_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep customer activity current while lines stream in and the latest order day moves on."""
-    location = fresh_folder(spark, "streamed_activity")
-    replay(
-        Inputs(spark, data_dir).bronze(),
-        F.unix_date(parse_date(F.col("order_date"))),
-        lambda stream: keep_customer_activity(stream, location),
-    )
-    return Table(spark, location).read()
+    lines = Inputs(spark, data_dir).bronze().select(*COUNTED_COLUMNS)
+    order_day = F.unix_date(parse_date(F.col("order_date")))
+    activity = _kept_by(keep_customer_activity, lines, order_day, "streamed_activity")
+    return activity.select(*CUSTOMER_GROUP, *ACTIVITY_COUNTS)

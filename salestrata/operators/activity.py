@@ -31,7 +31,8 @@ def _sum_if(condition: Column, weight: Column) -> Column:
     return F.sum(F.when(condition, weight).otherwise(0))
 
 
-def _one_per_order_line() -> Column:
+def one_per_order_line() -> Column:
+    """What a line adds to a count: one if it has an order id."""
     return F.col("order_id").isNotNull().cast("long")
 
 
@@ -49,7 +50,7 @@ def _count_in_windows(
 
 def line_activity(lines: DataFrame, key: Sequence[str] = CUSTOMER_GROUP) -> DataFrame:
     """Per key, the lines with an order id in each window. Undated lines count in the total only."""
-    return _count_in_windows(lines, key, _one_per_order_line(), lines)
+    return _count_in_windows(lines, key, one_per_order_line(), lines)
 
 
 def order_activity(lines: DataFrame, key: Sequence[str] = CUSTOMER_GROUP) -> DataFrame:
@@ -58,31 +59,7 @@ def order_activity(lines: DataFrame, key: Sequence[str] = CUSTOMER_GROUP) -> Dat
     All windows end on the same day, so an order is in a window exactly if its latest line is.
     """
     orders = lines.groupBy(*key, "order_id").agg(F.max("order_date").alias("order_date"))
-    return _count_in_windows(orders, key, _one_per_order_line(), lines)
-
-
-def daily_ledger(lines: DataFrame) -> DataFrame:
-    """Lines per customer group and order day: all that is needed to move the windows later."""
-    days = lines.groupBy(*CUSTOMER_GROUP, "order_date")
-    return days.agg(F.count("order_id").alias("line_count"))
-
-
-def add_to_ledger(ledger: DataFrame, additions: DataFrame) -> DataFrame:
-    """Add two ledgers, folding the days that have left all windows into the undated row.
-
-    As long as lines are only added, the latest day never moves back, so those days can't matter
-    again. A customer group thus keeps about a year of rows, however long the ledger is used.
-    """
-    oldest_needed = ledger.select(window_starts(F.max("order_date"))["12m"]).scalar()
-    day = F.col("order_date")
-    folded = ledger.withColumn("order_date", F.when(day >= oldest_needed, day))
-    days = folded.unionByName(additions).groupBy(*CUSTOMER_GROUP, "order_date")
-    return days.agg(F.sum("line_count").alias("line_count"))
-
-
-def ledger_activity(ledger: DataFrame) -> DataFrame:
-    """What ``line_activity`` gives for the lines behind a ledger."""
-    return _count_in_windows(ledger, CUSTOMER_GROUP, F.col("line_count"), ledger)
+    return _count_in_windows(orders, key, one_per_order_line(), lines)
 
 
 def month_end_activity(lines: DataFrame, months: int = 12) -> DataFrame:
@@ -93,7 +70,7 @@ def month_end_activity(lines: DataFrame, months: int = 12) -> DataFrame:
     ends = [F.last_day(F.add_months(F.max("order_date"), -back)) for back in range(months)]
     bounds = F.array(*[F.struct(end.alias("as_of"), *_starts(end)) for end in ends])
     calendar = lines.select(bounds).scalar()
-    day, line = F.col("order_date"), _one_per_order_line()
+    day, line = F.col("order_date"), one_per_order_line()
 
     def snapshot(back: int) -> Column:
         month = F.col("calendar")[back]

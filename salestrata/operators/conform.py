@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from salestrata.functions.dates import (
     parse_date,
     recover_date,
 )
-from salestrata.schemas import DATE_COLUMNS, plain_name
+from salestrata.schemas import DATE_COLUMNS, NAMING_RULES
 
 FOLDER_COLUMNS = {
     "partition_year": F.year,
@@ -27,13 +28,13 @@ BY_MONTH = BY_DAY[:2]
 UNREADABLE_DATES = "unreadable_dates"
 
 
-def with_plain_names(bronze: DataFrame) -> DataFrame:
+def with_plain_names(bronze: DataFrame, naming: str = "plain") -> DataFrame:
     """Rename all columns to lower case with underscores, and stop if two names collide.
 
     Bronze that records its source in ``file_path`` gets it as ``source_file``, because later
     layers use ``file_path`` for their own location.
     """
-    names = [plain_name(name) for name in bronze.columns]
+    names = [NAMING_RULES[naming](name) for name in bronze.columns]
     clashes = sorted(name for name, count in Counter(names).items() if count > 1)
     if clashes:
         raise ValueError(f"several columns would be named {', '.join(clashes)}")
@@ -43,8 +44,9 @@ def with_plain_names(bronze: DataFrame) -> DataFrame:
 
 
 def with_typed_dates(lines: DataFrame, date_format: str = DAY_FIRST) -> DataFrame:
-    """Turn the order and ship date into dates; text that isn't exactly one becomes null."""
-    return lines.withColumns({name: parse_date(F.col(name), date_format) for name in DATE_COLUMNS})
+    """Type the order and ship date, where present; text that isn't exactly a date becomes null."""
+    present = [name for name in DATE_COLUMNS if name in lines.columns]
+    return lines.withColumns({name: parse_date(F.col(name), date_format) for name in present})
 
 
 def with_audit(rows: DataFrame, location: str, run_at: datetime) -> DataFrame:
@@ -58,13 +60,23 @@ def with_folders(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: part("order_date") for name, part in parts.items()})
 
 
+def ordered_between(rows: DataFrame, first: Column, last: Column) -> Column:
+    """Whether the order date is in the period, put so that no folder outside it is opened."""
+    folders = list(takewhile(rows.columns.__contains__, FOLDER_COLUMNS))
+    within = F.col("order_date").between(first, last)
+    if not folders:
+        return within
+    bounds = [F.array(*[FOLDER_COLUMNS[name](day) for name in folders]) for day in (first, last)]
+    return within & F.array(*folders).between(*bounds)
+
+
 def _dates_present() -> Column:
     return sum(F.col(name).isNotNull().cast("int") for name in DATE_COLUMNS)
 
 
-def conform(bronze: DataFrame, date_format: str = DAY_FIRST) -> DataFrame:
+def conform(bronze: DataFrame, date_format: str = DAY_FIRST, naming: str = "plain") -> DataFrame:
     """Every bronze row with plain names, typed dates and the number of its unreadable dates."""
-    raw = with_plain_names(bronze).withColumns(
+    raw = with_plain_names(bronze, naming).withColumns(
         {"order_id": F.col("order_id").cast("string"), UNREADABLE_DATES: _dates_present()}
     )
     typed = with_typed_dates(raw, date_format)

@@ -1,13 +1,14 @@
 """Reducing several rows to one, with the same outcome in whatever order they are read.
 
-All of these are aggregations, so a key's rows are combined before the shuffle.
+A row is chosen by an aggregation, so a key's rows are combined before the shuffle.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salestrata.operators.skew import find_hot_keys
 from salestrata.schemas import EDIT_ORDER, LANDING_COLUMNS, ORDER_VALUES
 
 
@@ -68,11 +69,37 @@ def orders_with_variants(lines: DataFrame) -> DataFrame:
     )
 
 
-def distinct_lines(bronze: DataFrame) -> DataFrame:
-    """Each order line once, with its first source file and how often and widely it was sent."""
-    per_file = bronze.groupBy(*LANDING_COLUMNS, "source_file").count()
+def _count_copies_side_by_side(lines: DataFrame) -> DataFrame:
+    """One shuffle, after which all copies of a line lie in one task."""
+    by_file = Window.partitionBy(*LANDING_COLUMNS).orderBy("source_file")
+    copies = by_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = lines.withColumns(
+        {"copy_no": F.row_number().over(by_file), "file_no": F.dense_rank().over(by_file)}
+    )
+    counts = {"copy_count": F.max("copy_no"), "file_count": F.max("file_no")}
+    counted = numbered.withColumns({name: n.over(copies).cast("long") for name, n in counts.items()})
+    return counted.where(F.col("copy_no") == 1).drop("copy_no", "file_no")
+
+
+def _count_copies_in_steps(lines: DataFrame) -> DataFrame:
+    """Two shuffles, but copies are combined before either."""
+    per_file = lines.groupBy(*LANDING_COLUMNS, "source_file").count()
     return per_file.groupBy(*LANDING_COLUMNS).agg(
         F.min("source_file").alias("source_file"),
         F.sum("count").alias("copy_count"),
-        F.count("source_file").alias("file_count"),
+        F.count("*").alias("file_count"),
     )
+
+
+def distinct_lines(bronze: DataFrame) -> DataFrame:
+    """Each order line once, with its first source file and how often and widely it was sent.
+
+    Lines are wide and nearly all unique, so only those that may have very many copies take the way
+    with two shuffles.
+    """
+    lines = bronze.select(*LANDING_COLUMNS, "source_file")
+    hot = find_hot_keys(lines, ["row_id", "order_id"])
+    if hot is None:
+        return _count_copies_side_by_side(lines)
+    ordinary = _count_copies_side_by_side(lines.where(~hot))
+    return ordinary.unionByName(_count_copies_in_steps(lines.where(hot)))

@@ -15,6 +15,7 @@ from salestrata.functions.hashing import joined_hash, safe_hash
 from salestrata.operators.dedup import with_key
 from salestrata.operators.skew import find_hot_keys
 from salestrata.schemas import ORDER_VALUES, SHIPPING_DETAILS, VALIDITY
+from salestrata.storage.workspace import materialize
 
 FAR_FUTURE = datetime(9999, 12, 31, tzinfo=UTC)
 
@@ -109,7 +110,7 @@ def _pair(source: DataFrame, history: DataFrame, versioning: Versioning) -> Data
     if hot is None:
         return _pair_by_shuffle(source, current, versioning)
     ordinary = _pair_by_shuffle(source.where(~hot), current.where(~hot), versioning)
-    crowded = _pair_by_broadcast(source.where(hot), current.where(hot), versioning)
+    crowded = _pair_by_broadcast(materialize(source.where(hot)), current.where(hot), versioning)
     return ordinary.unionByName(crowded)
 
 

@@ -1,23 +1,32 @@
-"""Finding the version that was valid on a line's shipping day, without pairing lines and versions.
+"""Finding the version that was valid on a line's shipping day, at a cost linear in both sides.
 
-A range join would compare every line of an order with every version of it. Here time is divided
-into aligned blocks of 1, 2, 4, ... days. Any run of days is covered by at most two blocks of each
-length, and any day lies in one block of each length. So versions and days meet in an equi-join on
-blocks, one to one, after both have been aggregated. An order that ships on a single day, as most
-do, has a single block.
+Nearly every order has a few versions, which each of its lines simply searches. For an order with
+very many, that would compare every line with every version. There, time is divided into aligned
+blocks of 1, 2, 4, ... days. Any run of days is covered by at most two blocks of each length, and
+any day lies in one block of each length. So versions and days meet in an equi-join on blocks, one
+to one, after both have been aggregated.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salestrata.functions.dates import first_day_from
+from salestrata.functions.dates import first_day_from, utc_instant
 from salestrata.operators.dedup import with_key
 from salestrata.operators.skew import lookup
 from salestrata.schemas import SHIPPING_DETAILS
+from salestrata.storage.workspace import measure
+
+LONGEST_LIST = 300
 
 _BLOCK = ["order_id", "level", "block"]
 
 
+def _version() -> Column:
+    """A version as one value. The greater of two is the one that counts."""
+    details = [F.col(name).alias(f"known_{name}") for name in SHIPPING_DETAILS]
+    return F.struct(F.col("start_date").alias("version_start"), *details, "end_date")
+
+
 def _block_of(day: Column) -> Column:
     return F.call_function("shiftright", day.cast("long"), F.col("level"))
 
@@ -28,15 +37,13 @@ def _per_level(runs: DataFrame) -> DataFrame:
     return runs.withColumn("level", F.explode(F.sequence(F.lit(0), top)))
 
 
-def _runs_of_days(history: DataFrame, spans: DataFrame, hour: int) -> DataFrame:
+def _runs_of_days(versions: DataFrame, hour: int) -> DataFrame:
     """The days on which each version is valid at that hour, within the span of days asked for."""
-    details = [F.col(name).alias(f"known_{name}") for name in SHIPPING_DETAILS]
-    versions = lookup(with_key(history, "order_id"), spans, ["order_id"])
     runs = versions.where(F.col("first").isNotNull()).select(
         "order_id",
         F.greatest("first", first_day_from(F.col("start_date"), hour)).alias("first"),
         F.least("last", first_day_from(F.col("end_date"), hour) - 1).alias("last"),
-        F.struct(F.col("start_date").alias("version_start"), *details).alias("version"),
+        _version().alias("version"),
     )
     return runs.where(F.col("first") <= F.col("last"))
 
@@ -53,24 +60,48 @@ def _best_per_block(runs: DataFrame) -> DataFrame:
     )
 
 
-def with_version_at_shipping(lines: DataFrame, history: DataFrame, hour: int = 12) -> DataFrame:
-    """Add to each line its order's version as of that UTC hour on the line's ship date.
-
-    The columns are ``version_start`` and a ``known_`` one per shipping detail, all null if no
-    version was valid. Of overlapping versions the one that started last counts.
-    """
-    shipping_days = (
-        with_key(lines, "order_id")
-        .groupBy("order_id")
+def _search_blocks(lines: DataFrame, versions: DataFrame, hour: int) -> DataFrame:
+    """One row per order and ship date among the lines that has a version, as ``from_blocks``."""
+    shipping_days = measure(
+        lines.groupBy("order_id")
         .agg(F.collect_set(F.unix_date("ship_date")).alias("days"))  # Bounded by the calendar.
         .withColumns({"first": F.array_min("days"), "last": F.array_max("days")})
     )
-    blocks = _best_per_block(_runs_of_days(history, shipping_days.drop("days"), hour))
-    answers = (
-        _per_level(shipping_days.select("order_id", "first", "last", F.explode("days").alias("day")))
+    blocks = _best_per_block(_runs_of_days(lookup(versions, shipping_days, ["order_id"]), hour))
+    return (
+        _per_level(shipping_days.rows.withColumn("day", F.explode("days")))
         .withColumn("block", _block_of(F.col("day")))
         .join(blocks, _BLOCK)
         .groupBy("order_id", F.date_from_unix_date("day").alias("ship_date"))
-        .agg(F.max("version").alias("version"))
+        .agg(F.max("version").alias("from_blocks"))
     )
-    return lookup(lines, answers, ["order_id", "ship_date"]).select(*lines.columns, "version.*")
+
+
+def _search_lists(lines: DataFrame, versions: DataFrame, hour: int) -> DataFrame:
+    """The lines with their ``version``. No order may have more than ``LONGEST_LIST`` versions."""
+    lists = versions.groupBy("order_id").agg(F.collect_list(_version()).alias("versions"))
+    then = utc_instant(F.col("ship_date"), hour)
+    valid = F.filter("versions", lambda v: (v["version_start"] <= then) & (v["end_date"] > then))
+    return lookup(lines, lists, ["order_id"]).withColumn("version", F.array_max(valid))
+
+
+def with_version_at_shipping(lines: DataFrame, history: DataFrame, hour: int = 12) -> DataFrame:
+    """Add to each line its order's version as of that UTC hour on the line's ship date.
+
+    The columns are ``version_start`` and a ``known_`` one per shipping detail, all null if no
+    version was valid. Of overlapping versions the one that started last counts.
+    """
+    versions = with_key(history, "order_id")
+    sizes = versions.groupBy("order_id").agg(F.count("*").alias("_versions"))
+    crowded = measure(sizes.where(F.col("_versions") > LONGEST_LIST))
+    if crowded.row_count == 0:
+        found = _search_lists(lines, versions, hour)
+    else:
+        is_crowded = F.col("_versions").isNotNull()
+        many = _search_blocks(lookup(lines, crowded, ["order_id"]).where(is_crowded), versions, hour)
+        answered = lookup(lines, measure(many), ["order_id", "ship_date"])
+        few = lookup(versions, crowded, ["order_id"]).where(~is_crowded)
+        found = _search_lists(answered, few, hour)
+        found = found.withColumn("version", F.coalesce("version", "from_blocks"))
+    found = found.withColumn("version", F.col("version").dropFields("end_date"))
+    return found.select(*lines.columns, "version.*")

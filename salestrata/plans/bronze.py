@@ -7,14 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salestrata.functions.delimited import field_value
+from salestrata.functions.delimited import null_if_empty
 from salestrata.functions.names import bare_column_name
 from salestrata.quality.landing import judge_records
 from salestrata.schemas import LANDING_COLUMNS
 from salestrata.sources.archive import csv_headers, csv_records, landing_field
 from salestrata.sources.landing import Landing, read_csv, read_json, with_typed_numbers
 from salestrata.storage.table import Table
-from salestrata.storage.workspace import measure
+from salestrata.storage.workspace import materialize, measure
 
 log = logging.getLogger(__name__)
 
@@ -87,9 +87,11 @@ def load_bronze_by_name(
     if arrived_before:
         early = archive.where(F.col("arrived_at") < F.lit(arrived_before))
         headers = headers.join(early.select("file_name").distinct(), "file_name", "left_semi")
-    headers = measure(headers)
-    columns = _column_names(headers.rows)
-    fields = [F.get("fields", F.array_position("names", name).cast("int") - 1) for name in columns]
-    raw = csv_records(archive, headers).select(*fields, "file_name").toDF(*columns, "source_file")
-    records = raw.withColumns({name: field_value(raw[name]) for name in columns})
-    return _store(table, records, run_at)
+    headers = materialize(headers)
+    columns = _column_names(headers)
+    # A column that a file lacks is at position -1, where there is no field.
+    positions = F.array(*[F.array_position("names", name).cast("int") - 1 for name in columns])
+    layouts = headers.withColumn("positions", positions.cast("array<int>")).drop("names")
+    fields = [null_if_empty(F.get("fields", F.col("positions")[at])) for at in range(len(columns))]
+    records = csv_records(archive, measure(layouts)).select(*fields, "file_name")
+    return _store(table, records.toDF(*columns, "source_file"), run_at)

@@ -8,7 +8,7 @@ again skips exactly the tasks it had finished, without any separate record of pr
 import logging
 from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
-from functools import reduce
+from functools import cache, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,13 +81,16 @@ def run_daily(
     def bronze_rows() -> DataFrame:
         return tables["bronze"].read() if bronze is None else bronze
 
-    silver = tables["silver"]
+    # Silver's folders are listed once, for both gold tables.
+    lines = cache(tables["silver"].read)
     tasks: dict[str, Callable[[Table], object]] = {
         "bronze": lambda table: load_bronze(settings.landing, table, run_at),
-        "silver": lambda table: refresh_silver(bronze_rows(), table, run_at, settings.date_format),
-        "gold_customer": lambda table: refresh_gold_customer(silver.read(), table, run_at),
+        "silver": lambda table: refresh_silver(
+            bronze_rows(), table, run_at, settings.date_format, settings.naming
+        ),
+        "gold_customer": lambda table: refresh_gold_customer(lines(), table, run_at),
         "gold_sales": lambda table: merge_gold_sales(
-            silver.read(), table, run_at, settings.versioning, settings.on_missing
+            lines(), table, run_at, settings.versioning, settings.on_missing
         ),
     }
     if bronze is not None:

@@ -4,16 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from salestrata.operators.activity import (
-    daily_ledger,
-    gold_customer_rows,
-    ledger_activity,
-    line_activity,
-)
-from salestrata.operators.conform import with_audit, with_folders
-from salestrata.storage.table import Edition, Partition, Table
-
-LEDGER = "ledger"
+from salestrata.operators.activity import gold_customer_rows, line_activity
+from salestrata.operators.conform import with_audit
+from salestrata.operators.running_activity import advance_activity, start_activity
+from salestrata.storage.table import Edition, Table
 
 
 def refresh_gold_customer(lines: DataFrame, table: Table, run_at: datetime) -> Edition:
@@ -22,39 +16,19 @@ def refresh_gold_customer(lines: DataFrame, table: Table, run_at: datetime) -> E
     return table.publish(with_audit(customers, table.location, run_at))
 
 
-def _outdated_partitions(ledger: Table, silver: Table) -> list[Partition] | None:
-    """The partitions in which the ledger lags behind silver; None if that can't be told."""
-    if ledger.current is None or ledger.current.partition_by != silver.current.partition_by:
-        return None
-    try:
-        return silver.partitions_changed_since(silver.edition(int(ledger.current.label)))
-    except FileNotFoundError:
-        return None
-
-
-def _catch_up(ledger: Table, silver: Table) -> None:
-    outdated = _outdated_partitions(ledger, silver)
-    lines = silver.read_as(silver.current.schema, outdated)
-    days = with_folders(daily_ledger(lines), ledger.partition_by)
-    if outdated is None:
-        ledger.publish(days)
-    else:
-        ledger.replace_partitions(days, outdated)
+def refresh_activity(silver: Table, location: str) -> Table:
+    """Bring the activity table at ``location`` in line with silver, creating it if need be.
 
-
-def refresh_activity(silver: Table, table: Table) -> Edition:
-    """Replace the activity table, reading only the silver folders changed since the last refresh.
-
-    A ledger of lines per customer and day lies beside the table, in the same folders as silver and
-    labelled with the silver edition that it reflects. The windows are cut from the whole ledger, so
-    counts also fall for customers who had no update. A refresh may be repeated or skipped freely.
+    The table is labelled with the silver edition that it reflects. It is corrected by the folders
+    that have changed since, and by the days that have entered or left a window, so counts also fall
+    for customers who had no update. A refresh may be repeated or skipped freely.
     """
-    ledger = Table(
-        table.spark,
-        table.companion(LEDGER).location,
-        silver.current.partition_by,
-        label=f"{silver.current.number:010d}",
-    )
-    if not ledger.is_up_to_date:
-        _catch_up(ledger, silver)
-    return table.publish(ledger_activity(ledger.read()))
+    table = Table(silver.spark, location, label=f"{silver.current.number:010d}")
+    if table.is_up_to_date:
+        return table
+    changes = table.current and silver.changes_since(silver.edition(int(table.current.label)))
+    if changes is None:
+        table.publish(start_activity(silver.read()))
+    else:
+        table.publish(advance_activity(table.read(), silver.read(), *changes))
+    return table

@@ -72,7 +72,8 @@ def upsert_gold_sales(
     source = latest_edits(updates.select("order_id", *EDIT_ORDER, *ORDER_VALUES), "order_id")
     stored = lookup(read_history(table), changed_keys(updates, "order_id"), ["order_id"])
     affected = stored.where((is_named() & F.col("is_current")) | F.col("order_id").isNull())
-    partitions = partitions_of(table, affected, source)
+    placed = [with_folders(rows, table.partition_by) for rows in (affected, source)]
+    partitions = partitions_of(table, *placed)
 
     history = read_history(table, partitions)
     merged = merge_versions(source, history, run_at, versioning, OnMissing.KEEP)

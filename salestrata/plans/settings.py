@@ -11,8 +11,9 @@ from urllib.parse import urlparse
 from pyspark.sql import SparkSession
 
 from salestrata.functions.dates import DAY_FIRST, check_date_format
-from salestrata.operators.conform import BY_DAY
+from salestrata.operators.conform import BY_DAY, FOLDER_COLUMNS
 from salestrata.operators.merge import OnMissing, Versioning
+from salestrata.schemas import NAMING_RULES
 from salestrata.sources.landing import Landing
 from salestrata.storage import files
 
@@ -22,7 +23,7 @@ _TABLE_ENTRIES = {"location": str, "table": str, "partition_by": list}
 _REQUIRED = {"landing": {"folder": str, "pattern": str}} | dict.fromkeys(LAYERS, _TABLE_ENTRIES)
 _OPTIONAL = {
     "landing": {"infer_schema": bool, "multi_line": bool},
-    "silver": {"date_format": str},
+    "silver": {"date_format": str, "naming": str},
     "gold_sales": {"tracked": list, "on_missing": str, "open_end": datetime},
 }
 
@@ -47,6 +48,7 @@ class Settings:
     landing: Landing
     tables: dict[str, TableSettings]
     date_format: str = DAY_FIRST
+    naming: str = "plain"
     versioning: Versioning = Versioning()
     on_missing: OnMissing = OnMissing.DROP
 
@@ -59,6 +61,11 @@ class Settings:
             raise SettingsError("every layer needs a location and a table name of its own")
         if any(name.count(".") not in (1, 2) or "" in name.split(".") for name in names):
             raise SettingsError("a table name is schema.table or catalog.schema.table")
+        for layer in ("bronze", "gold_customer"):
+            if not FOLDER_COLUMNS.keys().isdisjoint(self.tables[layer].partition_by):
+                raise SettingsError(f"{layer} has no typed order date to make folders from")
+        if self.naming not in NAMING_RULES:
+            raise SettingsError(f"naming is one of {', '.join(NAMING_RULES)}")
         check_date_format(self.date_format)
 
     @classmethod
@@ -115,6 +122,7 @@ def parse_settings(text: str, base: str) -> Settings:
             landing=Landing(**landing | {"folder": resolved(landing["folder"])}),
             tables={layer: table(document[layer]) for layer in LAYERS},
             date_format=document["silver"].get("date_format", DAY_FIRST),
+            naming=document["silver"].get("naming", Settings.naming),
             versioning=Versioning(
                 tracked=tuple(sales.get("tracked", Versioning.tracked)),
                 open_end=sales.get("open_end", Versioning.open_end),

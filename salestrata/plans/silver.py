@@ -21,10 +21,14 @@ log = logging.getLogger(__name__)
 
 
 def refresh_silver(
-    bronze: DataFrame, table: Table, run_at: datetime, date_format: str = DAY_FIRST
+    bronze: DataFrame,
+    table: Table,
+    run_at: datetime,
+    date_format: str = DAY_FIRST,
+    naming: str = "plain",
 ) -> Edition:
     """Replace silver by all of bronze. The edition's counts tell how many dates were unreadable."""
-    lines = with_audit(conform(bronze, date_format), table.location, run_at)
+    lines = with_audit(conform(bronze, date_format, naming), table.location, run_at)
     edition = table.publish(with_folders(lines, table.partition_by), tallies=[UNREADABLE_DATES])
     if edition.counts[UNREADABLE_DATES]:
         log.info("%d dates were not %s", edition.counts[UNREADABLE_DATES], date_format)

@@ -11,7 +11,7 @@ from salestrata.operators.conform import with_folders
 from salestrata.operators.dedup import latest_edits, with_key, without_key
 from salestrata.operators.skew import lookup
 from salestrata.storage.table import Edition, Partition, Table
-from salestrata.storage.workspace import Measured, measure
+from salestrata.storage.workspace import Measured, materialize, measure
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +32,8 @@ def partitions_of(table: Table, *parts: DataFrame) -> list[Partition]:
     """The table's partitions that hold any of the rows: at most one entry per folder."""
     if not table.partition_by:
         return [()]
-    values = [with_folders(rows, table.partition_by).select(table.partition_by) for rows in parts]
-    return [tuple(partition) for partition in reduce(DataFrame.union, values).distinct().collect()]
+    values = reduce(DataFrame.union, [rows.select(table.partition_by) for rows in parts])
+    return [tuple(partition) for partition in values.distinct().collect()]
 
 
 def _widened_schema(table: Table, changes: DataFrame) -> StructType:
@@ -42,23 +42,40 @@ def _widened_schema(table: Table, changes: DataFrame) -> StructType:
     return StructType([*stored, *(f for f in changes.schema if f.name not in stored.names)])
 
 
+def _winners(latest: DataFrame, stored: DataFrame, table: Table, key: str) -> DataFrame:
+    """The messages that are later than all stored rows of their key, with those rows' folders."""
+    edit = F.struct(*EDIT_ORDER)
+    # A key's set has at most one entry per folder of the table.
+    folders = F.collect_set(F.struct(F.lit(True).alias("_stored"), *table.partition_by))
+    held = stored.groupBy(key).agg(F.max(edit).alias("_held"), folders.alias("_folders"))
+    paired = latest.join(held, key, "left")
+    return paired.where(F.col("_held").isNull() | (edit > F.col("_held"))).drop("_held")
+
+
 def upsert_latest(messages: DataFrame, table: Table, key: str) -> Edition:
     """Leave one row for every key that has a message: that of its latest edit, stored or new.
 
     Stored rows that came from no message lose to any message. Rows of other keys stay, repeats
     included, and messages without a key are set aside. The outcome is the same in whatever order,
     and however often, messages are applied.
+
+    Who wins is settled on keys and edit times alone. Whole rows are then read, once, from just the
+    folders that gain or lose one.
     """
     table.companion(REJECTS).append(without_key(messages, key))
-    changes = with_folders(with_key(messages, key), table.partition_by)
-    schema = _widened_schema(table, changes)
-    keys = changed_keys(changes, key)
-
-    outdated = lookup(table.read_as(schema), keys, [key]).where(is_named())
-    partitions = partitions_of(table, outdated, changes)
-    stored = lookup(table.read_as(schema, partitions), keys, [key])
-    rivals = stored.where(is_named()).select(schema.names)
-    winners = latest_edits(rivals.unionByName(changes, allowMissingColumns=True), key)
-    untouched = stored.where(~is_named()).select(schema.names)
+    latest = with_folders(latest_edits(messages, key), table.partition_by)
+    if table.current is None:
+        return table.publish(latest)
+    schema = _widened_schema(table, latest)
+
+    rivals = lookup(table.read_as(schema), changed_keys(messages, key), [key]).where(is_named())
+    winners = materialize(_winners(latest, rivals, table, key))
+    partitions = partitions_of(table, winners, winners.select(F.inline("_folders")))
+    if not partitions:
+        return table.current
+
     log.info("rewriting %d folders of %s", len(partitions), table.location)
-    return table.replace_partitions(untouched.unionByName(winners), partitions)
+    stored = lookup(table.read_as(schema, partitions), changed_keys(winners, key), [key])
+    untouched = stored.where(~is_named()).select(schema.names)
+    rows = untouched.unionByName(winners.drop("_folders"), allowMissingColumns=True)
+    return table.replace_partitions(rows, partitions)

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salestrata.functions.dates import parse_date
-from salestrata.functions.delimited import field_value, has_sound_quoting
+from salestrata.functions.delimited import has_sound_quoting, null_if_empty
+from salestrata.functions.evaluation import computed_once
 from salestrata.functions.names import plain_column_name, snake_column_name
 from salestrata.functions.numbers import is_decimal, parse_bigint
 from salestrata.operators.dedup import with_key
@@ -63,13 +64,19 @@ def header_names(archive: DataFrame) -> DataFrame:
     return names.withColumn("collides", F.count("*").over(namesakes) > 1)
 
 
+def _starts_like_a_number(value: Column) -> Column:
+    """A cheap test that spares most text all patterns: signs, point and digits sort before ":"."""
+    return value < ":"
+
+
 def _narrowest_type(value: Column, integer: Column) -> Column:
+    numeric, short = _starts_like_a_number(value), F.octet_length(value) <= len("false")
     return (
         F.when(integer.between(-(2**31), 2**31 - 1), _TYPES.index("int"))
         .when(integer.isNotNull(), _TYPES.index("bigint"))
-        .when(is_decimal(value), _TYPES.index("double"))
-        .when(value.rlike(r"\A(?i:true|false)\z"), _TYPES.index("boolean"))
-        .when(parse_date(value, "yyyy-MM-dd").isNotNull(), _TYPES.index("date"))
+        .when(numeric & is_decimal(value), _TYPES.index("double"))
+        .when(short & value.rlike(r"\A(?i:true|false)\z"), _TYPES.index("boolean"))
+        .when(numeric & parse_date(value, "yyyy-MM-dd").isNotNull(), _TYPES.index("date"))
         .when(value.isNotNull(), _TYPES.index("string"))
     )
 
@@ -81,20 +88,21 @@ def infer_types(archive: DataFrame) -> DataFrame:
     values = (
         csv_records(archive, headers)
         .select(F.inline(F.arrays_zip("header", "fields")).alias("header_name", "field"))
-        .select("header_name", field_value(F.col("field")).alias("value"))
+        .select("header_name", null_if_empty(F.col("field")).alias("value"))
     )
     names = headers.rows.select(F.explode("header").alias("header_name"))
+    zero_padded = value.startswith("0") & value.rlike(r"\A[0-9]{2,}+\z")
     columns = (
         values.unionByName(names, allowMissingColumns=True)
         .where(F.col("header_name") != "")
-        .withColumn("integer", parse_bigint(value))
+        .withColumn("integer", F.when(_starts_like_a_number(value), parse_bigint(value)))
         .withColumn("type", _narrowest_type(value, F.col("integer")))
         .groupBy("header_name")
         .agg(
             F.min("type").alias("least"),
             F.max("type").alias("greatest"),
             F.count(value).alias("value_count"),
-            F.count_if(value.rlike(r"\A0[0-9]++\z")).alias("leading_zero_count"),
+            F.count_if(zero_padded).alias("leading_zero_count"),
         )
     )
     greatest = F.col("greatest")
@@ -116,7 +124,7 @@ def judge_records(archive: DataFrame) -> DataFrame:
         .when(~landing_field("sales_amount").rlike(_STRICT_AMOUNT), "bad_amount")
     )
     headers = csv_headers(archive).select("file_name", "header_no", F.size("header").alias("width"))
-    return csv_records(archive, measure(headers)).withColumn("reason", reason)
+    return csv_records(archive, measure(headers)).withColumn("reason", computed_once(reason))
 
 
 def file_manifest(archive: DataFrame) -> DataFrame:

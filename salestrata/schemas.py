@@ -1,5 +1,7 @@
 """Column groups and declared schemas that the layers share."""
 
+import re
+
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -31,12 +33,22 @@ LANDING_HEADERS = (
     "Sales Amount",
 )
 
+# Where the stricter naming rule puts an underscore.
+WORD_BREAK = "(?<=[a-z])(?=[A-Z])|[^A-Za-z0-9]+"
+
 
 def plain_name(header: str) -> str:
     """The column name of a header: lower case, with underscores for spaces."""
     return header.lower().replace(" ", "_")
 
 
+def snake_name(header: str) -> str:
+    """The stricter name: ASCII words, split at case changes too, joined by single underscores."""
+    return re.sub(WORD_BREAK, "_", header).strip("_").lower()
+
+
+NAMING_RULES = {"plain": plain_name, "snake": snake_name}
+
 LANDING_COLUMNS = tuple(plain_name(header) for header in LANDING_HEADERS)
 DATE_COLUMNS = ("order_date", "ship_date")
 
@@ -47,6 +59,7 @@ VERSION_COLUMNS = ("order_id", *ORDER_VALUES, *VALIDITY)
 
 CUSTOMER_DETAILS = ("customer_name", "segment", "country")
 CUSTOMER_GROUP = ("customer_id", *CUSTOMER_DETAILS)
+COUNTED_COLUMNS = (*CUSTOMER_GROUP, "order_id", "order_date")
 
 AUDIT_COLUMNS = ("file_path", "execution_datetime")
 

@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salestrata.functions.delimited import (
-    field_value,
     is_blank,
-    raw_fields,
-    unquote,
+    null_if_empty,
+    split_fields,
     without_byte_order_mark,
 )
+from salestrata.functions.evaluation import computed_once
 from salestrata.operators.dedup import least_per_key
 from salestrata.operators.skew import lookup
 from salestrata.schemas import LANDING_COLUMNS
@@ -32,27 +32,28 @@ def _filled_csv_lines(archive: DataFrame) -> DataFrame:
 
 
 def csv_headers(archive: DataFrame) -> DataFrame:
-    """Each CSV file's first non-blank line: its number, ``header_no``, and its names, ``header``."""
+    """Each CSV file's first non-blank line: its number, ``header_no``, and names, ``header``."""
     first = least_per_key(_filled_csv_lines(archive), ["file_name"], ["line_no", "line_text"])
-    names = F.transform(raw_fields(without_byte_order_mark(F.col("line_text"))), unquote)
+    names = split_fields(without_byte_order_mark(F.col("line_text")))
     return first.select("file_name", F.col("line_no").alias("header_no"), names.alias("header"))
 
 
 def csv_records(archive: DataFrame, headers: Measured) -> DataFrame:
-    """The non-blank lines after each header, with their raw ``fields`` and the header's columns."""
+    """The non-blank lines after each header, with their ``fields`` and the header's columns."""
     lines = lookup(_filled_csv_lines(archive), headers, ["file_name"])
     records = lines.where(F.col("line_no") > F.col("header_no"))
-    return records.withColumn("fields", raw_fields(F.col("line_text")))
+    return records.withColumn("fields", computed_once(split_fields(F.col("line_text"))))
 
 
 def landing_field(name: str) -> Column:
     """The text of a declared landing column, taken from a record's fields by position."""
-    return field_value(F.get("fields", LANDING_COLUMNS.index(name))).alias(name)
+    return null_if_empty(F.get("fields", LANDING_COLUMNS.index(name))).alias(name)
 
 
 def _repeated_headers(lines: DataFrame) -> DataFrame:
     """A copy of the header for every part of a CSV file that has records but not the header."""
-    openers = least_per_key(_filled_csv_lines(lines), ["file_name", "part"], ["line_no", "line_text"])
+    filled = _filled_csv_lines(lines)
+    openers = least_per_key(filled, ["file_name", "part"], ["line_no", "line_text"])
     parts = Window.partitionBy("file_name").orderBy("part")
     earlier_parts = parts.rowsBetween(Window.unboundedPreceding, -1)
     header = F.first("line_text").over(earlier_parts).alias("line_text")

@@ -12,6 +12,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from salestrata.storage import files
 
 log = logging.getLogger(__name__)
 
-# The values of one partition: numbers, dates or text as it stands in the folder names.
+# The values of the partition columns that one folder stands for.
 Partition = Sequence[int | date | str | None]
 Gate = Callable[[DataFrame], None]
 
@@ -57,6 +59,16 @@ class Edition:
         return self.counts["rows_written"]
 
 
+class Changes(NamedTuple):
+    """The rows of the folders that came and went between two editions.
+
+    A row that was carried over into a rewritten folder is in both.
+    """
+
+    added: DataFrame
+    removed: DataFrame
+
+
 class Table:
     """A table as it was when this object was made, plus what is published through it.
 
@@ -102,9 +114,9 @@ class Table:
         """All editions, oldest first."""
         return [self.edition(number) for number in self._edition_numbers()]
 
-    def companion(self, purpose: str) -> "Table":
+    def companion(self, purpose: str, partition_by: Sequence[str] = ()) -> "Table":
         """A table beside this one, for rows that are set aside or otherwise belong to it."""
-        return Table(self.spark, f"{self.location}_{purpose}", label=self.label)
+        return Table(self.spark, f"{self.location}_{purpose}", partition_by, label=self.label)
 
     def read(self, edition: Edition | None = None) -> DataFrame:
         """The rows of the current edition, or of the given one."""
@@ -136,11 +148,25 @@ class Table:
             raise ValueError(f"{self.location} is stored by {self.current.partition_by}")
         return self._write(rows, self._divide(partitions)[1], ())
 
-    def partitions_changed_since(self, earlier: Edition) -> list[Partition]:
-        """The partitions whose files differ between that edition and the current one."""
-        changed = set(self._leaves(earlier)) ^ set(self._leaves(self.current))
-        names = {tuple(leaf.split("/")[1:]) for leaf in changed}
-        return [[name.partition("=")[2] for name in partition] for partition in sorted(names)]
+    def compact(self) -> Edition:
+        """Store the same rows in one write, in place of the many small ones that appends leave."""
+        return self.publish(self.read())
+
+    def changes_since(self, earlier: Edition) -> Changes | None:
+        """What differs from that edition; None if it was replaced in full or has been expired."""
+        common = set(earlier.folders) & set(self.current.folders)
+        try:
+            before, now = (set(self._leaves(e, common)) for e in (earlier, self.current))
+            self._require(before - now)
+        except FileNotFoundError:
+            return None
+        if not common and before.isdisjoint(now):
+            return None
+        schema = self.current.schema
+        return Changes(
+            added=self._scan(self.current, sorted(now - before), schema),
+            removed=self._scan(earlier, sorted(before - now), schema),
+        )
 
     def restore(self, number: int) -> Edition:
         """Give readers an earlier edition again. No data is copied, and it can be undone."""
@@ -201,26 +227,36 @@ class Table:
         return rows.select([f"`{name}`" for name in schema.names])
 
     def _divide(self, partitions: Iterable[Partition]) -> tuple[list[str], list[str]]:
-        """The current folders that hold the given partitions, and all the others."""
+        """The current folders that hold the given partitions, and all the others.
+
+        A write is broken down into its partitions only if it has some on either side.
+        """
         if self.current is None:
             return [], []
         columns = self.current.partition_by
         chosen = {_partition_folder(columns, partition) for partition in partitions}
+        if not chosen:
+            return [], self.current.folders
         inside, outside = [], []
-        for leaf in self._leaves(self.current):
-            (inside if leaf.partition("/")[2] in chosen else outside).append(leaf)
+        for folder in self.current.folders:
+            leaves = self._leaves_of(folder, len(columns))
+            wanted = [leaf for leaf in leaves if unquote(leaf.partition("/")[2]) in chosen]
+            others = sorted(set(leaves) - set(wanted))
+            inside += wanted if others else [folder]
+            outside += [folder] if others and not wanted else others
         return inside, outside
 
-    def _leaves(self, edition: Edition) -> Iterator[str]:
-        """The edition's folders, with each whole write broken down into its partitions."""
-        depth = len(edition.partition_by)
-        for folder in edition.folders:
-            if folder.count("/") == depth:
-                yield folder
-            else:
-                self._require([folder])
-                for path in files.glob(self.spark, f"{self._data}/{folder}" + "/*=*" * depth):
-                    yield "/".join(path.split("/")[-depth - 1 :])
+    def _leaves(self, edition: Edition, leaving_out: set[str]) -> Iterator[str]:
+        for folder in set(edition.folders) - leaving_out:
+            yield from self._leaves_of(folder, len(edition.partition_by))
+
+    def _leaves_of(self, folder: str, depth: int) -> list[str]:
+        """The partition folders of a whole write; a partition folder is its own only leaf."""
+        if folder.count("/") == depth:
+            return [folder]
+        self._require([folder])
+        paths = files.glob(self.spark, f"{self._data}/{folder}" + "/*=*" * depth)
+        return ["/".join(path.split("/")[-depth - 1 :]) for path in paths]
 
     def _write(self, rows: DataFrame, kept: list[str], tallies: Sequence[str]) -> Edition:
         folder = f"{_WRITE_ID}={uuid.uuid4().hex}"
@@ -258,5 +294,5 @@ class Table:
 
 
 def _partition_folder(columns: Sequence[str], partition: Partition) -> str:
-    pairs = zip(columns, partition, strict=True)
-    return "/".join(f"{name}={_NULL_FOLDER if value is None else value}" for name, value in pairs)
+    values = [_NULL_FOLDER if value in (None, "") else value for value in partition]
+    return "/".join(f"{name}={value}" for name, value in zip(columns, values, strict=True))

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from salestrata.operators.activity import add_to_ledger, daily_ledger, ledger_activity
-from salestrata.operators.conform import with_typed_dates
+from salestrata.operators.conform import BY_MONTH, with_folders, with_typed_dates
 from salestrata.operators.merge import OnMissing, Versioning
 from salestrata.plans.daily import run_label
-from salestrata.plans.gold_customer import LEDGER
+from salestrata.plans.gold_customer import refresh_activity
 from salestrata.plans.gold_sales import merge_gold_sales
-from salestrata.schemas import CUSTOMER_GROUP, ORDER_VALUES
+from salestrata.schemas import COUNTED_COLUMNS, ORDER_VALUES
 from salestrata.sources.exports import extract_days, run_instant
 from salestrata.storage.table import Table
 from salestrata.streaming.batches import each_batch
 
+EXPORTED_ORDER_COLUMNS = ("extract_date", "order_id", *ORDER_VALUES)
+
 
 def keep_sales_history(
     extracts: DataFrame,
@@ -36,23 +37,19 @@ def keep_sales_history(
                 lines = with_typed_dates(batch.where(F.col("extract_date") == day))
                 merge_gold_sales(lines, table, run_at, versioning, OnMissing.KEEP)
 
-    return each_batch(extracts.select("extract_date", "order_id", *ORDER_VALUES), merge)
+    return each_batch(extracts.select(*EXPORTED_ORDER_COLUMNS), merge)
 
 
 def keep_customer_activity(bronze: DataFrame, location: str) -> DataStreamWriter:
     """Publish customer activity after each batch of order lines.
 
-    Each batch is added once to a ledger of lines per customer and day. The windows are cut from
-    that ledger anew, so they also move for customers who have no new lines.
+    The counted columns of each batch are appended, once, to a table beside the activity. That is
+    where a later batch finds the lines that leave a window as the latest order day moves on.
     """
 
     def publish(batch: DataFrame, label: str) -> None:
-        activity = Table(batch.sparkSession, location, label=label)
-        ledger = activity.companion(LEDGER)
-        if not ledger.is_up_to_date:
-            additions = daily_ledger(batch)
-            ledger.publish(add_to_ledger(ledger.read_as(additions.schema), additions))
-        activity.publish(ledger_activity(ledger.read()))
-
-    lines = with_typed_dates(bronze).select(*CUSTOMER_GROUP, "order_id", "order_date")
-    return each_batch(lines, publish)
+        lines = Table(batch.sparkSession, f"{location}_lines", BY_MONTH, label=label)
+        lines.append(with_folders(batch, BY_MONTH))
+        refresh_activity(lines, location)
+
+    return each_batch(with_typed_dates(bronze.select(*COUNTED_COLUMNS)), publish)

@@ -12,6 +12,7 @@ from salestrata.storage.table import Partition, Table
 from salestrata.streaming.batches import each_batch
 
 CURRENT_ORDER_COLUMNS = ("order_id", *ORDER_VALUES, *EDIT_ORDER)
+MONITORED_COLUMNS = ("update_id", "changed_at", "delivered_at", "ship_mode")
 
 _BY_CHANGE_DAY = ("change_day",)
 _MICROS = 1_000_000
@@ -68,12 +69,11 @@ def keep_hourly_counts(updates: DataFrame, location: str) -> DataStreamWriter:
     """
 
     def recount(batch: DataFrame, label: str) -> None:
-        spark = batch.sparkSession
-        messages = Table(spark, f"{location}_messages", _BY_CHANGE_DAY, label=label)
+        table = Table(batch.sparkSession, location, _BY_CHANGE_DAY, label=label)
+        messages = table.companion("messages", _BY_CHANGE_DAY)
         days = _store_new_messages(batch, messages)
         counts = hourly_counts(messages.read_as(batch.schema, days))
         counts = counts.withColumn("change_day", utc_day(F.col("window_start")))
-        Table(spark, location, _BY_CHANGE_DAY, label=label).replace_partitions(counts, days)
+        table.replace_partitions(counts, days)
 
-    narrow = updates.select("update_id", "changed_at", "delivered_at", "ship_mode")
-    return each_batch(_with_change_day(narrow), recount)
+    return each_batch(_with_change_day(updates.select(*MONITORED_COLUMNS)), recount)
