@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from salestrata.operators.conform import with_folders
 from salestrata.operators.dedup import latest_edits, with_key, without_key
 from salestrata.operators.skew import lookup
+from salestrata.schemas import EDIT_ORDER
 from salestrata.storage.table import Edition, Partition, Table
 from salestrata.storage.workspace import Measured, materialize, measure
 
