@@ -51,6 +51,10 @@ class Versioning:
     def columns(self) -> list[str]:
         return [self.key, *self.values, *VALIDITY]
 
+    @property
+    def untracked(self) -> list[str]:
+        return [name for name in self.values if name not in self.tracked]
+
     def validity(self, start: Column, end: Column) -> list[Column]:
         """The validity columns of a version from ``start`` to ``end``; a null end means current."""
         return [
@@ -60,12 +64,11 @@ class Versioning:
         ]
 
 
-def _fields(row: str, names: tuple[str, ...]) -> list[Column]:
-    return [F.col(row)[name].alias(name) for name in names]
-
-
-def _state(row: str, versioning: Versioning) -> Column:
-    return F.struct(*_fields(row, versioning.tracked))
+def _incoming_state(versioning: Versioning) -> Column:
+    """The source row's tracked values, in the form of ``held``; null without a source row."""
+    incoming = F.col("incoming")
+    state = F.struct(*[incoming[name].alias(name) for name in versioning.tracked])
+    return F.when(incoming.isNotNull(), state)
 
 
 def _pair_by_shuffle(source: DataFrame, current: DataFrame, versioning: Versioning) -> DataFrame:
@@ -75,22 +78,21 @@ def _pair_by_shuffle(source: DataFrame, current: DataFrame, versioning: Versioni
     With those rows sorted by state, a state that equals none of them falls into exactly one gap,
     and the row at that gap opens the version. The sort shares the shuffle of the join.
     """
-    new, old = _state("incoming", versioning), _state("held", versioning)
+    new, old = _incoming_state(versioning), F.col("held")
     by_state = Window.partitionBy(versioning.key).orderBy(old)
-    neighbours = {"below": F.lag(old).over(by_state), "above": F.lead(old).over(by_state)}
+    neighbours = {"below": F.lag(old).over(by_state), "above": F.lead(F.lit(True)).over(by_state)}
     pairs = source.join(current.withColumns(neighbours), versioning.key, "full_outer")
     in_gap_below = (new < old) & (F.col("below").isNull() | (F.col("below") < new))
     beyond_last = (new > old) & F.col("above").isNull()
-    opens = F.col("incoming").isNotNull() & (F.col("held").isNull() | in_gap_below | beyond_last)
-    return pairs.select(versioning.key, "incoming", "held", opens.alias("opens"))
+    opens = F.col("incoming").isNotNull() & (old.isNull() | in_gap_below | beyond_last)
+    return pairs.withColumn("opens", opens).drop(*neighbours)
 
 
 def _pair_by_broadcast(source: DataFrame, current: DataFrame, versioning: Versioning) -> DataFrame:
     """Pair hot keys without moving their current rows. Both broadcasts hold a row per hot key."""
     key = versioning.key
     pairs = current.join(F.broadcast(source), key, "left")
-    same = _state("incoming", versioning) == _state("held", versioning)
-    confirmed = pairs.where(same).select(key).distinct()
+    confirmed = pairs.where(_incoming_state(versioning) == F.col("held")).select(key).distinct()
     openings = source.join(F.broadcast(confirmed), key, "left_anti")
     return pairs.withColumn("opens", F.lit(False)).unionByName(
         openings.withColumn("opens", F.lit(True)), allowMissingColumns=True
@@ -98,15 +100,17 @@ def _pair_by_broadcast(source: DataFrame, current: DataFrame, versioning: Versio
 
 
 def _pair(source: DataFrame, history: DataFrame, versioning: Versioning) -> DataFrame:
-    """Each current version (``held``) beside its source row (``incoming``); either may be null.
+    """Each current version beside its source row, ``incoming``; either may be absent.
 
+    The version's tracked values are packed into ``held``; its other columns keep their names.
     ``opens`` is true on exactly one row of every key that needs a new version.
     """
     key = versioning.key
     source = with_key(source, key).select(key, F.struct(*versioning.values).alias("incoming"))
     current = with_key(history, key).where("is_current")
     hot = find_hot_keys(current, [key])
-    current = current.select(key, F.struct(*versioning.values, *VALIDITY).alias("held"))
+    held = F.struct(*versioning.tracked).alias("held")
+    current = current.select(key, held, *versioning.untracked, "start_date", "end_date")
     if hot is None:
         return _pair_by_shuffle(source, current, versioning)
     ordinary = _pair_by_shuffle(source.where(~hot), current.where(~hot), versioning)
@@ -129,24 +133,29 @@ def merge_versions(
     """
     if run_at >= versioning.open_end:
         raise ValueError(f"the run at {run_at} is not before the open end, {versioning.open_end}")
-    now, held = F.lit(run_at), F.col("held")
-    opened = F.struct(
-        *_fields("incoming", versioning.values), *versioning.validity(now, F.lit(None))
-    )
-    closed = F.struct(
-        *_fields("held", versioning.values), *versioning.validity(held["start_date"], now)
-    )
-    if_missing = {OnMissing.DROP: F.lit(None), OnMissing.KEEP: held, OnMissing.EXPIRE: closed}
-    fate_of_held = (
-        F.when(F.col("incoming").isNull(), if_missing[OnMissing(on_missing)])
-        .when(_state("incoming", versioning) == _state("held", versioning), held)
-        .when(held.isNotNull(), closed)
-    )
-    outcomes = F.array(fate_of_held, F.when(F.col("opens"), opened))
+    now, on_missing = F.lit(run_at), OnMissing(on_missing)
+    held, incoming, opening = F.col("held"), F.col("incoming"), F.col("opening")
+    survives = held.isNotNull() & (incoming.isNotNull() | (on_missing is not OnMissing.DROP))
+    stays = F.coalesce(_incoming_state(versioning) == held, F.lit(on_missing is OnMissing.KEEP))
+    end = F.when(opening, versioning.open_end).when(stays, F.col("end_date")).otherwise(now)
+
+    def value(name: str) -> Column:
+        stored = held[name] if name in versioning.tracked else F.col(name)
+        return F.when(opening, incoming[name]).otherwise(stored).alias(name)
+
+    # A pair gives up to two rows: its stored version, and the one that it opens.
+    outcomes = F.array(F.when(survives, False), F.when(F.col("opens"), True))
     merged = (
         _pair(source, history, versioning)
-        .select(versioning.key, F.inline(outcomes))
-        .where(F.col("is_current").isNotNull())
+        .withColumn("opening", F.explode(outcomes))
+        .where(opening.isNotNull())
+        .select(
+            versioning.key,
+            *map(value, versioning.values),
+            (opening | stays).alias("is_current"),
+            F.when(opening, now).otherwise(F.col("start_date")).alias("start_date"),
+            end.alias("end_date"),
+        )
     )
     past = with_key(history, versioning.key).where(~F.col("is_current"))
     return merged.unionByName(past.select(versioning.columns))

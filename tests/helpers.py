@@ -1,6 +1,7 @@
 """Small tools for building and comparing rows."""
 
 import contextlib
+import csv
 import io
 from collections import Counter
 from datetime import UTC, datetime
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from salestrata.schemas import LANDING_COLUMNS, LANDING_HEADERS
+from salestrata.session import session_settings
 from salestrata.sources.inputs import INPUT_SCHEMAS
 
 
@@ -59,6 +62,19 @@ def database(folder: Path | str) -> duckdb.DuckDBPyConnection:
 
 
 def plan_of(rows: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
+    in_full = session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"})
+    with in_full, contextlib.redirect_stdout(io.StringIO()) as text:
         rows.explain()
     return text.getvalue()
+
+
+def landing_record(order_id: str | None, **fields: str) -> list[str | None]:
+    """The fields of a made-up order line, in file order."""
+    usual = {"order_date": "30/12/2023", "customer_id": "c", "customer_name": "Ada Brook"}
+    return [(usual | fields | {"order_id": order_id}).get(name) for name in LANDING_COLUMNS]
+
+
+def write_landing_file(path: Path, records, header=LANDING_HEADERS) -> None:
+    path.parent.mkdir(exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([header, *records])
