@@ -42,12 +42,13 @@ def looks_like_date(text: Column, date_format: str = DAY_FIRST) -> Column:
 
 
 def _read_fitting_text(text: Column, date_format: str) -> Column:
-    """Parts of fixed width are put in ISO order and cast, which takes half a formatter's time."""
-    iso_order = ("yyyy", "MM", "dd")
-    if not all(part in date_format for part in iso_order):
+    """Parts of fixed width are cut out as bytes and cast in ISO order, which beats a formatter."""
+    layout, iso_order = date_format.encode(), (b"yyyy", b"MM", b"dd")
+    if not all(part in layout for part in iso_order):
         return F.try_to_date(text, date_format)
-    parts = [text.substr(date_format.index(part) + 1, len(part)) for part in iso_order]
-    return F.concat_ws("-", *parts).try_cast("date")
+    raw, dash = text.cast("binary"), F.lit(b"-")
+    year, month, day = (raw.substr(layout.index(part) + 1, len(part)) for part in iso_order)
+    return F.concat(year, dash, month, dash, day).cast("string").try_cast("date")
 
 
 def parse_date(text: Column, date_format: str = DAY_FIRST) -> Column:

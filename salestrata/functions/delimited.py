@@ -4,10 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear, and off the stack, on very long fields.
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_SOUND_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
+_BETWEEN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_SOUND_FIELD = rf'(?:"{_BETWEEN_QUOTES}"|[^",]*+)'
 _SOUND_LINE = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
-_FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
+# Captures the inside of a wholly quoted field, and of any other field all up to the next comma.
+_FIELD_AND_COMMA = rf'"?((?<="){_BETWEEN_QUOTES}(?=")|(?<!")[^,]*+)"?,'
 
 
 def is_blank(text: Column) -> Column:
@@ -25,19 +26,23 @@ def has_sound_quoting(line: Column) -> Column:
     return ~line.contains('"') | line.rlike(_SOUND_LINE)
 
 
-def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def split_fields(line: Column) -> Column:
+    """The line's fields, empty trailing ones included, with their inner quotes still doubled."""
+    by_pattern = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(line.contains('"'), by_pattern).otherwise(F.split(line, ",", -1))
 
 
-def split_fields(line: Column) -> Column:
-    """The text of each of the line's fields, without its quoting; empty trailing fields count."""
-    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    unquoted = F.transform(as_written, _unquote)
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ",", -1))
+def field_at(line: Column, position: int) -> Column:
+    """One of ``split_fields``, counted from 0, without reading further; '' if there is none."""
+    up_to_it = rf"\A(?>{_FIELD_AND_COMMA}){{{position + 1}}}"
+    return F.regexp_extract(F.concat(line, F.lit(",")), up_to_it, 1)
+
+
+def field_text(field: Column) -> Column:
+    """The text that a split field stands for."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
-def null_if_empty(field: Column) -> Column:
-    """The value that a field stands for: its text, or null if it has none."""
-    return F.when(field != "", field)
+def field_value(field: Column) -> Column:
+    """The value that a split field stands for: its text, or null if it has none."""
+    return F.when(field != "", field_text(field))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salestrata.operators.activity import ACTIVITY_COUNTS, line_activity
 from salestrata.operators.components import connected_components
 from salestrata.operators.dedup import with_key
 from salestrata.operators.skew import lookup
@@ -54,3 +55,11 @@ def account_clusters(lines: DataFrame) -> DataFrame:
 
     accounts = spellings.groupBy("customer_id").agg(F.sum("count").alias("lines"))
     return with_clusters(accounts, links, cluster_lines=F.sum("lines")).drop("lines")
+
+
+def activity_by_person(lines: DataFrame) -> DataFrame:
+    """The activity of typed lines per cluster of accounts, named by its least account id."""
+    accounts = account_clusters(lines).join(line_activity(lines, ["customer_id"]), "customer_id")
+    sums = [F.sum(name).alias(name) for name in ACTIVITY_COUNTS]
+    people = accounts.groupBy(F.col("cluster_id").alias("person_id"))
+    return people.agg(F.count("*").alias("account_count"), *sums)

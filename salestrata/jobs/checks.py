@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
 from salestrata.quality.compare import export_differences, reconcile_layers
-from salestrata.quality.lines import failures_by_file
-from salestrata.quality.profile import heavy_values, text_profile
+from salestrata.quality.deliveries import arrival_lags, volume_alerts
+from salestrata.quality.lines import conflicting_rows, failures_by_file
+from salestrata.quality.profile import heavy_values, stray_spellings, text_profile
 from salestrata.schemas import LANDING_SCHEMA
 from salestrata.sources.inputs import Inputs
 
@@ -26,6 +27,27 @@ def silver_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return failures_by_file(Inputs(spark, data_dir).bronze())
 
 
+def silver_row_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the row ids that were sent again with other contents, and the columns that differ."""
+    return conflicting_rows(Inputs(spark, data_dir).bronze())
+
+
+def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find labels in a stray case or padded, which split customers and open false versions."""
+    columns = ["ship_mode", "segment", "country", "city", "category"]
+    return stray_spellings(Inputs(spark, data_dir).bronze(), columns)
+
+
+def daily_volume_alerts(spark: SparkSession, data_dir: str, *, factor: float = 2.0) -> DataFrame:
+    """Flag order days with far fewer or more lines than usual for that day of the week."""
+    return volume_alerts(Inputs(spark, data_dir).lines(), factor=factor)
+
+
+def order_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report by order month how long orders took to reach gold sales, and how many came late."""
+    return arrival_lags(Inputs(spark, data_dir).history())
+
+
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile bronze's text columns: nulls, padding, lengths and estimated distinct values."""
     columns = [field.name for field in LANDING_SCHEMA if field.dataType == StringType()]

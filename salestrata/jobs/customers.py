@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salestrata.identity.clusters import account_clusters
+from salestrata.identity.clusters import account_clusters, activity_by_person
 from salestrata.identity.conflicts import conflicting_details
 from salestrata.identity.fuzzy import match_accounts
 from salestrata.jobs.defaults import OPEN_END, RUN_AT, new_table, standing_table
@@ -84,6 +84,11 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_clusters(Inputs(spark, data_dir).bronze())
 
 
+def customer_activity_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count activity per person instead of per account, adding up each cluster of accounts."""
+    return activity_by_person(Inputs(spark, data_dir).lines())
+
+
 def customer_fuzzy_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find accounts of one person whose names are misspelled, shortened or reordered."""
     return match_accounts(Inputs(spark, data_dir).bronze())

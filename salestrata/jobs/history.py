@@ -8,8 +8,9 @@ from salestrata.jobs.defaults import OPEN_END, ORDERS, standing_table
 from salestrata.operators.conform import with_typed_dates
 from salestrata.operators.history import change_log, daily_churn, orders_as_of
 from salestrata.operators.point_in_time import with_version_at_shipping
-from salestrata.operators.repair import compact_history, repair_intervals
+from salestrata.operators.repair import compact_history
 from salestrata.operators.versions import versions_from_edits, versions_from_snapshots
+from salestrata.plans.gold_sales import publish_repaired
 from salestrata.quality.history import audit_history
 from salestrata.sources.inputs import Inputs
 
@@ -62,9 +63,9 @@ def history_interval_repair(
     spark: SparkSession, data_dir: str, *, open_end: datetime = OPEN_END
 ) -> DataFrame:
     """Store the history without overlaps or doubled open versions, setting removed rows aside."""
-    repair = repair_intervals(Inputs(spark, data_dir).history(), open_end)
-    _stored(repair.removed, "repaired_history_removed")
-    return _stored(repair.history, "repaired_history")
+    repaired = standing_table(spark, "repaired_history")
+    publish_repaired(Inputs(spark, data_dir).history(), repaired, open_end)
+    return repaired.read()
 
 
 def history_backfill_from_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,18 +15,18 @@ from salestrata.plans.bronze import (
 )
 from salestrata.quality.landing import file_manifest, header_drift, header_names, infer_types
 from salestrata.quality.profile import column_fill
-from salestrata.sources.archive import restore_files
+from salestrata.sources.archive import is_csv_line, restore_files
 from salestrata.sources.inputs import Inputs
 from salestrata.sources.landing import Landing
-from salestrata.storage.table import Table
 from salestrata.storage.workspace import fresh_folder
 
 _NEW_YEAR = datetime(2019, 1, 1, tzinfo=UTC)
 
 
-def _restore_and_load(inputs: Inputs, pattern: str, bronze: Table, run_at: datetime) -> DataFrame:
-    landing = Landing(fresh_folder(inputs.spark, "landing"), pattern)
-    restore_files(inputs.archive(), landing.folder)
+def _restore_and_load(archive: DataFrame, pattern: str, name: str, run_at: datetime) -> DataFrame:
+    spark = archive.sparkSession
+    landing, bronze = Landing(fresh_folder(spark, "landing"), pattern), standing_table(spark, name)
+    restore_files(archive, landing.folder)
     load_bronze(landing, bronze, run_at)
     return bronze.read()
 
@@ -35,16 +35,15 @@ def landing_to_bronze(
     spark: SparkSession, data_dir: str, *, run_at: datetime = RUN_AT
 ) -> DataFrame:
     """Refresh bronze from the landing CSV files, with each row's source file and load instant."""
-    bronze = standing_table(spark, "bronze")
-    return _restore_and_load(Inputs(spark, data_dir), "*.csv", bronze, run_at)
+    return _restore_and_load(Inputs(spark, data_dir).archive(), "*.csv", "bronze", run_at)
 
 
 def landing_json_to_bronze(
     spark: SparkSession, data_dir: str, *, run_at: datetime = RUN_AT
 ) -> DataFrame:
     """Refresh bronze from the landing JSON files, quarantining lines that aren't one object."""
-    bronze = standing_table(spark, "bronze_from_json")
-    return _restore_and_load(Inputs(spark, data_dir), "*.json", bronze, run_at)
+    all_but_csv = Inputs(spark, data_dir).archive().where(~is_csv_line())
+    return _restore_and_load(all_but_csv, "*.json", "bronze_from_json", run_at)
 
 
 def landing_record_quarantine(
@@ -63,7 +62,7 @@ def bronze_schema_evolution(
     first_load_at: datetime = _NEW_YEAR,
     run_at: datetime = RUN_AT,
 ) -> DataFrame:
-    """Load one bronze table by column name, from the early files and then all; profile each load."""
+    """Load bronze by column name, from the early files and then from all; profile each load."""
     archive, bronze = Inputs(spark, data_dir).archive(), new_table(spark, "evolving_bronze")
 
     def stored_columns(load_no: int) -> DataFrame:

@@ -21,7 +21,7 @@ def customer_reorder_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def ship_days_model(
     spark: SparkSession, data_dir: str, *, test_from: date = _LAST_QUARTER_FROM
 ) -> DataFrame:
-    """Learn the days to shipping from mode, city and weekday, and test that on the newest orders."""
+    """Learn the days to shipping from mode, city and weekday; test that on the newest orders."""
     return predict_newest_orders(Inputs(spark, data_dir).history(), test_from)
 
 

@@ -76,6 +76,8 @@ def daily_run_restart(
             raise
     stopped = as_readers_see_it("stopped")
     run_daily(spark, settings, run_at, bronze=inputs.bronze())
+    # Started once more, as a retrying scheduler might, the finished run finds nothing to do.
+    run_daily(spark, settings, run_at, bronze=inputs.bronze())
     return stopped.union(as_readers_see_it("restarted"))
 
 

@@ -134,7 +134,7 @@ def order_change_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_input_validation(
     spark: SparkSession, data_dir: str, *, run_at: datetime = RUN_AT
 ) -> DataFrame:
-    """Store the rows that break the merge's assumptions, and log their counts by side and reason."""
+    """Store the rows that break the merge's assumptions; log their counts by side and reason."""
     inputs, rejects = Inputs(spark, data_dir), standing_table(spark, "unfit_for_merge")
     rejects.publish(unfit_for_merge(inputs.lines(), inputs.history(), run_at))
     for side, reason, count in sorted(rejects.read().groupBy("side", "reason").count().collect()):

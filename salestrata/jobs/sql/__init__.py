@@ -31,6 +31,7 @@ _VIEWS = (
     "updated_lines",
     "counted_lines",
     "customer_activity",
+    "account_clusters",
 )
 
 

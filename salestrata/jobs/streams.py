@@ -9,21 +9,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from salestrata.functions.dates import parse_date
 from salestrata.jobs.defaults import ORDERS
 from salestrata.operators.activity import ACTIVITY_COUNTS
-from salestrata.operators.skew import lookup
 from salestrata.plans.gold_sales import read_history
 from salestrata.schemas import COUNTED_COLUMNS, CUSTOMER_GROUP, VERSION_COLUMNS
-from salestrata.sources.archive import restore_files
 from salestrata.sources.inputs import Inputs
-from salestrata.sources.landing import Landing, stream_csv
 from salestrata.storage.table import Table
-from salestrata.storage.workspace import fresh_folder, measure
-from salestrata.streaming.batches import drain, in_waves, replay
+from salestrata.storage.workspace import fresh_folder
 from salestrata.streaming.bronze import append_to_bronze, read_streamed_bronze
 from salestrata.streaming.gold import (
     EXPORTED_ORDER_COLUMNS,
     keep_customer_activity,
     keep_sales_history,
 )
+from salestrata.streaming.replay import replay_files, replay_rows
 from salestrata.streaming.updates import (
     CURRENT_ORDER_COLUMNS,
     MONITORED_COLUMNS,
@@ -37,20 +34,15 @@ _Keeper = Callable[[DataFrame, str], DataStreamWriter]
 
 def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append landing CSV files to bronze in the order of their arrival, each exactly once."""
-    archive, root = Inputs(spark, data_dir).archive(), fresh_folder(spark, "streamed_bronze")
-    landing, bronze = Landing(f"{root}/landing"), f"{root}/bronze"
-    arrival = F.unix_seconds(F.min("arrived_at")).alias("arrival")
-    arrivals = measure(archive.groupBy("file_name").agg(arrival))
-    for wave in in_waves(lookup(archive, arrivals, ["file_name"]), F.col("arrival")):
-        restore_files(wave, landing.folder)
-        drain(append_to_bronze(stream_csv(spark, landing), bronze), f"{root}/checkpoint")
+    bronze = fresh_folder(spark, "streamed_bronze")
+    replay_files(Inputs(spark, data_dir).archive(), lambda rows: append_to_bronze(rows, bronze))
     return read_streamed_bronze(spark, bronze)
 
 
 def _kept_by(keep: _Keeper, rows: DataFrame, position: Column, name: str) -> DataFrame:
     """The table that a stream has left after all the rows were replayed to it."""
     location = fresh_folder(rows.sparkSession, name)
-    replay(rows, position, lambda stream: keep(stream, location))
+    replay_rows(rows, position, lambda stream: keep(stream, location))
     return Table(rows.sparkSession, location).read()
 
 
@@ -77,7 +69,7 @@ def stream_hourly_update_counts(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_gold_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each daily export into gold sales as it arrives, with no version made twice."""
     location = fresh_folder(spark, "streamed_gold_sales")
-    replay(
+    replay_rows(
         Inputs(spark, data_dir).extracts().select(*EXPORTED_ORDER_COLUMNS),
         F.unix_date("extract_date"),
         lambda stream: keep_sales_history(stream, location, ORDERS),

@@ -1,11 +1,11 @@
 """Customer activity: order counts in trailing windows that end on the data's own latest day.
 
-The latest day enters each plan as a scalar subquery, so empty input simply gives no rows.
+Finding that day takes a scan of one column; the counts then take one aggregation.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from salestrata.functions.dates import window_starts
@@ -62,29 +62,36 @@ def order_activity(lines: DataFrame, key: Sequence[str] = CUSTOMER_GROUP) -> Dat
     return _count_in_windows(orders, key, one_per_order_line(), lines)
 
 
+def _latest_month_ends(lines: DataFrame, months: int) -> list[Row]:
+    """One row per month end, ``as_of``, with the first day of each window that ends on it."""
+    latest = lines.select(F.max("order_date").alias("latest"))
+    earlier = latest.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
+    as_of = F.last_day(F.add_months("latest", -F.col("back")))
+    return earlier.select(as_of.alias("as_of"), *_starts(as_of)).collect()
+
+
 def month_end_activity(lines: DataFrame, months: int = 12) -> DataFrame:
     """Activity as it stood at each of the latest month ends, for customers known by then.
 
     All month ends are counted side by side, so one row per customer group is shuffled.
     """
-    ends = [F.last_day(F.add_months(F.max("order_date"), -back)) for back in range(months)]
-    bounds = F.array(*[F.struct(end.alias("as_of"), *_starts(end)) for end in ends])
-    calendar = lines.select(bounds).scalar()
-    day, line = F.col("order_date"), one_per_order_line()
-
-    def snapshot(back: int) -> Column:
-        month = F.col("calendar")[back]
-        known = day <= month["as_of"]
+    if months < 1:
+        raise ValueError("a backfill covers at least one month")
+    day, first_day = F.col("counted_day"), F.min("order_date")
+
+    def snapshot(month: Row) -> Column:
+        as_of = F.lit(month.as_of).cast("date")
+        known = day <= as_of
         return F.struct(
-            F.max(F.when(known, month["as_of"])).alias("as_of"),
-            *[_sum_if(known & (day >= month[name]), line).alias(name) for name in TRAILING_COUNTS],
-            _sum_if(known, line).alias(TOTAL_COUNT),
+            F.when(first_day <= as_of, as_of).alias("as_of"),
+            *[F.count_if(known & (day >= month[name])).alias(name) for name in TRAILING_COUNTS],
+            F.count_if(known).alias(TOTAL_COUNT),
         )
 
     return (
-        lines.withColumn("calendar", calendar)
+        lines.withColumn("counted_day", F.when(F.col("order_id").isNotNull(), F.col("order_date")))
         .groupBy(*CUSTOMER_GROUP)
-        .agg(F.array(*map(snapshot, range(months))).alias("snapshots"))
+        .agg(F.array(*map(snapshot, _latest_month_ends(lines, months))).alias("snapshots"))
         .select(*CUSTOMER_GROUP, F.inline("snapshots"))
         .where(F.col("as_of").isNotNull())
         .select("as_of", *CUSTOMER_GROUP, *ACTIVITY_COUNTS)

@@ -3,9 +3,12 @@
 In each pass every node merges into whichever of itself and its neighbours has the least hash. That
 shrinks every component by a constant share on average, so a chain of n nodes takes about log n
 passes, each on fewer edges than the one before. Every pass is written to the shared folder.
+
+The first pass goes by the ids themselves. Links mostly form stars around a least id, and it
+finishes all of those at once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.operators.skew import lookup
@@ -17,11 +20,11 @@ def _proper_edges(edges: DataFrame) -> DataFrame:
     return between_two.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("leader"))
-        for end in ("a", "b")
-    ]
+def _choose_leaders(edges: DataFrame, passes_done: int) -> DataFrame:
+    def rank(end: str) -> Column:
+        return F.xxhash64(F.lit(passes_done), end) if passes_done else F.lit(0)
+
+    ranked = [F.struct(rank(end).alias("rank"), F.col(end).alias("leader")) for end in ("a", "b")]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("bid"))
     return offers.groupBy("node").agg(F.min("bid")["leader"].alias("leader"))
 

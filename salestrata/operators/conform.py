@@ -51,7 +51,8 @@ def with_typed_dates(lines: DataFrame, date_format: str = DAY_FIRST) -> DataFram
 
 def with_audit(rows: DataFrame, location: str, run_at: datetime) -> DataFrame:
     """Stamp the rows with the table they go to and the run that writes them."""
-    return rows.withColumns({"file_path": F.lit(location), "execution_datetime": F.lit(run_at)})
+    stamp = {"file_path": F.lit(location), "execution_datetime": F.lit(run_at)}
+    return rows.drop(*stamp).withColumns(stamp)
 
 
 def with_folders(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:

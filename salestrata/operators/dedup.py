@@ -76,8 +76,12 @@ def _count_copies_side_by_side(lines: DataFrame) -> DataFrame:
     numbered = lines.withColumns(
         {"copy_no": F.row_number().over(by_file), "file_no": F.dense_rank().over(by_file)}
     )
-    counts = {"copy_count": F.max("copy_no"), "file_count": F.max("file_no")}
-    counted = numbered.withColumns({name: n.over(copies).cast("long") for name, n in counts.items()})
+    counted = numbered.withColumns(
+        {
+            "copy_count": F.max("copy_no").over(copies).cast("long"),
+            "file_count": F.max("file_no").over(copies).cast("long"),
+        }
+    )
     return counted.where(F.col("copy_no") == 1).drop("copy_no", "file_no")
 
 

@@ -98,7 +98,8 @@ def with_version_at_shipping(lines: DataFrame, history: DataFrame, hour: int = 1
         found = _search_lists(lines, versions, hour)
     else:
         is_crowded = F.col("_versions").isNotNull()
-        many = _search_blocks(lookup(lines, crowded, ["order_id"]).where(is_crowded), versions, hour)
+        crowded_lines = lookup(lines, crowded, ["order_id"]).where(is_crowded)
+        many = _search_blocks(crowded_lines, versions, hour)
         answered = lookup(lines, measure(many), ["order_id", "ship_date"])
         few = lookup(versions, crowded, ["order_id"]).where(~is_crowded)
         found = _search_lists(answered, few, hour)

@@ -1,7 +1,7 @@
 """Mending a gold sales history that faulty runs have bloated or broken."""
 
+from dataclasses import dataclass
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +12,6 @@ from salestrata.operators.timeline import Timeline
 from salestrata.schemas import ORDER_VALUES, VERSION_COLUMNS
 
 
-class Repair(NamedTuple):
-    """A sound history, and each distinct row taken out with its ``copies`` and the ``reason``."""
-
-    history: DataFrame
-    removed: DataFrame
-
-
 def _join_versions(versions: DataFrame, by: list[str]) -> DataFrame:
     return versions.groupBy(*by, "start_date").agg(
         F.bool_or("is_current").alias("is_current"),
@@ -45,6 +38,27 @@ def compact_history(history: DataFrame) -> DataFrame:
     return rows.where(~joinable).unionByName(_join_versions(steps, same_values))
 
 
+@dataclass(frozen=True)
+class Repair:
+    """The verdict on each distinct row of a history, from which both outcomes are read."""
+
+    verdicts: DataFrame
+
+    @property
+    def history(self) -> DataFrame:
+        """The sound history."""
+        kept = self.verdicts.where(F.col("fault").isNull())
+        return kept.select("order_id", *ORDER_VALUES, "mended.*")
+
+    @property
+    def removed(self) -> DataFrame:
+        """Each distinct row that was taken out, with its ``copies`` and the ``reason``."""
+        copies = F.col("count") - F.col("fault").isNull().cast("long")
+        reason = F.coalesce("fault", F.lit("repeated"))
+        losses = self.verdicts.where(copies > 0)
+        return losses.select(*VERSION_COLUMNS, copies.alias("copies"), reason.alias("reason"))
+
+
 def repair_intervals(history: DataFrame, open_end: datetime) -> Repair:
     """Leave each order at most one current version, one open end and no overlaps.
 
@@ -56,24 +70,16 @@ def repair_intervals(history: DataFrame, open_end: datetime) -> Repair:
     timeline = Timeline.of(versions, ["order_id"])
     ranked = timeline.with_next(timeline.gather(versions).groupBy(*VERSION_COLUMNS).count(), rank)
 
-    next_start = F.col("next.start_date")
+    start, next_start = F.col("start_date"), F.col("next.start_date")
     own_end = F.when(F.col("is_current"), F.lit(open_end)).otherwise(F.col("end_date"))
     end = F.least(own_end, next_start)
-    fault = F.when(next_start == F.col("start_date"), "superseded")
-    judged = ranked.withColumn("fault", fault.when(end <= F.col("start_date"), "empty_interval"))
-    stays = F.col("fault").isNull()
-
-    repaired = judged.where(stays).withColumns(
-        {"is_current": F.col("is_current") & next_start.isNull(), "end_date": end}
+    current = F.col("is_current") & next_start.isNull()
+    verdicts = ranked.select(
+        *VERSION_COLUMNS,
+        "count",
+        F.when(next_start == start, "superseded").when(end <= start, "empty").alias("fault"),
+        F.struct(current.alias("is_current"), start, end.alias("end_date")).alias("mended"),
     )
     unkeyed = without_key(history, "order_id").groupBy(*VERSION_COLUMNS).count()
-    removed = (
-        judged.drop("next")
-        .unionByName(unkeyed.withColumn("fault", F.lit("null_key")))
-        .select(
-            *VERSION_COLUMNS,
-            (F.col("count") - stays.cast("long")).alias("copies"),
-            F.coalesce("fault", F.lit("repeated")).alias("reason"),
-        )
-    )
-    return Repair(repaired.select(*VERSION_COLUMNS), removed.where(F.col("copies") > 0))
+    unkeyed = unkeyed.withColumn("fault", F.lit("null_key"))
+    return Repair(verdicts.unionByName(unkeyed, allowMissingColumns=True))

@@ -16,7 +16,7 @@ from salestrata.operators.activity import ACTIVITY_COUNTS, one_per_order_line
 from salestrata.operators.conform import ordered_between
 from salestrata.schemas import CUSTOMER_GROUP
 
-# Unlike the other counts, this one has the lines without an order id. A group lasts while it is > 0.
+# This count alone includes lines without an order id. A group lasts for as long as it is positive.
 _ALL_LINES = "all_lines"
 _SUMS = (*ACTIVITY_COUNTS, _ALL_LINES)
 

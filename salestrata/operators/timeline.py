@@ -10,6 +10,9 @@ from salestrata.operators.skew import find_hot_keys
 from salestrata.session import shuffle_partitions
 from salestrata.storage.workspace import materialize
 
+# Slices reach their tasks by hash, which evens out only if there are several for each.
+_SLICES_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class _Direction:
@@ -52,12 +55,12 @@ class Timeline:
         return rows.repartition(*self.key) if self.hot is None else rows
 
     def with_previous(self, rows: DataFrame, order: Sequence[str], *columns: str) -> DataFrame:
-        """Add ``previous``: the order and the given columns of the row before; null on the first."""
-        return self._walk(rows, order, F.struct(*order, *columns), "previous", _FORWARD)
+        """Add ``previous``: the order and the given columns of the row before, if there is one."""
+        return self._walk(rows, order, F.struct(*order, *columns), "previous", _FORWARD, F.lag)
 
     def with_next(self, rows: DataFrame, order: Sequence[str], *columns: str) -> DataFrame:
-        """Add ``next``: the order and the given columns of the row after; null on the last."""
-        return self._walk(rows, order, F.struct(*order, *columns), "next", _BACKWARD)
+        """Add ``next``: the order and the given columns of the row after, if there is one."""
+        return self._walk(rows, order, F.struct(*order, *columns), "next", _BACKWARD, F.lead)
 
     def with_greatest_before(
         self, rows: DataFrame, order: Sequence[str], value: Column, name: str
@@ -66,9 +69,19 @@ class Timeline:
         return self._walk(rows, order, value, name, _FORWARD)
 
     def _walk(
-        self, rows: DataFrame, order: Sequence[str], value: Column, name: str, way: _Direction
+        self,
+        rows: DataFrame,
+        order: Sequence[str],
+        value: Column,
+        name: str,
+        way: _Direction,
+        neighbour: Callable[[Column], Column] | None = None,
     ) -> DataFrame:
-        in_one_window = way.so_far(value, self.key, order)
+        """Of a value that rises with the order, the one to remember is the ``neighbour``'s."""
+        if neighbour:
+            in_one_window = neighbour(value).over(Window.partitionBy(*self.key).orderBy(*order))
+        else:
+            in_one_window = way.so_far(value, self.key, order)
         if self.hot is None:
             return rows.withColumn(name, in_one_window)
         ordinary = rows.where(~self.hot).withColumn(name, in_one_window)
@@ -78,7 +91,7 @@ class Timeline:
     def _walk_slices(
         self, rows: DataFrame, order: Sequence[str], value: Column, name: str, way: _Direction
     ) -> DataFrame:
-        slices = shuffle_partitions(rows.sparkSession)
+        slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
         ranged = rows.repartitionByRange(slices, *self.key, *order)
         # Written down because the cuts between slices differ from one execution to the next.
         sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))

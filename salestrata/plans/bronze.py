@@ -7,12 +7,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salestrata.functions.delimited import null_if_empty
+from salestrata.functions.delimited import field_value
 from salestrata.functions.names import bare_column_name
 from salestrata.quality.landing import judge_records
 from salestrata.schemas import LANDING_COLUMNS
-from salestrata.sources.archive import csv_headers, csv_records, landing_field
-from salestrata.sources.landing import Landing, read_csv, read_json, with_typed_numbers
+from salestrata.session import session_settings
+from salestrata.sources.archive import csv_headers, csv_records, landing_field, with_fields
+from salestrata.sources.landing import (
+    EVEN_TEXT_SCANS,
+    Landing,
+    read_csv,
+    read_json,
+    with_typed_numbers,
+)
 from salestrata.storage.table import Table
 from salestrata.storage.workspace import materialize, measure
 
@@ -48,10 +55,11 @@ def load_bronze(landing: Landing, table: Table, run_at: datetime) -> Load:
     CSV files are read once, leniently; the rows stored are counted from Parquet footers. Lines of
     JSON files that aren't records go to the quarantine table beside bronze.
     """
-    if landing.holds_json:
-        records, broken = read_json(table.spark, landing)
-        return _store(table, records, run_at, broken)
-    return _store(table, read_csv(table.spark, landing), run_at)
+    with session_settings(table.spark, EVEN_TEXT_SCANS):
+        if landing.holds_json:
+            records, broken = read_json(table.spark, landing)
+            return _store(table, records, run_at, broken)
+        return _store(table, read_csv(table.spark, landing), run_at)
 
 
 def load_bronze_strictly(archive: DataFrame, table: Table, run_at: datetime) -> Load:
@@ -92,6 +100,6 @@ def load_bronze_by_name(
     # A column that a file lacks is at position -1, where there is no field.
     positions = F.array(*[F.array_position("names", name).cast("int") - 1 for name in columns])
     layouts = headers.withColumn("positions", positions.cast("array<int>")).drop("names")
-    fields = [null_if_empty(F.get("fields", F.col("positions")[at])) for at in range(len(columns))]
-    records = csv_records(archive, measure(layouts)).select(*fields, "file_name")
+    fields = [field_value(F.get("fields", F.col("positions")[at])) for at in range(len(columns))]
+    records = with_fields(csv_records(archive, measure(layouts))).select(*fields, "file_name")
     return _store(table, records.toDF(*columns, "source_file"), run_at)

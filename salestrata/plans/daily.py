@@ -19,6 +19,7 @@ from salestrata.plans.gold_customer import refresh_gold_customer
 from salestrata.plans.gold_sales import merge_gold_sales
 from salestrata.plans.settings import LAYERS, Settings
 from salestrata.plans.silver import refresh_silver
+from salestrata.quality.gates import limit_shrinking
 from salestrata.storage.catalog import register
 from salestrata.storage.table import Gate, Table
 
@@ -56,6 +57,19 @@ def open_layer(spark: SparkSession, settings: Settings, layer: str, **options) -
     return Table(spark, place.location, place.partition_by, **options)
 
 
+def _open_for_run(
+    spark: SparkSession, settings: Settings, layer: str, label: str, gate: Gate | None
+) -> Table:
+    gates = [gate] if gate else []
+    max_shrink = settings.tables[layer].max_shrink
+    if max_shrink is not None:
+        gates.append(limit_shrinking(open_layer(spark, settings, layer), max_shrink))
+    table = open_layer(spark, settings, layer, label=label, gates=gates)
+    if table.is_up_to_date and table.current.label != label:
+        raise ValueError(f"{table.location} holds a later run, {table.current.label}")
+    return table
+
+
 def run_daily(
     spark: SparkSession,
     settings: Settings,
@@ -71,12 +85,8 @@ def run_daily(
     """
     label, gates = run_label(run_at), gates or {}
     tables = {
-        layer: open_layer(spark, settings, layer, label=label, gate=gates.get(layer))
-        for layer in LAYERS
+        layer: _open_for_run(spark, settings, layer, label, gates.get(layer)) for layer in LAYERS
     }
-    for table in tables.values():
-        if table.is_up_to_date and table.current.label != label:
-            raise ValueError(f"{table.location} holds a later run, {table.current.label}")
 
     def bronze_rows() -> DataFrame:
         return tables["bronze"].read() if bronze is None else bronze

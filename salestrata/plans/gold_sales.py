@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from salestrata.operators.conform import with_audit, with_folders
 from salestrata.operators.dedup import latest_edits, orders_from_lines, without_key
 from salestrata.operators.merge import OnMissing, Versioning, merge_versions
+from salestrata.operators.repair import repair_intervals
 from salestrata.operators.skew import lookup
 from salestrata.plans.upsert import REJECTS, changed_keys, is_named, partitions_of
 from salestrata.schemas import EDIT_ORDER, HISTORY_SCHEMA, ORDER_VALUES, VALIDITY, VERSION_COLUMNS
 from salestrata.storage.table import Edition, Partition, Table
 
+REMOVED = "removed"
+
 
 def adopt_history(history: DataFrame, table: Table) -> Edition:
     """Store a history that was kept elsewhere, row for row, so that merges can continue it."""
@@ -79,3 +82,14 @@ def upsert_gold_sales(
     merged = merge_versions(source, history, run_at, versioning, OnMissing.KEEP)
     table.companion(REJECTS).append(_unkeyed(updates, history))
     return table.replace_partitions(_for_storage(merged, table, run_at), partitions)
+
+
+def publish_repaired(history: DataFrame, table: Table, open_end: datetime) -> Edition:
+    """Publish the history with sound intervals, and beside it the rows that had to go."""
+    repair = repair_intervals(history, open_end)
+    repair.verdicts.persist()
+    try:
+        table.companion(REMOVED).publish(repair.removed)
+        return table.publish(with_folders(repair.history, table.partition_by))
+    finally:
+        repair.verdicts.unpersist()

@@ -11,7 +11,7 @@ from urllib.parse import urlparse
 from pyspark.sql import SparkSession
 
 from salestrata.functions.dates import DAY_FIRST, check_date_format
-from salestrata.operators.conform import BY_DAY, FOLDER_COLUMNS
+from salestrata.operators.conform import BY_DAY, BY_MONTH, FOLDER_COLUMNS
 from salestrata.operators.merge import OnMissing, Versioning
 from salestrata.schemas import NAMING_RULES
 from salestrata.sources.landing import Landing
@@ -21,10 +21,13 @@ LAYERS = ("bronze", "silver", "gold_customer", "gold_sales")
 
 _TABLE_ENTRIES = {"location": str, "table": str, "partition_by": list}
 _REQUIRED = {"landing": {"folder": str, "pattern": str}} | dict.fromkeys(LAYERS, _TABLE_ENTRIES)
+_TABLE_OPTIONS = {"max_shrink": float}
 _OPTIONAL = {
     "landing": {"infer_schema": bool, "multi_line": bool},
-    "silver": {"date_format": str, "naming": str},
-    "gold_sales": {"tracked": list, "on_missing": str, "open_end": datetime},
+    "bronze": _TABLE_OPTIONS,
+    "silver": _TABLE_OPTIONS | {"date_format": str, "naming": str},
+    "gold_customer": _TABLE_OPTIONS,
+    "gold_sales": _TABLE_OPTIONS | {"tracked": list, "on_missing": str, "open_end": datetime},
 }
 
 
@@ -34,11 +37,19 @@ class SettingsError(ValueError):
 
 @dataclass(frozen=True)
 class TableSettings:
-    """Where a layer is stored, in which folders, and under which catalog name, if any."""
+    """Where a layer is stored, in which folders, and under which catalog name, if any.
+
+    A run fails rather than take more than the share ``max_shrink`` of the layer's rows away.
+    """
 
     location: str
     partition_by: tuple[str, ...] = ()
     name: str | None = None
+    max_shrink: float | None = None
+
+    def __post_init__(self):
+        if self.max_shrink is not None and not 0 <= self.max_shrink <= 1:
+            raise SettingsError("max_shrink is a share from 0.0 to 1.0")
 
 
 @dataclass(frozen=True)
@@ -70,14 +81,14 @@ class Settings:
 
     @classmethod
     def under(
-        cls, root: str, landing: Landing, partition_by: tuple[str, ...] = BY_DAY, **options
+        cls, root: str, landing: Landing, silver_by: tuple[str, ...] = BY_DAY, **options
     ) -> "Settings":
-        """The usual layout below one folder, with silver and gold sales in the given folders."""
+        """The usual layout below one folder. Gold sales, being narrow, is stored by month."""
         tables = {
             "bronze": TableSettings(f"{root}/bronze"),
-            "silver": TableSettings(f"{root}/silver", partition_by),
+            "silver": TableSettings(f"{root}/silver", silver_by),
             "gold_customer": TableSettings(f"{root}/gold/customer"),
-            "gold_sales": TableSettings(f"{root}/gold/sales", partition_by),
+            "gold_sales": TableSettings(f"{root}/gold/sales", BY_MONTH),
         }
         return cls(landing, tables, **options)
 
@@ -110,8 +121,12 @@ def parse_settings(text: str, base: str) -> Settings:
         return path if urlparse(path).scheme else posixpath.join(base, path)
 
     def table(entries: dict) -> TableSettings:
-        location = resolved(entries["location"])
-        return TableSettings(location, tuple(entries["partition_by"]), entries["table"])
+        return TableSettings(
+            location=resolved(entries["location"]),
+            partition_by=tuple(entries["partition_by"]),
+            name=entries["table"],
+            max_shrink=entries.get("max_shrink"),
+        )
 
     try:
         document = tomllib.loads(text)
@@ -135,4 +150,5 @@ def parse_settings(text: str, base: str) -> Settings:
 
 def load_settings(spark: SparkSession, path: str) -> Settings:
     """Settings from a TOML file on any file system that Spark can reach."""
-    return parse_settings(files.read_text(spark, path), posixpath.dirname(files.absolute(spark, path)))
+    base = posixpath.dirname(files.absolute(spark, path))
+    return parse_settings(files.read_text(spark, path), base)

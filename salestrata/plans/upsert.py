@@ -1,6 +1,7 @@
 """Changing some rows of a large table by rewriting only the folders that they touch."""
 
 import logging
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,9 +20,13 @@ log = logging.getLogger(__name__)
 REJECTS = "rejects"
 
 
+def _marked(rows: DataFrame, key: str) -> DataFrame:
+    return rows.select(key, F.lit(True).alias("_named"))
+
+
 def changed_keys(changes: DataFrame, key: str) -> Measured:
     """The keys that the changes name. Looking them up marks stored rows with ``is_named``."""
-    return measure(with_key(changes, key).select(key, F.lit(True).alias("_named")).distinct())
+    return measure(_marked(with_key(changes, key), key).distinct())
 
 
 def is_named() -> Column:
@@ -69,14 +74,17 @@ def upsert_latest(messages: DataFrame, table: Table, key: str) -> Edition:
         return table.publish(latest)
     schema = _widened_schema(table, latest)
 
-    rivals = lookup(table.read_as(schema), changed_keys(messages, key), [key]).where(is_named())
+    keys = changed_keys(messages, key)
+    rivals = lookup(table.read_as(schema), keys, [key]).where(is_named())
     winners = materialize(_winners(latest, rivals, table, key))
     partitions = partitions_of(table, winners, winners.select(F.inline("_folders")))
-    if not partitions:
+    if not partitions and schema.names == table.current.schema.names:
         return table.current
 
     log.info("rewriting %d folders of %s", len(partitions), table.location)
-    stored = lookup(table.read_as(schema, partitions), changed_keys(winners, key), [key])
+    # Being some of the measured keys, these can be no larger.
+    winning_keys = replace(keys, rows=_marked(winners, key))
+    stored = lookup(table.read_as(schema, partitions), winning_keys, [key])
     untouched = stored.where(~is_named()).select(schema.names)
     rows = untouched.unionByName(winners.drop("_folders"), allowMissingColumns=True)
     return table.replace_partitions(rows, partitions)

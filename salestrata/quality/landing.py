@@ -4,13 +4,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salestrata.functions.dates import parse_date
-from salestrata.functions.delimited import has_sound_quoting, null_if_empty
+from salestrata.functions.delimited import field_at, field_value, has_sound_quoting
 from salestrata.functions.evaluation import computed_once
 from salestrata.functions.names import plain_column_name, snake_column_name
 from salestrata.functions.numbers import is_decimal, parse_bigint
 from salestrata.operators.dedup import with_key
-from salestrata.schemas import LANDING_HEADERS
-from salestrata.sources.archive import csv_headers, csv_lines, csv_records, landing_field
+from salestrata.schemas import LANDING_COLUMNS, LANDING_HEADERS
+from salestrata.sources.archive import (
+    csv_headers,
+    csv_records,
+    is_csv_line,
+    landing_field,
+    with_fields,
+)
 from salestrata.storage.workspace import materialize, measure
 
 # In order of preference. Each of the first three holds all values of those before it.
@@ -86,9 +92,9 @@ def infer_types(archive: DataFrame) -> DataFrame:
     headers = measure(csv_headers(archive))
     value = F.col("value")
     values = (
-        csv_records(archive, headers)
+        with_fields(csv_records(archive, headers))
         .select(F.inline(F.arrays_zip("header", "fields")).alias("header_name", "field"))
-        .select("header_name", null_if_empty(F.col("field")).alias("value"))
+        .select("header_name", field_value(F.col("field")).alias("value"))
     )
     names = headers.rows.select(F.explode("header").alias("header_name"))
     zero_padded = value.startswith("0") & value.rlike(r"\A[0-9]{2,}+\z")
@@ -124,7 +130,8 @@ def judge_records(archive: DataFrame) -> DataFrame:
         .when(~landing_field("sales_amount").rlike(_STRICT_AMOUNT), "bad_amount")
     )
     headers = csv_headers(archive).select("file_name", "header_no", F.size("header").alias("width"))
-    return csv_records(archive, measure(headers)).withColumn("reason", computed_once(reason))
+    records = with_fields(csv_records(archive, measure(headers)))
+    return records.withColumn("reason", computed_once(reason))
 
 
 def file_manifest(archive: DataFrame) -> DataFrame:
@@ -132,11 +139,13 @@ def file_manifest(archive: DataFrame) -> DataFrame:
 
     Shared orders are all orders less those found in one file only, which spares a join on orders.
     """
-    headers = measure(csv_headers(archive).drop("header"))
-    day = parse_date(landing_field("order_date")).alias("day")
+    wanted = ["order_id", "order_date"]
+    line = F.col("line_text")
     orders = materialize(
-        csv_records(archive, headers)
-        .select("file_name", landing_field("order_id"), day)
+        csv_records(archive, measure(csv_headers(archive).drop("header")))
+        .withColumns({name: field_at(line, LANDING_COLUMNS.index(name)) for name in wanted})
+        .withColumns({name: field_value(F.col(name)) for name in wanted})
+        .withColumn("day", parse_date(F.col("order_date")))
         .groupBy("file_name", "order_id")
         .agg(F.count("*").alias("records"), F.min("day").alias("first"), F.max("day").alias("last"))
     )
@@ -147,7 +156,7 @@ def file_manifest(archive: DataFrame) -> DataFrame:
         .drop("order_id")
     )
     size = (F.octet_length("line_text") + 1).alias("bytes")
-    lines = csv_lines(archive).select("file_name", "arrived_at", size)
+    lines = archive.where(is_csv_line()).select("file_name", "arrived_at", size)
     return (
         lines.unionByName(orders, allowMissingColumns=True)
         .unionByName(exclusive, allowMissingColumns=True)

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from salestrata.functions.delimited import is_blank
 from salestrata.operators.conform import with_typed_dates
 from salestrata.operators.dedup import with_key
+from salestrata.operators.skew import lookup
+from salestrata.schemas import LANDING_COLUMNS
+from salestrata.storage.workspace import measure
 
 
 def _lacks(name: str) -> Column:
@@ -55,6 +58,34 @@ def failures_by_file(bronze: DataFrame) -> DataFrame:
     return corrected.groupBy("source_file").agg(*[F.sum(name).alias(name) for name in figures])
 
 
+def conflicting_rows(bronze: DataFrame) -> DataFrame:
+    """Each row id that was delivered with different contents, and the columns that differ.
+
+    Removing copies keeps all such lines, so they count twice until the sender says which is right.
+    Repeated ids are found on that column alone, and only their lines are compared.
+    """
+
+    def name_if_differing(name: str) -> Column:
+        # In a struct, null is a value like any other.
+        return F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name)
+
+    lines = with_key(bronze, "row_id")
+    copies = lines.groupBy("row_id").agg(F.count("*").alias("line_count"))
+    repeated = measure(copies.where(F.col("line_count") > 1))
+    differing = [name_if_differing(name) for name in LANDING_COLUMNS if name != "row_id"]
+    return (
+        lookup(lines, repeated, ["row_id"])
+        .where(F.col("line_count").isNotNull())
+        .groupBy("row_id", "line_count")
+        .agg(
+            F.concat_ws(",", *differing).alias("differing_columns"),
+            F.min("source_file").alias("first_file"),
+            F.max("source_file").alias("last_file"),
+        )
+        .where(F.col("differing_columns") != "")
+    )
+
+
 def folder_counts(silver: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """The lines, distinct orders and distinct order days in each of silver's folders."""
     orders = silver.groupBy(*partition_by, "order_id", "order_date").count()

@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salestrata.operators.skew import frequent_values
+from salestrata.operators.dedup import greatest_per_key
+from salestrata.operators.skew import frequent_values, lookup
+from salestrata.storage.workspace import materialize
 
 # 2 ** 14 registers: a standard error of 0.8% in 16 kB.
 _SKETCH_BITS = 14
+_MERGING_TASKS = 64
 
 
 def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -21,52 +24,54 @@ def _column_name(columns: Sequence[str]) -> Column:
     return F.get(F.lit(list(columns)).cast("array<string>"), "position").alias("column_name")
 
 
+def _with_every_position(figures: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add a row of nulls per column, so that a table without rows still lists its columns."""
+    numbers = figures.sparkSession.range(len(columns), numPartitions=1)
+    positions = numbers.select(F.col("id").cast("int").alias("position"))
+    return figures.unionByName(positions, allowMissingColumns=True)
+
+
+def _total(amount: Column | str) -> Column:
+    return F.coalesce(F.sum(amount), F.lit(0))
+
+
 def column_fill(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the exact numbers of rows, non-null values and distinct non-null values."""
     values = _cells(rows, columns).groupBy("position", "value").count()
-    positions = rows.sparkSession.range(len(columns), numPartitions=1)
-    zeros = positions.select(F.col("id").cast("int").alias("position"), F.lit(0).alias("count"))
-    counts = {
-        "row_count": F.sum("count"),
-        "filled_count": F.sum(F.when(F.col("value").isNotNull(), F.col("count")).otherwise(0)),
-        "distinct_count": F.count("value"),
-    }
-    groups = values.unionByName(zeros, allowMissingColumns=True).groupBy(_column_name(columns))
-    return groups.agg(*[count.alias(name) for name, count in counts.items()])
+    groups = _with_every_position(values, columns).groupBy(_column_name(columns))
+    return groups.agg(
+        _total("count").alias("row_count"),
+        _total(F.when(F.col("value").isNotNull(), F.col("count"))).alias("filled_count"),
+        F.count("value").alias("distinct_count"),
+    )
 
 
 def text_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, in one scan: nulls, padded values, lengths and an estimate of distinct values."""
-
-    def profile(name: str) -> Column:
-        value = F.col(name)
+    value = F.col("value")
+    facts = _cells(rows, columns).select(
+        "position",
+        # Merged in two steps, so that no one task receives the sketches of every partition.
+        F.pmod(F.spark_partition_id(), F.lit(_MERGING_TASKS)).alias("shard"),
+        (value.startswith(" ") | value.endswith(" ")).alias("padded"),
+        F.length(value).alias("length"),
         # Hashed first, because the sketch would pass over the empty text.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count_if(value.isNull()).alias("null_count"),
-            F.count_if(value.startswith(" ") | value.endswith(" ")).alias("padded_count"),
-            F.min(F.length(value)).alias("min_length"),
-            F.max(F.length(value)).alias("max_length"),
-            sketch.alias("sketch"),
-        )
-
-    profiles = F.array(*map(profile, columns)).alias("profiles")
-    # Merged in two steps, so that no one task receives the sketches of every partition.
-    partial = rows.groupBy(F.pmod(F.spark_partition_id(), F.lit(64))).agg(profiles)
-    blank = rows.where(F.lit(False)).agg(profiles)
-    return (
-        partial.select("profiles")
-        .union(blank)
-        .select(F.inline("profiles"))
-        .groupBy("column_name")
-        .agg(
-            F.sum("null_count").alias("null_count"),
-            F.sum("padded_count").alias("padded_count"),
-            F.min("min_length").alias("min_length"),
-            F.max("max_length").alias("max_length"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
-        )
+        F.when(value.isNotNull(), F.xxhash64(value)).alias("fingerprint"),
+    )
+    shards = facts.groupBy("position", "shard").agg(
+        F.count_if(F.col("length").isNull()).alias("null_count"),
+        F.count_if("padded").alias("padded_count"),
+        F.min("length").alias("min_length"),
+        F.max("length").alias("max_length"),
+        F.hll_sketch_agg("fingerprint", _SKETCH_BITS).alias("sketch"),
+    )
+    groups = _with_every_position(shards, columns).groupBy(_column_name(columns))
+    return groups.agg(
+        _total("null_count").alias("null_count"),
+        _total("padded_count").alias("padded_count"),
+        F.min("min_length").alias("min_length"),
+        F.max("max_length").alias("max_length"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
     )
 
 
@@ -75,9 +80,9 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -
 
     One scan feeds fixed-size sketches. A count is too high by under a tenth of that share.
     """
-    shards = frequent_values(
-        _cells(rows, columns), "value", top=int(2 / share), counters=int(40 / share), by=["position"]
-    )
+    top, counters = int(2 / share), int(40 / share)
+    cells = _cells(rows, columns)
+    shards = frequent_values(cells, "value", top=top, counters=counters, by=["position"])
     all_rows = F.sum("row_count").over(Window.partitionBy("position"))
     return (
         shards.withColumn("least", 0.75 * share * all_rows)
@@ -89,3 +94,25 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -
             F.col("count").alias("approx_count"),
         )
     )
+
+
+def stray_spellings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each value that differs only in case or outer spaces from a more usual one, beside that one.
+
+    Of equally frequent spellings, the last in text order is taken as the usual one.
+    """
+    label = ["position", "label"]
+    counts = _cells(rows, columns).dropna().groupBy("position", "value").count()
+    spellings = materialize(counts.withColumn("label", F.lower(F.trim("value"))))
+    usual = greatest_per_key(spellings, label, ["count", "value"])
+    return (
+        lookup(spellings, usual.toDF(*label, "usual_line_count", "usual_spelling"), label)
+        .where(F.col("value") != F.col("usual_spelling"))
+        .select(
+            _column_name(columns),
+            F.col("value").alias("spelling"),
+            F.col("count").alias("line_count"),
+            "usual_spelling",
+            "usual_line_count",
+        )
+    )

@@ -47,7 +47,9 @@ def top_customers(lines: DataFrame, places: int = 10) -> DataFrame:
     """
     year = F.col("qty_orders_last_12m")
     activity = with_key(line_activity(lines, ["country", "customer_id"]), "customer_id")
-    customers = activity.where(year > 0).select(F.struct("country").alias("at"), "customer_id", year)
+    # In a struct, the null country joins like any other.
+    place = F.struct("country").alias("at")
+    customers = activity.where(year > 0).select(place, "customer_id", year)
     ranking = Window.partitionBy("at").orderBy(year.desc(), "customer_id")
     ranked = customers.withColumn("customer_rank", F.row_number().over(ranking))
     totals = customers.groupBy("at").agg(F.sum(year).alias("all_lines"))
@@ -61,13 +63,12 @@ def top_customers(lines: DataFrame, places: int = 10) -> DataFrame:
 
 def cohort_retention(lines: DataFrame) -> DataFrame:
     """Per month of the first order, the share of those customers who order in each later month."""
-    # A customer has at most one entry per calendar month.
-    months = F.collect_set(F.trunc("order_date", "month")).alias("months")
+    # By the time of the window, a customer has at most one row per calendar month.
     visits = (
         complete_lines(lines)
-        .groupBy("customer_id")
-        .agg(months)
-        .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+        .select("customer_id", F.trunc("order_date", "month").alias("month"))
+        .distinct()
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     )
     since = month_number(F.col("month")) - month_number(F.col("cohort_month"))
     # Everyone is active in their first month, so that month's count is the greatest.
@@ -97,7 +98,7 @@ def _periods_of_windows(days: DataFrame) -> DataFrame:
 
 
 def _estimate(sketch: Column) -> Column:
-    """After a union with itself, a sketch's estimate no longer depends on the order of its input."""
+    """After a union with itself, a sketch's estimate no longer depends on its input's order."""
     return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
 
@@ -115,7 +116,9 @@ def active_customers(lines: DataFrame) -> DataFrame:
             F.hll_sketch_agg(F.xxhash64("customer_id"), _SKETCH_BITS).alias("sketch"),
         )
     )
-    single_days = days.select(F.col("as_of").alias("day"), "sketch", F.lit(False).alias("whole_month"))
+    single_days = days.select(
+        F.col("as_of").alias("day"), "sketch", F.lit(False).alias("whole_month")
+    )
     months = days.groupBy(F.trunc("as_of", "month").alias("day")).agg(
         F.hll_union_agg("sketch").alias("sketch"), F.lit(True).alias("whole_month")
     )

@@ -80,7 +80,8 @@ def daily_backlog(history: DataFrame) -> DataFrame:
 
     plausible = F.coalesce("ship_date", "order_date") >= F.col("order_date")
     movements = F.inline(F.array(movement("order_date", 1), movement("ship_date", 0)))
-    busy = materialize(per_day(current_orders(history).where(plausible).select("ship_mode", movements)))
+    orders = current_orders(history).where(plausible)
+    busy = materialize(per_day(orders.select("ship_mode", movements)))
 
     day = F.col("calendar_day")
     order_days = busy.where(F.col("placed_count") > 0)

@@ -3,12 +3,15 @@
 Unlike a folder of files it has line numbers, so headers and single lines can be examined in place.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salestrata.functions.delimited import (
+    field_text,
+    field_value,
     is_blank,
-    null_if_empty,
     split_fields,
     without_byte_order_mark,
 )
@@ -19,62 +22,74 @@ from salestrata.schemas import LANDING_COLUMNS
 from salestrata.sources.landing import PARTS_FOLDER
 from salestrata.storage.workspace import Measured
 
-LINES_PER_PART = 250_000
+LINES_PER_PART = 100_000
 
 
-def csv_lines(archive: DataFrame) -> DataFrame:
-    """The lines of the files whose name ends in ``.csv``."""
-    return archive.where(F.col("file_name").endswith(".csv"))
+def is_csv_line() -> Column:
+    """Whether a line is from a file whose name ends in ``.csv``."""
+    return F.col("file_name").endswith(".csv")
 
 
 def _filled_csv_lines(archive: DataFrame) -> DataFrame:
-    return csv_lines(archive).where(~is_blank(F.col("line_text")))
+    return archive.where(is_csv_line() & ~is_blank(F.col("line_text")))
 
 
 def csv_headers(archive: DataFrame) -> DataFrame:
     """Each CSV file's first non-blank line: its number, ``header_no``, and names, ``header``."""
     first = least_per_key(_filled_csv_lines(archive), ["file_name"], ["line_no", "line_text"])
-    names = split_fields(without_byte_order_mark(F.col("line_text")))
+    names = F.transform(split_fields(without_byte_order_mark(F.col("line_text"))), field_text)
     return first.select("file_name", F.col("line_no").alias("header_no"), names.alias("header"))
 
 
 def csv_records(archive: DataFrame, headers: Measured) -> DataFrame:
-    """The non-blank lines after each header, with their ``fields`` and the header's columns."""
+    """The non-blank lines after each header, with what ``headers`` says about their file."""
     lines = lookup(_filled_csv_lines(archive), headers, ["file_name"])
-    records = lines.where(F.col("line_no") > F.col("header_no"))
+    return lines.where(F.col("line_no") > F.col("header_no"))
+
+
+def with_fields(records: DataFrame) -> DataFrame:
+    """Add each record's split ``fields``."""
     return records.withColumn("fields", computed_once(split_fields(F.col("line_text"))))
 
 
 def landing_field(name: str) -> Column:
-    """The text of a declared landing column, taken from a record's fields by position."""
-    return null_if_empty(F.get("fields", LANDING_COLUMNS.index(name))).alias(name)
+    """The value of a declared landing column, taken from a record's ``fields`` by position."""
+    return field_value(F.get("fields", LANDING_COLUMNS.index(name))).alias(name)
 
 
-def _repeated_headers(lines: DataFrame) -> DataFrame:
+def _repeated_headers(lines: DataFrame, file: list[str]) -> DataFrame:
     """A copy of the header for every part of a CSV file that has records but not the header."""
-    filled = _filled_csv_lines(lines)
-    openers = least_per_key(filled, ["file_name", "part"], ["line_no", "line_text"])
-    parts = Window.partitionBy("file_name").orderBy("part")
+    openers = least_per_key(_filled_csv_lines(lines), [*file, "part"], ["line_no", "line_text"])
+    parts = Window.partitionBy(*file).orderBy("part")
     earlier_parts = parts.rowsBetween(Window.unboundedPreceding, -1)
     header = F.first("line_text").over(earlier_parts).alias("line_text")
-    return openers.select("file_name", "part", header).where(F.col("line_text").isNotNull())
+    return openers.select(*file, "part", header).where(F.col("line_text").isNotNull())
 
 
-def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+def restore_files(
+    archive: DataFrame,
+    folder: str,
+    *,
+    subfolders: Sequence[str] = (),
+    lines_per_part: int = LINES_PER_PART,
+) -> None:
     """Add the archived files to a landing folder, so that they can be loaded again.
 
     Executors write each file in parts of bounded length, so no file passes whole through one
-    task. Every part of a CSV file starts with that file's header.
+    task. Every part of a CSV file starts with that file's header. ``subfolders`` names further
+    columns, alike on all lines of a file, by which the files are sorted into folders.
     """
+    file = [*subfolders, "file_name"]
+    place = [*subfolders, PARTS_FOLDER, "part"]
     part = F.floor(F.col("line_no") / lines_per_part).alias("part")
-    lines = archive.select("file_name", part, "line_no", "line_text")
+    lines = archive.select(*file, part, "line_no", "line_text")
     (
-        lines.unionByName(_repeated_headers(lines), allowMissingColumns=True)
+        lines.unionByName(_repeated_headers(lines, file), allowMissingColumns=True)
         .withColumnRenamed("file_name", PARTS_FOLDER)
-        .repartition(PARTS_FOLDER, "part")
-        .sortWithinPartitions(PARTS_FOLDER, "part", F.asc_nulls_first("line_no"))
+        .repartition(*place)
+        .sortWithinPartitions(*place, F.asc_nulls_first("line_no"))
         .drop("line_no")
         .write.mode("append")
-        .partitionBy(PARTS_FOLDER, "part")
+        .partitionBy(*place)
         .text(folder)
     )

@@ -17,7 +17,12 @@ log = logging.getLogger(__name__)
 # A large file may be delivered in parts, as `landing_file=<name>/part=<number>/<any file>`.
 PARTS_FOLDER = "landing_file"
 
-_TEXT_SCHEMA = StructType([StructField(name, StringType()) for name in LANDING_COLUMNS])
+# Spark counts opening a file as 4 MB of work. Parsing text costs far more per byte than that
+# assumes, so by default the largest files would all be packed into one task.
+EVEN_TEXT_SCANS = {"spark.sql.files.openCostInBytes": "256k"}
+
+# Named as in the files, so that Spark warns of just those whose header has drifted.
+_TEXT_SCHEMA = StructType([StructField(header, StringType()) for header in LANDING_HEADERS])
 _JSON_SCHEMA = StructType(
     [
         StructField(header, field.dataType)
@@ -102,13 +107,17 @@ def with_typed_numbers(records: DataFrame) -> DataFrame:
     )
 
 
+def _declared_records(text: DataFrame) -> DataFrame:
+    return with_typed_numbers(_with_source_file(text).toDF(*LANDING_COLUMNS, "source_file"))
+
+
 def read_csv(spark: SparkSession, landing: Landing) -> DataFrame:
     """One row per line after each file's header. Missing fields are null, surplus ones dropped."""
     reader = spark.read.options(**_csv_options(landing))
     paths = _paths(spark, landing)
     if landing.infer_schema and paths:
         return _with_source_file(reader.csv(paths, inferSchema=True))
-    return with_typed_numbers(_with_source_file(reader.schema(_TEXT_SCHEMA).csv(paths)))
+    return _declared_records(reader.schema(_TEXT_SCHEMA).csv(paths))
 
 
 def stream_csv(
@@ -118,7 +127,7 @@ def stream_csv(
     reader = spark.readStream.schema(_TEXT_SCHEMA).options(**_csv_options(landing))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return with_typed_numbers(_with_source_file(reader.csv(landing.glob)))
+    return _declared_records(reader.csv(landing.glob))
 
 
 def _is_one_object(line: Column) -> Column:

@@ -36,6 +36,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is still free."""
+    file_system, source = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        if file_system.exists(target):
+            raise FileExistsError(f"{new_path} exists already")
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def matches_any(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches the glob pattern."""
     file_system, target = _locate(spark, pattern)
@@ -62,12 +72,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all, and never replaces another."""
-    file_system, target = _locate(spark, path)
-    _, draft = _locate(spark, f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}")
-    stream = file_system.create(draft, False)
+    draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
+    file_system, target = _locate(spark, draft)
+    stream = file_system.create(target, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(target) or not file_system.rename(draft, target):
-        raise FileExistsError(f"{path} exists already")
+    rename(spark, draft, path)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from salestrata.session import no_rows, session_settings
+from salestrata.session import no_rows, session_settings, shuffle_partitions
 from salestrata.storage import files
 
 log = logging.getLogger(__name__)
@@ -33,6 +33,8 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # Opening a file per folder costs time however few the rows, so keep small writes parallel.
 _KEEP_WRITERS_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+# With fewer, several large folders often hash to one bucket, and its task finishes long after all.
+_FEWEST_BUCKETS = 64
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -74,8 +76,8 @@ class Table:
 
     ``partition_by`` names the columns whose values become folders. ``label`` says which run or
     batch is writing; labels sort in the order of the runs, which lets a restarted job see what
-    it has finished. ``gate`` is called with the rows of each edition before readers get them,
-    and refuses the edition by raising. A table has one writer at a time.
+    it has finished. ``gates`` are called with the rows of each edition before readers get them,
+    and refuse the edition by raising. A table has one writer at a time.
     """
 
     def __init__(
@@ -85,13 +87,13 @@ class Table:
         partition_by: Sequence[str] = (),
         *,
         label: str | None = None,
-        gate: Gate | None = None,
+        gates: Sequence[Gate] = (),
     ):
         self.spark = spark
         self.location = location.rstrip("/")
         self.partition_by = list(partition_by)
         self.label = label
-        self._gate = gate
+        self._gates = gates
         numbers = self._edition_numbers()
         if not numbers:
             self._refuse_foreign_contents()
@@ -261,8 +263,7 @@ class Table:
     def _write(self, rows: DataFrame, kept: list[str], tallies: Sequence[str]) -> Edition:
         folder = f"{_WRITE_ID}={uuid.uuid4().hex}"
         if self.partition_by:
-            # Few files per folder, while an oversized folder is still shared between tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = cluster_for_writing(rows, self.partition_by)
         observation = Observation()
         sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in tallies]
         rows = rows.observe(observation, F.count(F.lit(1)).alias("rows_written"), *sums)
@@ -278,8 +279,8 @@ class Table:
             columns=rows.schema.jsonValue(),
             counts=observation.get,
         )
-        if self._gate:
-            self._gate(self.read(edition))
+        for gate in self._gates:
+            gate(self.read(edition))
         return self._commit(edition)
 
     def _commit(self, edition: Edition) -> Edition:
@@ -293,6 +294,17 @@ class Table:
         return edition
 
 
+def cluster_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Arrange rows so that a folder gets few files, yet an oversized one is shared between tasks.
+
+    The closing projection lets Spark add constant columns last, instead of shuffling and sorting a
+    copy of them with every row.
+    """
+    buckets = max(shuffle_partitions(rows.sparkSession), _FEWEST_BUCKETS)
+    clustered = rows.hint("rebalance", buckets, *partition_by).sortWithinPartitions(*partition_by)
+    return clustered.toDF(*rows.columns)
+
+
 def _partition_folder(columns: Sequence[str], partition: Partition) -> str:
     values = [_NULL_FOLDER if value in (None, "") else value for value in partition]
     return "/".join(f"{name}={value}" for name, value in zip(columns, values, strict=True))

@@ -1,16 +1,10 @@
-"""Running table updates batch by batch, and replaying stored rows as a stream."""
+"""Running table updates batch by batch."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from salestrata.storage import files
-from salestrata.storage.workspace import fresh_folder
-
-WAVES = 3
-
 
 def each_batch(stream: DataFrame, work: Callable[[DataFrame, str], object]) -> DataStreamWriter:
     """Call ``work`` with each batch and its label, which a batch keeps if it is run again.
@@ -27,27 +21,3 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> None:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def in_waves(rows: DataFrame, position: Column, waves: int = WAVES) -> Iterator[DataFrame]:
-    """Cut rows into waves of similar size by a rising number. Equal positions stay together.
-
-    Rows without a position go first. There is always at least one wave.
-    """
-    shares = [number / waves for number in range(1, waves)]
-    quantiles, last = rows.select(F.percentile_approx(position, shares, 100), F.max(position)).first()
-    cuts = sorted(set(quantiles or []) - {last})
-    wave = sum((F.when(position > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-    for number in range(len(cuts) + 1):
-        yield rows.where(wave == number)
-
-
-def replay(rows: DataFrame, position: Column, sink: Callable[[DataFrame], DataStreamWriter]) -> None:
-    """Feed stored rows to a stream in waves. It stops after each wave and resumes for the next."""
-    spark = rows.sparkSession
-    folder = fresh_folder(spark, "replay")
-    inbox = f"{folder}/inbox"
-    files.make_folder(spark, inbox)
-    for wave in in_waves(rows, position):
-        wave.write.mode("append").parquet(inbox)
-        drain(sink(spark.readStream.schema(rows.schema).parquet(inbox)), f"{folder}/checkpoint")

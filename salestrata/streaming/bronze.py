@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from salestrata.schemas import LOADED_SCHEMA
+from salestrata.session import no_rows
+from salestrata.storage import files
 
 
 def append_to_bronze(records: DataFrame, location: str) -> DataStreamWriter:
@@ -14,5 +16,7 @@ def append_to_bronze(records: DataFrame, location: str) -> DataStreamWriter:
 
 
 def read_streamed_bronze(spark: SparkSession, location: str) -> DataFrame:
-    """The rows of all completed batches."""
+    """The rows of all completed batches; none before the stream has first run."""
+    if not files.exists(spark, location):
+        return no_rows(spark, LOADED_SCHEMA)
     return spark.read.schema(LOADED_SCHEMA).parquet(location)
