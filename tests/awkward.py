@@ -138,7 +138,8 @@ class Maker:
         versions = []
         for line in bronze:
             if self.chance(0.4):
-                line = self.details() | {"order_id": self.key("O", self.size // 4), "order_date": None}
+                order_id = self.key("O", self.size // 4)
+                line = self.details() | {"order_id": order_id, "order_date": None}
             current = self.chance(0.7)
             versions.append(
                 {
@@ -162,9 +163,8 @@ class Maker:
         for row in rows[:20]:
             row["city"] = self.pick(["two\nlines", "two\r\nlines", "\r", " ", *CITIES[2:]])
         # CSV can't tell empty text from null, so an export has none in what gold sales keeps.
-        return self.with_repeats(
-            [row | {"extract_date": self.pick(days), "order_id": row["order_id"] or None} for row in rows]
-        )
+        rows = [row | {"order_id": row["order_id"] or None} for row in rows]
+        return self.with_repeats([row | {"extract_date": self.pick(days)} for row in rows])
 
     def updates(self) -> list[dict]:
         def message(number: int) -> dict:
@@ -173,7 +173,8 @@ class Maker:
             )
             delay = timedelta(hours=self.pick([0, 1, 24, 70]), microseconds=self.pick([-1, 0, 1]))
             line = self.line() | (self.details() if self.chance(0.8) else {})
-            return line | {"update_id": number, "changed_at": changed, "delivered_at": changed + delay}
+            instants = {"changed_at": changed, "delivered_at": changed + delay}
+            return line | instants | {"update_id": number}
 
         return self.with_repeats([message(number) for number in range(self.size)])
 

@@ -49,7 +49,8 @@ def active_customers(result, db):
     for span, back in {"1m": "30 DAY", "6m": "6 MONTH", "12m": "12 MONTH"}.items():
         counts = f"""SELECT as_of, count(DISTINCT customer_id)
             FROM (SELECT DISTINCT order_date AS as_of FROM complete_lines)
-            JOIN complete_lines ON order_date BETWEEN as_of - INTERVAL {back} AND as_of GROUP BY 1"""
+            JOIN complete_lines ON order_date BETWEEN as_of - INTERVAL {back} AND as_of
+            GROUP BY 1"""
         exact = result.as_of.map(dict(ask(db, counts)))
         error = (result[f"active_{span}"] - exact).abs()
         assert (error <= np.maximum(2, 0.10 * exact)).all()
@@ -74,7 +75,8 @@ def value_quantiles(result, db):
 
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    wins = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return wins / (positives * negatives)
 
 
 def probabilities(result, db):
@@ -123,7 +125,8 @@ def tight_clusters(result, db):
 
     assert result.cluster_no.between(0, 3).all()
     assert (result.groupby(list(ACTIVITY_COUNTS)).cluster_no.nunique() == 1).all()
-    assert spread(result.cluster_no) <= spread((result[list(TRAILING_COUNTS)] == 0).sum(axis=1)) + 1e-9
+    empty_windows = (result[list(TRAILING_COUNTS)] == 0).sum(axis=1)
+    assert spread(result.cluster_no) <= spread(empty_windows) + 1e-9
     own = ((points - points.groupby(result.cluster_no).transform("mean")) ** 2).sum(axis=1)
     means = points.groupby(result.cluster_no).mean().to_numpy()
     nearest = ((points.to_numpy()[:, None] - means) ** 2).sum(axis=2).min(axis=1)

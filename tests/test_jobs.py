@@ -1,5 +1,7 @@
 """Every job against its SQL statement and its promises, on realistic, awkward and empty input."""
 
+import re
+
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -7,7 +9,7 @@ from salestrata.jobs import all_jobs
 from salestrata.jobs.sql import has_statement, statement
 from tests import promises
 from tests.awkward import write_awkward_inputs, write_inputs
-from tests.helpers import assert_same_rows, database
+from tests.helpers import assert_same_rows, database, plan_of
 
 JOBS = all_jobs()
 every_job = pytest.mark.parametrize("name", JOBS)
@@ -15,6 +17,7 @@ every_job = pytest.mark.parametrize("name", JOBS)
 
 def check_job(spark, name: str, folder: str, realistic: bool = False) -> None:
     rows = JOBS[name](spark, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(rows))
     result = rows.toArrow()
     with database(folder) as db:
         if has_statement(name):
