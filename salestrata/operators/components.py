@@ -1,38 +1,53 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into whichever of itself and its neighbours has the least hash. That
-shrinks every component by a constant share on average, so a chain of n nodes takes about log n
-passes, each on fewer edges than the one before. Every pass is written to the shared folder.
+In each pass every node points to whichever of itself and its neighbours has the least hash, and
+merges into the node that it reaches by following a few such pointers. That shrinks every component
+by a constant share on average, so a chain of n nodes takes about log n passes, each on fewer edges
+than the one before. Every pass is written to the shared folder.
 
 The first pass goes by the ids themselves. Links mostly form stars around a least id, and it
 finishes all of those at once.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.operators.skew import lookup
 from salestrata.storage.workspace import Measured, materialize, measure
 
+# Enough for nearly every node of a chain to reach one that points to itself.
+_FURTHER_STEPS = 3
+
+
+def _distinct_edges(links: DataFrame) -> Measured:
+    between_two = links.where(F.col("a") != F.col("b"))
+    ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    return measure(between_two.select(ends).distinct())
+
 
-def _proper_edges(edges: DataFrame) -> DataFrame:
-    between_two = edges.where(F.col("a") != F.col("b"))
-    return between_two.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+def _follow(rows: DataFrame, column: str, pointers: Measured) -> DataFrame:
+    """Replace each node in the column by the one that it points to, if any."""
+    led = lookup(rows.withColumn("node", F.col(column)), pointers, ["node"])
+    moved = led.withColumn(column, F.coalesce("leader", "node")).select(rows.columns)
+    # Rows that took a shuffle are written down, so that the next step doesn't repeat it.
+    return moved if pointers.fits_broadcast else materialize(moved)
 
 
-def _choose_leaders(edges: DataFrame, passes_done: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, passes_done: int) -> Measured:
+    """Each ``node`` of the edges with the ``leader`` that it merges into."""
+
     def rank(end: str) -> Column:
         return F.xxhash64(F.lit(passes_done), end) if passes_done else F.lit(0)
 
     ranked = [F.struct(rank(end).alias("rank"), F.col(end).alias("leader")) for end in ("a", "b")]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("bid"))
-    return offers.groupBy("node").agg(F.min("bid")["leader"].alias("leader"))
-
-
-def _follow(rows: DataFrame, column: str, leaders: Measured) -> DataFrame:
-    """Replace each node in the column by its leader, if it has one."""
-    led = lookup(rows.withColumn("node", F.col(column)), leaders, ["node"])
-    return led.withColumn(column, F.coalesce("leader", "node")).select(rows.columns)
+    pointers = measure(offers.groupBy("node").agg(F.min("bid")["leader"].alias("leader")))
+    walks = pointers.rows.toDF("start", "reached")
+    for _ in range(_FURTHER_STEPS):
+        walks = _follow(walks, "reached", pointers)
+    return measure(walks.toDF("node", "leader"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -40,17 +55,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named by one of its members; which one doesn't depend on row order.
     """
-    edges = measure(_proper_edges(links).distinct())
-    members = edges.rows.toDF("member", "component")
-    passes = 0
-    while edges.row_count:
-        leaders = measure(_choose_leaders(edges.rows, passes))
-        contracted = _follow(_follow(edges.rows, "a", leaders), "b", leaders)
-        edges = measure(_proper_edges(contracted).distinct())
-        if passes == 0:
-            members = leaders.rows.toDF("member", "component")
-        else:
-            members = _follow(members, "component", leaders)
-            members = members if leaders.fits_broadcast else materialize(members)
-        passes += 1
-    return members
+    edges = _distinct_edges(links)
+    leaders = _choose_leaders(edges.rows, 0)
+    members = leaders.rows.toDF("member", "component")
+    for passes_done in count(1):
+        edges = _distinct_edges(_follow(_follow(edges.rows, "a", leaders), "b", leaders))
+        if edges.row_count == 0:
+            return members
+        leaders = _choose_leaders(edges.rows, passes_done)
+        members = _follow(members, "component", leaders)
