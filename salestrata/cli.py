@@ -6,12 +6,16 @@ import sys
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
 from salestrata.jobs import all_jobs
-from salestrata.plans.daily import open_layer, run_daily, run_label
+from salestrata.plans.daily import TaskReport, open_layer, run_daily, run_label, run_updates
 from salestrata.plans.gold_sales import adopt_history
 from salestrata.plans.settings import LAYERS, example_settings, load_settings
-from salestrata.schemas import HISTORY_SCHEMA
+from salestrata.schemas import HISTORY_SCHEMA, UPDATE_SCHEMA
 from salestrata.session import build_session
+from salestrata.storage import files
 from salestrata.storage.catalog import register
 from salestrata.storage.table import Table
 
@@ -21,17 +25,39 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+def _read_exactly(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Spark would read a column that the files lack as null, and so accept the wrong folder."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"there is nothing at {path}")
+    stored = {name.lower() for name in spark.read.parquet(path).columns}
+    if lacking := [name for name in schema.names if name not in stored]:
+        raise ValueError(f"{path} lacks the columns {', '.join(lacking)}")
+    return spark.read.schema(schema).parquet(path).select(schema.names)
+
+
 def _settings(_: argparse.Namespace) -> None:
     print(example_settings(), end="")
 
 
+def _show(reports: list[TaskReport]) -> None:
+    for task in reports:
+        outcome = "was done already" if task.skipped else "published"
+        print(f"{task.layer}: edition {task.edition} {outcome}, {task.counts}")
+
+
 def _run(args: argparse.Namespace) -> None:
     spark = build_session()
     settings = load_settings(spark, args.settings)
     print(f"run {run_label(args.run_at)}")
-    for task in run_daily(spark, settings, args.run_at):
-        outcome = "was done already" if task.skipped else "published"
-        print(f"{task.layer}: edition {task.edition} {outcome}, {task.counts}")
+    _show(run_daily(spark, settings, args.run_at))
+
+
+def _update(args: argparse.Namespace) -> None:
+    spark = build_session()
+    settings = load_settings(spark, args.settings)
+    updates = _read_exactly(spark, args.updates, UPDATE_SCHEMA)
+    print(f"run {run_label(args.run_at)}")
+    _show(run_updates(spark, settings, args.run_at, updates))
 
 
 def _jobs(_: argparse.Namespace) -> None:
@@ -59,7 +85,7 @@ def _adopt(args: argparse.Namespace) -> None:
     table, _ = _layer(args)
     if table.current:
         raise ValueError(f"{table.location} has a history already")
-    edition = adopt_history(table.spark.read.schema(HISTORY_SCHEMA).parquet(args.history), table)
+    edition = adopt_history(_read_exactly(table.spark, args.history, HISTORY_SCHEMA), table)
     print(f"adopted {edition.rows_written} versions")
 
 
@@ -95,12 +121,17 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     command(_settings, "print an example settings file")
-    command(_run, "do the daily run, or finish one that stopped", "settings").add_argument(
-        "--run-at",
-        type=_instant,
-        default=datetime.now(UTC),
-        help="ISO instant, UTC unless it says otherwise; repeat it to restart (default: now)",
-    )
+    runs = [
+        command(_run, "do the daily run, or finish one that stopped", "settings"),
+        command(_update, "apply a Parquet folder of line updates", "settings", "updates"),
+    ]
+    for run in runs:
+        run.add_argument(
+            "--run-at",
+            type=_instant,
+            default=datetime.now(UTC),
+            help="ISO instant, UTC unless it says otherwise; repeat it to restart (default: now)",
+        )
     command(_jobs, "list the ready-made jobs")
     command(_job, "run one job on a folder of input tables", "name", "data_dir").add_argument(
         "--output", help="a new folder for the result as Parquet (default: show the first rows)"

@@ -46,7 +46,7 @@ def _read_fitting_text(text: Column, date_format: str) -> Column:
     layout, iso_order = date_format.encode(), (b"yyyy", b"MM", b"dd")
     if not all(part in layout for part in iso_order):
         return F.try_to_date(text, date_format)
-    raw, dash = text.cast("binary"), F.lit(b"-")
+    raw, dash = text.cast("string").cast("binary"), F.lit(b"-")
     year, month, day = (raw.substr(layout.index(part) + 1, len(part)) for part in iso_order)
     return F.concat(year, dash, month, dash, day).cast("string").try_cast("date")
 

@@ -5,7 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from salestrata.jobs.defaults import RUN_A_WEEK_LATER, RUN_AT, new_table, standing_table
-from salestrata.operators.conform import BY_DAY, BY_MONTH, unreadable_dates, with_recovered_dates
+from salestrata.operators.conform import (
+    BY_DAY,
+    BY_MONTH,
+    unreadable_dates,
+    with_recovered_dates,
+    with_typed_dates,
+)
 from salestrata.operators.dedup import distinct_lines
 from salestrata.plans.silver import refresh_silver, upsert_silver
 from salestrata.quality.lines import folder_counts
@@ -53,5 +59,5 @@ def silver_upsert_updates(
     """Store silver, then apply the line updates by rewriting only the months that they touch."""
     inputs, silver = Inputs(spark, data_dir), new_table(spark, "updated_silver", BY_MONTH)
     refresh_silver(inputs.bronze(), silver, RUN_AT)
-    upsert_silver(inputs.updates(), silver, run_at)
+    upsert_silver(with_typed_dates(inputs.updates()), silver, run_at)
     return silver.read().select(*LANDING_COLUMNS, "update_id", *BY_MONTH)

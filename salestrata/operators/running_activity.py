@@ -1,7 +1,8 @@
 """Bringing customer activity up to date without counting all lines again.
 
 Counts are sums, so lines can be added and taken back. When the latest order day moves, only the
-lines dated between a window's old and new start enter or leave that window.
+lines dated between a window's old and new start enter or leave that window. Wherever lines are
+asked for, their ``daily_counts`` will do as well.
 """
 
 import operator
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.functions.dates import window_starts
-from salestrata.operators.activity import ACTIVITY_COUNTS, one_per_order_line
+from salestrata.operators.activity import ACTIVITY_COUNTS, TOTAL_COUNT, one_per_order_line
 from salestrata.operators.conform import ordered_between
 from salestrata.schemas import CUSTOMER_GROUP
 
@@ -21,6 +22,19 @@ _ALL_LINES = "all_lines"
 _SUMS = (*ACTIVITY_COUNTS, _ALL_LINES)
 
 
+def _with_weights(lines: DataFrame) -> DataFrame:
+    """Say how many lines each row stands for, unless it says so already."""
+    if _ALL_LINES in lines.columns:
+        return lines
+    return lines.withColumns({TOTAL_COUNT: one_per_order_line(), _ALL_LINES: F.lit(1)})
+
+
+def daily_counts(lines: DataFrame) -> DataFrame:
+    """The lines reduced to all that activity needs: a row per customer group and order date."""
+    days = _with_weights(lines).groupBy(*CUSTOMER_GROUP, "order_date")
+    return days.agg(*[F.sum(name).alias(name) for name in (TOTAL_COUNT, _ALL_LINES)])
+
+
 def _day(day: date | None) -> Column:
     return F.lit(day).cast("date")
 
@@ -30,17 +44,17 @@ def _starts(as_of: date | None) -> list[Column]:
 
 
 def _in_windows(as_of: date | None) -> list[Column]:
-    line = one_per_order_line()
-    return [F.when(F.col("order_date") >= start, line).otherwise(0) for start in _starts(as_of)]
+    day, weight = F.col("order_date"), F.col(TOTAL_COUNT)
+    return [F.when(day >= start, weight).otherwise(0) for start in _starts(as_of)]
 
 
 def _terms(lines: DataFrame, *terms: Column) -> DataFrame:
     named = [term.alias(name) for term, name in zip(terms, _SUMS, strict=True)]
-    return lines.select(*CUSTOMER_GROUP, *named)
+    return _with_weights(lines).select(*CUSTOMER_GROUP, *named)
 
 
 def _counted(lines: DataFrame, as_of: date | None, sign: int) -> DataFrame:
-    terms = [*_in_windows(as_of), one_per_order_line(), F.lit(1)]
+    terms = [*_in_windows(as_of), F.col(TOTAL_COUNT), F.col(_ALL_LINES)]
     return _terms(lines, *[term * sign for term in terms])
 
 

@@ -12,7 +12,7 @@ from salestrata.functions.names import bare_column_name
 from salestrata.quality.landing import judge_records
 from salestrata.schemas import LANDING_COLUMNS
 from salestrata.session import session_settings
-from salestrata.sources.archive import csv_headers, csv_records, landing_field, with_fields
+from salestrata.sources.archive import csv_files, csv_records, landing_field, with_fields
 from salestrata.sources.landing import (
     EVEN_TEXT_SCANS,
     Landing,
@@ -29,6 +29,8 @@ QUARANTINE = "quarantine"
 LINEAGE_COLUMNS = ("source_file", "execution_datetime")
 
 _MOST_COLUMNS = 10_000
+# With many columns, one method for the whole stage outgrows what the JVM is willing to compile.
+_COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 class Load(NamedTuple):
@@ -89,17 +91,16 @@ def load_bronze_by_name(
     a name repeats in a file, its first field counts. ``arrived_before`` loads the folder as it was
     at that instant.
     """
-    headers = csv_headers(archive).select(
-        "file_name", "header_no", F.transform("header", bare_column_name).alias("names")
-    )
+    files = csv_files(archive)
     if arrived_before:
-        early = archive.where(F.col("arrived_at") < F.lit(arrived_before))
-        headers = headers.join(early.select("file_name").distinct(), "file_name", "left_semi")
-    headers = materialize(headers)
+        files = files.where(F.col("arrived_at") < F.lit(arrived_before))
+    names = F.transform("header", bare_column_name).alias("names")
+    headers = materialize(files.select("file_name", "header_no", names))
     columns = _column_names(headers)
     # A column that a file lacks is at position -1, where there is no field.
     positions = F.array(*[F.array_position("names", name).cast("int") - 1 for name in columns])
     layouts = headers.withColumn("positions", positions.cast("array<int>")).drop("names")
     fields = [field_value(F.get("fields", F.col("positions")[at])) for at in range(len(columns))]
     records = with_fields(csv_records(archive, measure(layouts))).select(*fields, "file_name")
-    return _store(table, records.toDF(*columns, "source_file"), run_at)
+    with session_settings(table.spark, _COMPILABLE_METHODS):
+        return _store(table, records.toDF(*columns, "source_file"), run_at)

@@ -14,17 +14,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salestrata.operators.conform import with_typed_dates
 from salestrata.plans.bronze import load_bronze
-from salestrata.plans.gold_customer import refresh_gold_customer
-from salestrata.plans.gold_sales import merge_gold_sales
+from salestrata.plans.gold_customer import refresh_gold_customer, update_gold_customer
+from salestrata.plans.gold_sales import merge_gold_sales, upsert_gold_sales
 from salestrata.plans.settings import LAYERS, Settings
-from salestrata.plans.silver import refresh_silver
+from salestrata.plans.silver import refresh_silver, upsert_silver
 from salestrata.quality.gates import limit_shrinking
 from salestrata.storage.catalog import register
 from salestrata.storage.table import Gate, Table
 
 log = logging.getLogger(__name__)
 
+Task = Callable[[Table], object]
+
 
 class TaskReport(NamedTuple):
     """The edition that a task published, now or, if ``skipped``, in an earlier attempt."""
@@ -39,7 +42,7 @@ class RunFailed(RuntimeError):
     """A task failed. Its table is as it was, and later tasks were not started."""
 
     def __init__(self, layer: str, finished: list[TaskReport]):
-        super().__init__(f"the daily run failed while writing {layer}")
+        super().__init__(f"the run failed while writing {layer}")
         self.layer = layer
         self.finished = finished
 
@@ -58,16 +61,40 @@ def open_layer(spark: SparkSession, settings: Settings, layer: str, **options) -
 
 
 def _open_for_run(
-    spark: SparkSession, settings: Settings, layer: str, label: str, gate: Gate | None
-) -> Table:
-    gates = [gate] if gate else []
-    max_shrink = settings.tables[layer].max_shrink
-    if max_shrink is not None:
-        gates.append(limit_shrinking(open_layer(spark, settings, layer), max_shrink))
-    table = open_layer(spark, settings, layer, label=label, gates=gates)
-    if table.is_up_to_date and table.current.label != label:
-        raise ValueError(f"{table.location} holds a later run, {table.current.label}")
-    return table
+    spark: SparkSession, settings: Settings, run_at: datetime, gates: Mapping[str, Gate]
+) -> dict[str, Table]:
+    tables = {}
+    for layer, place in settings.tables.items():
+        checks = [gates[layer]] if layer in gates else []
+        if place.max_shrink is not None:
+            checks.append(limit_shrinking(open_layer(spark, settings, layer), place.max_shrink))
+        tables[layer] = open_layer(spark, settings, layer, label=run_label(run_at), gates=checks)
+        tables[layer].refuse_if_ahead()
+    return tables
+
+
+def _run_task(layer: str, task: Task, table: Table, name: str | None) -> TaskReport:
+    skipped = table.is_up_to_date
+    if not skipped:
+        task(table)
+    if name:
+        register(table, name)
+    report = TaskReport(layer, table.current.number, table.current.counts, skipped)
+    log.info("run %s: %s", table.label, report)
+    return report
+
+
+def _run_in_turn(
+    tasks: dict[str, Task], tables: dict[str, Table], settings: Settings
+) -> list[TaskReport]:
+    reports: list[TaskReport] = []
+    for layer, task in tasks.items():
+        try:
+            reports.append(_run_task(layer, task, tables[layer], settings.tables[layer].name))
+        except Exception as error:
+            log.error("run %s failed while writing %s", tables[layer].label, layer)
+            raise RunFailed(layer, reports) from error
+    return reports
 
 
 def run_daily(
@@ -83,17 +110,14 @@ def run_daily(
     Given ``bronze`` rows that were loaded elsewhere, the run starts at silver. ``gates`` holds, by
     layer, checks that see a table's new rows before readers do and fail the run by raising.
     """
-    label, gates = run_label(run_at), gates or {}
-    tables = {
-        layer: _open_for_run(spark, settings, layer, label, gates.get(layer)) for layer in LAYERS
-    }
+    tables = _open_for_run(spark, settings, run_at, gates or {})
 
     def bronze_rows() -> DataFrame:
         return tables["bronze"].read() if bronze is None else bronze
 
     # Silver's folders are listed once, for both gold tables.
     lines = cache(tables["silver"].read)
-    tasks: dict[str, Callable[[Table], object]] = {
+    tasks: dict[str, Task] = {
         "bronze": lambda table: load_bronze(settings.landing, table, run_at),
         "silver": lambda table: refresh_silver(
             bronze_rows(), table, run_at, settings.date_format, settings.naming
@@ -105,28 +129,29 @@ def run_daily(
     }
     if bronze is not None:
         del tasks["bronze"]
+    return _run_in_turn(tasks, tables, settings)
 
-    reports: list[TaskReport] = []
-    for layer, task in tasks.items():
-        try:
-            reports.append(_run_task(layer, task, tables[layer], settings.tables[layer].name))
-        except Exception as error:
-            log.error("run %s failed while writing %s", label, layer)
-            raise RunFailed(layer, reports) from error
-    return reports
 
+def run_updates(
+    spark: SparkSession,
+    settings: Settings,
+    run_at: datetime,
+    updates: DataFrame,
+    *,
+    gates: Mapping[str, Gate] | None = None,
+) -> list[TaskReport]:
+    """Apply new and corrected lines to silver and both gold tables, without a full export.
 
-def _run_task(
-    layer: str, task: Callable[[Table], object], table: Table, name: str | None
-) -> TaskReport:
-    skipped = table.is_up_to_date
-    if not skipped:
-        task(table)
-    if name:
-        register(table, name)
-    report = TaskReport(layer, table.current.number, table.current.counts, skipped)
-    log.info("run %s: %s", table.label, report)
-    return report
+    Bronze keeps what was delivered as files, so the next daily run must bring these edits too.
+    """
+    tables = _open_for_run(spark, settings, run_at, gates or {})
+    typed = with_typed_dates(updates, settings.date_format)
+    tasks: dict[str, Task] = {
+        "silver": lambda table: upsert_silver(typed, table, run_at),
+        "gold_customer": lambda table: update_gold_customer(tables["silver"], table, run_at),
+        "gold_sales": lambda table: upsert_gold_sales(typed, table, run_at, settings.versioning),
+    }
+    return _run_in_turn(tasks, tables, settings)
 
 
 def catalog_summary(spark: SparkSession, settings: Settings) -> DataFrame:

@@ -10,10 +10,18 @@ from salestrata.operators.running_activity import advance_activity, start_activi
 from salestrata.storage.table import Edition, Table
 
 
+def _publish(activity: DataFrame, table: Table, run_at: datetime) -> Edition:
+    return table.publish(with_audit(gold_customer_rows(activity), table.location, run_at))
+
+
 def refresh_gold_customer(lines: DataFrame, table: Table, run_at: datetime) -> Edition:
     """Replace gold customer by the activity of the typed lines."""
-    customers = gold_customer_rows(line_activity(lines))
-    return table.publish(with_audit(customers, table.location, run_at))
+    return _publish(line_activity(lines), table, run_at)
+
+
+def update_gold_customer(silver: Table, table: Table, run_at: datetime) -> Edition:
+    """The same outcome after an upsert, from running counts that are kept beside the table."""
+    return _publish(refresh_activity(silver, f"{table.location}_running").read(), table, run_at)
 
 
 def refresh_activity(silver: Table, location: str) -> Table:

@@ -7,13 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.functions.dates import DAY_FIRST
-from salestrata.operators.conform import (
-    UNREADABLE_DATES,
-    conform,
-    with_audit,
-    with_folders,
-    with_typed_dates,
-)
+from salestrata.operators.conform import UNREADABLE_DATES, conform, with_audit, with_folders
 from salestrata.plans.upsert import upsert_latest
 from salestrata.storage.table import Edition, Table
 
@@ -31,14 +25,11 @@ def refresh_silver(
     lines = with_audit(conform(bronze, date_format, naming), table.location, run_at)
     edition = table.publish(with_folders(lines, table.partition_by), tallies=[UNREADABLE_DATES])
     if edition.counts[UNREADABLE_DATES]:
-        log.info("%d dates were not %s", edition.counts[UNREADABLE_DATES], date_format)
+        log.warning("%d dates were not %s", edition.counts[UNREADABLE_DATES], date_format)
     return edition
 
 
-def upsert_silver(
-    updates: DataFrame, table: Table, run_at: datetime, date_format: str = DAY_FIRST
-) -> Edition:
-    """Let each line's latest message replace the stored lines with its row id, or add it."""
-    lines = with_typed_dates(updates.drop("delivered_at"), date_format)
-    lines = lines.withColumn("source_file", F.lit(None).cast("string"))
+def upsert_silver(updates: DataFrame, table: Table, run_at: datetime) -> Edition:
+    """Let each line's latest typed message replace the stored lines with its row id, or add it."""
+    lines = updates.drop("delivered_at").withColumn("source_file", F.lit(None).cast("string"))
     return upsert_latest(with_audit(lines, table.location, run_at), table, "row_id")

@@ -10,13 +10,7 @@ from salestrata.functions.names import plain_column_name, snake_column_name
 from salestrata.functions.numbers import is_decimal, parse_bigint
 from salestrata.operators.dedup import with_key
 from salestrata.schemas import LANDING_COLUMNS, LANDING_HEADERS
-from salestrata.sources.archive import (
-    csv_headers,
-    csv_records,
-    is_csv_line,
-    landing_field,
-    with_fields,
-)
+from salestrata.sources.archive import csv_files, csv_records, landing_field, with_fields
 from salestrata.storage.workspace import materialize, measure
 
 # In order of preference. Each of the first three holds all values of those before it.
@@ -27,7 +21,7 @@ _STRICT_AMOUNT = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
 
 def _header_fields(archive: DataFrame, fields: Column) -> DataFrame:
-    numbered = csv_headers(archive).select("file_name", F.posexplode(fields).alias("at", "field"))
+    numbered = csv_files(archive).select("file_name", F.posexplode(fields).alias("at", "field"))
     return numbered.select("file_name", (F.col("at") + 1).alias("column_position"), "field")
 
 
@@ -89,7 +83,7 @@ def _narrowest_type(value: Column, integer: Column) -> Column:
 
 def infer_types(archive: DataFrame) -> DataFrame:
     """Per header name, the first type that fits all its values, and how many have leading zeros."""
-    headers = measure(csv_headers(archive))
+    headers = measure(csv_files(archive).select("file_name", "header_no", "header"))
     value = F.col("value")
     values = (
         with_fields(csv_records(archive, headers))
@@ -129,7 +123,7 @@ def judge_records(archive: DataFrame) -> DataFrame:
         .when(~landing_field("row_id").rlike(_STRICT_ROW_ID), "bad_row_id")
         .when(~landing_field("sales_amount").rlike(_STRICT_AMOUNT), "bad_amount")
     )
-    headers = csv_headers(archive).select("file_name", "header_no", F.size("header").alias("width"))
+    headers = csv_files(archive).select("file_name", "header_no", F.size("header").alias("width"))
     records = with_fields(csv_records(archive, measure(headers)))
     return records.withColumn("reason", computed_once(reason))
 
@@ -139,10 +133,10 @@ def file_manifest(archive: DataFrame) -> DataFrame:
 
     Shared orders are all orders less those found in one file only, which spares a join on orders.
     """
-    wanted = ["order_id", "order_date"]
-    line = F.col("line_text")
+    files = measure(csv_files(archive).drop("header"))
+    wanted, line = ["order_id", "order_date"], F.col("line_text")
     orders = materialize(
-        csv_records(archive, measure(csv_headers(archive).drop("header")))
+        csv_records(archive, files)
         .withColumns({name: field_at(line, LANDING_COLUMNS.index(name)) for name in wanted})
         .withColumns({name: field_value(F.col(name)) for name in wanted})
         .withColumn("day", parse_date(F.col("order_date")))
@@ -155,15 +149,13 @@ def file_manifest(archive: DataFrame) -> DataFrame:
         .agg(F.min("file_name").alias("file_name"), (F.count("*") == 1).alias("exclusive"))
         .drop("order_id")
     )
-    size = (F.octet_length("line_text") + 1).alias("bytes")
-    lines = archive.where(is_csv_line()).select("file_name", "arrived_at", size)
     return (
-        lines.unionByName(orders, allowMissingColumns=True)
+        files.rows.unionByName(orders, allowMissingColumns=True)
         .unionByName(exclusive, allowMissingColumns=True)
         .groupBy("file_name")
         .agg(
-            F.sum("bytes").alias("size_bytes"),
-            F.min("arrived_at").alias("arrived_at"),
+            F.max("size_bytes").alias("size_bytes"),
+            F.max("arrived_at").alias("arrived_at"),
             F.coalesce(F.sum("records"), F.lit(0)).alias("record_count"),
             F.count("order_id").alias("order_count"),
             (F.count("order_id") - F.count_if("exclusive")).alias("shared_order_count"),

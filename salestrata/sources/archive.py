@@ -34,11 +34,22 @@ def _filled_csv_lines(archive: DataFrame) -> DataFrame:
     return archive.where(is_csv_line() & ~is_blank(F.col("line_text")))
 
 
-def csv_headers(archive: DataFrame) -> DataFrame:
-    """Each CSV file's first non-blank line: its number, ``header_no``, and names, ``header``."""
-    first = least_per_key(_filled_csv_lines(archive), ["file_name"], ["line_no", "line_text"])
-    names = F.transform(split_fields(without_byte_order_mark(F.col("line_text"))), field_text)
-    return first.select("file_name", F.col("line_no").alias("header_no"), names.alias("header"))
+def csv_files(archive: DataFrame) -> DataFrame:
+    """Each CSV file's size and arrival, and its first non-blank line, if it has one.
+
+    That line's number is ``header_no`` and its names are ``header``.
+    """
+    text = F.col("line_text")
+    filled = ~is_blank(text)
+    header = F.min(F.when(filled, F.struct("line_no", text)))["line_text"]
+    files = archive.where(is_csv_line()).groupBy("file_name")
+    names = F.transform(split_fields(without_byte_order_mark(F.col("header"))), field_text)
+    return files.agg(
+        F.sum(F.octet_length(text) + 1).alias("size_bytes"),
+        F.min("arrived_at").alias("arrived_at"),
+        F.min(F.when(filled, F.col("line_no"))).alias("header_no"),
+        header.alias("header"),
+    ).withColumn("header", names)
 
 
 def csv_records(archive: DataFrame, headers: Measured) -> DataFrame:

@@ -1,47 +1,69 @@
 """Giving published tables a name that analysts can query."""
 
 import posixpath
+import uuid
+
+from pyspark.sql import SparkSession
 
 from salestrata.storage import files
-from salestrata.storage.table import Table
+from salestrata.storage.table import Partition, Table
 
 
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _full_name(name: str) -> str:
+    return ".".join(map(_identifier, name.split(".")))
 
 
-def register(table: Table, name: str) -> None:
-    """Point ``schema.table``, or ``catalog.schema.table``, at the table's current edition.
+def _literal(value: str | None) -> str:
+    return "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    The entry is an external table, so replacing it touches no files. A name that belongs to
-    anything else is refused.
-    """
-    spark, edition = table.spark, table.current
-    if edition is None or len(edition.folders) != 1:
-        raise ValueError(f"{table.location} must be published in full before it gets a name")
-    parts = [_identifier(part) for part in name.split(".")]
-    schema_name, table_name = ".".join(parts[:-1]), ".".join(parts)
-
-    parent = posixpath.dirname(files.absolute(spark, table.location))
-    home = f"{parent}/_schemas/{name.rpartition('.')[0]}"
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema_name} LOCATION {_text(home)}")
-    if spark.catalog.tableExists(table_name):
-        if spark.catalog.getTable(table_name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is taken by something other than an external table")
-        spark.sql(f"DROP TABLE {table_name}")
 
+def _location(spark: SparkSession, path: str) -> str:
+    return f"LOCATION {_literal(files.absolute(spark, path))}"
+
+
+def _create_external(table: Table, full_name: str, paths: dict[Partition, str]) -> None:
+    spark, edition = table.spark, table.current
     columns = ", ".join(
         f"{_identifier(field.name)} {field.dataType.simpleString()}" for field in edition.schema
     )
-    folders = ", ".join(map(_identifier, edition.partition_by))
-    partitioning = f"PARTITIONED BY ({folders})" if folders else ""
-    location = _text(files.absolute(spark, table.paths(edition.folders)[0]))
-    spark.sql(
-        f"CREATE TABLE {table_name} ({columns}) USING parquet {partitioning} LOCATION {location}"
-    )
-    if edition.partition_by:
-        spark.catalog.recoverPartitions(table_name)
+    by = [_identifier(name) for name in edition.partition_by]
+    partitioning = f"PARTITIONED BY ({', '.join(by)})" if by else ""
+    latest_write = _location(spark, table.paths(edition.folders)[-1])
+    spark.sql(f"CREATE TABLE {full_name} ({columns}) USING parquet {partitioning} {latest_write}")
+
+    def clause(partition: Partition) -> str:
+        values = (f"{name} = {_literal(value)}" for name, value in zip(by, partition, strict=True))
+        return f"PARTITION ({', '.join(values)}) {_location(spark, paths[partition])}"
+
+    if by and paths:
+        spark.sql(f"ALTER TABLE {full_name} ADD {' '.join(map(clause, paths))}")
+
+
+def register(table: Table, name: str) -> None:
+    """Point ``schema.table``, or ``catalog.schema.table``, at the table's current edition.
+
+    The entry is an external table, so replacing it touches no files, and it gets the name only
+    once it has all its partitions. A name that belongs to anything else is refused.
+    """
+    spark, schema, full_name = table.spark, name.rpartition(".")[0], _full_name(name)
+    if table.current is None:
+        raise ValueError(f"{table.location} must be published before it gets a name")
+    paths = list(table.partition_paths())
+    if len(dict(paths)) < len(paths):
+        raise ValueError(f"{table.location} has been appended to; compact it before naming it")
+    taken = spark.catalog.tableExists(full_name)
+    if taken and spark.catalog.getTable(full_name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is taken by something other than an external table")
+
+    home = f"{posixpath.dirname(files.absolute(spark, table.location))}/_schemas/{schema}"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_full_name(schema)} {_location(spark, home)}")
+    draft = _full_name(f"{name}_{uuid.uuid4().hex[:12]}")
+    _create_external(table, draft, dict(paths))
+    if taken:
+        spark.sql(f"DROP TABLE {full_name}")
+    within_catalog = _full_name(".".join(name.split(".")[-2:]))
+    spark.sql(f"ALTER TABLE {draft} RENAME TO {within_catalog}")

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date
-from typing import NamedTuple
+from typing import NamedTuple, get_args
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,8 +24,9 @@ from salestrata.storage import files
 
 log = logging.getLogger(__name__)
 
+PartitionValue = bool | int | date | str | None
 # The values of the partition columns that one folder stands for.
-Partition = Sequence[int | date | str | None]
+Partition = Sequence[PartitionValue]
 Gate = Callable[[DataFrame], None]
 
 _WRITE_ID = "write_id"
@@ -105,6 +106,11 @@ class Table:
         published = self.current.label if self.current else None
         return published is not None and self.label is not None and published >= self.label
 
+    def refuse_if_ahead(self) -> None:
+        """Stop if a later writer than this one has published."""
+        if self.is_up_to_date and self.current.label != self.label:
+            raise ValueError(f"{self.location} holds a later run, {self.current.label}")
+
     def edition(self, number: int) -> Edition:
         """The edition with that number."""
         try:
@@ -180,6 +186,12 @@ class Table:
         """Where the folders that an edition lists are stored."""
         return [f"{self._data}/{folder}" for folder in folders]
 
+    def partition_paths(self) -> Iterator[tuple[Partition, str]]:
+        """Each partition folder of the current edition: its values, as text, and its path."""
+        for leaf in sorted(self._leaves(self.current, leaving_out=set())):
+            values = [unquote(level.partition("=")[2]) for level in leaf.split("/")[1:]]
+            yield tuple(None if v == _NULL_FOLDER else v for v in values), f"{self._data}/{leaf}"
+
     def unused_paths(self, keep: int) -> list[str]:
         """The writes that none of the latest ``keep`` editions needs, for an operator to expire.
 
@@ -305,6 +317,15 @@ def cluster_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFra
     return clustered.toDF(*rows.columns)
 
 
+def _folder_value(value: PartitionValue) -> str:
+    """The value as Spark spells it in a folder's name, before escaping."""
+    if type(value) not in get_args(PartitionValue):
+        raise TypeError(f"folders can't be chosen by a value like {value!r}")
+    if value in (None, ""):
+        return _NULL_FOLDER
+    return str(value).lower() if isinstance(value, bool) else str(value)
+
+
 def _partition_folder(columns: Sequence[str], partition: Partition) -> str:
-    values = [_NULL_FOLDER if value in (None, "") else value for value in partition]
+    values = map(_folder_value, partition)
     return "/".join(f"{name}={value}" for name, value in zip(columns, values, strict=True))

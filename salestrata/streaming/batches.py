@@ -1,17 +1,31 @@
 """Running table updates batch by batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from salestrata.storage.table import Table
 
-def each_batch(stream: DataFrame, work: Callable[[DataFrame, str], object]) -> DataStreamWriter:
-    """Call ``work`` with each batch and its label, which a batch keeps if it is run again.
 
-    Labels count from the stream's checkpoint, so a checkpoint and its tables belong together.
+def each_batch(
+    stream: DataFrame,
+    location: str,
+    partition_by: Sequence[str],
+    work: Callable[[DataFrame, Table], object],
+) -> DataStreamWriter:
+    """Call ``work`` with each batch and the table at ``location``, opened under the batch's number.
+
+    A batch keeps its number if it is run again, so it is appended only once. Numbers count from
+    the stream's checkpoint; a table that is further on belongs to another one, and is refused.
     """
-    return stream.writeStream.foreachBatch(lambda batch, number: work(batch, f"{number:012d}"))
+
+    def handle(batch: DataFrame, number: int) -> None:
+        table = Table(batch.sparkSession, location, partition_by, label=f"batch {number:012d}")
+        table.refuse_if_ahead()
+        work(batch, table)
+
+    return stream.writeStream.foreachBatch(handle)
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from salestrata.operators.conform import BY_MONTH, with_folders, with_typed_dates
 from salestrata.operators.merge import OnMissing, Versioning
+from salestrata.operators.running_activity import daily_counts
 from salestrata.plans.daily import run_label
 from salestrata.plans.gold_customer import refresh_activity
 from salestrata.plans.gold_sales import merge_gold_sales
@@ -29,7 +30,7 @@ def keep_sales_history(
     export that it has merged, so one that is delivered again, in whatever batch, is passed over.
     """
 
-    def merge(batch: DataFrame, _: str) -> None:
+    def merge(batch: DataFrame, _: int) -> None:
         for day in extract_days(batch):
             run_at = run_instant(day)
             table = Table(batch.sparkSession, location, partition_by, label=run_label(run_at))
@@ -37,19 +38,19 @@ def keep_sales_history(
                 lines = with_typed_dates(batch.where(F.col("extract_date") == day))
                 merge_gold_sales(lines, table, run_at, versioning, OnMissing.KEEP)
 
-    return each_batch(extracts.select(*EXPORTED_ORDER_COLUMNS), merge)
+    return extracts.select(*EXPORTED_ORDER_COLUMNS).writeStream.foreachBatch(merge)
 
 
 def keep_customer_activity(bronze: DataFrame, location: str) -> DataStreamWriter:
     """Publish customer activity after each batch of order lines.
 
-    The counted columns of each batch are appended, once, to a table beside the activity. That is
+    The daily counts of each batch are appended, once, to a table beside the activity. That is
     where a later batch finds the lines that leave a window as the latest order day moves on.
     """
 
-    def publish(batch: DataFrame, label: str) -> None:
-        lines = Table(batch.sparkSession, f"{location}_lines", BY_MONTH, label=label)
-        lines.append(with_folders(batch, BY_MONTH))
-        refresh_activity(lines, location)
+    def publish(batch: DataFrame, days: Table) -> None:
+        days.append(with_folders(daily_counts(batch), BY_MONTH))
+        refresh_activity(days, location)
 
-    return each_batch(with_typed_dates(bronze.select(*COUNTED_COLUMNS)), publish)
+    lines = with_typed_dates(bronze.select(*COUNTED_COLUMNS))
+    return each_batch(lines, f"{location}_days", BY_MONTH, publish)

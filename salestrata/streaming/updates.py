@@ -1,5 +1,7 @@
 """Tables fed by the stream of line updates, in which messages come late and more than once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -35,20 +37,14 @@ def _store_new_messages(batch: DataFrame, table: Table) -> list[Partition]:
 
 def keep_change_table(updates: DataFrame, location: str) -> DataStreamWriter:
     """Store every message once, with typed dates, in folders by the UTC day of the change."""
-
-    def store(batch: DataFrame, label: str) -> None:
-        _store_new_messages(batch, Table(batch.sparkSession, location, _BY_CHANGE_DAY, label=label))
-
-    return each_batch(_with_change_day(with_typed_dates(updates)), store)
+    messages = _with_change_day(with_typed_dates(updates))
+    return each_batch(messages, location, _BY_CHANGE_DAY, _store_new_messages)
 
 
 def keep_current_orders(updates: DataFrame, location: str) -> DataStreamWriter:
     """Keep each order's latest edit, in folders by order month; old months are seldom rewritten."""
-
-    def upsert(batch: DataFrame, label: str) -> None:
-        upsert_latest(batch, Table(batch.sparkSession, location, BY_MONTH, label=label), "order_id")
-
-    return each_batch(with_typed_dates(updates).select(*CURRENT_ORDER_COLUMNS), upsert)
+    edits = with_typed_dates(updates).select(*CURRENT_ORDER_COLUMNS)
+    return each_batch(edits, location, BY_MONTH, partial(upsert_latest, key="order_id"))
 
 
 def hourly_counts(messages: DataFrame) -> DataFrame:
@@ -68,12 +64,12 @@ def keep_hourly_counts(updates: DataFrame, location: str) -> DataStreamWriter:
     anew from it, so a batch that stopped between the two tables can simply be run again.
     """
 
-    def recount(batch: DataFrame, label: str) -> None:
-        table = Table(batch.sparkSession, location, _BY_CHANGE_DAY, label=label)
+    def recount(batch: DataFrame, table: Table) -> None:
         messages = table.companion("messages", _BY_CHANGE_DAY)
         days = _store_new_messages(batch, messages)
         counts = hourly_counts(messages.read_as(batch.schema, days))
         counts = counts.withColumn("change_day", utc_day(F.col("window_start")))
         table.replace_partitions(counts, days)
 
-    return each_batch(_with_change_day(updates.select(*MONITORED_COLUMNS)), recount)
+    monitored = _with_change_day(updates.select(*MONITORED_COLUMNS))
+    return each_batch(monitored, location, _BY_CHANGE_DAY, recount)

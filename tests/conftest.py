@@ -5,7 +5,7 @@ import pytest
 
 from salestrata.session import build_session, session_settings
 
-pytest.register_assert_rewrite("tests.helpers", "tests.promises")
+pytest.register_assert_rewrite("tests.helpers", "tests.job_checks", "tests.promises")
 
 
 @pytest.fixture(scope="session")

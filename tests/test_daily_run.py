@@ -11,6 +11,7 @@ from pathlib import Path
 import pytest
 
 from salestrata.cli import main
+from salestrata.operators.activity import ACTIVITY_COUNTS
 from salestrata.operators.merge import FAR_FUTURE, OnMissing
 from salestrata.plans.daily import RunFailed, open_layer, run_daily
 from salestrata.plans.gold_sales import adopt_history
@@ -24,7 +25,13 @@ from salestrata.plans.settings import (
 )
 from salestrata.plans.upsert import REJECTS
 from salestrata.quality.gates import EditionRefused
-from salestrata.schemas import HISTORY_SCHEMA, LANDING_HEADERS, VALIDITY
+from salestrata.schemas import (
+    HISTORY_SCHEMA,
+    LANDING_COLUMNS,
+    LANDING_HEADERS,
+    UPDATE_SCHEMA,
+    VALIDITY,
+)
 from salestrata.sources.landing import Landing
 from tests.helpers import assert_same_rows, frame, landing_record, utc, write_landing_file
 
@@ -210,6 +217,33 @@ def test_run_and_roll_back_from_the_command_line(spark, command, settings, setti
     assert command("unused", settings_file, "gold_sales", "--keep", "1")[1].count("write_id=") == 1
 
 
+def test_updates_reach_silver_and_both_gold_tables(spark, command, settings_file, tmp_path):
+    command("run", settings_file, "--run-at", "2024-01-01T07:00")
+    for number, city in enumerate(["Cove", "Dale"], 1):
+        line = dict(zip(LANDING_COLUMNS, landing_record("C", order_date="05/03/2024", city=city)))
+        message = line | {"row_id": 9, "update_id": number, "changed_at": utc(2024, 3, 5, number)}
+        folder = str(tmp_path / f"updates {number}")
+        frame(spark, UPDATE_SCHEMA, [message]).write.parquet(folder)
+        assert command("update", settings_file, folder, "--run-at", f"2024-04-0{number}")[0] == 0
+
+    lines = spark.table("sales_silver.order_lines").select("order_id", "city")
+    earlier = [("007", "Alby"), ("007", "Alby"), ("B", "Brook"), (None, None)]
+    assert_same_rows(lines, [*earlier, ("C", "Dale")])
+    activity = spark.table("sales_gold.customer_activity").select(*ACTIVITY_COUNTS)
+    assert_same_rows(activity, [(1, 3, 3, 4)])
+    history = spark.table("sales_gold.order_history").select("city", "is_current")
+    assert_same_rows(history, [("Alby", True), ("Brook", True), ("Cove", False), ("Dale", True)])
+
+
+def test_only_a_history_is_adopted_and_only_once(spark, command, settings_file, data_root):
+    status, said = command("adopt", settings_file, f"{data_root}/sf0.001/bronze_lines.parquet")
+    assert status == 2 and "lacks the columns is_current, start_date, end_date" in said
+    history = f"{data_root}/sf0.001/order_history.parquet"
+    adopted = f"adopted {spark.read.parquet(history).count()} versions\n"
+    assert command("adopt", settings_file, history) == (0, adopted)
+    assert command("adopt", settings_file, history)[0] == 2
+
+
 def test_refusals_on_the_command_line_are_one_sentence(command, tmp_path):
     assert command("job", "nonsense", str(tmp_path)) == (
         2,

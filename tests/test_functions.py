@@ -54,6 +54,11 @@ def test_other_date_formats(spark, date_format, text):
     assert_maps(spark, lambda value: dates.parse_date(value, date_format), expected)
 
 
+def test_a_column_that_was_inferred_as_dates_is_read_as_iso_text(spark):
+    day = date(2018, 1, 8)
+    assert_maps(spark, lambda value: dates.parse_date(value, "yyyy-MM-dd"), {day: day}, "date")
+
+
 @pytest.mark.parametrize("date_format", ["dd/MM/yy", "dd MMM yyyy", "MM/yyyy", "dd/MM/yyyy HH"])
 def test_a_format_that_is_not_a_plain_day_is_refused(date_format):
     with pytest.raises(ValueError, match="date format"):

@@ -150,6 +150,14 @@ def test_an_export_that_is_delivered_again_adds_no_versions(spark, monkeypatch,
     assert_same_rows(gold.read().select("city", "is_current"), [("Alby", False), ("Dale", True)])
 
 
+def test_a_new_checkpoint_does_not_silently_pass_over_batches(spark, monkeypatch, tmp_path):
+    batches = [[edit(number, 9, line(number, None))] for number in (1, 2)]
+    table = run_with_crash(spark, monkeypatch, tmp_path, UPDATE_SCHEMA, batches, keep_change_table)
+    stream = spark.readStream.schema(UPDATE_SCHEMA).parquet(str(tmp_path / "inbox"))
+    with pytest.raises(StreamingQueryException, match="holds a later run"):
+        drain(keep_change_table(stream, table.location), str(tmp_path / "other checkpoint"))
+
+
 def test_each_landing_file_is_appended_once(spark, tmp_path):
     landing, bronze = Landing(str(tmp_path / "landing")), str(tmp_path / "bronze")
     for name in ["first 1%.csv", "again.csv", "ignored.csv.bak"]:

@@ -1,64 +1,47 @@
 """Every job against its SQL statement and its promises, on realistic, awkward and empty input."""
 
-import re
-
 import pytest
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from salestrata.jobs import all_jobs
-from salestrata.jobs.sql import has_statement, statement
-from tests import promises
 from tests.awkward import write_awkward_inputs, write_inputs
-from tests.helpers import assert_same_rows, database, plan_of
+from tests.job_checks import JOBS, checking_jobs, every_job
 
-JOBS = all_jobs()
-every_job = pytest.mark.parametrize("name", JOBS)
 
+@pytest.fixture(scope="class")
+def realistic(request, data_root):
+    with checking_jobs(request, str(data_root / "sf0.01"), realistic=True) as checks:
+        yield checks
 
-def check_job(spark, name: str, folder: str, realistic: bool = False) -> None:
-    rows = JOBS[name](spark, folder)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(rows))
-    result = rows.toArrow()
-    with database(folder) as db:
-        if has_statement(name):
-            expected = db.sql(statement(name)).to_arrow_table()
-            stated = [field for field in rows.schema if field.name in expected.column_names]
-            assert [field.simpleString() for field in stated] == [
-                field.simpleString() for field in from_arrow_schema(expected.schema)
-            ]
-            assert len(stated) == len(rows.columns) or name in promises.ALWAYS
-            assert_same_rows(result.select(expected.column_names), expected)
-        if name in promises.ALWAYS:
-            promises.ALWAYS[name](result.to_pandas(), db)
-        if realistic:
-            assert result.num_rows > 0
-            if name in promises.ON_REALISTIC_INPUT:
-                promises.ON_REALISTIC_INPUT[name](result.to_pandas(), db)
 
+@pytest.fixture(scope="class")
+def awkward(request, tmp_path_factory):
+    folder = write_awkward_inputs(tmp_path_factory.mktemp("awkward"))
+    nothing_is_small = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with checking_jobs(request, folder, settings=nothing_is_small) as checks:
+        yield checks
 
-@pytest.fixture(scope="module")
-def awkward_folder(tmp_path_factory):
-    return write_awkward_inputs(tmp_path_factory.mktemp("awkward"))
 
+@pytest.fixture(scope="class")
+def empty(request, tmp_path_factory):
+    with checking_jobs(request, write_inputs(tmp_path_factory.mktemp("empty"))) as checks:
+        yield checks
 
-@pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("empty"))
 
+class TestRealisticInput:
+    @every_job
+    def test_job(self, realistic, name):
+        realistic[name].result()
 
-@every_job
-def test_realistic_input(spark, data_root, name):
-    check_job(spark, name, str(data_root / "sf0.01"), realistic=True)
 
+class TestAwkwardAndSkewedInput:
+    @every_job
+    def test_job(self, awkward, name):
+        awkward[name].result()
 
-@every_job
-def test_awkward_and_skewed_input(spark, awkward_folder, no_automatic_broadcast, name):
-    check_job(spark, name, awkward_folder)
 
-
-@every_job
-def test_empty_input(spark, empty_folder, name):
-    check_job(spark, name, empty_folder)
+class TestEmptyInput:
+    @every_job
+    def test_job(self, empty, name):
+        empty[name].result()
 
 
 @every_job

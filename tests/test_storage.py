@@ -109,6 +109,24 @@ def test_a_catalog_name_follows_the_current_edition(spark, table):
     register(table, "01_stock.shelves")
     assert_same_rows(spark.table("`01_stock`.shelves"), [(4, "z")])
     assert_same_rows(table.read(table.edition(1)), FIRST)
+    assert [entry.name for entry in spark.catalog.listTables("`01_stock`")] == ["shelves"]
+
+
+def test_a_table_of_several_writes_can_be_named_unless_they_share_a_partition(spark, table):
+    table.replace_partitions(frame(spark, SCHEMA, [(9, "it's")]), [("a",)])
+    register(table, "spark_catalog.stock.mended")
+    assert_same_rows(spark.table("stock.mended"), [(9, "it's"), *FIRST[1:]])
+    table.append(frame(spark, SCHEMA, [(10, None)]))
+    with pytest.raises(ValueError, match="compact"):
+        register(table, "stock.mended")
+
+
+def test_partitions_are_chosen_by_flags_but_not_by_fractions(spark, tmp_path):
+    flags = Table(spark, str(tmp_path / "flags"), ["odd"])
+    flags.publish(frame(spark, "id int, odd boolean", [(1, True), (2, False)]))
+    assert_same_rows(flags.read_as(flags.current.schema, [(False,)]), [(2, False)])
+    with pytest.raises(TypeError):
+        flags.read_as(flags.current.schema, [(0.5,)])
 
 
 def test_the_name_of_a_managed_table_is_not_taken_over(spark, table):
