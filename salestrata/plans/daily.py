@@ -1,4 +1,4 @@
-"""The daily run: landing files to bronze, silver, gold customer and gold sales.
+"""The daily run from landing files to both gold tables, and the update run in between.
 
 Each task reads what the one before has stored, and the first failure ends the run. Every edition
 is labelled with the run's instant in the same step that publishes it. So a run that is started
@@ -19,7 +19,7 @@ from salestrata.plans.bronze import load_bronze
 from salestrata.plans.gold_customer import refresh_gold_customer, update_gold_customer
 from salestrata.plans.gold_sales import merge_gold_sales, upsert_gold_sales
 from salestrata.plans.settings import LAYERS, Settings
-from salestrata.plans.silver import refresh_silver, upsert_silver
+from salestrata.plans.silver import refresh_silver, upsert_silver, with_earlier_edits
 from salestrata.quality.gates import limit_shrinking
 from salestrata.storage.catalog import register
 from salestrata.storage.table import Gate, Table
@@ -149,7 +149,9 @@ def run_updates(
     tasks: dict[str, Task] = {
         "silver": lambda table: upsert_silver(typed, table, run_at),
         "gold_customer": lambda table: update_gold_customer(tables["silver"], table, run_at),
-        "gold_sales": lambda table: upsert_gold_sales(typed, table, run_at, settings.versioning),
+        "gold_sales": lambda table: upsert_gold_sales(
+            with_earlier_edits(typed, tables["silver"]), table, run_at, settings.versioning
+        ),
     }
     return _run_in_turn(tasks, tables, settings)
 

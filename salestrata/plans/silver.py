@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from salestrata.functions.dates import DAY_FIRST
 from salestrata.operators.conform import UNREADABLE_DATES, conform, with_audit, with_folders
-from salestrata.plans.upsert import upsert_latest
+from salestrata.operators.skew import lookup
+from salestrata.plans.upsert import changed_keys, is_named, upsert_latest
 from salestrata.storage.table import Edition, Table
 
 log = logging.getLogger(__name__)
@@ -33,3 +34,10 @@ def upsert_silver(updates: DataFrame, table: Table, run_at: datetime) -> Edition
     """Let each line's latest typed message replace the stored lines with its row id, or add it."""
     lines = updates.drop("delivered_at").withColumn("source_file", F.lit(None).cast("string"))
     return upsert_latest(with_audit(lines, table.location, run_at), table, "row_id")
+
+
+def with_earlier_edits(updates: DataFrame, silver: Table) -> DataFrame:
+    """Add the edits of the same orders that silver holds, against which a late message loses."""
+    edited = silver.read().where(F.col("update_id").isNotNull())
+    earlier = lookup(edited, changed_keys(updates, "order_id"), ["order_id"]).where(is_named())
+    return updates.unionByName(earlier, allowMissingColumns=True).select(updates.columns)

@@ -34,7 +34,7 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # Opening a file per folder costs time however few the rows, so keep small writes parallel.
 _KEEP_WRITERS_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
-# With fewer, several large folders often hash to one bucket, and its task finishes long after all.
+# With fewer, several large folders often hash to one bucket, whose task then holds up the write.
 _FEWEST_BUCKETS = 64
 
 

@@ -25,12 +25,12 @@ WAVES = 3
 
 
 def _with_wave(rows: DataFrame, position: Column, waves: int) -> DataFrame:
-    """Cut the range of a whole number into equal spans. Rows without that number go first."""
-    first, last = rows.select(F.min(position), F.max(position)).first()
-    if first is None:
-        return rows.withColumn("wave", F.lit(1))
-    span = F.width_bucket(position, F.lit(first), F.lit(last + 1), waves)
-    return rows.withColumn("wave", F.coalesce(span, F.lit(1)))
+    """Number waves from 1, each with a similar share of the distinct positions. Nulls go first."""
+    positions = rows.select(position.alias("at")).distinct()
+    shares = [number / waves for number in range(1, waves + 1)]
+    ends = positions.select(F.percentile_approx("at", shares)).first()[0] or []
+    passed = [F.when(position > end, 1).otherwise(0) for end in sorted(set(ends))]
+    return rows.withColumn("wave", sum(passed, F.lit(1)))
 
 
 def _hand_over(spark: SparkSession, root: str, stream: Callable[[str], DataStreamWriter]) -> None:
@@ -58,7 +58,7 @@ def replay_files(archive: DataFrame, sink: Sink, waves: int = WAVES) -> None:
     """Let the archived files land again, whole and as they arrived; stream their CSV records."""
     spark, root = archive.sparkSession, fresh_folder(archive.sparkSession, "replay")
     arrivals = archive.groupBy("file_name").agg(F.min("arrived_at").alias("arrival"))
-    plan = measure(_with_wave(arrivals, F.unix_seconds("arrival"), waves))
-    restore_files(lookup(archive, plan, ["file_name"]), f"{root}/waves", subfolders=["wave"])
+    schedule = measure(_with_wave(arrivals, F.unix_seconds("arrival"), waves))
+    restore_files(lookup(archive, schedule, ["file_name"]), f"{root}/waves", subfolders=["wave"])
     with session_settings(spark, EVEN_TEXT_SCANS):
         _hand_over(spark, root, lambda inbox: sink(stream_csv(spark, Landing(inbox, "*/*.csv"))))

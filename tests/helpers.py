@@ -1,8 +1,6 @@
 """Small tools for building and comparing rows."""
 
-import contextlib
 import csv
-import io
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
@@ -62,10 +60,9 @@ def database(folder: Path | str) -> duckdb.DuckDBPyConnection:
 
 
 def plan_of(rows: DataFrame) -> str:
-    in_full = session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"})
-    with in_full, contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
+    """What ``explain`` would print; capturing its output doesn't work from several threads."""
+    with session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        return rows._jdf.queryExecution().simpleString()
 
 
 def landing_record(order_id: str | None, **fields: str) -> list[str | None]:

@@ -219,9 +219,9 @@ def test_run_and_roll_back_from_the_command_line(spark, command, settings, setti
 
 def test_updates_reach_silver_and_both_gold_tables(spark, command, settings_file, tmp_path):
     command("run", settings_file, "--run-at", "2024-01-01T07:00")
-    for number, city in enumerate(["Cove", "Dale"], 1):
+    for number, (city, hour) in enumerate({"Cove": 8, "Dale": 10, "Overtaken": 9}.items(), 1):
         line = dict(zip(LANDING_COLUMNS, landing_record("C", order_date="05/03/2024", city=city)))
-        message = line | {"row_id": 9, "update_id": number, "changed_at": utc(2024, 3, 5, number)}
+        message = line | {"row_id": 9, "update_id": number, "changed_at": utc(2024, 3, 5, hour)}
         folder = str(tmp_path / f"updates {number}")
         frame(spark, UPDATE_SCHEMA, [message]).write.parquet(folder)
         assert command("update", settings_file, folder, "--run-at", f"2024-04-0{number}")[0] == 0

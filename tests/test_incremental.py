@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from salestrata.jobs.defaults import RUN_A_WEEK_LATER, RUN_AT
 from salestrata.operators.activity import line_activity
@@ -21,6 +22,7 @@ from salestrata.storage.table import Table
 from salestrata.streaming.batches import drain
 from salestrata.streaming.bronze import append_to_bronze, read_streamed_bronze
 from salestrata.streaming.gold import keep_customer_activity, keep_sales_history
+from salestrata.streaming.replay import replay_rows
 from salestrata.streaming.updates import (
     CURRENT_ORDER_COLUMNS,
     hourly_counts,
@@ -29,7 +31,7 @@ from salestrata.streaming.updates import (
     keep_hourly_counts,
 )
 from tests.awkward import Maker
-from tests.helpers import assert_same_rows, frame, landing_record, utc, write_landing_file
+from tests.helpers import assert_same_rows, frame, landing_record, tuples, utc, write_landing_file
 
 
 def line(row_id: int | None, order_date: str | None, customer_id: str = "c", **more) -> dict:
@@ -158,6 +160,18 @@ def test_a_new_checkpoint_does_not_silently_pass_over_batches(spark, monkeypatch
         drain(keep_change_table(stream, table.location), str(tmp_path / "other checkpoint"))
 
 
+def test_a_replay_keeps_its_waves_despite_outliers_and_repeats(spark):
+    positions = [None, 1, 2, *[3] * 50, 4, 5, 10**12]
+    batches = []
+
+    def note_batches(stream):
+        return stream.writeStream.foreachBatch(lambda batch, _: batches.append(tuples(batch)))
+
+    replay_rows(frame(spark, "at long", [(at,) for at in positions]), F.col("at"), note_batches)
+    assert [{at for (at,) in batch} for batch in batches] == [{None, 1, 2}, {3, 4}, {5, 10**12}]
+    assert sum(map(len, batches)) == len(positions)
+
+
 def test_each_landing_file_is_appended_once(spark, tmp_path):
     landing, bronze = Landing(str(tmp_path / "landing")), str(tmp_path / "bronze")
     for name in ["first 1%.csv", "again.csv", "ignored.csv.bak"]:
