@@ -54,8 +54,8 @@ def csv_files(archive: DataFrame) -> DataFrame:
 
 def csv_records(archive: DataFrame, headers: Measured) -> DataFrame:
     """The non-blank lines after each header, with what ``headers`` says about their file."""
-    lines = lookup(_filled_csv_lines(archive), headers, ["file_name"])
-    return lines.where(F.col("line_no") > F.col("header_no"))
+    lines = _filled_csv_lines(archive).select("file_name", "line_no", "line_text")
+    return lookup(lines, headers, ["file_name"]).where(F.col("line_no") > F.col("header_no"))
 
 
 def with_fields(records: DataFrame) -> DataFrame:
