@@ -72,11 +72,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all, and never replaces another."""
+    create_bytes(spark, path, text.encode())
+
+
+def create_bytes(spark: SparkSession, path: str, contents: bytes) -> None:
+    """Create a small file that appears whole or not at all, and never replaces another."""
     draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
     file_system, target = _locate(spark, draft)
     stream = file_system.create(target, False)
     try:
-        stream.write(text.encode())
+        stream.write(contents)
     finally:
         stream.close()
     rename(spark, draft, path)
