@@ -3,33 +3,39 @@
 The rule (Csirik et al., 2006) counts the partly filled windows at each fill level, and puts a piece
 where the sum of the squared counts ends up least. That keeps gaps of all sizes on offer, so most
 windows are eventually filled exactly. It is online: every task packs its own documents as it
-tokenizes them, remembers nothing but the numbers of open windows, and shuffles nothing.
+tokenizes them, and nothing is shuffled.
 """
 
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from salestrata.llm.columns import or_empty
-from salestrata.llm.tokens import BATCH_BYTES, ID_TYPE, Vocabulary, byte_strings, encoder_for
+from salestrata.llm.tokens import BATCH_BYTES, ID_TYPE, Encoder, Vocabulary, encoder_for
 from salestrata.llm.workers import byte_ranges, share
 
-_PIECE_SCHEMA = (
-    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
-    "ids binary"
-)
+_PLACEMENT = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
+_PIECE_SCHEMA = pa.schema([*((name, pa.int64()) for name in _PLACEMENT), ("ids", pa.binary())])
+_PIECES_PER_BATCH = 1000
+_MOST_HELD_TOKENS = 1 << 22
 _WINDOW_BITS = 32
 _IMPOSSIBLE = 1 << 60
 
+_Document = tuple[int | None, np.ndarray]
+
 
 class SumOfSquares:
     """Places pieces, one at a time, into windows that are numbered from ``first_window``."""
 
     def __init__(self, capacity: int, first_window: int = 0):
         self.capacity = capacity
+        self.unused = 0
         self._next_window = first_window
         self._open_at: list[list[int]] = [[] for _ in range(capacity)]
         # By level: how the sum changes if a window leaves it or arrives at it. Empty windows are
@@ -37,6 +43,12 @@ class SumOfSquares:
         self._leaving = np.array([0] + [_IMPOSSIBLE] * capacity)
         self._arriving = np.array([1] * capacity + [0])
 
+    @property
+    def widest_gap(self) -> int:
+        """The most room in any partly filled window."""
+        levels = np.flatnonzero(self._leaving < 0)
+        return self.capacity - int(levels[0]) if len(levels) else 0
+
     def place(self, length: int) -> tuple[int, int]:
         """The window and the offset in it for a piece; ties go to the fullest window."""
         room = self.capacity - length
@@ -48,9 +60,11 @@ class SumOfSquares:
         else:
             window = self._next_window
             self._next_window += 1
+            self.unused += self.capacity
         if level < room:
             self._open_at[level + length].append(window)
             self._recount(level + length)
+        self.unused -= length
         return window, level
 
     def _recount(self, level: int) -> None:
@@ -59,60 +73,75 @@ class SumOfSquares:
         self._arriving[level] = 1 + 2 * count
 
 
-def _pieces(
-    doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, packer: SumOfSquares
-) -> pa.RecordBatch:
-    sizes = np.diff(bounds)
-    piece_counts = -(-sizes // packer.capacity)
-    doc = np.arange(len(sizes)).repeat(piece_counts)
-    start = (np.arange(len(doc)) - (piece_counts.cumsum() - piece_counts)[doc]) * packer.capacity
-    length = np.minimum(sizes[doc] - start, packer.capacity)
-    window, offset = np.array([packer.place(each) for each in length.tolist()]).T
-    cuts = np.append(bounds[doc] + start, len(ids)) * ID_TYPE.itemsize
-    return pa.record_batch(
-        {
-            "doc_id": doc_ids.take(doc),
-            "start": start,
-            "length": length,
-            "doc_tokens": sizes[doc],
-            "sequence_id": window,
-            "offset": offset,
-            "ids": byte_strings(ids, cuts, pa.large_binary()).cast(pa.binary()),
-        }
-    )
+def _encoded(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[_Document]:
+    for batch in batches:
+        for rows in byte_ranges(batch["text"], BATCH_BYTES):
+            ids, bounds = encoder.encode(batch["text"][rows])
+            ends = bounds[1:] + np.arange(1, len(bounds))
+            documents = np.split(np.insert(ids, bounds[1:], end_id), ends[:-1])
+            yield from zip(batch["doc_id"][rows].to_pylist(), documents, strict=True)
+
+
+def _pieces(documents: Iterable[_Document], packer: SumOfSquares, min_gap: int) -> Iterator[tuple]:
+    """Place the documents in order, lagging behind by enough tokens to fill the gaps at the end."""
+
+    def place(doc_id: int | None, ids: np.ndarray, closing: bool) -> Iterator[tuple]:
+        start = 0
+        while start < len(ids):
+            gap = packer.widest_gap if closing else 0
+            piece = ids[start : start + (gap if gap >= min_gap else packer.capacity)]
+            yield doc_id, start, len(piece), len(ids), *packer.place(len(piece)), piece.tobytes()
+            start += len(piece)
+
+    held, held_tokens = deque(), 0
+    for document in documents:
+        held.append(document)
+        held_tokens += len(document[1])
+        while held and held_tokens - len(held[0][1]) >= min(packer.unused, _MOST_HELD_TOKENS):
+            held_tokens -= len(held[0][1])
+            yield from place(*held.popleft(), closing=False)
+    for document in held:
+        yield from place(*document, closing=True)
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: Vocabulary, *, capacity: int = 1024, end_id: int = 0
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    *,
+    capacity: int = 1024,
+    end_id: int = 0,
+    min_gap: int = 32,
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most ``capacity`` ids.
 
-    A document is its ids and then ``end_id``; a null or empty text is that id alone. It is cut only
-    if it exceeds a sequence: into full ones and a rest. A piece has ``doc_id``, ``start`` within
-    the document, ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` within the sequence, and
-    its ``ids`` as little-endian unsigned 32-bit integers. Offsets are gapless from 0.
+    A document is its ids and then ``end_id``; a null or empty text is that id alone. One that
+    exceeds a sequence is cut into full ones and a rest. Only a task's last documents are cut
+    further, to close the gaps of ``min_gap`` or more that no later document could fill; with
+    ``min_gap=capacity`` none is. A piece has ``doc_id``, ``start`` within the document, ``length``,
+    ``doc_tokens``, ``sequence_id``, ``offset`` within the sequence, gapless from 0, and its ``ids``
+    as little-endian unsigned 32-bit integers.
 
     Every row is packed, also if it is repeated or lacks an id; no rows give no pieces. Sequence ids
     are unique but not consecutive. A task that runs again packs the same way, since it sorts its
     rows first; other input partitions give another, equally valid packing.
     """
-    if capacity < 1:
-        raise ValueError("a sequence must hold at least one token")
+    if min(capacity, min_gap) < 1:
+        raise ValueError("sequences and gaps must hold at least one token")
     shared = share(vocabulary)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = None
-        for batch in batches:
-            doc_ids, texts, tasks = batch.columns
-            for rows in byte_ranges(texts, BATCH_BYTES):
-                packer = packer or SumOfSquares(capacity, tasks[0].as_py() << _WINDOW_BITS)
-                ids, bounds = encoder_for(shared.value).encode(texts[rows])
-                ended = np.insert(ids, bounds[1:], end_id)
-                yield _pieces(doc_ids[rows], ended, bounds + np.arange(len(bounds)), packer)
+        if (first := next(batches, None)) is None:
+            return
+        packer = SumOfSquares(capacity, first["task"][0].as_py() << _WINDOW_BITS)
+        documents = _encoded(chain([first], batches), encoder_for(shared.value), end_id)
+        for pieces in batched(_pieces(documents, packer, min_gap), _PIECES_PER_BATCH):
+            yield pa.record_batch(list(zip(*pieces, strict=True)), schema=_PIECE_SCHEMA)
 
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    ordered = texts.sortWithinPartitions("doc_id", "text").withColumn("task", F.spark_partition_id())
-    return ordered.mapInArrow(pack, _PIECE_SCHEMA)
+    ordered = texts.sortWithinPartitions("doc_id", "text")
+    return ordered.withColumn("task", F.spark_partition_id()).mapInArrow(
+        pack, from_arrow_schema(_PIECE_SCHEMA)
+    )
 
 
 def assemble_sequences(pieces: DataFrame, *, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
