@@ -31,6 +31,8 @@ _REMEMBERED_BYTES = 64 << 20
 _BYTES_PER_REMEMBERED_PIECE = 130
 # Unicode has no white space beyond this code point.
 _LAST_SPACE = 0x3000
+# SentencePiece writes spaces as this character, and can't tell the two apart.
+_VISIBLE_SPACE = "\u2581"
 _TRIAL_WORDS = ("of", "The", "it's", "'s", "42", "...", "été", "́x", "ΟΔΟΣ", "漢字", "")
 _TRIAL_GAPS = (" ", "  ", "    ", "\n", "\n\n", " \n ", "\t", "\r\n", "  ", " 　")
 
@@ -88,7 +90,7 @@ _LIBRARIES = {".json": _Tokenizers, ".model": _SentencePiece}
 def _word_endings() -> np.ndarray:
     """By the last two bytes before a position: whether they surely don't end white space."""
     table = np.ones((256, 256), bool)
-    for space in filter(str.isspace, map(chr, range(_LAST_SPACE + 1))):
+    for space in [*filter(str.isspace, map(chr, range(_LAST_SPACE + 1))), _VISIBLE_SPACE]:
         *earlier, last = space.encode()
         table[earlier[-1] if earlier else slice(None), last] = False
     return table
@@ -98,12 +100,6 @@ def _offsets(values: pa.Array) -> np.ndarray:
     return np.frombuffer(values.buffers()[1], np.int64, len(values) + 1, values.offset * 8)
 
 
-def byte_strings(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
-    """The bytes between 64-bit offsets as a large string or binary array, without copying them."""
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
-
-
 class Encoder:
     """Gives texts the ids that the library gives them whole, without added special tokens."""
 
@@ -163,7 +159,8 @@ class Encoder:
         begins[bounds - 1] = False
         begins[bounds] = True
         cuts = np.flatnonzero(begins)
-        return byte_strings(data, cuts, pa.large_string()), np.searchsorted(cuts, bounds)
+        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
+        return pieces, np.searchsorted(cuts, bounds)
 
     def _in_batches(self, pieces: pa.Array) -> Iterator[tuple[pa.Array, pa.Array]]:
         """Per batch: the ids of its distinct pieces as bytes, and the order in which they come."""
