@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 
 _STRONGEST_EVIDENCE = 30.0
+_MOMENTUM = 0.8
 
 
 def _messages_into(steps: np.ndarray) -> np.ndarray:
@@ -77,8 +78,8 @@ def fit_crf(
     """Maximise the conditional likelihood of boolean tags under an L2 ``penalty``.
 
     Each step divides the gradient by the diagonal of the curvature, times the number of weights
-    that act on one token. Features that occur only once are left out. Without any token of tag 1,
-    the model gives that tag next to no chance.
+    that act on one token, and adds momentum. Features that occur only once are left out. Without
+    any token of tag 1, the model gives that tag next to no chance.
     """
     known, counts = np.unique(features, return_counts=True)
     known = known[counts > 1]
@@ -88,10 +89,12 @@ def fit_crf(
     slots, weights, transitions = model.slots(features), model.weights, model.transitions
     previous = np.roll(tags, 1) & ~begins
     seen_pairs = np.bincount(2 * previous + tags, minlength=4).reshape(2, 2)
+    weight_pace, transition_pace = np.zeros_like(weights), np.zeros_like(transitions)
 
-    def step(values: np.ndarray, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-        damped = (len(features) + 1) * curvature + penalty
-        return ((gradient - penalty * values) / damped).clip(-1, 1)
+    def advance(values: np.ndarray, pace: np.ndarray, slope: np.ndarray, bend: np.ndarray) -> None:
+        step = (slope - penalty * values) / ((len(features) + 1) * bend + penalty)
+        pace[:] = (_MOMENTUM * pace + step).clip(-1, 1)
+        values += pace
 
     def per_feature(values: np.ndarray) -> np.ndarray:
         return sum(np.bincount(row, values, len(weights)) for row in slots)
@@ -101,8 +104,8 @@ def fit_crf(
         pairs[0][:, begins] += pairs[1][:, begins]
         pairs[1][:, begins] = 0
         chance = pairs[:, 1].sum(axis=0)
-        weights += step(weights, per_feature(tags - chance), per_feature(chance * (1 - chance)))
+        advance(weights, weight_pace, per_feature(tags - chance), per_feature(chance * (1 - chance)))
         weights[-1] = 0
         spread = 2 * (pairs * (1 - pairs)).sum(axis=2)
-        transitions += step(transitions, seen_pairs - pairs.sum(axis=2), spread)
+        advance(transitions, transition_pace, seen_pairs - pairs.sum(axis=2), spread)
     return ChainCrf(known, weights, transitions)

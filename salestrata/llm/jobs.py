@@ -17,8 +17,7 @@ from salestrata.llm.quality import learn_quality_rules, quality_of
 from salestrata.llm.simhash import near_duplicate_groups
 from salestrata.llm.tokens import Vocabulary, token_count
 from salestrata.llm.top_k import is_finite, top_k_by_inner_product
-from salestrata.llm.toxicity import fit_toxicity_tagger, toxicity_of
-from salestrata.llm.weak_labels import label_tokens
+from salestrata.llm.toxicity import fit_toxicity_model, toxicity_of
 
 COUNTING_VOCABULARY = "word_bpe_49k.json"
 PACKING_VOCABULARY = "byte_bpe_50k.json"
@@ -109,7 +108,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity, with its spans; a fifth of the labels is held out."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, 5)
     labels = read_table(spark, folder, "labels").where(~held_out)
-    toxicity = toxicity_of("text", fit_toxicity_tagger(label_tokens(docs, labels)))
+    toxicity = toxicity_of("text", fit_toxicity_model(docs, labels))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.alias("toxicity"))
     predicted = (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", "held_out", "toxicity.score", predicted, "toxicity.spans")

@@ -2,22 +2,24 @@
 
 Tokens are runs of letters. The field sees each token's word, its first and last letters and its
 neighbours, so it also recognises new forms of a known stem. Forward-backward gives every token its
-chance of being toxic; runs of likely tokens are the spans, and the spans give the score.
+chance of being toxic. Runs of likely tokens are the spans, and the sum of the chances, by itself
+and against the length of the text, gives the score.
 """
 
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salestrata.functions.evaluation import computed_once
 from salestrata.llm.crf import ChainCrf, fit_crf
 from salestrata.llm.letters import folded_letters
-from salestrata.llm.sampling import balanced_sample
+from salestrata.llm.sampling import balanced_sample, labelled_texts
+from salestrata.llm.weak_labels import label_tokens
 from salestrata.llm.workers import share, text_function
+from salestrata.storage.workspace import materialize
 
 _PREFIX_LETTERS = 5
 _SUFFIX_LETTERS = 4
@@ -27,7 +29,13 @@ _BATCH_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 # Added to a hash, these tell apart word, prefix, suffix, previous word and next word.
 _FEATURE_KINDS = np.arange(5, dtype=np.uint64)[:, None] << np.uint64(56)
-_RESULT_TYPE = "score double, spans array<struct<start: long, end: long, chance: double>>"
+# Smaller chances aren't summed, or the score of a harmless text would creep up with its length.
+_LEAST_CHANCE = 0.05
+_NEWTON_STEPS = 40
+_RESULT_TYPE = (
+    "score double, spans array<struct<start: long, end: long, chance: double>>, "
+    "toxic_tokens double, n_tokens long"
+)
 
 
 class _Tokens(NamedTuple):
@@ -69,16 +77,15 @@ def _tokenize(texts: list[str]) -> _Tokens:
     return _Tokens(text, start - origin, end - origin, begins, np.array(features) + _FEATURE_KINDS)
 
 
-def fit_toxicity_tagger(labelled: DataFrame, *, passages: int = 10_000) -> ChainCrf:
+def fit_tagger(labelled: DataFrame, *, passages: int = 10_000) -> ChainCrf:
     """Learn from rows of ``tokens`` and their boolean ``tags``, by hand or from ``label_tokens``.
 
     The rows are cut into passages of 16 tokens. The field is fitted on at most ``passages`` of
     those that have up to 2 KiB, half of them with a toxic token. Null tokens are empty and null
     tags false. Without a toxic token, the tagger finds nothing toxic.
     """
-    rows = labelled.select("tokens", computed_once(F.col("tags")).alias("tags"))
     firsts = F.sequence(F.lit(1), F.greatest(F.size("tokens"), F.lit(1)), F.lit(_PASSAGE_TOKENS))
-    cut = rows.withColumn("first", F.explode(firsts)).select(
+    cut = labelled.withColumn("first", F.explode(firsts)).select(
         F.slice("tokens", F.col("first"), _PASSAGE_TOKENS).alias("tokens"),
         F.slice("tags", F.col("first"), _PASSAGE_TOKENS).alias("tags"),
     )
@@ -96,35 +103,86 @@ def fit_toxicity_tagger(labelled: DataFrame, *, passages: int = 10_000) -> Chain
     return fit_crf(tokens.features, np.array(tags, bool), tokens.begins)
 
 
-def _tag(texts: list[str], tagger: ChainCrf) -> pa.StructArray:
-    tokens = _tokenize(texts)
-    chance = tagger.marginals(tokens.features, tokens.begins)
+def _spans(tokens: _Tokens, chance: np.ndarray, text_count: int) -> pa.ListArray:
     likely = np.flatnonzero(chance >= 0.5)
     opening = np.flatnonzero((np.diff(likely, prepend=-2) > 1) | tokens.begins[likely])
-    peak, owner = np.maximum.reduceat(chance[likely], opening), tokens.text[likely[opening]]
-    highest, all_wrong = np.zeros(len(texts)), np.ones(len(texts))
-    np.maximum.at(highest, tokens.text, chance)
-    np.multiply.at(all_wrong, owner, 1 - peak)
-    spans = pa.StructArray.from_arrays(
-        [tokens.start[likely[opening]], np.maximum.reduceat(tokens.end[likely], opening), peak],
-        ["start", "end", "chance"],
-    )
-    lists = pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(len(texts) + 1)), spans)
-    return pc.make_struct(np.maximum(highest, 1 - all_wrong), lists, field_names=["score", "spans"])
+    end, peak = (np.maximum.reduceat(values[likely], opening) for values in (tokens.end, chance))
+    first = likely[opening]
+    spans = pa.StructArray.from_arrays([tokens.start[first], end, peak], ["start", "end", "chance"])
+    return pa.ListArray.from_arrays(np.searchsorted(tokens.text[first], range(text_count + 1)), spans)
+
+
+def _score_terms(toxic_tokens: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
+    percent = 100 * toxic_tokens / np.maximum(n_tokens, 1)
+    return np.column_stack([np.ones(len(percent)), np.log1p(toxic_tokens), np.log1p(percent)])
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A tagger, and logistic weights for a text's score; by default one span makes it toxic."""
+
+    tagger: ChainCrf
+    score_weights: tuple[float, ...] = (-3.0, 5.0, 1.0)
+
+    def judge(self, texts: list[str]) -> pa.StructArray:
+        """The fields of ``toxicity_of`` for each text."""
+        tokens = _tokenize(texts)
+        chance = self.tagger.marginals(tokens.features, tokens.begins)
+        toxic_tokens = np.bincount(tokens.text, chance * (chance >= _LEAST_CHANCE), len(texts))
+        n_tokens = np.bincount(tokens.text, minlength=len(texts))
+        score = _logistic(_score_terms(toxic_tokens, n_tokens) @ self.score_weights)
+        fields = {
+            "score": score * (n_tokens > 0),
+            "spans": _spans(tokens, chance, len(texts)),
+            "toxic_tokens": toxic_tokens.astype(float),
+            "n_tokens": n_tokens,
+        }
+        return pa.StructArray.from_arrays(fields.values(), list(fields))
+
+
+def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
+    """Fit the score's weights to the labels of whole texts, with the given weights as the prior."""
+    judged = sample.select("doc_id", "label", "weight", toxicity_of("text", model).alias("it"))
+    rows = judged.select("doc_id", "label", "weight", "it.toxic_tokens", "it.n_tokens").collect()
+    _, label, weight, toxic_tokens, n_tokens = np.array(sorted(rows), float).reshape(-1, 5).T
+    terms, prior = _score_terms(toxic_tokens, n_tokens), np.array(model.score_weights)
+    weight, fitted = weight * len(weight) / max(weight.sum(), 1), prior
+    for _ in range(_NEWTON_STEPS):
+        score = _logistic(terms @ fitted)
+        slope = terms.T @ (weight * ((label != 0) - score)) - (fitted - prior)
+        bend = (terms.T * weight * score * (1 - score)) @ terms + np.eye(len(prior))
+        step = np.linalg.solve(bend, slope)
+        fitted = fitted + step / max(np.abs(step).max(), 1)
+    return ToxicityModel(model.tagger, tuple(fitted))
+
+
+def fit_toxicity_model(
+    docs: DataFrame, labels: DataFrame, *, sample_size: int = 10_000
+) -> ToxicityModel:
+    """Learn from at most ``sample_size`` documents that have a non-null ``toxic`` in ``labels``.
+
+    Their tokens are labelled by ``label_tokens``, the tagger is fitted to those, and the score to
+    the documents' own labels. Without toxic and harmless examples, nothing is found toxic.
+    """
+    sample = materialize(labelled_texts(docs, labels, "toxic", sample_size))
+    return _calibrated(ToxicityModel(fit_tagger(label_tokens(sample))), sample)
 
 
-def toxicity_of(text: Column | str, tagger: ChainCrf) -> Column:
-    """A struct of the whole text's ``score``, from 0 to 1, and its toxic ``spans``.
+def toxicity_of(text: Column | str, model: ToxicityModel) -> Column:
+    """A struct of the whole text's ``score`` from 0 to 1, its toxic ``spans``, and two counts.
 
     A span is a run of tokens that are more likely toxic than not, with ``start`` and ``end`` in
-    code points and the highest ``chance`` in it. The score is the chance that at least one span is
-    right, or that of the likeliest token if there is no span. It therefore reaches 0.5 exactly if
-    there is a span, and doesn't creep up with length. A text that is null or has no letter scores
-    0. Each row is scored alone, so repeated rows get equal results.
+    code points and the highest ``chance`` in it. ``toxic_tokens`` is the expected number of toxic
+    ones among ``n_tokens``. A text that is null or has no letter scores 0. Each row is scored alone,
+    so repeated rows get equal results.
     """
-    shared = share(tagger)
+    shared = share(model)
 
     def tag_toxicity(texts: pa.Array) -> pa.Array:
-        return _tag(texts.to_pylist(), shared.value)
+        return shared.value.judge(texts.to_pylist())
 
     return text_function(tag_toxicity, _RESULT_TYPE, _BATCH_BYTES)(text)

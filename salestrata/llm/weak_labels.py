@@ -1,6 +1,6 @@
 """Labels for tokens, derived from labels for whole documents.
 
-A word counts as toxic if nearly all documents with it are toxic, and there are too many of them
+A word counts as toxic if most documents with it are toxic, and there are too many of them
 for that to be chance. Copies of one toxic text would make all its rare words look so, which is why
 only one document of each group of near copies is counted.
 """
@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salestrata.llm.columns import let, matches, shingles
-from salestrata.llm.sampling import labelled_texts
 from salestrata.storage.workspace import materialize
 
 _COPY_SHINGLE_WORDS = 5
@@ -54,22 +53,15 @@ def _toxic_words(sample: DataFrame, min_purity: float, max_words: int) -> list[s
     return [row.word for row in best.collect()]
 
 
-def label_tokens(
-    docs: DataFrame,
-    labels: DataFrame,
-    *,
-    sample_size: int = 10_000,
-    min_purity: float = 0.9,
-    max_words: int = 20_000,
-) -> DataFrame:
-    """``tokens`` and boolean ``tags`` for at most ``sample_size`` documents with a ``toxic`` label.
+def label_tokens(texts: DataFrame, *, min_purity: float = 0.75, max_words: int = 20_000) -> DataFrame:
+    """``tokens`` and boolean ``tags`` for each row of a bounded sample from ``labelled_texts``.
 
-    Up to ``max_words`` words are tagged, each toxic in at least ``min_purity`` of the sampled
-    documents that use it. Null labels are ignored; without labels of both kinds nothing is tagged.
+    Up to ``max_words`` words are tagged, each toxic in at least ``min_purity`` of the documents
+    that use it. Without labels of both kinds nothing is tagged.
     """
     tokens = matches(F.lower("text"), r"[\p{L}\p{M}]+").alias("tokens")
-    texts = labelled_texts(docs, labels, "toxic", sample_size)
-    sample = materialize(texts.select("doc_id", F.col("label").cast("boolean").alias("toxic"), tokens))
+    toxic = F.col("label").cast("boolean").alias("toxic")
+    sample = materialize(texts.select("doc_id", toxic, tokens))
     toxic_words = _toxic_words(_without_near_copies(sample), min_purity, max_words)
     tags = F.transform("tokens", lambda token: token.isin(toxic_words))
     return sample.select("tokens", tags.alias("tags"))
