@@ -1,8 +1,8 @@
 """Decision lists of threshold rules: learned by sequential covering, applied as one ``CASE``.
 
-The learner is incremental reduced-error pruning (Fürnkranz and Widmer, 1994) with the pruning
-measure of Cohen (1995). A rule is grown on two thirds of the rows that no rule covers yet, cut back
-on the other third, and added if it holds up. The rows that it covers are then set aside.
+The learner is incremental reduced-error pruning (Fürnkranz and Widmer, 1994). A rule is grown on
+two thirds of the rows that no rule covers yet, cut back on the other third, and added if it holds
+up. The rows that it covers are then set aside.
 """
 
 from collections.abc import Mapping, Sequence
@@ -113,10 +113,14 @@ def _grow(rows: _Rows, max_conditions: int) -> list[Condition]:
     return conditions
 
 
-def _prune(conditions: list[Condition], rows: _Rows) -> Rule:
-    """The shortest start of the conjunction that is most precise on rows it wasn't grown on."""
+def _prune(conditions: list[Condition], rows: _Rows, min_precision: float) -> Rule:
+    """The shortest start of the conjunction that errs least on rows that it wasn't grown on.
+
+    Errors are weighted so that rows are worth covering if ``min_precision`` of them are positive.
+    """
+    worth = (rows.positive - min_precision) * rows.weight
     starts = [Rule(tuple(conditions[: last + 1])) for last in range(len(conditions))]
-    return max(starts, key=lambda rule: rows.under(rule).precision)
+    return max(starts, key=lambda rule: worth[rule.holds(rows.features)].sum())
 
 
 def learn_rules(
@@ -142,7 +146,7 @@ def learn_rules(
         conditions = _grow(growing, max_conditions)
         if not conditions:
             break
-        rule = _prune(conditions, pruning)
+        rule = _prune(conditions, pruning, min_precision)
         covered, tested = rows.under(rule), pruning.under(rule)
         refuted = len(tested.weight) > 0 and tested.precision < min_precision
         if refuted or covered.precision < min_precision or covered.positive.sum() < min_rows:
