@@ -30,7 +30,8 @@ _NO_MOVE = Move(math.inf, False, ())
 class TurnRules:
     """Which role may follow which (None: the start), where a chat may end, and what edits cost.
 
-    Relabelling a role that the rules don't know is free, since there is nothing to preserve.
+    Every relabelled turn is paid for, also if it is then merged. Only a role that the rules don't
+    know is replaced for free, since there is nothing to preserve.
     """
 
     follows: Mapping[str | None, tuple[str, ...]] = field(
