@@ -108,7 +108,7 @@ def _pair(source: DataFrame, history: DataFrame, versioning: Versioning) -> Data
     key = versioning.key
     source = with_key(source, key).select(key, F.struct(*versioning.values).alias("incoming"))
     current = with_key(history, key).where("is_current")
-    hot = find_hot_keys(current, [key])
+    hot = find_hot_keys(current, [key], matched_with=source)
     held = F.struct(*versioning.tracked).alias("held")
     current = current.select(key, held, *versioning.untracked, "start_date", "end_date")
     if hot is None:
@@ -131,6 +131,23 @@ def merge_versions(
     ``run_at``. A source row that no current version equals opens one. Rows without a key are left
     out. Merging the same source again changes nothing.
     """
+    merged = merge_current(source, history, run_at, versioning, on_missing)
+    return merged.unionByName(closed_versions(history, versioning))
+
+
+def closed_versions(history: DataFrame, versioning: Versioning) -> DataFrame:
+    """The part of ``merge_versions`` that is carried over as it is."""
+    return with_key(history, versioning.key).where(~F.col("is_current")).select(versioning.columns)
+
+
+def merge_current(
+    source: DataFrame,
+    history: DataFrame,
+    run_at: datetime,
+    versioning: Versioning,
+    on_missing: OnMissing,
+) -> DataFrame:
+    """The part of ``merge_versions`` that comes from the source and the current versions."""
     if run_at >= versioning.open_end:
         raise ValueError(f"the run at {run_at} is not before the open end, {versioning.open_end}")
     now, on_missing = F.lit(run_at), OnMissing(on_missing)
@@ -145,7 +162,7 @@ def merge_versions(
 
     # A pair gives up to two rows: its stored version, and the one that it opens.
     outcomes = F.array(F.when(survives, False), F.when(F.col("opens"), True))
-    merged = (
+    return (
         _pair(source, history, versioning)
         .withColumn("opening", F.explode(outcomes))
         .where(opening.isNotNull())
@@ -157,8 +174,6 @@ def merge_versions(
             end.alias("end_date"),
         )
     )
-    past = with_key(history, versioning.key).where(~F.col("is_current"))
-    return merged.unionByName(past.select(versioning.columns))
 
 
 def classify_changes(

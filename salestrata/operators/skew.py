@@ -5,7 +5,9 @@ and windows do: adaptive execution splits neither a window nor a join whose othe
 been aggregated on the join key.
 """
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +18,8 @@ from salestrata.storage.workspace import Measured
 MIN_HOT_ROWS = 1000
 
 _SHARDS = 32
-_HOT_KEYS_PER_SHARD = 32
-_COUNTERS_PER_SHARD = 700
+_FEWEST_HOT_KEYS_PER_SHARD = 32
+_COUNTERS_PER_HOT_KEY = 22
 _FEWEST_TASKS = 16
 
 
@@ -35,20 +37,30 @@ def frequent_values(
     return rows.groupBy(*by, shard).agg(F.count("*").alias("row_count"), sketch.alias("frequent"))
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
+def key_hash(key: Sequence[str], *sides: DataFrame) -> Column:
+    """A 64-bit hash on which keys agree if a join finds them equal, even across types."""
+    common = reduce(DataFrame.union, [side.select(*key) for side in sides]).schema
+    types = [field.dataType for field in common]
+    return F.xxhash64(*(F.col(name).cast(kind) for name, kind in zip(key, types, strict=True)))
+
+
+def find_hot_keys(
+    rows: DataFrame, key: Sequence[str], matched_with: DataFrame | None = None
+) -> Column | None:
     """A test for the keys with more rows than an average shuffle partition; None if there are none.
 
-    This scans the key columns once. It names at most 1,024 keys, by their 64-bit hashes, so one row
-    per hot key can always be broadcast. The answer only chooses a plan and never changes a result.
+    This scans the key columns once. There are fewer such keys than partitions, so one row per hot
+    key can always be broadcast. The test also holds for the same keys in ``matched_with``.
     """
-    fingerprint = F.xxhash64(*key)
+    fingerprint = F.xxhash64(*key) if matched_with is None else key_hash(key, rows, matched_with)
+    tasks = max(shuffle_partitions(rows.sparkSession), _FEWEST_TASKS)
+    top = _FEWEST_HOT_KEYS_PER_SHARD + 2 * math.ceil(tasks / _SHARDS)
     shards = frequent_values(
         rows.select(fingerprint.alias("fingerprint")),
         "fingerprint",
-        top=_HOT_KEYS_PER_SHARD,
-        counters=_COUNTERS_PER_SHARD,
+        top=top,
+        counters=top * _COUNTERS_PER_HOT_KEY,
     ).collect()
-    tasks = max(shuffle_partitions(rows.sparkSession), _FEWEST_TASKS)
     most = max(MIN_HOT_ROWS, sum(shard.row_count for shard in shards) / tasks)
     hot = [item for shard in shards for item, count in shard.frequent if count > most]
     return fingerprint.isin(sorted(hot)) if hot else None
@@ -65,7 +77,7 @@ def lookup(rows: DataFrame, table: DataFrame | Measured, key: Sequence[str]) ->
         if table.fits_broadcast:
             return rows.join(F.broadcast(table.rows), on, "left")
         table = table.rows
-    hot = find_hot_keys(rows, key)
+    hot = find_hot_keys(rows, key, matched_with=table)
     if hot is None:
         return rows.join(table, on, "left")
     ordinary = rows.where(~hot).join(table, on, "left")
