@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from salestrata.operators.activity import gold_customer_rows, line_activity
 from salestrata.operators.conform import with_audit
 from salestrata.operators.running_activity import advance_activity, start_activity
-from salestrata.storage.table import Edition, Table
+from salestrata.storage.edition import Edition
+from salestrata.storage.table import Table
 
 
 def _publish(activity: DataFrame, table: Table, run_at: datetime) -> Edition:

@@ -1,5 +1,7 @@
 """Checks that see a table's new rows before readers do, and refuse them by raising."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 
 from salestrata.storage.table import Gate, Table
@@ -9,6 +11,14 @@ class EditionRefused(RuntimeError):
     """New rows were written but not published; readers keep the edition that they had."""
 
 
+class TooFewRows(EditionRefused):
+    """An edition was refused because it has only ``offered`` rows in place of ``stored``."""
+
+    def __init__(self, location: str, stored: int, offered: int):
+        super().__init__(f"{location} would shrink from {stored} to {offered} rows")
+        self.stored, self.offered = stored, offered
+
+
 def limit_shrinking(table: Table, max_shrink: float) -> Gate:
     """Refuse an edition that has lost more than that share of the table's rows.
 
@@ -20,7 +30,7 @@ def limit_shrinking(table: Table, max_shrink: float) -> Gate:
         if table.current is None:
             return
         before, after = table.read().count(), rows.count()
-        if before - after > max_shrink * before:
-            raise EditionRefused(f"{table.location} would shrink from {before} to {after} rows")
+        if before - after > Fraction(str(max_shrink)) * before:
+            raise TooFewRows(table.location, before, after)
 
     return check

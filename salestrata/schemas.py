@@ -47,6 +47,11 @@ def snake_name(header: str) -> str:
     return re.sub(WORD_BREAK, "_", header).strip("_").lower()
 
 
+def quoted(name: str) -> str:
+    """The name as an identifier, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 NAMING_RULES = {"plain": plain_name, "snake": snake_name}
 
 LANDING_COLUMNS = tuple(plain_name(header) for header in LANDING_HEADERS)
@@ -75,6 +80,8 @@ _TYPES: dict[str, DataType] = {
     "end_date": TimestampType(),
     "execution_datetime": TimestampType(),
     "extract_date": DateType(),
+    "export_date": DateType(),
+    "form_id": LongType(),
     "update_id": LongType(),
     "changed_at": TimestampType(),
     "delivered_at": TimestampType(),
@@ -90,6 +97,8 @@ def _schema(*names: str, **types: DataType) -> StructType:
 
 LANDING_SCHEMA = _schema(*LANDING_COLUMNS)
 ARCHIVE_SCHEMA = _schema("file_name", "line_no", "arrived_at", "line_text")
+EXPORT_ARCHIVE_SCHEMA = _schema("export_date", "file_name", "line_no", "line_text")
+FORM_SCHEMA = _schema("form_id", "customer_id", "customer_name", "country", "city", "postal_code")
 BRONZE_SCHEMA = _schema(*LANDING_COLUMNS, *AUDIT_COLUMNS)
 LOADED_SCHEMA = _schema(*LANDING_COLUMNS, "source_file", "execution_datetime")
 UPDATE_SCHEMA = _schema("update_id", "changed_at", "delivered_at", *LANDING_COLUMNS)

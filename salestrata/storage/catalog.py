@@ -1,20 +1,20 @@
 """Giving published tables a name that analysts can query."""
 
 import posixpath
-import uuid
 
 from pyspark.sql import SparkSession
 
+from salestrata.schemas import quoted
 from salestrata.storage import files
-from salestrata.storage.table import Partition, Table
+from salestrata.storage.edition import Partition, partition_of
+from salestrata.storage.table import Table
 
-
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+# The endings of the two external tables that take turns behind a name.
+_SIDES = ("__a", "__b")
 
 
 def _full_name(name: str) -> str:
-    return ".".join(map(_identifier, name.split(".")))
+    return ".".join(map(quoted, name.split(".")))
 
 
 def _literal(value: str | None) -> str:
@@ -28,12 +28,14 @@ def _location(spark: SparkSession, path: str) -> str:
 def _create_external(table: Table, full_name: str, paths: dict[Partition, str]) -> None:
     spark, edition = table.spark, table.current
     columns = ", ".join(
-        f"{_identifier(field.name)} {field.dataType.simpleString()}" for field in edition.schema
+        f"{quoted(field.name)} {field.dataType.simpleString()}" for field in edition.schema
     )
-    by = [_identifier(name) for name in edition.partition_by]
+    by = [quoted(name) for name in edition.partition_by]
     partitioning = f"PARTITIONED BY ({', '.join(by)})" if by else ""
-    latest_write = _location(spark, table.paths(edition.folders)[-1])
-    spark.sql(f"CREATE TABLE {full_name} ({columns}) USING parquet {partitioning} {latest_write}")
+    home = table.paths(edition.folders)[-1] if paths else f"{table.location}/_no_rows"
+    files.make_folder(spark, home)
+    location = _location(spark, home)
+    spark.sql(f"CREATE TABLE {full_name} ({columns}) USING parquet {partitioning} {location}")
 
     def clause(partition: Partition) -> str:
         values = (f"{name} = {_literal(value)}" for name, value in zip(by, partition, strict=True))
@@ -43,27 +45,50 @@ def _create_external(table: Table, full_name: str, paths: dict[Partition, str])
         spark.sql(f"ALTER TABLE {full_name} ADD {' '.join(map(clause, paths))}")
 
 
+def _drop_external(spark: SparkSession, full_name: str) -> None:
+    """Dropping a managed table would delete its files."""
+    if spark.catalog.tableExists(full_name):
+        if spark.catalog.getTable(full_name).tableType != "EXTERNAL":
+            raise ValueError(f"{full_name} is taken by something other than an external table")
+        spark.sql(f"DROP TABLE {full_name}")
+
+
+def _side_in_use(spark: SparkSession, name: str) -> str | None:
+    """The side that the name's view reads. None if the name is free, or an external table's."""
+    full_name = _full_name(name)
+    if not spark.catalog.tableExists(full_name):
+        return None
+    kind = spark.catalog.getTable(full_name).tableType
+    if kind == "EXTERNAL":
+        return None
+    definition = spark.sql(f"SHOW CREATE TABLE {full_name}").first()[0] if kind == "VIEW" else ""
+    for side in _SIDES:
+        if quoted(name.rpartition(".")[2] + side) in definition:
+            return side
+    raise ValueError(f"{name} is taken by something other than a published table")
+
+
 def register(table: Table, name: str) -> None:
     """Point ``schema.table``, or ``catalog.schema.table``, at the table's current edition.
 
-    The entry is an external table, so replacing it touches no files, and it gets the name only
-    once it has all its partitions. A name that belongs to anything else is refused.
+    The name is a view of one of two external tables. The idle one is made anew, which touches no
+    files, and the view then turns to it in one step, so the name is never absent or incomplete. An
+    external table that has the name is replaced by the view; anything else is refused.
     """
     spark, schema, full_name = table.spark, name.rpartition(".")[0], _full_name(name)
     if table.current is None:
         raise ValueError(f"{table.location} must be published before it gets a name")
-    paths = list(table.partition_paths())
-    if len(dict(paths)) < len(paths):
+    leaves = table.current.leaves
+    paths = dict(zip(map(partition_of, leaves), table.paths(leaves), strict=True))
+    if len(paths) < len(leaves):
         raise ValueError(f"{table.location} has been appended to; compact it before naming it")
-    taken = spark.catalog.tableExists(full_name)
-    if taken and spark.catalog.getTable(full_name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} is taken by something other than an external table")
+    in_use = _side_in_use(spark, name)
+    idle = _full_name(name + next(side for side in _SIDES if side != in_use))
 
     home = f"{posixpath.dirname(files.absolute(spark, table.location))}/_schemas/{schema}"
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_full_name(schema)} {_location(spark, home)}")
-    draft = _full_name(f"{name}_{uuid.uuid4().hex[:12]}")
-    _create_external(table, draft, dict(paths))
-    if taken:
-        spark.sql(f"DROP TABLE {full_name}")
-    within_catalog = _full_name(".".join(name.split(".")[-2:]))
-    spark.sql(f"ALTER TABLE {draft} RENAME TO {within_catalog}")
+    _drop_external(spark, idle)
+    _create_external(table, idle, paths)
+    if not in_use:
+        _drop_external(spark, full_name)
+    spark.sql(f"{'ALTER' if in_use else 'CREATE'} VIEW {full_name} AS SELECT * FROM {idle}")

@@ -1,8 +1,10 @@
 """Listing folders and handling small text files on any file system that Spark can reach."""
 
 import posixpath
+import re
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -55,7 +57,11 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match the glob pattern, sorted."""
     file_system, target = _locate(spark, pattern)
-    return sorted(found.getPath().toString() for found in file_system.globStatus(target) or [])
+    if not (found := file_system.globStatus(target)):
+        return []
+    # Joined in the JVM, since asking it for one path after the other takes a millisecond each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -78,10 +84,28 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 def create_bytes(spark: SparkSession, path: str, contents: bytes) -> None:
     """Create a small file that appears whole or not at all, and never replaces another."""
     draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
-    file_system, target = _locate(spark, draft)
-    stream = file_system.create(target, False)
+    _write(spark, draft, contents, overwrite=False)
+    rename(spark, draft, path)
+
+
+def write_hint(spark: SparkSession, path: str, number: int) -> None:
+    """Note a number for ``read_hint``, in place of the one noted before."""
+    _write(spark, path, f"{number}\n".encode(), overwrite=True)
+
+
+def read_hint(spark: SparkSession, path: str) -> int | None:
+    """The number last noted at the path; None if there is none, or it is only half written."""
+    try:
+        text = read_text(spark, path)
+    except (FileNotFoundError, Py4JJavaError):
+        return None
+    return int(text) if re.fullmatch(r"[0-9]+\n", text) else None
+
+
+def _write(spark: SparkSession, path: str, contents: bytes, overwrite: bool) -> None:
+    file_system, target = _locate(spark, path)
+    stream = file_system.create(target, overwrite)
     try:
         stream.write(contents)
     finally:
         stream.close()
-    rename(spark, draft, path)

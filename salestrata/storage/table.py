@@ -2,38 +2,44 @@
 
 A write goes to a new folder below ``_data``. Only when it is complete does a small record in
 ``_editions`` tell readers which folders make up the table. A job may therefore replace the very
-table that it reads, and earlier editions stay readable. Nothing is overwritten or deleted.
+table that it reads, and earlier editions stay readable. No data is overwritten or deleted.
 """
 
 import json
 import logging
 import posixpath
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import asdict, dataclass, replace
-from datetime import date
-from typing import NamedTuple, get_args
-from urllib.parse import unquote
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from salestrata.schemas import quoted
 from salestrata.session import no_rows, session_settings, shuffle_partitions
 from salestrata.storage import files
+from salestrata.storage.edition import Edition, Partition, Write
 
 log = logging.getLogger(__name__)
 
-PartitionValue = bool | int | date | str | None
-# The values of the partition columns that one folder stands for.
-Partition = Sequence[PartitionValue]
 Gate = Callable[[DataFrame], None]
 
+FILE_BYTES = 128 << 20
+# A partition's appended folders are joined whenever there are this many of one level.
+APPENDS_PER_JOIN = 10
+
 _WRITE_ID = "write_id"
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_VERDICT = "set_aside"
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+# Each pass without a shuffle may leave a folder with a few more files, so their number is limited.
+_MOST_PASSES = 7
 
 # Opening a file per folder costs time however few the rows, so keep small writes parallel.
 _KEEP_WRITERS_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+# With a file open for either verdict, rows needn't be sorted by it.
+_TWO_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 # With fewer, several large folders often hash to one bucket, whose task then holds up the write.
 _FEWEST_BUCKETS = 64
 
@@ -42,26 +48,6 @@ class ConcurrentWriteError(RuntimeError):
     """Another job published to the table after this one had opened it."""
 
 
-@dataclass(frozen=True)
-class Edition:
-    """One published state of a table."""
-
-    number: int
-    label: str | None
-    folders: list[str]
-    partition_by: list[str]
-    columns: dict
-    counts: dict[str, int]
-
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromJson(self.columns)
-
-    @property
-    def rows_written(self) -> int:
-        return self.counts["rows_written"]
-
-
 class Changes(NamedTuple):
     """The rows of the folders that came and went between two editions.
 
@@ -95,10 +81,10 @@ class Table:
         self.partition_by = list(partition_by)
         self.label = label
         self._gates = gates
-        numbers = self._edition_numbers()
-        if not numbers:
+        self.latest_number = self._find_latest_number()
+        if not self.latest_number:
             self._refuse_foreign_contents()
-        self.current: Edition | None = self.edition(numbers[-1]) if numbers else None
+        self.current = self.edition(self.latest_number) if self.latest_number else None
 
     @property
     def is_up_to_date(self) -> bool:
@@ -114,23 +100,36 @@ class Table:
     def edition(self, number: int) -> Edition:
         """The edition with that number."""
         try:
-            return Edition(**json.loads(files.read_text(self.spark, self._record_path(number))))
+            record = json.loads(files.read_text(self.spark, self._record_path(number)))
         except FileNotFoundError:
             raise FileNotFoundError(f"{self.location} has no edition {number}") from None
+        if "folders" in record:
+            record["writes"] = self._listed(record.pop("folders"), len(record["partition_by"]))
+        writes = {name: Write(*write) for name, write in record.pop("writes").items()}
+        return Edition(**record, writes=writes)
 
     def editions(self) -> list[Edition]:
         """All editions, oldest first."""
         return [self.edition(number) for number in self._edition_numbers()]
 
+    def edition_before(self, label: str) -> Edition | None:
+        """The last edition from before the writer with that label, if there is one."""
+        edition = self.current
+        while edition and (edition.label or "") >= label:
+            edition = self.edition(edition.number - 1) if edition.number > 1 else None
+        return edition
+
+    def build_on(self, edition: Edition | None) -> None:
+        """Let the next change start from an earlier edition, or from nothing, to redo a step."""
+        self.current = edition
+
     def companion(self, purpose: str, partition_by: Sequence[str] = ()) -> "Table":
         """A table beside this one, for rows that are set aside or otherwise belong to it."""
         return Table(self.spark, f"{self.location}_{purpose}", partition_by, label=self.label)
 
     def read(self, edition: Edition | None = None) -> DataFrame:
         """The rows of the current edition, or of the given one."""
-        edition = edition or self.current
-        if edition is None:
-            raise FileNotFoundError(f"no table has been published at {self.location}")
+        edition = edition or self._published()
         return self._scan(edition, edition.folders, edition.schema)
 
     def read_as(
@@ -139,75 +138,148 @@ class Table:
         """The declared columns of all partitions or the given ones; no rows if there's no table."""
         if self.current is None:
             return no_rows(self.spark, schema)
-        folders = self.current.folders if partitions is None else self._divide(partitions)[0]
+        folders = self.current.folders if partitions is None else self.current.leaves_of(partitions)
         return self._scan(self.current, folders, schema)
 
-    def publish(self, rows: DataFrame, tallies: Sequence[str] = ()) -> Edition:
-        """Replace rows and schema. Columns named in ``tallies`` are summed instead of stored."""
-        return self._write(rows, [], tallies)
+    def publish(
+        self, rows: DataFrame, tallies: Sequence[str] = (), *, carried: DataFrame | None = None
+    ) -> Edition:
+        """Replace rows and schema. Columns named in ``tallies`` are summed instead of stored.
+
+        ``carried`` are further rows, read straight from this table. They lie by folder already, so
+        they are written without a shuffle unless the layout changes.
+        """
+        replaced = self.current.leaves if self.current else []
+        return self._release(self._write(rows, carried, replaced, tallies))
+
+    def publish_setting_aside(self, rows: DataFrame, flaw: str, aside: "Table") -> Edition:
+        """Publish the rows whose struct ``flaw`` is null, and the others' ``flaw`` to ``aside``.
+
+        The rows are computed and written once, in a folder for either verdict. The counts also
+        tell ``rows_read`` and ``rows_set_aside``.
+        """
+        staged, name = (f"{_WRITE_ID}={uuid.uuid4().hex}" for _ in range(2))
+        flawed, observation = F.col(flaw).isNotNull(), Observation()
+        judged = _by_folder(rows, self.partition_by).withColumn(_VERDICT, flawed)
+        counts = {"rows_read": F.lit(True), "rows_written": ~flawed, "rows_set_aside": flawed}
+        judged = judged.observe(observation, *(F.count_if(t).alias(n) for n, t in counts.items()))
+        with session_settings(rows.sparkSession, _TWO_OPEN_FILES):
+            judged.write.partitionBy(_VERDICT, *self.partition_by).parquet(*self.paths([staged]))
+        sound, unsound = self.paths(f"{staged}/{_VERDICT}={value}" for value in ("false", "true"))
+        if observation.get["rows_written"]:
+            files.rename(self.spark, sound, *self.paths([name]))
+        edition = self._draft(name, rows.drop(flaw).schema, self.partition_by, observation.get)
+        self._pass_gates(edition)
+        reader = self.spark.read.schema(rows.select(flaw).schema)
+        found = reader.parquet(*[unsound] if observation.get["rows_set_aside"] else [])
+        aside.publish(found.select(f"{flaw}.*"))
+        return self._commit(edition)
 
     def append(self, rows: DataFrame) -> Edition:
-        """Add rows to the stored ones, unless this writer has done so before a restart."""
+        """Add rows to the stored ones, unless this writer has done so before a restart.
+
+        Small folders are joined level by level on the way. A row is thus rewritten once for every
+        tenfold growth of its partition, and the number of folders grows just as slowly.
+        """
         return self.current if self.is_up_to_date else self.replace_partitions(rows, [])
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[Partition]) -> Edition:
-        """Put the rows in place of the given partitions; all other folders stay untouched."""
-        if self.current and self.current.partition_by != self.partition_by:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Iterable[Partition], *, carried: DataFrame | None = None
+    ) -> Edition:
+        """Put the rows, and any ``carried`` over, in place of the given partitions."""
+        if self.current is None:
+            return self.publish(rows, carried=carried)
+        if self.current.partition_by != self.partition_by:
             raise ValueError(f"{self.location} is stored by {self.current.partition_by}")
-        return self._write(rows, self._divide(partitions)[1], ())
-
-    def compact(self) -> Edition:
-        """Store the same rows in one write, in place of the many small ones that appends leave."""
-        return self.publish(self.read())
+        replaced = self.current.leaves_of(partitions)
+        added = self._write(rows, carried, replaced, ())
+        edition = replace(added, writes=self.current.without(replaced).writes | added.writes)
+        return self._release(self._join_small_writes(edition))
+
+    def confirm(self) -> Edition:
+        """Record that this writer is done and found nothing to change."""
+        edition, number = self._published(), self.latest_number + 1
+        label = self.label or edition.label
+        return self._commit(replace(edition, number=number, label=label, counts={"rows_written": 0}))
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> Edition:
+        """Store the same rows in the same folders, in a file for every ``file_bytes`` they hold."""
+        by = self._published().partition_by
+        folder = F.struct(F.lit(0), *by).alias("_folder")
+        wanted = F.greatest(F.floor(F.sum("length") / file_bytes), F.lit(1)).alias("_files")
+        plan = self.data_files().groupBy(folder).agg(wanted)
+        tasks = max(plan.select(F.sum("_files")).first()[0] or 0, 1)
+        part = F.pmod(F.xxhash64(F.struct("*").cast("string")), F.col("_files"))
+        spread = self.read().select("*", folder).join(F.broadcast(plan), "_folder", "left")
+        spread = spread.withColumn("_part", F.when(F.col("_files") > 1, part))
+        rows = spread.repartition(tasks, *by, "_part").drop("_folder", "_files", "_part")
+        level = max((write.level for write in self.current.writes.values()), default=0) + 1
+        return self._release(self._store(rows, by, level=level))
 
     def changes_since(self, earlier: Edition) -> Changes | None:
         """What differs from that edition; None if it was replaced in full or has been expired."""
-        common = set(earlier.folders) & set(self.current.folders)
-        try:
-            before, now = (set(self._leaves(e, common)) for e in (earlier, self.current))
-            self._require(before - now)
-        except FileNotFoundError:
-            return None
-        if not common and before.isdisjoint(now):
+        before, now = set(earlier.leaves), set(self.current.leaves)
+        gone = sorted(before - now)
+        if before.isdisjoint(now) or not all(files.exists(self.spark, p) for p in self.paths(gone)):
             return None
         schema = self.current.schema
         return Changes(
             added=self._scan(self.current, sorted(now - before), schema),
-            removed=self._scan(earlier, sorted(before - now), schema),
+            removed=self._scan(earlier, gone, schema),
         )
 
     def restore(self, number: int) -> Edition:
         """Give readers an earlier edition again. No data is copied, and it can be undone."""
         earlier = self.edition(number)
-        self._require(earlier.folders)
-        return self._commit(replace(earlier, number=self._next_number()))
+        for path in self.paths(earlier.folders):
+            if not files.exists(self.spark, path):
+                raise FileNotFoundError(f"{path} has been removed")
+        for name, write in earlier.writes.items():
+            if write.whole and self._leaves_on_disk(name, len(earlier.partition_by)) != write.leaves:
+                raise FileNotFoundError(f"parts of {self._data}/{name} have been removed")
+        return self._commit(replace(earlier, number=self.latest_number + 1))
 
     def paths(self, folders: Iterable[str]) -> list[str]:
         """Where the folders that an edition lists are stored."""
         return [f"{self._data}/{folder}" for folder in folders]
 
-    def partition_paths(self) -> Iterator[tuple[Partition, str]]:
-        """Each partition folder of the current edition: its values, as text, and its path."""
-        for leaf in sorted(self._leaves(self.current, leaving_out=set())):
-            values = [unquote(level.partition("=")[2]) for level in leaf.split("/")[1:]]
-            yield tuple(None if v == _NULL_FOLDER else v for v in values), f"{self._data}/{leaf}"
+    def current_paths(self) -> list[str]:
+        """Folders of plain Parquet files that hold every current row once, and nothing else."""
+        return self.paths(sorted(self._published().leaves))
+
+    def data_files(self) -> DataFrame:
+        """The ``path``, ``length`` and partition values of every current file; none is opened."""
+        edition = self._published()
+        known = [edition.schema[name] for name in edition.partition_by]
+        schema = StructType([*StructType.fromDDL(_FILE_LISTING), *known])
+        listed = self._scan(edition, edition.folders, schema, "binaryFile")
+        return listed.select("path", "length", *edition.partition_by)
 
     def unused_paths(self, keep: int) -> list[str]:
-        """The writes that none of the latest ``keep`` editions needs, for an operator to expire.
+        """The folders that none of the latest ``keep`` editions needs, for an operator to expire.
 
         A write that is still under way is among them, so ask while no job is writing.
         """
         if keep < 1:
             raise ValueError("the current edition must be kept")
-        kept = map(self.edition, self._edition_numbers()[-keep:])
-        needed = {folder.partition("/")[0] for edition in kept for folder in edition.folders}
-        written = files.glob(self.spark, f"{self._data}/*")
-        return [path for path in written if posixpath.basename(path) not in needed]
+        kept = [self.edition(number) for number in self._edition_numbers()[-keep:]]
+        depths = {name: len(edition.partition_by) for edition in kept for name in edition.writes}
+        needed = {folder for edition in kept for folder in edition.folders}
+        unused = []
+        for name in map(posixpath.basename, files.glob(self.spark, f"{self._data}/*")):
+            if name not in needed:
+                parts = self._leaves_on_disk(name, depths.get(name, 0))
+                unused += [part for part in parts if part not in needed]
+        return self.paths(unused)
 
     @property
     def _data(self) -> str:
         return f"{self.location}/_data"
 
+    @property
+    def _hint_path(self) -> str:
+        return f"{self.location}/_editions/latest"
+
     def _record_path(self, number: int) -> str:
         return f"{self.location}/_editions/{number:010d}.json"
 
@@ -215,8 +287,17 @@ class Table:
         records = files.glob(self.spark, f"{self.location}/_editions/[0-9]*.json")
         return [int(posixpath.basename(path).removesuffix(".json")) for path in records]
 
-    def _next_number(self) -> int:
-        return self.current.number + 1 if self.current else 1
+    def _find_latest_number(self) -> int:
+        """A hint spares listing all records. It may lag behind, so the next ones are tried too."""
+        number = files.read_hint(self.spark, self._hint_path) or max([0, *self._edition_numbers()])
+        while files.exists(self.spark, self._record_path(number + 1)):
+            number += 1
+        return number
+
+    def _published(self) -> Edition:
+        if self.current is None:
+            raise FileNotFoundError(f"no table has been published at {self.location}")
+        return self.current
 
     def _refuse_foreign_contents(self) -> None:
         """Taking someone else's files for an absent table would silently start a new history."""
@@ -225,74 +306,79 @@ class Table:
         ):
             raise FileExistsError(f"{self.location} holds files that were not published as a table")
 
-    def _require(self, folders: Iterable[str]) -> None:
-        for path in self.paths(folders):
-            if not files.exists(self.spark, path):
-                raise FileNotFoundError(f"{path} has been removed")
-
-    def _scan(self, edition: Edition, folders: list[str], schema: StructType) -> DataFrame:
+    def _scan(
+        self, edition: Edition, folders: list[str], schema: StructType, source: str = "parquet"
+    ) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)
         stored = edition.schema
         unasked = [stored[name] for name in edition.partition_by if name not in schema.names]
         hidden = [*unasked, StructField(_WRITE_ID, StringType())]
-        reader = self.spark.read.schema(StructType([*schema, *hidden]))
-        rows = reader.option("basePath", self._data).parquet(*self.paths(folders))
-        return rows.select([f"`{name}`" for name in schema.names])
-
-    def _divide(self, partitions: Iterable[Partition]) -> tuple[list[str], list[str]]:
-        """The current folders that hold the given partitions, and all the others.
+        reader = self.spark.read.format(source).schema(StructType([*schema, *hidden]))
+        rows = reader.option("basePath", self._data).load(self.paths(folders))
+        return rows.select(*map(quoted, schema.names))
 
-        A write is broken down into its partitions only if it has some on either side.
-        """
-        if self.current is None:
-            return [], []
-        columns = self.current.partition_by
-        chosen = {_partition_folder(columns, partition) for partition in partitions}
-        if not chosen:
-            return [], self.current.folders
-        inside, outside = [], []
-        for folder in self.current.folders:
-            leaves = self._leaves_of(folder, len(columns))
-            wanted = [leaf for leaf in leaves if unquote(leaf.partition("/")[2]) in chosen]
-            others = sorted(set(leaves) - set(wanted))
-            inside += wanted if others else [folder]
-            outside += [folder] if others and not wanted else others
-        return inside, outside
-
-    def _leaves(self, edition: Edition, leaving_out: set[str]) -> Iterator[str]:
-        for folder in set(edition.folders) - leaving_out:
-            yield from self._leaves_of(folder, len(edition.partition_by))
-
-    def _leaves_of(self, folder: str, depth: int) -> list[str]:
+    def _leaves_on_disk(self, folder: str, depth: int) -> list[str]:
         """The partition folders of a whole write; a partition folder is its own only leaf."""
         if folder.count("/") == depth:
             return [folder]
-        self._require([folder])
         paths = files.glob(self.spark, f"{self._data}/{folder}" + "/*=*" * depth)
         return ["/".join(path.split("/")[-depth - 1 :]) for path in paths]
 
-    def _write(self, rows: DataFrame, kept: list[str], tallies: Sequence[str]) -> Edition:
-        folder = f"{_WRITE_ID}={uuid.uuid4().hex}"
-        if self.partition_by:
-            rows = cluster_for_writing(rows, self.partition_by)
-        observation = Observation()
-        sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in tallies]
+    def _listed(self, folders: list[str], depth: int) -> dict[str, Write]:
+        """The writes of a record in the older form, which names whole writes but not their leaves."""
+        writes = {}
+        for folder in folders:
+            name = folder.partition("/")[0]
+            write = writes.setdefault(name, Write([], whole=folder == name))
+            write.leaves.extend(self._leaves_on_disk(folder, depth))
+        return writes
+
+    def _write(
+        self, rows: DataFrame, carried: DataFrame | None, replaced: list[str], tallies: Sequence[str]
+    ) -> Edition:
+        by, passes = self.partition_by, 0
+        if carried is not None and self.current and self.current.partition_by == by:
+            passes = (self.current.passes_of(replaced) + 1) % (_MOST_PASSES + 1)
+        if carried is not None and not passes:
+            rows, carried = rows.unionByName(carried), None
+        return self._store(cluster_for_writing(rows, by, carried), by, tallies, passes=passes)
+
+    def _store(
+        self, rows: DataFrame, partition_by: list[str], tallies: Sequence[str] = (), **history: int
+    ) -> Edition:
+        """Write the rows as they lie, and draft an edition that has only them."""
+        name, observation = f"{_WRITE_ID}={uuid.uuid4().hex}", Observation()
+        sums = [F.coalesce(F.sum(tally), F.lit(0)).alias(tally) for tally in tallies]
         rows = rows.observe(observation, F.count(F.lit(1)).alias("rows_written"), *sums)
         rows = rows.drop(*tallies)
-        tuning = _KEEP_WRITERS_PARALLEL if self.partition_by else {}
-        with session_settings(rows.sparkSession, tuning):
-            rows.write.partitionBy(*self.partition_by).parquet(f"{self._data}/{folder}")
-        edition = Edition(
-            number=self._next_number(),
-            label=self.label or (self.current.label if self.current else None),
-            folders=[*kept, folder],
-            partition_by=self.partition_by,
-            columns=rows.schema.jsonValue(),
-            counts=observation.get,
-        )
+        with session_settings(rows.sparkSession, _KEEP_WRITERS_PARALLEL if partition_by else {}):
+            rows.write.partitionBy(*partition_by).parquet(*self.paths([name]))
+        return self._draft(name, rows.schema, partition_by, observation.get, **history)
+
+    def _draft(
+        self, name: str, schema: StructType, partition_by: list[str], counts: dict, **history: int
+    ) -> Edition:
+        label = self.label or (self.current.label if self.current else None)
+        leaves = self._leaves_on_disk(name, len(partition_by)) if counts["rows_written"] else []
+        writes = {name: Write(leaves, **history)} if leaves else {}
+        return Edition(self.latest_number + 1, label, partition_by, schema.jsonValue(), counts, writes)
+
+    def _join_small_writes(self, edition: Edition) -> Edition:
+        by, level = edition.partition_by, 0
+        while small := edition.crowded_leaves(level, APPENDS_PER_JOIN):
+            rows, level = self._scan(edition, small, edition.schema), level + 1
+            rows = cluster_for_writing(rows, by) if by else rows.hint("rebalance")
+            joined = self._store(rows, by, level=level)
+            edition = replace(edition, writes=edition.without(small).writes | joined.writes)
+        return edition
+
+    def _pass_gates(self, edition: Edition) -> None:
         for gate in self._gates:
             gate(self.read(edition))
+
+    def _release(self, edition: Edition) -> Edition:
+        self._pass_gates(edition)
         return self._commit(edition)
 
     def _commit(self, edition: Edition) -> Edition:
@@ -301,31 +387,28 @@ class Table:
             files.create_text(self.spark, self._record_path(edition.number), record)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.location} changed during this job") from error
-        self.current = edition
+        self.current, self.latest_number = edition, edition.number
+        files.write_hint(self.spark, self._hint_path, edition.number)
         log.info("published edition %d of %s: %s", edition.number, self.location, edition.counts)
         return edition
 
 
-def cluster_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Arrange rows so that a folder gets few files, yet an oversized one is shared between tasks.
-
-    The closing projection lets Spark add constant columns last, instead of shuffling and sorting a
-    copy of them with every row.
-    """
+def _by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     buckets = max(shuffle_partitions(rows.sparkSession), _FEWEST_BUCKETS)
-    clustered = rows.hint("rebalance", buckets, *partition_by).sortWithinPartitions(*partition_by)
-    return clustered.toDF(*rows.columns)
+    return rows.hint("rebalance", buckets, *partition_by) if partition_by else rows
 
 
-def _folder_value(value: PartitionValue) -> str:
-    """The value as Spark spells it in a folder's name, before escaping."""
-    if type(value) not in get_args(PartitionValue):
-        raise TypeError(f"folders can't be chosen by a value like {value!r}")
-    if value in (None, ""):
-        return _NULL_FOLDER
-    return str(value).lower() if isinstance(value, bool) else str(value)
-
+def cluster_for_writing(
+    rows: DataFrame, partition_by: Sequence[str], carried: DataFrame | None = None
+) -> DataFrame:
+    """Arrange rows so that a folder gets few files, yet an oversized one is shared between tasks.
 
-def _partition_folder(columns: Sequence[str], partition: Partition) -> str:
-    values = map(_folder_value, partition)
-    return "/".join(f"{name}={value}" for name, value in zip(columns, values, strict=True))
+    ``carried`` rows are added without a shuffle. The closing projection lets Spark add constant
+    columns last, instead of shuffling and sorting a copy of them with every row.
+    """
+    clustered = _by_folder(rows, partition_by)
+    if carried is not None:
+        clustered = clustered.unionByName(carried)
+    if not partition_by:
+        return clustered
+    return clustered.sortWithinPartitions(*partition_by).toDF(*rows.columns)

@@ -6,7 +6,7 @@ nothing is removed here: give that folder an expiry rule.
 
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +58,10 @@ class Measured:
     def fits_broadcast(self) -> bool:
         return self.size_bytes <= broadcast_limit(self.rows.sparkSession)
 
+    def subset(self, rows: DataFrame) -> "Measured":
+        """Some of these rows, for which the figures stay upper bounds."""
+        return replace(self, rows=rows)
+
 
 def measure(rows: DataFrame) -> Measured:
     """Materialize the rows, taking their number and uncompressed size in the same pass."""

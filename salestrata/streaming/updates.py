@@ -10,7 +10,8 @@ from salestrata.functions.dates import DAY_SECONDS, utc_day, utc_hour
 from salestrata.operators.conform import BY_MONTH, with_typed_dates
 from salestrata.plans.upsert import partitions_of, upsert_latest
 from salestrata.schemas import EDIT_ORDER, ORDER_VALUES
-from salestrata.storage.table import Partition, Table
+from salestrata.storage.edition import Partition
+from salestrata.storage.table import Table
 from salestrata.streaming.batches import each_batch
 
 CURRENT_ORDER_COLUMNS = ("order_id", *ORDER_VALUES, *EDIT_ORDER)

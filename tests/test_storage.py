@@ -1,5 +1,7 @@
 """Tables change in one step or not at all, and work files go where executors can reach them."""
 
+import json
+from dataclasses import asdict
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -83,6 +85,57 @@ def test_an_append_is_applied_once_per_label(spark, table):
     assert_same_rows(appended.read(), FIRST + FIRST[:1] * 2)
 
 
+def test_compaction_keeps_the_layout_and_splits_only_large_folders(spark, table):
+    many = spark.range(9000).select(F.hash("id").alias("id"), F.lit(None).cast("string").alias("shelf"))
+    table.append(many)
+    before = table.read()
+    Table(spark, table.location).compact(file_bytes=8000)
+    compacted = Table(spark, table.location, ["shelf"])
+    assert_same_rows(compacted.read(), before)
+    files_by_shelf = dict(compacted.data_files().groupBy("shelf").count().collect())
+    assert files_by_shelf.pop(None) in (2, 3, 4) and files_by_shelf == {"a": 1, "b/c": 1}
+    assert compacted.append(frame(spark, SCHEMA, FIRST)).rows_written == 3
+
+
+def test_replaced_partitions_are_listed_as_unused(spark, table):
+    table.replace_partitions(frame(spark, SCHEMA, [(9, "a")]), [("a",), (None,)])
+    assert_same_rows(spark.read.parquet(*table.unused_paths(keep=1)), [(1,), (3,)])
+    assert_same_rows(spark.read.parquet(*table.current_paths()), [(2,), (9,)])
+    assert table.unused_paths(keep=2) == []
+
+
+def test_an_append_costs_no_more_after_hundreds_than_after_a_few(spark, tmp_path, monkeypatch):
+    locate, calls, costs, folders = files._locate, [], [], []
+    monkeypatch.setattr(files, "_locate", lambda *where: calls.append(where) or locate(*where))
+    row = frame(spark, SCHEMA, FIRST[:1])
+    for _ in range(205):
+        calls.clear()
+        table = Table(spark, str(tmp_path / "stream"), ["shelf"])
+        table.read_as(row.schema, [("a",)])
+        folders.append(len(table.append(row).folders))
+        costs.append(len(calls))
+    assert costs[-1] == costs[4] and max(costs[4:]) <= costs[4] + 2
+    assert max(folders) < 20 and table.read().count() == 205
+
+
+def test_a_stale_or_torn_hint_hides_no_edition(spark, table):
+    table.publish(frame(spark, SCHEMA, FIRST[:1]))
+    hint = f"{table.location}/_editions/latest"
+    files.write_hint(spark, hint, 1)
+    assert_same_rows(as_readers_see_it(table), FIRST[:1])
+    Path(hint).write_text("7")
+    assert_same_rows(as_readers_see_it(table), FIRST[:1])
+
+
+def test_a_record_in_the_older_form_is_still_read(spark, table):
+    record = asdict(table.current) | {"number": 2, "folders": table.current.folders}
+    del record["writes"]
+    files.create_text(spark, f"{table.location}/_editions/{2:010d}.json", json.dumps(record))
+    older = Table(spark, table.location, ["shelf"])
+    assert older.replace_partitions(frame(spark, SCHEMA, []), [("a",)]).number == 3
+    assert_same_rows(older.read(), FIRST[1:])
+
+
 def test_a_rollback_brings_back_rows_and_schema(spark, table):
     Table(spark, table.location).publish(frame(spark, "other double", [(0.5,)]))
     assert as_readers_see_it(table).columns == ["other"]
@@ -109,7 +162,26 @@ def test_a_catalog_name_follows_the_current_edition(spark, table):
     register(table, "01_stock.shelves")
     assert_same_rows(spark.table("`01_stock`.shelves"), [(4, "z")])
     assert_same_rows(table.read(table.edition(1)), FIRST)
-    assert [entry.name for entry in spark.catalog.listTables("`01_stock`")] == ["shelves"]
+    table.publish(frame(spark, SCHEMA, []))
+    register(table, "01_stock.shelves")
+    assert spark.table("`01_stock`.shelves").isEmpty()
+    names = [entry.name for entry in spark.catalog.listTables("`01_stock`")]
+    assert names == ["shelves", "shelves__a", "shelves__b"]
+
+
+def test_a_catalog_name_is_readable_after_every_step_of_its_update(spark, table, monkeypatch):
+    register(table, "stock.always")
+    table.publish(frame(spark, SCHEMA, FIRST[:1]))
+    run_sql, counts = spark.sql, []
+
+    def run_and_look(statement: str):
+        result = run_sql(statement)
+        counts.append(spark.table("stock.always").count())
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    register(table, "stock.always")
+    assert set(counts[:-1]) == {3} and counts[-1] == 1
 
 
 def test_a_table_of_several_writes_can_be_named_unless_they_share_a_partition(spark, table):
