@@ -15,6 +15,7 @@ from salestrata.session import session_settings
 from salestrata.sources.archive import csv_files, csv_records, landing_field, with_fields
 from salestrata.sources.landing import (
     EVEN_TEXT_SCANS,
+    FLAW,
     Landing,
     read_csv,
     read_json,
@@ -28,7 +29,6 @@ log = logging.getLogger(__name__)
 QUARANTINE = "quarantine"
 LINEAGE_COLUMNS = ("source_file", "execution_datetime")
 
-_MOST_COLUMNS = 10_000
 # With many columns, one method for the whole stage outgrows what the JVM is willing to compile.
 _COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
@@ -41,62 +41,69 @@ class Load(NamedTuple):
     rows_quarantined: int
 
 
-def _store(
-    table: Table, records: DataFrame, run_at: datetime, failed: DataFrame | None = None
-) -> Load:
-    quarantined = 0 if failed is None else table.companion(QUARANTINE).publish(failed).rows_written
-    passed = table.publish(records.withColumn("execution_datetime", F.lit(run_at))).rows_written
-    load = Load(passed + quarantined, table.read().count(), quarantined)
+def _store(table: Table, records: DataFrame, run_at: datetime, *, judged: bool = False) -> Load:
+    stamped = records.withColumn("execution_datetime", F.lit(run_at))
+    if judged:
+        edition = table.publish_setting_aside(stamped, FLAW, table.companion(QUARANTINE))
+    else:
+        edition = table.publish(stamped.withColumn("rows_read", F.lit(1)), tallies=["rows_read"])
+    counts = edition.counts
+    load = Load(counts["rows_read"], table.read().count(), counts.get("rows_set_aside", 0))
     log.info("loaded %s: %s", table.location, load)
     return load
 
 
 def load_bronze(landing: Landing, table: Table, run_at: datetime) -> Load:
-    """Replace bronze by the landing files.
+    """Replace bronze by the landing files, which are read once.
 
-    CSV files are read once, leniently; the rows stored are counted from Parquet footers. Lines of
-    JSON files that aren't records go to the quarantine table beside bronze.
+    CSV records are taken leniently; the rows stored are counted from Parquet footers. Lines of JSON
+    files that aren't records go to the quarantine table beside bronze. The counts are also kept
+    with the edition.
     """
+    read = read_json if landing.holds_json else read_csv
     with session_settings(table.spark, EVEN_TEXT_SCANS):
-        if landing.holds_json:
-            records, broken = read_json(table.spark, landing)
-            return _store(table, records, run_at, broken)
-        return _store(table, read_csv(table.spark, landing), run_at)
+        return _store(table, read(table.spark, landing), run_at, judged=landing.holds_json)
 
 
 def load_bronze_strictly(archive: DataFrame, table: Table, run_at: datetime) -> Load:
     """Replace bronze by the archive's sound CSV records, and quarantine all the others."""
-    judged = judge_records(archive)
-    fields = map(landing_field, LANDING_COLUMNS)
-    passing = judged.where(F.col("reason").isNull())
-    records = with_typed_numbers(passing.select(*fields, F.col("file_name").alias("source_file")))
-    lines = judged.select("file_name", "line_no", "reason", "line_text")
-    return _store(table, records, run_at, lines.where(F.col("reason").isNotNull()))
+    flaw = F.struct("file_name", "line_no", "reason", "line_text")
+    records = judge_records(archive).select(
+        *map(landing_field, LANDING_COLUMNS),
+        F.col("file_name").alias("source_file"),
+        F.when(F.col("reason").isNotNull(), flaw).alias(FLAW),
+    )
+    return _store(table, with_typed_numbers(records), run_at, judged=True)
 
 
-def _column_names(headers: DataFrame) -> list[str]:
+def _column_names(headers: DataFrame, max_columns: int) -> list[str]:
     names = headers.select(F.explode("names").alias("name")).where(F.col("name") != "").distinct()
-    found = names.take(_MOST_COLUMNS + 1)
-    if len(found) > _MOST_COLUMNS:
-        raise ValueError(f"over {_MOST_COLUMNS} column names; do some files lack their header?")
+    found = names.take(max_columns + 1)
+    if len(found) > max_columns:
+        raise ValueError(f"over {max_columns} column names; do some files lack their header?")
     return sorted(name for (name,) in found)
 
 
 def load_bronze_by_name(
-    archive: DataFrame, table: Table, run_at: datetime, arrived_before: datetime | None = None
+    archive: DataFrame,
+    table: Table,
+    run_at: datetime,
+    arrived_before: datetime | None = None,
+    max_columns: int = 10_000,
 ) -> Load:
     """Replace bronze, schema included, by the archive's CSV files, matching columns by name.
 
     The table gets one text column for each name in any header, ignoring case and punctuation. If
     a name repeats in a file, its first field counts. ``arrived_before`` loads the folder as it was
-    at that instant.
+    at that instant. The names are collected, so the load fails, before writing, if there are more
+    than ``max_columns``; that usually means that some files lack their header.
     """
     files = csv_files(archive)
     if arrived_before:
         files = files.where(F.col("arrived_at") < F.lit(arrived_before))
     names = F.transform("header", bare_column_name).alias("names")
     headers = materialize(files.select("file_name", "header_no", names))
-    columns = _column_names(headers)
+    columns = _column_names(headers, max_columns)
     # A column that a file lacks is at position -1, where there is no field.
     positions = F.array(*[F.array_position("names", name).cast("int") - 1 for name in columns])
     layouts = headers.withColumn("positions", positions.cast("array<int>")).drop("names")

@@ -6,16 +6,13 @@ from pyspark.sql import functions as F
 from salestrata.functions.dates import parse_date
 from salestrata.functions.delimited import field_at, field_value, has_sound_quoting
 from salestrata.functions.evaluation import computed_once
+from salestrata.functions.inference import fitting_type, integer_in, type_rank
 from salestrata.functions.names import plain_column_name, snake_column_name
-from salestrata.functions.numbers import is_decimal, parse_bigint
 from salestrata.operators.dedup import with_key
 from salestrata.schemas import LANDING_COLUMNS, LANDING_HEADERS
 from salestrata.sources.archive import csv_files, csv_records, landing_field, with_fields
 from salestrata.storage.workspace import materialize, measure
 
-# In order of preference. Each of the first three holds all values of those before it.
-_TYPES = ("int", "bigint", "double", "boolean", "date", "string")
-
 _STRICT_ROW_ID = r"\A-?[0-9]{1,18}\z"
 _STRICT_AMOUNT = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
@@ -64,23 +61,6 @@ def header_names(archive: DataFrame) -> DataFrame:
     return names.withColumn("collides", F.count("*").over(namesakes) > 1)
 
 
-def _starts_like_a_number(value: Column) -> Column:
-    """A cheap test that spares most text all patterns: signs, point and digits sort before ":"."""
-    return value < ":"
-
-
-def _narrowest_type(value: Column, integer: Column) -> Column:
-    numeric, short = _starts_like_a_number(value), F.octet_length(value) <= len("false")
-    return (
-        F.when(integer.between(-(2**31), 2**31 - 1), _TYPES.index("int"))
-        .when(integer.isNotNull(), _TYPES.index("bigint"))
-        .when(numeric & is_decimal(value), _TYPES.index("double"))
-        .when(short & value.rlike(r"\A(?i:true|false)\z"), _TYPES.index("boolean"))
-        .when(numeric & parse_date(value, "yyyy-MM-dd").isNotNull(), _TYPES.index("date"))
-        .when(value.isNotNull(), _TYPES.index("string"))
-    )
-
-
 def infer_types(archive: DataFrame) -> DataFrame:
     """Per header name, the first type that fits all its values, and how many have leading zeros."""
     headers = measure(csv_files(archive).select("file_name", "header_no", "header"))
@@ -92,25 +72,18 @@ def infer_types(archive: DataFrame) -> DataFrame:
     )
     names = headers.rows.select(F.explode("header").alias("header_name"))
     zero_padded = value.startswith("0") & value.rlike(r"\A[0-9]{2,}+\z")
-    columns = (
+    return (
         values.unionByName(names, allowMissingColumns=True)
         .where(F.col("header_name") != "")
-        .withColumn("integer", F.when(_starts_like_a_number(value), parse_bigint(value)))
-        .withColumn("type", _narrowest_type(value, F.col("integer")))
+        .withColumn("integer", integer_in(value))
+        .withColumn("type", type_rank(value, F.col("integer")))
         .groupBy("header_name")
         .agg(
-            F.min("type").alias("least"),
-            F.max("type").alias("greatest"),
+            fitting_type("type").alias("inferred_type"),
             F.count(value).alias("value_count"),
             F.count_if(zero_padded).alias("leading_zero_count"),
         )
     )
-    greatest = F.col("greatest")
-    fits_all = (greatest <= _TYPES.index("double")) | (greatest == F.col("least"))
-    inferred = F.when(fits_all, F.get(F.lit(list(_TYPES)), greatest)).otherwise("string")
-    return columns.select(
-        "header_name", inferred.alias("inferred_type"), "value_count", "leading_zero_count"
-    )
 
 
 def judge_records(archive: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ Unlike a folder of files it has line numbers, so headers and single lines can be
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from salestrata.functions.delimited import (
@@ -77,14 +77,10 @@ def _repeated_headers(lines: DataFrame, file: list[str]) -> DataFrame:
     return openers.select(*file, "part", header).where(F.col("line_text").isNotNull())
 
 
-def restore_files(
-    archive: DataFrame,
-    folder: str,
-    *,
-    subfolders: Sequence[str] = (),
-    lines_per_part: int = LINES_PER_PART,
-) -> None:
-    """Add the archived files to a landing folder, so that they can be loaded again.
+def file_writer(
+    archive: DataFrame, subfolders: Sequence[str] = (), lines_per_part: int = LINES_PER_PART
+) -> DataFrameWriter:
+    """A writer whose ``text`` lays the archived lines out as files.
 
     Executors write each file in parts of bounded length, so no file passes whole through one
     task. Every part of a CSV file starts with that file's header. ``subfolders`` names further
@@ -94,13 +90,22 @@ def restore_files(
     place = [*subfolders, PARTS_FOLDER, "part"]
     part = F.floor(F.col("line_no") / lines_per_part).alias("part")
     lines = archive.select(*file, part, "line_no", "line_text")
-    (
+    return (
         lines.unionByName(_repeated_headers(lines, file), allowMissingColumns=True)
         .withColumnRenamed("file_name", PARTS_FOLDER)
         .repartition(*place)
         .sortWithinPartitions(*place, F.asc_nulls_first("line_no"))
         .drop("line_no")
-        .write.mode("append")
-        .partitionBy(*place)
-        .text(folder)
+        .write.partitionBy(*place)
     )
+
+
+def restore_files(
+    archive: DataFrame,
+    folder: str,
+    *,
+    subfolders: Sequence[str] = (),
+    lines_per_part: int = LINES_PER_PART,
+) -> None:
+    """Add the archived files to a landing folder, so that they can be loaded again."""
+    file_writer(archive, subfolders, lines_per_part).mode("append").text(folder)

@@ -1,4 +1,4 @@
-"""Putting archived daily exports back into a landing folder, one after the other."""
+"""Putting archived daily exports back into a landing folder, together or one after the other."""
 
 from datetime import UTC, date, datetime, time
 
@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from salestrata.operators.versions import RUN_HOUR
 from salestrata.schemas import LANDING_COLUMNS, LANDING_HEADERS
+from salestrata.sources.archive import file_writer, restore_files
 from salestrata.sources.landing import Landing
+from salestrata.storage import files
 from salestrata.storage.workspace import fresh_folder
 
 
-def extract_days(extracts: DataFrame) -> list[date]:
+def extract_days(extracts: DataFrame, column: str = "extract_date") -> list[date]:
     """The days that have an export, earliest first."""
-    return sorted(day for (day,) in extracts.select("extract_date").distinct().collect())
+    return sorted(day for (day,) in extracts.select(column).distinct().collect())
 
 
 def run_instant(day: date, run_hour: int = RUN_HOUR) -> datetime:
@@ -21,11 +23,25 @@ def run_instant(day: date, run_hour: int = RUN_HOUR) -> datetime:
     return datetime.combine(day, time(run_hour), UTC)
 
 
+def restore_by_day(exports: DataFrame) -> str:
+    """A new landing folder with the archived files, in a subfolder named for each ``export_date``."""
+    spark, folder = exports.sparkSession, fresh_folder(exports.sparkSession, "landing")
+    restore_files(exports, folder, subfolders=["export_date"])
+    for written in files.glob(spark, f"{folder}/export_date=*"):
+        files.rename(spark, written, f"{folder}/{written.rpartition('=')[2]}")
+    return folder
+
+
 class ExportFolder:
     """A new landing folder that holds one export at a time. It replaces only its own files."""
 
-    def __init__(self, spark: SparkSession):
-        self.landing = Landing(fresh_folder(spark, "landing"), multi_line=True)
+    def __init__(self, spark: SparkSession, *, multi_line: bool = True):
+        self.landing = Landing(fresh_folder(spark, "landing"), multi_line=multi_line)
+
+    def deliver_files(self, archive: DataFrame) -> None:
+        """Lay out the archived files, whatever their names, in place of the export before."""
+        writer = file_writer(archive).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").text(self.landing.folder)
 
     def deliver(self, export: DataFrame) -> None:
         """Write the rows as CSV files with the declared header, in place of the export before."""

@@ -1,4 +1,4 @@
-"""The five input tables that the ready-made jobs read, each a Parquet file or folder."""
+"""The input tables that the ready-made jobs read, each a Parquet file or folder."""
 
 from dataclasses import dataclass
 
@@ -14,6 +14,8 @@ INPUT_SCHEMAS: dict[str, StructType] = {
     "order_history": schemas.HISTORY_SCHEMA,
     "daily_extracts": schemas.EXTRACT_SCHEMA,
     "line_updates": schemas.UPDATE_SCHEMA,
+    "export_lines": schemas.EXPORT_ARCHIVE_SCHEMA,
+    "account_forms": schemas.FORM_SCHEMA,
 }
 
 
@@ -48,5 +50,13 @@ class Inputs:
         """Messages that each carry a whole new or corrected line, with dates as text."""
         return self._read("line_updates")
 
+    def export_archive(self) -> DataFrame:
+        """Full daily exports as text: one row per ``export_date``, file and line."""
+        return self._read("export_lines")
+
+    def forms(self) -> DataFrame:
+        """Names and home addresses as they were typed into the sign-up form."""
+        return self._read("account_forms")
+
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")

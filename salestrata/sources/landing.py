@@ -1,13 +1,24 @@
 """Reading the files in a landing folder, once or as a stream, with each row's source file."""
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-from salestrata.functions.delimited import is_blank
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+
+from salestrata.functions.delimited import (
+    field_text,
+    is_blank,
+    split_fields,
+    without_byte_order_mark,
+)
+from salestrata.functions.evaluation import computed_once
+from salestrata.functions.inference import fitting_type, integer_in, type_rank
 from salestrata.functions.numbers import parse_bigint, parse_double
 from salestrata.schemas import LANDING_COLUMNS, LANDING_HEADERS, LANDING_SCHEMA
 from salestrata.storage import files
@@ -21,8 +32,12 @@ PARTS_FOLDER = "landing_file"
 # assumes, so by default the largest files would all be packed into one task.
 EVEN_TEXT_SCANS = {"spark.sql.files.openCostInBytes": "256k"}
 
-# Named as in the files, so that Spark warns of just those whose header has drifted.
-_TEXT_SCHEMA = StructType([StructField(header, StringType()) for header in LANDING_HEADERS])
+# The struct that a line has in place of a record's values if it can't be loaded.
+FLAW = "flaw"
+
+_CSV_DIALECT = {"escape": '"'}
+# By default, a stream passes over files that are a week older than the newest it has seen.
+_NO_FILE_EXPIRES = {"maxFileAge": "365000d"}
 _JSON_SCHEMA = StructType(
     [
         StructField(header, field.dataType)
@@ -37,14 +52,20 @@ class Landing:
     """Which files to load. The pattern's suffix, ``.json`` or any other, decides the format.
 
     CSV fields fill the declared columns by position. With ``infer_schema`` the header names the
-    columns and Spark guesses their types, at the price of a second pass and of leading zeros.
+    columns and all values decide their types, at the price of a second pass and of leading zeros.
     ``multi_line`` allows line breaks in quoted fields; files can then no longer be split.
+    ``full_paths`` adds ``source_path``, which tells apart files of one name in several folders.
     """
 
     folder: str
     pattern: str = "*.csv"
     infer_schema: bool = False
     multi_line: bool = False
+    full_paths: bool = False
+
+    @property
+    def lineage(self) -> list[str]:
+        return ["source_file", "source_path"] if self.full_paths else ["source_file"]
 
     @property
     def glob(self) -> str:
@@ -60,8 +81,8 @@ def _unescape(name: Column) -> Column:
     return F.when(name.contains("%"), decoded).otherwise(name)
 
 
-def _with_source_file(rows: DataFrame) -> DataFrame:
-    """Add the name of the file, or of the file in parts, without folder or escaping."""
+def _with_source(rows: DataFrame) -> DataFrame:
+    """From ``_path``, add the name and the full path of the file, or file in parts, unescaped."""
     prefix = f"{PARTS_FOLDER}="
     tail = F.col("_tail")
     in_parts = tail.startswith(prefix)
@@ -69,15 +90,22 @@ def _with_source_file(rows: DataFrame) -> DataFrame:
     name = F.when(in_parts, folder_name).otherwise(F.substring_index(tail, "/", -1))
     # Spark escapes every path as a URI, and a name in a partition folder once more.
     source = F.when(in_parts, _unescape(F.col("_name"))).otherwise(F.col("_name"))
+    own_part = F.when(in_parts, tail).otherwise(F.substring_index(tail, "/", -1))
+    folder = _unescape(F.left("_path", F.length("_path") - F.length(own_part)))
     return (
-        rows.withColumn("_tail", F.substring_index("_metadata.file_path", "/", -3))
+        rows.withColumn("_tail", F.substring_index("_path", "/", -3))
         .withColumn("_name", name)
         .withColumn("_name", _unescape(F.col("_name")))
         .withColumn("source_file", source)
+        .withColumn("source_path", F.concat(folder, "source_file"))
         .drop("_tail", "_name")
     )
 
 
+def _with_path(scan: DataFrame) -> DataFrame:
+    return scan.withColumn("_path", F.col("_metadata.file_path"))
+
+
 def _paths(spark: SparkSession, landing: Landing) -> list[str]:
     """A folder without matching files is an empty delivery; a missing folder is an error."""
     if files.matches_any(spark, landing.glob):
@@ -88,13 +116,45 @@ def _paths(spark: SparkSession, landing: Landing) -> list[str]:
     return []
 
 
-def _csv_options(landing: Landing) -> dict[str, str | bool]:
-    return {
-        "header": True,
-        "escape": '"',
-        "multiLine": landing.multi_line,
-        "recursiveFileLookup": True,
-    }
+def _filled_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    lines = reader.text(paths, recursiveFileLookup=True)
+    return _with_path(lines).where(~is_blank(F.col("value")))
+
+
+def _is_header() -> Column:
+    """Whether a line is the first that is read from its file.
+
+    Spark's CSV reader skips headers too, but also every line of only tabs or control characters,
+    and no built-in function sees the row before without a shuffle. Python gets just one number per
+    line; the text stays in the JVM.
+    """
+
+    def opens_split(splits: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = None
+        for batch in splits:
+            numbers = batch.to_numpy()
+            yield pa.array(np.append(numbers[0] != last, numbers[1:] != numbers[:-1]))
+            last = numbers[-1]
+
+    start = F.col("_metadata.file_block_start")
+    opens = F.arrow_udf(opens_split, "boolean").asNondeterministic()
+    return opens(F.xxhash64("_path", start)) & (start == 0)
+
+
+def _csv_fields(
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], landing: Landing, width: int
+) -> DataFrame:
+    """The first ``width`` fields of every record, as text, and then the record's lineage."""
+    schema = StructType([StructField(f"field_{at}", StringType()) for at in range(width)])
+    if landing.multi_line:
+        options = {"header": True, "multiLine": True, "recursiveFileLookup": True}
+        records = _with_path(reader.schema(schema).csv(paths, **_CSV_DIALECT, **options))
+    else:
+        lines = _filled_lines(reader, paths).withColumn("_is_header", _is_header())
+        record = F.from_csv("value", schema.simpleString(), _CSV_DIALECT).alias("record")
+        parsed = lines.where(~F.col("_is_header")).select(record, "_path")
+        records = parsed.select("record.*", "_path")
+    return _with_source(records).select(*schema.names, *landing.lineage)
 
 
 def with_typed_numbers(records: DataFrame) -> DataFrame:
@@ -107,51 +167,102 @@ def with_typed_numbers(records: DataFrame) -> DataFrame:
     )
 
 
-def _declared_records(text: DataFrame) -> DataFrame:
-    return with_typed_numbers(_with_source_file(text).toDF(*LANDING_COLUMNS, "source_file"))
+def _declared_records(
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], landing: Landing
+) -> DataFrame:
+    fields = _csv_fields(reader, paths, landing, len(LANDING_COLUMNS))
+    return with_typed_numbers(fields.toDF(*LANDING_COLUMNS, *landing.lineage))
+
+
+def _first_header(spark: SparkSession, paths: list[str]) -> list[str] | None:
+    """The names in the header of the least path that has one. Later files aren't opened."""
+    listed = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+    in_order = _with_source(_with_path(listed)).orderBy("source_path", "_path").select("_path")
+    lines = _filled_lines(spark.read, paths)
+    names = F.transform(split_fields(without_byte_order_mark(F.col("value"))), field_text)
+    for (path,) in in_order.toLocalIterator():
+        if header := lines.where(F.col("_path") == path).select(names).first():
+            return header[0]
+    return None
+
+
+def _inferred_records(
+    spark: SparkSession, paths: list[str], landing: Landing, header: list[str]
+) -> DataFrame:
+    text = _csv_fields(spark.read, paths, landing, len(header))
+    fields, value = text.columns[: len(header)], F.col("value")
+    cells = text.select(F.posexplode(F.array(*fields)).alias("at", "value"))
+    ranked = cells.withColumn("integer", integer_in(value))
+    ranked = ranked.withColumn("rank", type_rank(value, F.col("integer")))
+    types = dict(ranked.groupBy("at").agg(fitting_type("rank")).collect())
+    typed = [F.col(field).cast(types.get(at, "string")) for at, field in enumerate(fields)]
+    names = [name or f"column_{at + 1}" for at, name in enumerate(header)]
+    return text.select(*typed, *landing.lineage).toDF(*names, *landing.lineage)
 
 
 def read_csv(spark: SparkSession, landing: Landing) -> DataFrame:
-    """One row per line after each file's header. Missing fields are null, surplus ones dropped."""
-    reader = spark.read.options(**_csv_options(landing))
+    """One row per non-blank line after each file's header.
+
+    Missing fields are null and surplus ones dropped. An unclosed quote ends with its line.
+    """
     paths = _paths(spark, landing)
-    if landing.infer_schema and paths:
-        return _with_source_file(reader.csv(paths, inferSchema=True))
-    return _declared_records(reader.schema(_TEXT_SCHEMA).csv(paths))
+    if landing.infer_schema and paths and (header := _first_header(spark, paths)):
+        return _inferred_records(spark, paths, landing, header)
+    return _declared_records(spark.read, paths, landing)
 
 
 def stream_csv(
     spark: SparkSession, landing: Landing, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of ``read_csv`` as a stream that takes up each file once, when it appears."""
-    reader = spark.readStream.schema(_TEXT_SCHEMA).options(**_csv_options(landing))
+    """The rows of ``read_csv`` as a stream that takes up each file once, however old it is."""
+    reader = spark.readStream.options(**_NO_FILE_EXPIRES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _declared_records(reader.csv(landing.glob))
+    return _declared_records(reader, landing.glob, landing)
 
 
-def _is_one_object(line: Column) -> Column:
-    """Whether a line is exactly one JSON object.
+def _mark(line: Column) -> Column:
+    return F.xxhash64(line).cast("string")
+
+
+def _is_one_value(line: Column) -> Column:
+    """Whether a line is exactly one JSON value.
 
     Spark's parser stops after the first value and ignores the rest. So the line is put in an
     array ahead of a mark that it can't contain, and that mark must come out second.
     """
-    mark = F.xxhash64(line).cast("string")
-    framed = F.concat(F.lit("["), line, F.lit(',"'), mark, F.lit('"]'))
-    second = F.get(F.from_json(framed, "array<string>", _STRICT_JSON), 1)
-    return line.rlike(r"\A\s*\{") & second.eqNullSafe(mark)
+    framed = F.concat(F.lit("["), line, F.lit(',"'), _mark(line), F.lit('"]'))
+    return F.get(F.from_json(framed, "array<string>", _STRICT_JSON), 1).eqNullSafe(_mark(line))
+
+
+def _with_json_record(lines: DataFrame) -> DataFrame:
+    """Add each line's ``record``; null unless it is one object.
+
+    A single parse, with the mark behind the line, settles all lines that have no error. Only for
+    the others must a wrong type be told from broken syntax.
+    """
+    line, items = F.col("value"), F.col("framed.items")
+    item = StructType([*_JSON_SCHEMA, StructField("mark", StringType())])
+    frame = StructType().add("items", ArrayType(item)).add("error", StringType())
+    text = F.concat(F.lit('{"items":['), line, F.lit(',{"mark":"'), _mark(line), F.lit('"}]}'))
+    framed = F.from_json(text, frame, _STRICT_JSON | {"columnNameOfCorruptRecord": "error"})
+    flawless = F.col("framed.error").isNull() & (F.get(items, 1)["mark"] == _mark(line))
+    record = (
+        F.when(~line.rlike(r"\A\s*\{"), None)
+        .when(flawless, F.get(items, 0).dropFields("mark"))
+        .when(_is_one_value(line), F.from_json(line, _JSON_SCHEMA, _STRICT_JSON))
+    )
+    parsed = lines.withColumn("framed", computed_once(framed))
+    return parsed.withColumn("record", computed_once(record))
 
 
-def read_json(spark: SparkSession, landing: Landing) -> tuple[DataFrame, DataFrame]:
-    """The records of files with one JSON object per line, and the lines that are anything else.
+def read_json(spark: SparkSession, landing: Landing) -> DataFrame:
+    """One row per non-blank line of files with one JSON object per line.
 
-    Members are matched by the declared headers. One of the wrong type is null; the row stays.
+    Members are matched by the declared headers. One of the wrong type is null; the row stays. A
+    line that is anything but one object has a ``flaw``, with its ``source_file`` and ``line_text``.
     """
-    text = spark.read.text(_paths(spark, landing), recursiveFileLookup=True)
-    line = F.col("line_text")
-    lines = _with_source_file(text).withColumnRenamed("value", "line_text").where(~is_blank(line))
-    sound = _is_one_object(line)
-    record = F.from_json(line, _JSON_SCHEMA, _STRICT_JSON).alias("record")
-    records = lines.where(sound).select(record, "source_file").select("record.*", "source_file")
-    broken = lines.where(~sound).select("source_file", "line_text")
-    return records.toDF(*LANDING_COLUMNS, "source_file"), broken
+    lines = _with_source(_with_json_record(_filled_lines(spark.read, _paths(spark, landing))))
+    flaw = F.struct(*landing.lineage, F.col("value").alias("line_text"))
+    rows = lines.select("record.*", *landing.lineage, F.when(F.col("record").isNull(), flaw))
+    return rows.toDF(*LANDING_COLUMNS, *landing.lineage, FLAW)
