@@ -109,6 +109,17 @@ def _unused(args: argparse.Namespace) -> None:
         print(path)
 
 
+def _paths(args: argparse.Namespace) -> None:
+    for path in Table(build_session(), args.location).current_paths():
+        print(path)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    table = Table(build_session(), args.location)
+    before, edition = table.data_files().count(), table.compact()
+    print(f"edition {edition.number} has {table.data_files().count()} files in place of {before}")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="salestrata", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -143,6 +154,8 @@ def _parser() -> argparse.ArgumentParser:
     rollback.add_argument("edition", type=int)
     unused = command(_unused, "list the folders that may be expired", "settings", "layer")
     unused.add_argument("--keep", type=int, default=7, help="editions to keep (default: 7)")
+    command(_paths, "list the Parquet folders that make up a table now", "location")
+    command(_compact, "join a table's small files, keeping its rows and folders", "location")
     return parser
 
 

@@ -75,11 +75,18 @@ def _dates_present() -> Column:
     return sum(F.col(name).isNotNull().cast("int") for name in DATE_COLUMNS)
 
 
-def conform(bronze: DataFrame, date_format: str = DAY_FIRST, naming: str = "plain") -> DataFrame:
-    """Every bronze row with plain names, typed dates and the number of its unreadable dates."""
-    raw = with_plain_names(bronze, naming).withColumns(
-        {"order_id": F.col("order_id").cast("string"), UNREADABLE_DATES: _dates_present()}
-    )
+def conform(
+    bronze: DataFrame,
+    date_format: str = DAY_FIRST,
+    naming: str = "plain",
+    as_text: Sequence[str] = ("order_id",),
+) -> DataFrame:
+    """Every bronze row with plain names, typed dates and the number of its unreadable dates.
+
+    The columns ``as_text`` become text whatever type was inferred, as gold sales needs its key.
+    """
+    texts = {name: F.col(name).cast("string") for name in as_text}
+    raw = with_plain_names(bronze, naming).withColumns(texts | {UNREADABLE_DATES: _dates_present()})
     typed = with_typed_dates(raw, date_format)
     return typed.withColumn(UNREADABLE_DATES, F.col(UNREADABLE_DATES) - _dates_present())
 

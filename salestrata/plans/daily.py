@@ -13,13 +13,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from salestrata.operators.conform import with_typed_dates
 from salestrata.plans.bronze import load_bronze
 from salestrata.plans.gold_customer import refresh_gold_customer, update_gold_customer
-from salestrata.plans.gold_sales import merge_gold_sales, upsert_gold_sales
+from salestrata.plans.gold_sales import follow_silver_edits, merge_gold_sales
 from salestrata.plans.settings import LAYERS, Settings
-from salestrata.plans.silver import refresh_silver, upsert_silver, with_earlier_edits
+from salestrata.plans.silver import refresh_silver, upsert_silver
 from salestrata.quality.gates import limit_shrinking
 from salestrata.storage.catalog import register
 from salestrata.storage.table import Gate, Table
@@ -28,6 +29,8 @@ log = logging.getLogger(__name__)
 
 Task = Callable[[Table], object]
 
+_STAMP = StructField("execution_datetime", TimestampType())
+
 
 class TaskReport(NamedTuple):
     """The edition that a task published, now or, if ``skipped``, in an earlier attempt."""
@@ -41,8 +44,9 @@ class TaskReport(NamedTuple):
 class RunFailed(RuntimeError):
     """A task failed. Its table is as it was, and later tasks were not started."""
 
-    def __init__(self, layer: str, finished: list[TaskReport]):
-        super().__init__(f"the run failed while writing {layer}")
+    def __init__(self, layer: str, finished: list[TaskReport], reason: Exception):
+        first_line = str(reason).strip().partition("\n")[0]
+        super().__init__(f"the run failed while writing {layer}: {first_line}")
         self.layer = layer
         self.finished = finished
 
@@ -64,22 +68,23 @@ def _open_for_run(
     spark: SparkSession, settings: Settings, run_at: datetime, gates: Mapping[str, Gate]
 ) -> dict[str, Table]:
     tables = {}
-    for layer, place in settings.tables.items():
+    for layer in settings.tables:
         checks = [gates[layer]] if layer in gates else []
-        if place.max_shrink is not None:
-            checks.append(limit_shrinking(open_layer(spark, settings, layer), place.max_shrink))
+        if (max_shrink := settings.max_shrink(layer)) < 1:
+            checks.append(limit_shrinking(open_layer(spark, settings, layer), max_shrink))
         tables[layer] = open_layer(spark, settings, layer, label=run_label(run_at), gates=checks)
         tables[layer].refuse_if_ahead()
     return tables
 
 
 def _run_task(layer: str, task: Task, table: Table, name: str | None) -> TaskReport:
-    skipped = table.is_up_to_date
+    skipped, before = table.is_up_to_date, table.current
     if not skipped:
         task(table)
     if name:
         register(table, name)
-    report = TaskReport(layer, table.current.number, table.current.counts, skipped)
+    counts = table.current.counts if skipped or table.current != before else {"rows_written": 0}
+    report = TaskReport(layer, table.current.number, counts, skipped)
     log.info("run %s: %s", table.label, report)
     return report
 
@@ -93,7 +98,7 @@ def _run_in_turn(
             reports.append(_run_task(layer, task, tables[layer], settings.tables[layer].name))
         except Exception as error:
             log.error("run %s failed while writing %s", tables[layer].label, layer)
-            raise RunFailed(layer, reports) from error
+            raise RunFailed(layer, reports, error) from error
     return reports
 
 
@@ -108,7 +113,8 @@ def run_daily(
     """Refresh bronze, silver and gold customer, and merge into gold sales.
 
     Given ``bronze`` rows that were loaded elsewhere, the run starts at silver. ``gates`` holds, by
-    layer, checks that see a table's new rows before readers do and fail the run by raising.
+    layer, checks that see a table's new rows before readers do and fail the run by raising. One is
+    there by default: an export with under 80% of bronze's rows, or none at all, is refused.
     """
     tables = _open_for_run(spark, settings, run_at, gates or {})
 
@@ -142,15 +148,16 @@ def run_updates(
 ) -> list[TaskReport]:
     """Apply new and corrected lines to silver and both gold tables, without a full export.
 
-    Bronze keeps what was delivered as files, so the next daily run must bring these edits too.
+    Bronze keeps what was delivered as files, so the next daily run must bring these edits too. If
+    this run fails, finish it, with the same updates and instant, before applying further ones.
     """
     tables = _open_for_run(spark, settings, run_at, gates or {})
     typed = with_typed_dates(updates, settings.date_format)
     tasks: dict[str, Task] = {
         "silver": lambda table: upsert_silver(typed, table, run_at),
         "gold_customer": lambda table: update_gold_customer(tables["silver"], table, run_at),
-        "gold_sales": lambda table: upsert_gold_sales(
-            with_earlier_edits(typed, tables["silver"]), table, run_at, settings.versioning
+        "gold_sales": lambda table: follow_silver_edits(
+            typed, tables["silver"], table, run_at, settings.versioning, settings.on_missing
         ),
     }
     return _run_in_turn(tasks, tables, settings)
@@ -170,3 +177,17 @@ def catalog_summary(spark: SparkSession, settings: Settings) -> DataFrame:
         )
 
     return reduce(DataFrame.union, map(summary, LAYERS))
+
+
+def stored_summary(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Each layer's rows and their latest run instant, as the tables are at the time of the call."""
+
+    def summary(layer: str) -> DataFrame:
+        stamps = open_layer(spark, settings, layer).read_as(StructType([_STAMP]))
+        return stamps.agg(
+            F.lit(layer).alias("layer"),
+            F.count("*").alias("row_count"),
+            F.max(_STAMP.name).alias(_STAMP.name),
+        )
+
+    return reduce(DataFrame.union, map(summary, LAYERS))

@@ -7,16 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.operators.conform import with_audit, with_folders
-from salestrata.operators.dedup import latest_edits, orders_from_lines, without_key
-from salestrata.operators.merge import OnMissing, Versioning, merge_versions
+from salestrata.operators.dedup import latest_edits, orders_from_lines, with_key, without_key
+from salestrata.operators.membership import narrow_to_keys, split_by_keys
+from salestrata.operators.merge import OnMissing, Versioning, closed_versions, merge_current
 from salestrata.operators.repair import repair_intervals
-from salestrata.operators.skew import lookup
-from salestrata.plans.upsert import REJECTS, changed_keys, is_named, partitions_of
+from salestrata.plans.upsert import REJECTS, changed_keys, partitions_of, stored_folders
 from salestrata.schemas import EDIT_ORDER, HISTORY_SCHEMA, ORDER_VALUES, VALIDITY, VERSION_COLUMNS
-from salestrata.storage.table import Edition, Partition, Table
+from salestrata.storage.edition import Edition, Partition
+from salestrata.storage.table import Table
+from salestrata.storage.workspace import Measured, materialize
 
 REMOVED = "removed"
 
+_LINEAGE_TYPES = {"row_id": "long", "source_file": "string"}
+
 
 def adopt_history(history: DataFrame, table: Table) -> Edition:
     """Store a history that was kept elsewhere, row for row, so that merges can continue it."""
@@ -24,22 +28,36 @@ def adopt_history(history: DataFrame, table: Table) -> Edition:
 
 
 def read_history(table: Table, partitions: Iterable[Partition] | None = None) -> DataFrame:
-    """Gold sales with its declared schema; no rows if there is no table yet.
+    """Gold sales with its declared schema; no rows if there is no table yet."""
+    return table.read_as(HISTORY_SCHEMA, partitions)
 
-    A row with a null flag or bound would be neither current nor closed and vanish in a merge, so
-    the job that meets one fails. The check rides on the scan instead of taking its own pass.
-    """
-    flag, start, end = map(F.col, VALIDITY)
-    damaged = flag.isNull() | start.isNull() | end.isNull()
-    failure = F.raise_error(f"{table.location} has a row with a null in {', '.join(VALIDITY)}")
-    history = table.read_as(HISTORY_SCHEMA, partitions)
-    return history.withColumn("is_current", F.when(damaged, failure).otherwise(flag))
 
+def _set_aside(
+    lines: DataFrame, history: DataFrame, table: Table, run_at: datetime, *, all_lines: bool
+) -> None:
+    """Put rows without an order id in the rejects table, and stop at a null flag or bound.
 
-def _unkeyed(lines: DataFrame, history: DataFrame) -> DataFrame:
-    source = lines.select(F.lit("source").alias("side"), "order_id", *ORDER_VALUES)
-    target = history.select(F.lit("target").alias("side"), *VERSION_COLUMNS)
-    return without_key(source.unionByName(target, allowMissingColumns=True), "order_id")
+    Such a version would be neither current nor closed, and vanish in the merge. All tests are for
+    nulls, so Parquet's statistics spare reading sound files. ``all_lines`` means a full export,
+    whose rejected lines replace the earlier ones instead of repeating them.
+    """
+    rejects = table.companion(REJECTS, ["side"])
+    if rejects.is_up_to_date:
+        return
+    flag, start, end = (F.col(name).isNull() for name in VALIDITY)
+    failure = F.raise_error(f"{table.location} has a row with a null in {', '.join(VALIDITY)}")
+    side = F.when(flag | start | end, failure).otherwise("target").alias("side")
+    target = history.where(F.col("order_id").isNull() | flag | start | end)
+    lineage = [
+        (F.col(name) if name in lines.columns else F.lit(None)).try_cast(kind).alias(name)
+        for name, kind in _LINEAGE_TYPES.items()
+    ]
+    source = without_key(lines, "order_id").select(
+        F.lit("source").alias("side"), "order_id", *ORDER_VALUES, *lineage
+    )
+    rows = source.unionByName(target.select(side, *VERSION_COLUMNS), allowMissingColumns=True)
+    stamped = rows.withColumn("execution_datetime", F.lit(run_at))
+    rejects.replace_partitions(stamped, [("source",)] if all_lines else [])
 
 
 def _for_storage(versions: DataFrame, table: Table, run_at: datetime) -> DataFrame:
@@ -56,32 +74,95 @@ def merge_gold_sales(
 ) -> Edition:
     """Merge a full set of typed lines into the stored history, or the given one, and publish it.
 
-    Rows without an order id, from either side, are added to the rejects table beside it.
+    Closed versions are copied from folder to folder without a shuffle. That also keeps them in
+    files of their own, which the next merge skips when it reads the current ones. Rows without an
+    order id, from either side, go to the rejects table beside it.
     """
     history = read_history(table) if history is None else history
-    merged = merge_versions(orders_from_lines(lines), history, run_at, versioning, on_missing)
-    table.companion(REJECTS).append(_unkeyed(lines, history))
-    return table.publish(_for_storage(merged, table, run_at))
+    merged = merge_current(orders_from_lines(lines), history, run_at, versioning, on_missing)
+    _set_aside(lines, history, table, run_at, all_lines=True)
+    past = _for_storage(closed_versions(history, versioning), table, run_at)
+    return table.publish(_for_storage(merged, table, run_at), carried=past)
+
+
+def _differing(
+    orders: Measured, source: DataFrame, table: Table, versioning: Versioning
+) -> DataFrame:
+    """Those of the orders that a merge would alter, with their source values and ``_folders``."""
+    state = F.struct(*versioning.tracked)
+    current = narrow_to_keys(read_history(table).where("is_current"), orders, "order_id")
+    held = (
+        with_folders(current, table.partition_by)
+        .groupBy("order_id")
+        .agg(F.min(state).alias("_least"), F.max(state).alias("_most"), stored_folders(table))
+    )
+    incoming = orders.rows.join(source.withColumn("_state", state), "order_id", "left")
+    agrees = F.col("_state").eqNullSafe(F.col("_least")) & F.col("_state").eqNullSafe(F.col("_most"))
+    return incoming.join(held, "order_id", "left").where(~agrees)
+
+
+def merge_orders(
+    orders: Measured,
+    source: DataFrame,
+    delivered: DataFrame,
+    table: Table,
+    run_at: datetime,
+    versioning: Versioning = Versioning(),
+    on_missing: OnMissing = OnMissing.KEEP,
+) -> Edition:
+    """Merge only some ``orders``, whose values are in ``source`` unless they have been withdrawn.
+
+    A folder is rewritten only if one of its versions opens, closes or goes, or lacks an order id.
+    The ``delivered`` rows that lack one are added to the rejects.
+    """
+    history = read_history(table)
+    _set_aside(delivered, history, table, run_at, all_lines=False)
+    changes = materialize(_differing(orders, source, table, versioning))
+    incoming = changes.where(F.col("_state").isNotNull()).select(source.columns)
+    unkeyed = without_key(history, "order_id")
+    placed = [with_folders(rows, table.partition_by) for rows in (incoming, unkeyed)]
+    partitions = partitions_of(table, *placed, changes.select(F.inline("_folders")))
+    if table.current and not partitions:
+        return table.confirm()
+
+    stored = with_key(read_history(table, partitions), "order_id").select(versioning.columns)
+    changed = orders.subset(changes.select("order_id"))
+    concerned, others = split_by_keys(stored.where("is_current"), changed, "order_id")
+    merged = merge_current(incoming, materialize(concerned), run_at, versioning, on_missing)
+    carried = _for_storage(others.unionByName(closed_versions(stored, versioning)), table, run_at)
+    return table.replace_partitions(_for_storage(merged, table, run_at), partitions, carried=carried)
 
 
 def upsert_gold_sales(
     updates: DataFrame, table: Table, run_at: datetime, versioning: Versioning = Versioning()
 ) -> Edition:
-    """Merge each edited order's latest typed message; all other orders stay as they are.
+    """Merge each edited order's latest typed message; all other orders stay as they are."""
+    source = latest_edits(updates.select("order_id", *EDIT_ORDER, *ORDER_VALUES), "order_id")
+    orders = changed_keys(updates, "order_id")
+    return merge_orders(orders, source, updates, table, run_at, versioning)
+
+
+def follow_silver_edits(
+    updates: DataFrame,
+    silver: Table,
+    table: Table,
+    run_at: datetime,
+    versioning: Versioning = Versioning(),
+    on_missing: OnMissing = OnMissing.DROP,
+) -> Edition:
+    """Merge the orders that gained, lost or changed a line when this run applied the updates.
 
-    Only those folders are rewritten that gain a version, hold a current version of an edited
-    order, or hold rows without an order id.
+    Each is judged on all the lines that it now has in silver, as a full merge would judge it.
     """
-    source = latest_edits(updates.select("order_id", *EDIT_ORDER, *ORDER_VALUES), "order_id")
-    stored = lookup(read_history(table), changed_keys(updates, "order_id"), ["order_id"])
-    affected = stored.where((is_named() & F.col("is_current")) | F.col("order_id").isNull())
-    placed = [with_folders(rows, table.partition_by) for rows in (affected, source)]
-    partitions = partitions_of(table, *placed)
-
-    history = read_history(table, partitions)
-    merged = merge_versions(source, history, run_at, versioning, OnMissing.KEEP)
-    table.companion(REJECTS).append(_unkeyed(updates, history))
-    return table.replace_partitions(_for_storage(merged, table, run_at), partitions)
+    edits = with_key(updates, "row_id")
+    named = edits.select("order_id")
+    if earlier := silver.edition_before(silver.label):
+        lines, rows = silver.read(earlier).select("row_id", "order_id"), changed_keys(edits, "row_id")
+        replaced, _ = split_by_keys(lines, rows, "row_id")
+        named = named.union(replaced.select("order_id"))
+    orders = changed_keys(named, "order_id")
+    source = orders_from_lines(narrow_to_keys(silver.read(), orders, "order_id"))
+    return merge_orders(orders, source, edits, table, run_at, versioning, on_missing)
 
 
 def publish_repaired(history: DataFrame, table: Table, open_end: datetime) -> Edition:

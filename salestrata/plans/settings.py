@@ -18,12 +18,14 @@ from salestrata.sources.landing import Landing
 from salestrata.storage import files
 
 LAYERS = ("bronze", "silver", "gold_customer", "gold_sales")
+# An export that lacks more than this share of the rows before it is taken to be cut off.
+MAX_EXPORT_SHRINK = 0.2
 
 _TABLE_ENTRIES = {"location": str, "table": str, "partition_by": list}
 _REQUIRED = {"landing": {"folder": str, "pattern": str}} | dict.fromkeys(LAYERS, _TABLE_ENTRIES)
 _TABLE_OPTIONS = {"max_shrink": float}
 _OPTIONAL = {
-    "landing": {"infer_schema": bool, "multi_line": bool},
+    "landing": {"infer_schema": bool, "multi_line": bool, "full_paths": bool},
     "bronze": _TABLE_OPTIONS,
     "silver": _TABLE_OPTIONS | {"date_format": str, "naming": str},
     "gold_customer": _TABLE_OPTIONS,
@@ -39,7 +41,8 @@ class SettingsError(ValueError):
 class TableSettings:
     """Where a layer is stored, in which folders, and under which catalog name, if any.
 
-    A run fails rather than take more than the share ``max_shrink`` of the layer's rows away.
+    A run fails rather than take more than the share ``max_shrink`` of the layer's rows away. Unless
+    it is given, bronze may lose a fifth and the other layers anything; 1.0 allows all.
     """
 
     location: str
@@ -79,13 +82,23 @@ class Settings:
             raise SettingsError(f"naming is one of {', '.join(NAMING_RULES)}")
         check_date_format(self.date_format)
 
+    def max_shrink(self, layer: str) -> float:
+        """The share of its rows that a run may take from the layer."""
+        given = self.tables[layer].max_shrink
+        return given if given is not None else MAX_EXPORT_SHRINK if layer == "bronze" else 1.0
+
     @classmethod
     def under(
-        cls, root: str, landing: Landing, silver_by: tuple[str, ...] = BY_DAY, **options
+        cls,
+        root: str,
+        landing: Landing,
+        silver_by: tuple[str, ...] = BY_DAY,
+        max_export_shrink: float | None = None,
+        **options,
     ) -> "Settings":
         """The usual layout below one folder. Gold sales, being narrow, is stored by month."""
         tables = {
-            "bronze": TableSettings(f"{root}/bronze"),
+            "bronze": TableSettings(f"{root}/bronze", max_shrink=max_export_shrink),
             "silver": TableSettings(f"{root}/silver", silver_by),
             "gold_customer": TableSettings(f"{root}/gold/customer"),
             "gold_sales": TableSettings(f"{root}/gold/sales", BY_MONTH),

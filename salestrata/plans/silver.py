@@ -1,6 +1,7 @@
 """Publishing silver: typed order lines in folders by order date."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 
 from salestrata.functions.dates import DAY_FIRST
 from salestrata.operators.conform import UNREADABLE_DATES, conform, with_audit, with_folders
-from salestrata.operators.skew import lookup
-from salestrata.plans.upsert import changed_keys, is_named, upsert_latest
-from salestrata.storage.table import Edition, Table
+from salestrata.plans.upsert import upsert_latest
+from salestrata.storage.edition import Edition
+from salestrata.storage.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -21,23 +22,23 @@ def refresh_silver(
     run_at: datetime,
     date_format: str = DAY_FIRST,
     naming: str = "plain",
+    as_text: Sequence[str] = ("order_id",),
 ) -> Edition:
     """Replace silver by all of bronze. The edition's counts tell how many dates were unreadable."""
-    lines = with_audit(conform(bronze, date_format, naming), table.location, run_at)
+    lines = with_audit(conform(bronze, date_format, naming, as_text), table.location, run_at)
     edition = table.publish(with_folders(lines, table.partition_by), tallies=[UNREADABLE_DATES])
     if edition.counts[UNREADABLE_DATES]:
         log.warning("%d dates were not %s", edition.counts[UNREADABLE_DATES], date_format)
     return edition
 
 
+def append_to_silver(bronze: DataFrame, table: Table, run_at: datetime) -> Edition:
+    """Add a delivery of bronze rows to silver, in the form that a refresh would give them."""
+    lines = with_audit(conform(bronze).drop(UNREADABLE_DATES), table.location, run_at)
+    return table.append(with_folders(lines, table.partition_by))
+
+
 def upsert_silver(updates: DataFrame, table: Table, run_at: datetime) -> Edition:
     """Let each line's latest typed message replace the stored lines with its row id, or add it."""
     lines = updates.drop("delivered_at").withColumn("source_file", F.lit(None).cast("string"))
     return upsert_latest(with_audit(lines, table.location, run_at), table, "row_id")
-
-
-def with_earlier_edits(updates: DataFrame, silver: Table) -> DataFrame:
-    """Add the edits of the same orders that silver holds, against which a late message loses."""
-    edited = silver.read().where(F.col("update_id").isNotNull())
-    earlier = lookup(edited, changed_keys(updates, "order_id"), ["order_id"]).where(is_named())
-    return updates.unionByName(earlier, allowMissingColumns=True).select(updates.columns)

@@ -1,7 +1,6 @@
 """Changing some rows of a large table by rewriting only the folders that they touch."""
 
 import logging
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +9,11 @@ from pyspark.sql.types import StructType
 
 from salestrata.operators.conform import with_folders
 from salestrata.operators.dedup import latest_edits, with_key, without_key
-from salestrata.operators.skew import lookup
+from salestrata.operators.membership import narrow_to_keys, split_by_keys
 from salestrata.schemas import EDIT_ORDER
-from salestrata.storage.table import Edition, Partition, Table
+from salestrata.session import no_rows
+from salestrata.storage.edition import Edition, Partition
+from salestrata.storage.table import Table
 from salestrata.storage.workspace import Measured, materialize, measure
 
 log = logging.getLogger(__name__)
@@ -20,40 +21,33 @@ log = logging.getLogger(__name__)
 REJECTS = "rejects"
 
 
-def _marked(rows: DataFrame, key: str) -> DataFrame:
-    return rows.select(key, F.lit(True).alias("_named"))
-
-
 def changed_keys(changes: DataFrame, key: str) -> Measured:
-    """The keys that the changes name. Looking them up marks stored rows with ``is_named``."""
-    return measure(_marked(with_key(changes, key), key).distinct())
+    """The distinct keys that the changes name."""
+    return measure(with_key(changes, key).select(key).distinct())
 
 
-def is_named() -> Column:
-    """Whether a stored row's key was found among the changed keys."""
-    return F.col("_named").isNotNull()
+def stored_folders(table: Table) -> Column:
+    """An aggregate, ``_folders``, of where a key's rows lie: at most one entry per folder."""
+    folder = F.struct(F.lit(True).alias("_stored"), *table.partition_by)
+    return F.collect_set(folder).alias("_folders")
 
 
 def partitions_of(table: Table, *parts: DataFrame) -> list[Partition]:
     """The table's partitions that hold any of the rows: at most one entry per folder."""
-    if not table.partition_by:
-        return [()]
-    values = reduce(DataFrame.union, [rows.select(table.partition_by) for rows in parts])
-    return [tuple(partition) for partition in values.distinct().collect()]
+    values = [rows.select(F.lit(True), *table.partition_by) for rows in parts]
+    return [tuple(found[1:]) for found in reduce(DataFrame.union, values).distinct().collect()]
 
 
 def _widened_schema(table: Table, changes: DataFrame) -> StructType:
-    """The stored columns, then those that only the changes have; older files read them as null."""
-    stored = table.current.schema if table.current else StructType()
-    return StructType([*stored, *(f for f in changes.schema if f.name not in stored.names)])
+    """The stored columns, in types that hold both sides, then those that only the changes have."""
+    stored = no_rows(table.spark, table.current.schema)
+    return stored.unionByName(changes, allowMissingColumns=True).schema
 
 
 def _winners(latest: DataFrame, stored: DataFrame, table: Table, key: str) -> DataFrame:
     """The messages that are later than all stored rows of their key, with those rows' folders."""
     edit = F.struct(*EDIT_ORDER)
-    # A key's set has at most one entry per folder of the table.
-    folders = F.collect_set(F.struct(F.lit(True).alias("_stored"), *table.partition_by))
-    held = stored.groupBy(key).agg(F.max(edit).alias("_held"), folders.alias("_folders"))
+    held = stored.groupBy(key).agg(F.max(edit).alias("_held"), stored_folders(table))
     paired = latest.join(held, key, "left")
     return paired.where(F.col("_held").isNull() | (edit > F.col("_held"))).drop("_held")
 
@@ -65,8 +59,8 @@ def upsert_latest(messages: DataFrame, table: Table, key: str) -> Edition:
     included, and messages without a key are set aside. The outcome is the same in whatever order,
     and however often, messages are applied.
 
-    Who wins is settled on keys and edit times alone. Whole rows are then read, once, from just the
-    folders that gain or lose one.
+    Who wins is settled on keys and edit times alone. Whole rows are then read from just the folders
+    that gain or lose one, and those that no message may concern are copied without a shuffle.
     """
     table.companion(REJECTS).append(without_key(messages, key))
     latest = with_folders(latest_edits(messages, key), table.partition_by)
@@ -75,16 +69,14 @@ def upsert_latest(messages: DataFrame, table: Table, key: str) -> Edition:
     schema = _widened_schema(table, latest)
 
     keys = changed_keys(messages, key)
-    rivals = lookup(table.read_as(schema), keys, [key]).where(is_named())
+    rivals = narrow_to_keys(table.read_as(schema), keys, key)
     winners = materialize(_winners(latest, rivals, table, key))
     partitions = partitions_of(table, winners, winners.select(F.inline("_folders")))
     if not partitions and schema.names == table.current.schema.names:
         return table.current
 
     log.info("rewriting %d folders of %s", len(partitions), table.location)
-    # Being some of the measured keys, these can be no larger.
-    winning_keys = replace(keys, rows=_marked(winners, key))
-    stored = lookup(table.read_as(schema, partitions), winning_keys, [key])
-    untouched = stored.where(~is_named()).select(schema.names)
-    rows = untouched.unionByName(winners.drop("_folders"), allowMissingColumns=True)
-    return table.replace_partitions(rows, partitions)
+    stored = table.read_as(schema, partitions)
+    _, untouched = split_by_keys(stored, keys.subset(winners.select(key)), key)
+    rows = no_rows(table.spark, schema).unionByName(winners, allowMissingColumns=True)
+    return table.replace_partitions(rows.drop("_folders"), partitions, carried=untouched)

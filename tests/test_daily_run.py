@@ -8,6 +8,7 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import duckdb
 import pytest
 
 from salestrata.cli import main
@@ -33,6 +34,7 @@ from salestrata.schemas import (
     VALIDITY,
 )
 from salestrata.sources.landing import Landing
+from salestrata.storage.table import Table
 from tests.helpers import assert_same_rows, frame, landing_record, utc, write_landing_file
 
 MONDAY, TUESDAY = utc(2024, 1, 1, 7), utc(2024, 1, 2, 7)
@@ -80,7 +82,8 @@ def test_a_first_run_fills_every_layer(spark, settings):
 
 
 def test_the_next_run_versions_what_changed(spark, settings):
-    settings = replace(settings, on_missing=OnMissing.EXPIRE)
+    unguarded = settings.tables | {"bronze": replace(settings.tables["bronze"], max_shrink=1.0)}
+    settings = replace(settings, tables=unguarded, on_missing=OnMissing.EXPIRE)
     run_daily(spark, settings, MONDAY)
     deliver(settings, [landing_record("007", city="Dale")])
     run_daily(spark, settings, TUESDAY)
@@ -135,6 +138,25 @@ def test_a_cut_off_export_is_refused(spark, settings_file):
     assert spark.table(settings.tables["bronze"].name).count() == len(EXPORT)
 
 
+@pytest.mark.parametrize("offered", [0, 3])
+def test_by_default_an_absent_or_cut_off_export_changes_no_table(spark, settings, offered):
+    run_daily(spark, settings, MONDAY)
+    deliver(settings, EXPORT[:offered])
+    landing = replace(settings.landing, pattern="*.csv" if offered else "*.none")
+    with pytest.raises(RunFailed, match=f"from 4 to {offered} rows"):
+        run_daily(spark, replace(settings, landing=landing), TUESDAY)
+    assert [open_layer(spark, settings, layer).current.number for layer in LAYERS] == [1] * 4
+
+
+def test_rejects_tell_their_origin_and_are_not_repeated(spark, settings):
+    deliver(settings, [*EXPORT[:3], landing_record(None, row_id="77")])
+    for run_at in (MONDAY, TUESDAY):
+        run_daily(spark, settings, run_at)
+    rejects = open_layer(spark, settings, "gold_sales").companion(REJECTS).read()
+    origins = rejects.select("side", "row_id", "source_file", "execution_datetime")
+    assert_same_rows(origins, [("source", 77, "orders 1.csv", TUESDAY)])
+
+
 def test_inferred_columns_pass_through_to_silver(spark, settings):
     header = [*LANDING_HEADERS[1:10], "Gift Wrap", "Units"]
     record = [*landing_record("12")[1:10], "true", "3"]
@@ -159,7 +181,8 @@ def test_json_files_are_loaded_and_broken_lines_set_aside(spark, settings):
     lines = [json.dumps({"Order ID": "J", "City": "Jura"}), "", '{"Order ID": "cut']
     (Path(settings.landing.folder) / "orders.json").write_text("\n".join(lines))
     settings = replace(settings, landing=replace(settings.landing, pattern="*.json"))
-    run_daily(spark, settings, MONDAY)
+    load, *_ = run_daily(spark, settings, MONDAY)
+    assert load.counts == {"rows_read": 2, "rows_written": 1, "rows_set_aside": 1}
     assert_same_rows(versions(spark, settings), [("J", "Jura", True, MONDAY, FAR_FUTURE)])
     quarantine = open_layer(spark, settings, "bronze").companion("quarantine").read()
     assert_same_rows(quarantine, [("orders.json", lines[2])])
@@ -184,7 +207,7 @@ def test_relative_locations_start_at_the_settings_file():
         ("sales_silver.order_lines", "order_lines", "schema.table"),
         ('on_missing = "drop"', 'on_missing = "forget"', "forget"),
         ('"dd/MM/yyyy"', '"dd/MM/yy"', "date format"),
-        ("max_shrink = 0.5", "max_shrink = 50.0", "share"),
+        ("max_shrink = 0.2", "max_shrink = 50.0", "share"),
         ("00:00:00Z", "00:00:00", "time zone"),
     ],
 )
@@ -235,6 +258,19 @@ def test_updates_reach_silver_and_both_gold_tables(spark, command, settings_file
     assert_same_rows(history, [("Alby", True), ("Brook", True), ("Cove", False), ("Dale", True)])
 
 
+def test_a_table_is_listed_and_compacted_by_its_location_alone(spark, command, tmp_path):
+    table = Table(spark, str(tmp_path / "stock"), ["shelf"])
+    for number in range(3):
+        table.append(frame(spark, "id int, shelf int", [(number, 1), (number, 2)]))
+    table.replace_partitions(frame(spark, "id int, shelf int", [(9, 2)]), [(2,)])
+    paths = command("paths", table.location)[1].splitlines()
+    with duckdb.connect() as db:
+        found = db.read_parquet([f"{path}/*.parquet" for path in paths], hive_partitioning=True)
+        assert sorted(found.select("id", "shelf").fetchall()) == [(0, 1), (1, 1), (2, 1), (9, 2)]
+    assert "2 files in place of 4" in command("compact", table.location)[1]
+    assert command("paths", str(tmp_path / "absent"))[0] == 2
+
+
 def test_only_a_history_is_adopted_and_only_once(spark, command, settings_file, data_root):
     status, said = command("adopt", settings_file, f"{data_root}/sf0.001/bronze_lines.parquet")
     assert status == 2 and "lacks the columns is_current, start_date, end_date" in said

@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 
 from salestrata.jobs.defaults import RUN_AT
 from salestrata.operators.activity import line_activity, month_end_activity
-from salestrata.operators.conform import BY_MONTH, ordered_between, with_audit, with_folders
+from salestrata.operators.conform import (
+    BY_MONTH,
+    ordered_between,
+    with_audit,
+    with_folders,
+    with_typed_dates,
+)
 from salestrata.operators.dedup import orders_from_lines
 from salestrata.operators.history import change_log, orders_as_of
 from salestrata.operators.merge import FAR_FUTURE, merge_versions
 from salestrata.operators.repair import compact_history
+from salestrata.plans.gold_sales import adopt_history, merge_gold_sales
+from salestrata.plans.silver import refresh_silver, upsert_silver
 from salestrata.quality.history import audit_history
 from salestrata.reports.customers import top_customers
 from salestrata.sources.inputs import Inputs
@@ -38,6 +46,43 @@ def test_the_merge_is_one_join_that_shuffles_each_side_once(inputs):
     assert "partial_min" in plan and "product_name" not in plan
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all that is written to tables."""
+    plans, store = [], Table._store
+
+    def note_and_store(table, rows, *arguments, **options):
+        plans.append(plan_of(rows))
+        return store(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(Table, "_store", note_and_store)
+    return plans
+
+
+def test_a_stored_history_is_read_by_flag_and_closed_rows_stay_put(
+    spark, inputs, tmp_path, written_plans
+):
+    gold = Table(spark, str(tmp_path / "gold"), BY_MONTH)
+    adopt_history(inputs.history(), gold)
+    merge_gold_sales(inputs.lines(), gold, RUN_AT)
+    _, rejects, merge = written_plans
+    assert "IsNull(is_current)" in rejects and "EqualTo(is_current,true)" in merge
+    carrying = [line for line in merge.partition("Union")[2].splitlines() if line.strip()[:2] == "+-"]
+    assert "Not(EqualTo(is_current,true))" in carrying[-1]
+    assert not shuffles("".join(carrying))
+
+
+def test_an_upsert_copies_the_rows_that_it_cannot_concern_without_a_shuffle(
+    spark, inputs, tmp_path, written_plans
+):
+    silver = Table(spark, str(tmp_path / "silver"), BY_MONTH)
+    refresh_silver(inputs.bronze(), silver, RUN_AT)
+    upsert_silver(with_typed_dates(inputs.updates()), silver, RUN_AT)
+    winners, others, candidates = re.split(r"\n {6}[:+]- ", written_plans[-1])[1:]
+    assert "silver" not in winners and "hashpartitioning(row_id" not in others
+    assert "_bits" in candidates.partition("hashpartitioning(row_id")[2].partition("FileScan")[0]
+
+
 @pytest.mark.parametrize("activity", [line_activity, month_end_activity])
 def test_activity_shuffles_once_and_reads_only_its_columns(inputs, activity):
     plan = plan_of(activity(inputs.lines()))

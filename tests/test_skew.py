@@ -1,6 +1,7 @@
 """Keys with a third of all rows take another plan and give the same results."""
 
 import random
+import re
 from datetime import date, timedelta
 from itertools import accumulate, groupby
 
@@ -8,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from salestrata.operators.components import connected_components
+from salestrata.operators.membership import narrow_to_keys, split_by_keys
+from salestrata.operators.merge import Versioning, merge_versions
 from salestrata.operators.point_in_time import LONGEST_LIST, with_version_at_shipping
 from salestrata.operators.skew import find_hot_keys, lookup
 from salestrata.operators.timeline import Timeline
@@ -51,6 +54,38 @@ def test_a_lookup_spreads_hot_keys_over_tasks(spark, skewed):
     assert largest_task(joined) < ROWS / 6 < largest_task(skewed.join(names, "key", "left"))
 
 
+@pytest.mark.parametrize(("own_type", "other_type"), [("int", "long"), ("long", "int")])
+def test_hot_keys_match_across_types(spark, skewed, own_type, other_type):
+    rows = skewed.withColumn("key", F.col("key").cast(own_type))
+    names = frame(spark, f"key {other_type}, name string", [(-1, "hot"), (5, "plain")])
+    assert_same_rows(lookup(rows, names, ["key"]), rows.join(names, "key", "left"))
+
+    versioning, then, now = Versioning("key", ("name",), ("name",)), utc(2024, 1, 1), utc(2024, 2, 1)
+    validity = versioning.validity(F.lit(then), F.lit(None))
+    history = rows.select("key", F.lit("hot").alias("name"), *validity)
+    merged = merge_versions(names, history, now, versioning).where("is_current")
+    assert_same_rows(merged.groupBy("key", "start_date").count(), [(-1, then, 3000), (5, now, 1)])
+
+
+def test_more_hot_keys_are_found_where_there_are_more_partitions(spark):
+    rows = spark.range(1500 * 1001).withColumn("key", F.col("id") % 1500)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
+        hot = find_hot_keys(rows, ["key"])
+    assert rows.where(~hot).isEmpty()
+
+
+def test_only_candidates_pass_the_filter_of_keys_and_the_split_is_exact(spark):
+    rows = spark.range(100_000).select(F.when(F.col("id") > 0, F.col("id").cast("int")).alias("key"))
+    keys = measure(spark.range(50, 100_000, 50).toDF("key"))
+    candidates = narrow_to_keys(rows, keys, "key")
+    assert candidates.where(F.col("key") % 50 == 0).count() == 1999 < candidates.count() < 3000
+    named, others = split_by_keys(rows, keys, "key")
+    assert_same_rows(named, keys.rows)
+    assert others.count() == 100_000 - 1999
+    shuffled = plan_of(others).partition("Exchange hashpartitioning(cast(key")[2]
+    assert re.match(r"[^\n]*\n[^\n]*Project[^\n]*\n[^\n]*Filter[^\n]*_bits", shuffled)
+
+
 def test_a_lookup_broadcasts_only_within_the_limit(spark):
     rows, table = spark.range(100), measure(spark.range(50).withColumn("found", F.lit(True)))
     assert "Broadcast" not in plan_of(lookup(rows, table, ["id"]))
