@@ -73,6 +73,7 @@ def stream_gold_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
         Inputs(spark, data_dir).extracts().select(*EXPORTED_ORDER_COLUMNS),
         F.unix_date("extract_date"),
         lambda stream: keep_sales_history(stream, location, ORDERS),
+        together=True,
     )
     return read_history(Table(spark, location)).select(*VERSION_COLUMNS)
 

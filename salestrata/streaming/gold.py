@@ -1,42 +1,74 @@
 """Gold tables that follow a stream."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from salestrata.operators.conform import BY_MONTH, with_folders, with_typed_dates
-from salestrata.operators.merge import OnMissing, Versioning
+from salestrata.operators.dedup import orders_from_lines
+from salestrata.operators.merge import Versioning
 from salestrata.operators.running_activity import daily_counts
 from salestrata.plans.daily import run_label
 from salestrata.plans.gold_customer import refresh_activity
-from salestrata.plans.gold_sales import merge_gold_sales
+from salestrata.plans.gold_sales import merge_orders
+from salestrata.plans.upsert import changed_keys
 from salestrata.schemas import COUNTED_COLUMNS, ORDER_VALUES
 from salestrata.sources.exports import extract_days, run_instant
 from salestrata.storage.table import Table
+from salestrata.storage.workspace import measure
 from salestrata.streaming.batches import each_batch
 
 EXPORTED_ORDER_COLUMNS = ("extract_date", "order_id", *ORDER_VALUES)
 
 
+class LateExportError(RuntimeError):
+    """New rows came for an export after a later one had been merged."""
+
+
+def _merge_delivery(
+    lines: DataFrame, day: date, location: str, partition_by: tuple[str, ...], versioning: Versioning
+) -> None:
+    """Merge all that is known of the day's export, starting from the history before that day.
+
+    The rows are recorded as seen only afterwards, so a delivery that stopped is taken up again.
+    """
+    spark, run_at = lines.sparkSession, run_instant(day)
+    exports = Table(spark, f"{location}_exports", ["extract_date"])
+    seen = exports.read_as(lines.schema, [(day,)])
+    unseen = measure(lines.distinct().subtract(seen))
+    if not unseen.row_count:
+        return
+    deliveries = f"{run_label(run_at)} delivery"
+    table = Table(spark, location, partition_by, label=f"{deliveries} {exports.latest_number:010d}")
+    if table.is_up_to_date and table.current.label != table.label:
+        raise LateExportError(f"{unseen.row_count} rows of {day} came after {table.current.label}")
+    if not table.is_up_to_date:
+        known = seen.unionByName(unseen.rows)
+        table.build_on(table.edition_before(deliveries))
+        orders, source = changed_keys(known, "order_id"), orders_from_lines(known)
+        merge_orders(orders, source, unseen.rows, table, run_at, versioning)
+    exports.append(unseen.rows)
+
+
 def keep_sales_history(
     extracts: DataFrame,
     location: str,
     versioning: Versioning = Versioning(),
-    partition_by: tuple[str, ...] = (),
+    partition_by: tuple[str, ...] = BY_MONTH,
 ) -> DataStreamWriter:
     """Merge each daily export into gold sales, leaving absent orders open.
 
-    Exports must arrive whole and in order; a batch may hold several. The table remembers the last
-    export that it has merged, so one that is delivered again, in whatever batch, is passed over.
+    An export may be spread over batches, and a batch may hold several. Rows that are delivered
+    again are recognised in a table beside the history, and passed over. New rows for an export that
+    a later one has followed stop the stream; the history must then be backfilled.
     """
 
     def merge(batch: DataFrame, _: int) -> None:
         for day in extract_days(batch):
-            run_at = run_instant(day)
-            table = Table(batch.sparkSession, location, partition_by, label=run_label(run_at))
-            if not table.is_up_to_date:
-                lines = with_typed_dates(batch.where(F.col("extract_date") == day))
-                merge_gold_sales(lines, table, run_at, versioning, OnMissing.KEEP)
+            lines = with_typed_dates(batch.where(F.col("extract_date") == day))
+            _merge_delivery(lines, day, location, partition_by, versioning)
 
     return extracts.select(*EXPORTED_ORDER_COLUMNS).writeStream.foreachBatch(merge)
 

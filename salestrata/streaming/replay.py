@@ -24,11 +24,13 @@ Sink = Callable[[DataFrame], DataStreamWriter]
 WAVES = 3
 
 
-def _with_wave(rows: DataFrame, position: Column, waves: int) -> DataFrame:
+def _with_wave(rows: DataFrame, position: Column, waves: int, together: bool) -> DataFrame:
     """Number waves from 1, each with a similar share of the distinct positions. Nulls go first."""
     positions = rows.select(position.alias("at")).distinct()
     shares = [number / waves for number in range(1, waves + 1)]
     ends = positions.select(F.percentile_approx("at", shares)).first()[0] or []
+    if len(set(ends)) < 2 and not together:
+        return rows.withColumn("wave", F.monotonically_increasing_id() % waves + 1)
     passed = [F.when(position > end, 1).otherwise(0) for end in sorted(set(ends))]
     return rows.withColumn("wave", sum(passed, F.lit(1)))
 
@@ -43,11 +45,17 @@ def _hand_over(spark: SparkSession, root: str, stream: Callable[[str], DataStrea
         drain(stream(inbox), f"{root}/checkpoint")
 
 
-def replay_rows(rows: DataFrame, position: Column, sink: Sink, waves: int = WAVES) -> None:
-    """Stream the rows to the sink by rising ``position``. Equal positions arrive together."""
+def replay_rows(
+    rows: DataFrame, position: Column, sink: Sink, waves: int = WAVES, *, together: bool = False
+) -> None:
+    """Stream the rows to the sink by rising ``position``.
+
+    Equal positions arrive together. If that would leave a single wave, the rows are dealt out
+    instead, unless they must stay ``together``.
+    """
     spark, root = rows.sparkSession, fresh_folder(rows.sparkSession, "replay")
-    _with_wave(rows, position, waves).write.partitionBy("wave").parquet(f"{root}/waves")
-    if not files.exists(spark, f"{root}/waves/wave=1"):
+    _with_wave(rows, position, waves, together).write.partitionBy("wave").parquet(f"{root}/waves")
+    if not files.matches_any(spark, f"{root}/waves/wave=*"):
         # No rows at all: a batch without any still makes the sink create its tables.
         rows.write.parquet(f"{root}/waves/wave=1")
     reader = spark.readStream.schema(rows.schema)
@@ -58,7 +66,7 @@ def replay_files(archive: DataFrame, sink: Sink, waves: int = WAVES) -> None:
     """Let the archived files land again, whole and as they arrived; stream their CSV records."""
     spark, root = archive.sparkSession, fresh_folder(archive.sparkSession, "replay")
     arrivals = archive.groupBy("file_name").agg(F.min("arrived_at").alias("arrival"))
-    schedule = measure(_with_wave(arrivals, F.unix_seconds("arrival"), waves))
+    schedule = measure(_with_wave(arrivals, F.unix_seconds("arrival"), waves, together=True))
     restore_files(lookup(archive, schedule, ["file_name"]), f"{root}/waves", subfolders=["wave"])
     with session_settings(spark, EVEN_TEXT_SCANS):
         _hand_over(spark, root, lambda inbox: sink(stream_csv(spark, Landing(inbox, "*/*.csv"))))

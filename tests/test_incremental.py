@@ -1,6 +1,8 @@
 """Upserts and streams end in the same tables whatever the order, the batches and the restarts."""
 
+import os
 import random
+import time
 from datetime import date
 
 import pytest
@@ -15,6 +17,7 @@ from salestrata.plans.gold_customer import refresh_activity
 from salestrata.plans.gold_sales import merge_gold_sales, upsert_gold_sales
 from salestrata.plans.upsert import REJECTS, upsert_latest
 from salestrata.schemas import ARCHIVE_SCHEMA, BRONZE_SCHEMA, EXTRACT_SCHEMA, UPDATE_SCHEMA
+from salestrata.session import session_settings
 from salestrata.sources.archive import restore_files
 from salestrata.sources.landing import Landing, read_csv, stream_csv
 from salestrata.storage import files
@@ -100,6 +103,25 @@ def test_edited_orders_are_versioned_once_even_if_they_change_folders(spark, sil
     assert len(before & set(gold.read().inputFiles())) == 2
 
 
+def test_an_edit_that_changes_no_tracked_value_rewrites_no_folder(spark, silver, tmp_path):
+    gold = Table(spark, str(tmp_path / "gold"), BY_MONTH)
+    before = merge_gold_sales(silver.read(), gold, RUN_AT)
+    edits = typed(spark, UPDATE_SCHEMA, [edit(1, 9, line(2, "10/03/2019", "other customer"))])
+    assert upsert_gold_sales(edits, gold, RUN_A_WEEK_LATER).leaves == before.leaves
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_an_upsert_matches_keys_of_a_narrower_stored_type(spark, tmp_path, broadcast_limit):
+    table = Table(spark, str(tmp_path / "inferred"), BY_MONTH)
+    stored = [(1, date(2019, 1, 1))] * 2000 + [(2, date(2019, 1, 1)), (3, date(2019, 5, 1))]
+    table.publish(with_folders(frame(spark, "row_id int, order_date date", stored), BY_MONTH))
+    edits = [edit(7, 9, line(1, "10/01/2019")), edit(8, 9, line(2**40, None))]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        upsert_latest(typed(spark, UPDATE_SCHEMA, edits), table, "row_id")
+    expected = [(1, 7), (2, None), (3, None), (2**40, 8)]
+    assert_same_rows(table.read().select("row_id", "update_id"), expected)
+
+
 def run_with_crash(spark, monkeypatch, folder, schema, batches, keep) -> Table:
     """Stream the batches. The last dies after publishing its first table, and is then resumed."""
     inbox, location = str(folder / "inbox"), str(folder / "table")
@@ -152,6 +174,28 @@ def test_an_export_that_is_delivered_again_adds_no_versions(spark, monkeypatch,
     assert_same_rows(gold.read().select("city", "is_current"), [("Alby", False), ("Dale", True)])
 
 
+def exported(day: int, order_id: str, city: str) -> dict:
+    return {"extract_date": date(2024, 1, day), "order_id": order_id, "city": city}
+
+
+def test_an_export_in_several_batches_gives_the_history_of_a_whole_one(spark, monkeypatch, tmp_path):
+    batches = [
+        [exported(1, "o", "Alby")],
+        [exported(1, "p", "Cove"), exported(2, "o", "Dale")],
+        [exported(2, "o", "Alby"), exported(2, "p", "Dale")],
+    ]
+    gold = run_with_crash(spark, monkeypatch, tmp_path, EXTRACT_SCHEMA, batches, keep_sales_history)
+    monday, tuesday = utc(2024, 1, 1, 7), utc(2024, 1, 2, 7)
+    expected = [("o", "Alby", True, monday), ("p", "Cove", False, monday), ("p", "Dale", True, tuesday)]
+    assert_same_rows(gold.read().select("order_id", "city", "is_current", "start_date"), expected)
+
+
+def test_a_late_export_stops_the_stream(spark, monkeypatch, tmp_path):
+    batches = [[exported(2, "o", "Alby")], [exported(1, "p", "Cove")]]
+    with pytest.raises(StreamingQueryException, match="1 rows of 2024-01-01 came after"):
+        run_with_crash(spark, monkeypatch, tmp_path, EXTRACT_SCHEMA, batches, keep_sales_history)
+
+
 def test_a_new_checkpoint_does_not_silently_pass_over_batches(spark, monkeypatch, tmp_path):
     batches = [[edit(number, 9, line(number, None))] for number in (1, 2)]
     table = run_with_crash(spark, monkeypatch, tmp_path, UPDATE_SCHEMA, batches, keep_change_table)
@@ -171,11 +215,17 @@ def test_a_replay_keeps_its_waves_despite_outliers_and_repeats(spark):
     assert [{at for (at,) in batch} for batch in batches] == [{None, 1, 2}, {3, 4}, {5, 10**12}]
     assert sum(map(len, batches)) == len(positions)
 
+    batches.clear()
+    replay_rows(frame(spark, "at long", [(1,)] * 90), F.col("at"), note_batches)
+    assert len(batches) == 3 and sum(map(len, batches)) == 90
+
 
-def test_each_landing_file_is_appended_once(spark, tmp_path):
+def test_each_landing_file_is_appended_once_however_old(spark, tmp_path):
     landing, bronze = Landing(str(tmp_path / "landing")), str(tmp_path / "bronze")
     for name in ["first 1%.csv", "again.csv", "ignored.csv.bak"]:
         write_landing_file(tmp_path / "landing" / name, [landing_record("o")])
+        if name == "again.csv":
+            os.utime(tmp_path / "landing" / name, (0, time.time() - 400 * 86_400))
         drain(append_to_bronze(stream_csv(spark, landing), bronze), str(tmp_path / "checkpoint"))
     loaded = read_streamed_bronze(spark, bronze).select("order_id", "source_file")
     assert_same_rows(loaded, [("o", "first 1%.csv"), ("o", "again.csv")])
