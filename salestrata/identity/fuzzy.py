@@ -1,88 +1,26 @@
-"""Matching accounts at one postal code whose names are reordered, misspelled or shortened.
+"""Matching accounts at one postal code whose names are reordered, misspelled or shortened."""
 
-No two names are ever compared. Each name yields a few forms, and accounts meet in an aggregation on
-equal forms, so the work grows with the number of names and not with the size of a postal code.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.functions.names import name_words
 from salestrata.identity.clusters import count_spellings, with_clusters
+from salestrata.identity.name_links import RULES, WHOLE, at_both_ends, form_of, link_names
 from salestrata.operators.skew import lookup
 from salestrata.storage.workspace import materialize, measure
 
-# From the strongest evidence to the weakest.
-RULES = ("same_words", "misspelled", "shortened")
-_WHOLE, _MISSPELLED, _SHORTENED = range(len(RULES))
-
-# In shorter words, one letter more or less too often makes another name.
-_SHORTEST_WITH_TYPO = 5
-
-_FORM = ["postal_code", "form"]
-
-
-def _form(words: Column) -> Column:
-    return F.xxhash64(F.sort_array(words))
-
-
-def _without(words: Column, at: Column) -> Column:
-    return F.concat(F.slice(words, 1, at), F.slice(words, at + 2, F.size(words)))
-
-
-def _forms(names: DataFrame) -> DataFrame:
-    """Per name: itself, itself less one letter, and its shorter ways of being written."""
-    words, word, at, cut = F.col("words"), F.col("word"), F.col("at"), F.col("cut")
-
-    def forms(rows: DataFrame, rule: int, variant: Column) -> DataFrame:
-        columns = {"rule": F.lit(rule), "form": _form(variant)}
-        return rows.withColumns(columns).select(*_FORM, "rule", "name", "customer_id")
-
-    def respelled(spelling: Column) -> Column:
-        return F.array_append(_without(words, at), spelling)
 
-    names = names.withColumn("name", _form(words))
-    each_word = names.where(F.size(words) > 1).select("*", F.posexplode(words).alias("at", "word"))
-    each_letter = each_word.where(F.length(word) >= _SHORTEST_WITH_TYPO).withColumn(
-        "cut", F.explode(F.sequence(F.lit(1), F.length(word)))
+def _links(uses: DataFrame) -> DataFrame:
+    """Link accounts to the least account with the same name, and those to the ones of like names."""
+    uses = uses.withColumn("name", form_of(F.col("words")))
+    first_use = F.min(F.struct(F.col("customer_id").alias("account"), "postal_code", "words"))
+    names = measure(uses.groupBy("name").agg(first_use.alias("first")).select("name", "first.*"))
+    namesakes = lookup(uses.select("name", "customer_id"), names, ["name"])
+    alike = at_both_ends(materialize(link_names(names)), names, "account")
+    links = namesakes.select("account", "customer_id", F.lit(WHOLE)).union(
+        alike.select("a_account", "b_account", "rule")
     )
-    return (
-        forms(names, _WHOLE, words)
-        .union(forms(each_letter, _MISSPELLED, respelled(F.overlay(word, F.lit(""), cut, 1))))
-        .union(forms(each_word.where(F.length(word) > 1), _SHORTENED, respelled(word.substr(1, 1))))
-        .union(forms(each_word.where(F.size(words) > 2), _SHORTENED, _without(words, at)))
-    )
-
-
-def _shared_forms(names: DataFrame) -> DataFrame:
-    """Leave out the forms, by far the most, that one account has to itself.
-
-    They are told by an aggregation on numbers alone, which is much cheaper than one on text.
-    """
-    forms = materialize(_forms(names)).withColumn("place", F.xxhash64(*_FORM))
-    account = F.xxhash64("customer_id")
-    places = forms.groupBy("place").agg((F.min(account) != F.max(account)).alias("several"))
-    shared = lookup(forms, measure(places.where("several")), ["place"]).where("several")
-    return materialize(shared.drop("place", "several"))
-
-
-def _links(names: DataFrame) -> DataFrame:
-    """Link every account that has a form to that form's hub, with the rule that justifies it."""
-    forms = _shared_forms(names)
-    rule = F.col("rule")
-    longer_name = F.when(rule == _SHORTENED, F.col("name"))
-    groups = forms.groupBy(*_FORM).agg(
-        F.min(F.struct("rule", "customer_id", "name")).alias("hub"),
-        (F.min(longer_name) == F.max(longer_name)).alias("unambiguous"),
-    )
-    hubs = measure(groups.where(F.col("hub.rule") != _SHORTENED))
-
-    # "J. Doe" is Jane Doe only if someone is written "J. Doe" and there is no John Doe as well.
-    credible = (rule != _SHORTENED) | ((F.col("hub.rule") == _WHOLE) & F.col("unambiguous"))
-    evidence = F.when(F.col("name") == F.col("hub.name"), _WHOLE).otherwise(rule)
-    hub, account = F.col("hub.customer_id"), F.col("customer_id")
-    linked = lookup(forms, hubs, _FORM).where(credible & (account != hub))
-    return linked.select(hub.alias("a"), account.alias("b"), evidence.alias("rule"))
+    return links.toDF("a", "b", "rule").where(F.col("a") != F.col("b"))
 
 
 def _strongest_rules(links: DataFrame) -> DataFrame:
@@ -109,13 +47,16 @@ def match_accounts(lines: DataFrame) -> DataFrame:
     accents, punctuation and word order, are
 
     - ``same_words``: equal;
-    - ``misspelled``: equal once a letter is struck from a word of five or more in one or both,
-      which covers a missing, extra, wrong or swapped letter;
-    - ``shortened``: equal once one word is cut to its initial, or one of three or more is left
-      out, provided no other name at that postal code shortens to the same.
-
-    One-word names match only if equal. Matches chain. ``person_id`` is the least account id of the
-    person, ``customer_name`` the account's most used name and ``match_rule`` its strongest link.
+    - ``joined``: equal once two neighbouring words are written as one;
+    - ``misspelled``: one missing, extra, wrong or swapped letter apart. In a word under six letters
+      only the likelier slips count, and never a wrong first or last letter;
+    - ``shortened``: equal once one word is cut to its initial or its start, or one of three or more
+      is left out, provided nobody else at that postal code shortens to the same.
+
+    Misspellings count only around one common spelling, so a run of look-alike names stays apart. An
+    account with several names or postal codes joins the matches of all. ``person_id`` is the least
+    account id of the person, ``customer_name`` the account's most used name and ``match_rule`` its
+    strongest link.
     """
     spellings = count_spellings(lines).withColumn("words", name_words(F.col("customer_name")))
     spellings = materialize(spellings).withColumn("named", F.size("words") > 0)

@@ -2,10 +2,12 @@
 
 import random
 import string
+from itertools import accumulate
 
 from pyspark.sql import functions as F
 
 from salestrata.identity.fuzzy import match_accounts
+from salestrata.sources.inputs import Inputs
 from tests.helpers import assert_same_rows, frame, tuples
 
 LINES = "customer_id string, customer_name string, postal_code string"
@@ -43,6 +45,57 @@ def test_each_rule_matches_and_near_misses_do_not(spark):
     assert_same_rows(found, expected)
 
 
+def people_among(spark, lines) -> list[list[str]]:
+    people = match_accounts(frame(spark, LINES, lines)).groupBy("person_id")
+    return sorted(ids for _, ids in tuples(people.agg(F.sort_array(F.collect_list("customer_id")))))
+
+
+def test_slips_around_one_name_match_but_a_run_of_look_alikes_does_not(spark):
+    people = [
+        ["Chris Lane", "Christopher Lane"],
+        ["J. Smith", "Jhon Smith", "John Smith", "John Smyth"],
+        ["Mary Ann Cole", "MaryAnn Cole"],
+    ]
+    strangers = [f"{first} Lopez" for first in ["Maria", "Mario", "Marco", "Marcy", "Darcy"]]
+    strangers += [f"{first} Vale" for first in ["Marina", "Marino", "Martino", "Martins"]]
+    names = [*strangers, *(name for person in people for name in person)]
+    assert people_among(spark, [(name, name, "1") for name in names]) == people
+
+
+def test_variants_planted_among_realistic_names_are_told_from_look_alikes(spark, data_root):
+    chance, forms = random.Random(5), Inputs(spark, str(data_root / "sf0.01")).forms()
+    plain = forms.where(F.col("customer_name").rlike(r"\A\p{L}{4,} \p{L}{4,}\z"))
+    names = dict(reversed(name.lower().split()) for (name,) in sorted(tuples(plain[["customer_name"]])))
+
+    def replaced(word: str, at: int) -> str:
+        return f"{word[:at]}w{word[at + 1 :]}"
+
+    def variant(first: str, last: str) -> str:
+        word, other = chance.sample([first, last], 2)
+        at = chance.randrange(1, len(word) - 1)
+        slips = [word[:at] + word[at + 1 :], word[:at] + word[at - 1 :], replaced(word, at)]
+        slips.append(word[:at] + word[at + 1] + word[at] + word[at + 2 :])
+        shorter = [f"{first[0]}. {last}", f"{first[: max(len(first) - 2, 3)]} {last}"]
+        return chance.choice([*(f"{s} {other}" for s in slips), *shorter, first + last])
+
+    lines, planted = [], []
+    for n, (last, first) in enumerate(names.items()):
+        code = str(n % 100)
+        lines.append((f"{n}", f"{first} {last}", code))
+        if n % 3 == 0:
+            lines.append((f"{n} again", variant(first, last), code))
+            planted.append([f"{n}", f"{n} again"])
+        elif n % 3 == 1:
+            lines.append((f"{n} namesake", f"{first} {last}", f"far {n}"))
+            lines.append((f"{n} relative", f"Wenzel {last}", code))
+        elif n % 9 == 2:
+            run = accumulate(range(1, 4), replaced, initial=first)
+            lines += [(f"{n} {name}", f"{name} {last}", code) for name in list(run)[1:]]
+    found = people_among(spark, lines)
+    right = sum(person in planted for person in found)
+    assert right >= 0.98 * len(found) and right >= 0.95 * len(planted) > 100
+
+
 def test_planted_twins_are_found_in_one_crowded_postal_code(spark):
     chance = random.Random(4)
 
