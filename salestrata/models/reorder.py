@@ -1,5 +1,8 @@
 """Who will order again within half a year: a logistic regression on recent activity."""
 
+import math
+from datetime import date, timedelta
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -9,33 +12,40 @@ from salestrata.operators.activity import complete_lines
 from salestrata.storage.workspace import materialize
 
 _HORIZON_MONTHS = 6
+_HORIZON_DAYS = 183
 _YEAR_DAYS = 365
+# Every rate starts from one order in this many days, so that a few observed days can't inflate it.
+_PRIOR_DAYS = 30
 
 
 def _half_year_before(day: Column) -> Column:
     return F.add_months(day, -_HORIZON_MONTHS)
 
 
-def _snapshot(cutoff: Column, horizon: Column) -> Column:
+def _snapshot(first: date, cutoff: date, horizon: date) -> Column:
     """What a customer's order days show up to the cutoff, and whether one follows by the horizon.
 
-    The features look back one year only, so that they mean the same at every cutoff.
+    Counts become rates per day observed, so that they mean the same at every cutoff.
     """
-    day = F.col("order_date")
-    recent = day.between(_half_year_before(cutoff), cutoff)
-    earlier = (day < _half_year_before(cutoff)) & (day > F.date_sub(cutoff, _YEAR_DAYS))
+    day, end = F.col("order_date"), F.lit(cutoff)
+    recent = day.between(_half_year_before(end), end)
+    past_year = day.between(F.date_sub(end, _YEAR_DAYS - 1), end)
     recent_lines = F.sum(F.when(recent, F.col("count")).otherwise(0))
-    idle_days = F.min(F.when(day <= cutoff, F.datediff(cutoff, day)))
+    idle_days = F.min(F.when(day <= end, F.datediff(end, day)))
+
+    def log_rate(count: Column, window_days: int) -> Column:
+        return F.log((count + 1) / (min((cutoff - first).days + 1, window_days) + _PRIOR_DAYS))
+
     features = F.array(
-        F.log1p(F.count_if(recent)),
-        F.log1p(F.count_if(earlier)),
-        F.log1p(recent_lines),
+        log_rate(F.count_if(past_year), _YEAR_DAYS),
+        log_rate(F.count_if(recent), _HORIZON_DAYS),
+        log_rate(recent_lines, _HORIZON_DAYS),
         F.least(idle_days / _YEAR_DAYS, F.lit(1.0)),
     )
     return F.struct(
         idle_days.isNotNull().alias("known"),
         recent_lines.alias("recent_lines"),
-        F.bool_or((day > cutoff) & (day <= horizon)).alias("reordered"),
+        F.bool_or((day > end) & (day <= horizon)).alias("reordered"),
         features.alias("features"),
     )
 
@@ -44,35 +54,44 @@ def _examples(customers: DataFrame, snapshot: str) -> DataFrame:
     return customers.select("customer_id", f"{snapshot}.*").where("known")
 
 
-def _learn_score(training: DataFrame) -> Column:
-    """The probability of a reorder, as an expression over a snapshot's columns."""
-    if training.select("reordered").distinct().count() < 2:
-        return (F.col("recent_lines") + 1) / (F.col("recent_lines") + 4)
-    examples = training.select(
+def _prior_examples(training: DataFrame) -> DataFrame:
+    """A daily buyer who returns and a yearly one who doesn't, so that both outcomes always occur."""
+    daily = F.struct(F.lit([0.0] * 4), F.lit(True))
+    yearly = F.struct(F.lit([-math.log(_YEAR_DAYS)] * 3 + [1.0]), F.lit(False))
+    return training.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(daily, yearly)))
+
+
+def _learn_log_odds(training: DataFrame) -> Column:
+    """The log-odds of a reorder, as an expression over a snapshot's columns."""
+    labelled = training.select("features", "reordered").union(_prior_examples(training))
+    examples = labelled.select(
         array_to_vector(F.col("features")).alias("features"),
         F.col("reordered").cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=0.005, tol=1e-5).fit(examples)
     terms = (F.col("features")[at] * float(weight) for at, weight in enumerate(model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return sum(terms, F.lit(model.intercept))
 
 
 def score_reorders(lines: DataFrame) -> DataFrame:
     """Score the customers known half a year before the latest order, beside what then happened.
 
-    The model learns from the half year before that cutoff, so later lines never reach a score.
-    Where that period doesn't show both outcomes, the score simply rises with the recent lines.
+    The model learns from the half year before that cutoff, so later lines never reach a score. With
+    under a year to go on, it learns from the later half of what there is, and the odds grow in
+    proportion to the longer horizon.
     """
     days = materialize(complete_lines(lines).groupBy("customer_id", "order_date").count())
-    latest = F.col("latest")
-    cutoff = _half_year_before(latest)
+    bounds = F.min("order_date"), _half_year_before(F.max("order_date")), F.max("order_date")
+    first, cutoff, latest = (day or date.today() for day in days.select(*bounds).first())
+    first = min(first, cutoff)
+    learned_days = min(max((cutoff - first).days // 2, 1), _HORIZON_DAYS)
     customers = materialize(
-        days.withColumn("latest", days.select(F.max("order_date")).scalar())
-        .groupBy("customer_id")
-        .agg(
-            _snapshot(_half_year_before(cutoff), cutoff).alias("training"),
-            _snapshot(cutoff, latest).alias("testing"),
+        days.groupBy("customer_id").agg(
+            _snapshot(first, cutoff - timedelta(learned_days), cutoff).alias("training"),
+            _snapshot(first, cutoff, latest).alias("testing"),
         )
     )
-    score = _learn_score(_examples(customers, "training")).alias("score")
-    return _examples(customers, "testing").select("customer_id", "recent_lines", "reordered", score)
+    log_odds = _learn_log_odds(_examples(customers, "training"))
+    score = 1 / (1 + F.exp(-log_odds) * learned_days / _HORIZON_DAYS)
+    scored = _examples(customers, "testing").withColumn("score", score)
+    return scored.select("customer_id", "recent_lines", "reordered", "score")

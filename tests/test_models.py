@@ -11,6 +11,7 @@ from salestrata.models.reorder import score_reorders
 from salestrata.models.ship_days import predict_newest_orders
 from salestrata.operators.history import current_orders
 from salestrata.sources.inputs import Inputs
+from tests.promises import reorder_accuracy
 
 
 @pytest.fixture
@@ -37,6 +38,15 @@ def test_later_lines_do_not_move_reorder_scores(inputs):
     assert_only_outcomes_differ(*results, ["customer_id"], "score", "reordered")
 
 
+@pytest.mark.parametrize("months", [9, 13, 18, 24])
+def test_reorder_scores_beat_their_baselines_on_histories_of_any_length(spark, data_root, months):
+    lines = Inputs(spark, str(data_root / "sf0.1")).lines()
+    history = lines.where(F.col("order_date") >= F.add_months(F.lit(date(2019, 9, 1)), -months))
+    scores = score_reorders(history).toArrow().to_pandas()
+    reorder_accuracy(scores, None)
+    assert scores.groupby("recent_lines").score.nunique().max() > 1
+
+
 def test_the_latest_weeks_do_not_move_their_forecast(inputs):
     thinned = thinned_after(inputs.lines(), lambda latest: F.date_sub(latest, HORIZON_DAYS))
     results = forecast_latest_weeks(inputs.lines()), forecast_latest_weeks(thinned)
