@@ -1,6 +1,7 @@
 WITH calendar AS (
-  SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS order_date
-  FROM typed_lines
+  SELECT DISTINCT busy + later::INT AS order_date
+  FROM (SELECT DISTINCT order_date AS busy FROM typed_lines), generate_series(0, 56) AS days(later)
+  WHERE busy + later::INT <= (SELECT max(order_date) FROM typed_lines)
 ), days AS (
   SELECT c.order_date, count(l.order_date) AS line_count
   FROM calendar c LEFT JOIN typed_lines l ON c.order_date = l.order_date

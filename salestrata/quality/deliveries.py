@@ -8,11 +8,15 @@ from salestrata.operators.dedup import least_per_key, with_key
 from salestrata.storage.workspace import materialize
 
 
-def _lines_per_calendar_day(lines: DataFrame) -> DataFrame:
-    """Every day from the first to the last order date, those without lines included."""
-    busy = materialize(lines.groupBy("order_date").count())
-    period = F.sequence(F.min("order_date"), F.max("order_date"))
-    days = busy.select(period.alias("days")).select(F.explode("days").alias("order_date"))
+def _lines_per_calendar_day(lines: DataFrame, weeks: int) -> DataFrame:
+    """The days with lines, and the quiet days of the weeks after each, up to the last order date.
+
+    Longer silences are left out, so that one mistyped year doesn't add centuries of empty days.
+    """
+    busy = materialize(with_key(lines, "order_date").groupBy("order_date").count())
+    latest = busy.select(F.max("order_date")).scalar()
+    spans = busy.withColumn("until", F.least(F.date_add("order_date", 7 * weeks), latest))
+    days = spans.select(F.explode(F.sequence("order_date", "until")).alias("order_date")).distinct()
     line_count = F.coalesce("count", F.lit(0)).alias("line_count")
     return days.join(busy, "order_date", "left").select("order_date", line_count)
 
@@ -24,12 +28,12 @@ def volume_alerts(lines: DataFrame, weeks: int = 8, factor: float = 2.0) -> Data
     or loaded twice. It is null otherwise, and until half of those weeks have passed.
     """
     count, usual = F.col("line_count"), F.col("usual_count")
-    same_weekday = Window.partitionBy(F.weekday("order_date")).orderBy("order_date")
-    weeks_before = same_weekday.rowsBetween(-weeks, -1)
+    same_weekday = Window.partitionBy(F.weekday("order_date")).orderBy(F.unix_date("order_date"))
+    weeks_before = same_weekday.rangeBetween(-7 * weeks, -1)
     founded = F.count("*").over(weeks_before) * 2 >= weeks
     alert = F.when(count * factor < usual, "low").when(count > usual * factor, "high")
     return (
-        _lines_per_calendar_day(lines)
+        _lines_per_calendar_day(lines, weeks)
         .withColumn("usual_count", F.when(founded, F.percentile(count, 0.5).over(weeks_before)))
         .withColumn("alert", alert)
     )
