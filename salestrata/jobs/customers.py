@@ -92,3 +92,9 @@ def customer_activity_by_person(spark: SparkSession, data_dir: str) -> DataFrame
 def customer_fuzzy_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find accounts of one person whose names are misspelled, shortened or reordered."""
     return match_accounts(Inputs(spark, data_dir).bronze())
+
+
+def account_form_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find people who signed up again under a like name, also before their new account orders."""
+    matches = match_accounts(Inputs(spark, data_dir).forms().distinct())
+    return matches.withColumnsRenamed({"line_count": "form_count", "person_lines": "person_forms"})

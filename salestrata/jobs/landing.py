@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestrata.jobs.defaults import RUN_AT, new_table, standing_table
+from salestrata.operators.conform import BY_DAY
 from salestrata.plans.bronze import (
     LINEAGE_COLUMNS,
     QUARANTINE,
@@ -13,9 +14,12 @@ from salestrata.plans.bronze import (
     load_bronze_by_name,
     load_bronze_strictly,
 )
+from salestrata.plans.silver import refresh_silver
 from salestrata.quality.landing import file_manifest, header_drift, header_names, infer_types
-from salestrata.quality.profile import column_fill
-from salestrata.sources.archive import is_csv_line, restore_files
+from salestrata.quality.profile import column_fill, typed_fill
+from salestrata.schemas import AUDIT_COLUMNS
+from salestrata.sources.archive import restore_files
+from salestrata.sources.exports import restore_by_day
 from salestrata.sources.inputs import Inputs
 from salestrata.sources.landing import Landing
 from salestrata.storage.workspace import fresh_folder
@@ -42,8 +46,20 @@ def landing_json_to_bronze(
     spark: SparkSession, data_dir: str, *, run_at: datetime = RUN_AT
 ) -> DataFrame:
     """Refresh bronze from the landing JSON files, quarantining lines that aren't one object."""
-    all_but_csv = Inputs(spark, data_dir).archive().where(~is_csv_line())
-    return _restore_and_load(all_but_csv, "*.json", "bronze_from_json", run_at)
+    archive = Inputs(spark, data_dir).archive()
+    return _restore_and_load(archive, "*.json", "bronze_from_json", run_at)
+
+
+def inferred_load_to_silver(
+    spark: SparkSession, data_dir: str, *, run_at: datetime = RUN_AT
+) -> DataFrame:
+    """Load all exports to silver with names and types from the files; profile each file's columns."""
+    folder = restore_by_day(Inputs(spark, data_dir).export_archive())
+    bronze, silver = new_table(spark, "inferred_bronze"), new_table(spark, "inferred_silver", BY_DAY)
+    load_bronze(Landing(folder, "*/*.csv", infer_schema=True, full_paths=True), bronze, run_at)
+    refresh_silver(bronze.read(), silver, run_at, as_text=())
+    profile = typed_fill(silver.read().drop("source_file", *AUDIT_COLUMNS, *BY_DAY), "source_path")
+    return profile.withColumn("source_path", F.substring_index("source_path", "/", -2))
 
 
 def landing_record_quarantine(

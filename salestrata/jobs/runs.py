@@ -1,15 +1,24 @@
-"""Whole daily runs."""
+"""Whole daily runs, and the update run between two of them."""
 
-from datetime import datetime
+from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestrata.jobs.defaults import ORDERS, RUN_AT
+from salestrata.jobs.defaults import ORDERS, RUN_A_WEEK_LATER, RUN_AT
 from salestrata.operators.conform import BY_MONTH
-from salestrata.plans.daily import RunFailed, catalog_summary, open_layer, run_daily
+from salestrata.plans.daily import (
+    RunFailed,
+    catalog_summary,
+    open_layer,
+    run_daily,
+    run_updates,
+    stored_summary,
+)
 from salestrata.plans.gold_sales import adopt_history, read_history
 from salestrata.plans.settings import Settings, example_settings, load_settings
+from salestrata.quality.gates import TooFewRows
 from salestrata.schemas import VERSION_COLUMNS
 from salestrata.sources.archive import restore_files
 from salestrata.sources.exports import ExportFolder, extract_days, run_instant
@@ -35,16 +44,66 @@ def daily_runs_in_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do one daily run per archived export, in order; return gold sales after the last.
 
     Each export replaces the landing files, and each run merges into what the one before published.
+    The archive holds only exports that were accepted, so none is refused for its size.
     """
     extracts, exports = Inputs(spark, data_dir).extracts(), ExportFolder(spark)
     root = fresh_folder(spark, "daily_runs")
-    settings = Settings.under(root, exports.landing, BY_MONTH, versioning=ORDERS)
+    settings = Settings.under(root, exports.landing, BY_MONTH, max_export_shrink=1, versioning=ORDERS)
     for day in extract_days(extracts):
         exports.deliver(extracts.where(F.col("extract_date") == day))
         run_daily(spark, settings, run_instant(day))
     return read_history(open_layer(spark, settings, "gold_sales")).drop("file_path")
 
 
+def daily_run_shrink_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every morning on the files of that day, refusing exports that are cut off or absent.
+
+    Returns, per morning and layer, the outcome, the records offered, and what the table then holds.
+    """
+    archive, exports = Inputs(spark, data_dir).export_archive(), ExportFolder(spark, multi_line=False)
+    root = fresh_folder(spark, "guarded_runs")
+    settings = Settings.under(root, exports.landing, BY_MONTH, versioning=ORDERS)
+
+    def report(day: date | None, outcome: str, records: int) -> DataFrame:
+        return stored_summary(spark, settings).select(
+            F.lit(day).cast("date").alias("export_date"),
+            "layer",
+            F.lit(outcome).alias("outcome"),
+            F.lit(records).cast("long").alias("record_count"),
+            "row_count",
+            "execution_datetime",
+        )
+
+    def morning(day: date) -> DataFrame:
+        exports.deliver_files(archive.where(F.col("export_date") == day))
+        try:
+            load, *_ = run_daily(spark, settings, run_instant(day))
+        except RunFailed as failure:
+            if not isinstance(failure.__cause__, TooFewRows):
+                raise
+            return report(day, "refused", failure.__cause__.offered)
+        return report(day, "published", load.counts["rows_read"])
+
+    no_mornings = report(None, "", 0).where(F.lit(False))
+    return reduce(DataFrame.union, map(morning, extract_days(archive, "export_date")), no_mornings)
+
+
+def update_run_end_to_end(
+    spark: SparkSession, data_dir: str, *, run_at: datetime = RUN_A_WEEK_LATER
+) -> DataFrame:
+    """Build silver and gold, then apply a week's line updates to all three; return gold sales.
+
+    Each version has the number of lines that its order has in silver afterwards.
+    """
+    inputs, root = Inputs(spark, data_dir), fresh_folder(spark, "update_run")
+    settings = Settings.under(root, Landing(f"{root}/landing"), BY_MONTH, versioning=ORDERS)
+    run_daily(spark, settings, RUN_AT, bronze=inputs.bronze())
+    run_updates(spark, settings, run_at, inputs.updates())
+    silver, gold = (open_layer(spark, settings, layer).read() for layer in ("silver", "gold_sales"))
+    versions = gold.join(silver.groupBy("order_id").count(), "order_id", "left")
+    return versions.select(*VERSION_COLUMNS, F.coalesce("count", F.lit(0)).alias("silver_lines"))
+
+
 class _DrillStop(Exception):
     """Stops a run on purpose."""
 

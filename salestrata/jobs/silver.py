@@ -1,8 +1,10 @@
 """Typing, storing, cleaning and updating order lines."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salestrata.jobs.defaults import RUN_A_WEEK_LATER, RUN_AT, new_table, standing_table
 from salestrata.operators.conform import (
@@ -13,10 +15,14 @@ from salestrata.operators.conform import (
     with_typed_dates,
 )
 from salestrata.operators.dedup import distinct_lines
-from salestrata.plans.silver import refresh_silver, upsert_silver
+from salestrata.plans.silver import append_to_silver, refresh_silver, upsert_silver
 from salestrata.quality.lines import folder_counts
+from salestrata.quality.storage import compaction_report, months_by_path
 from salestrata.schemas import DATE_COLUMNS, LANDING_COLUMNS
 from salestrata.sources.inputs import Inputs
+from salestrata.storage.table import Table
+
+log = logging.getLogger(__name__)
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str, *, run_at: datetime = RUN_AT) -> DataFrame:
@@ -61,3 +67,38 @@ def silver_upsert_updates(
     refresh_silver(inputs.bronze(), silver, RUN_AT)
     upsert_silver(with_typed_dates(inputs.updates()), silver, run_at)
     return silver.read().select(*LANDING_COLUMNS, "update_id", *BY_MONTH)
+
+
+def silver_file_compaction(
+    spark: SparkSession, data_dir: str, *, appends: int = 8, run_at: datetime = RUN_AT
+) -> DataFrame:
+    """Append bronze to silver in deliveries, join the small files, and take stock of each month.
+
+    A delivery holds whole source files from all over the period. The replaced folders are logged.
+    """
+    bronze, silver = Inputs(spark, data_dir).bronze(), new_table(spark, "appended_silver", BY_MONTH)
+    for number in range(appends):
+        delivery = bronze.where(F.pmod(F.hash("source_file"), F.lit(appends)) == number)
+        append_to_silver(delivery, silver, run_at)
+    compacted = Table(spark, silver.location)
+    files_before = compacted.data_files()
+    compacted.compact()
+    for path in compacted.unused_paths(keep=1):
+        log.info("no longer needed: %s", path)
+    return compaction_report(compacted, files_before)
+
+
+def silver_read_by_path(
+    spark: SparkSession, data_dir: str, *, run_at: datetime = RUN_A_WEEK_LATER
+) -> DataFrame:
+    """Count silver as another tool would, from its listed paths, after a load and an upsert."""
+    inputs, silver = Inputs(spark, data_dir), new_table(spark, "listed_silver", BY_MONTH)
+
+    def as_outsiders_see_it(stage: str) -> DataFrame:
+        months = months_by_path(spark, Table(spark, silver.location).current_paths())
+        return months.select(F.lit(stage).alias("stage"), "*")
+
+    refresh_silver(inputs.bronze(), silver, RUN_AT)
+    loaded = as_outsiders_see_it("loaded")
+    upsert_silver(with_typed_dates(inputs.updates()), silver, run_at)
+    return loaded.union(as_outsiders_see_it("updated"))

@@ -1,4 +1,4 @@
-"""What the jobs return, stated in plain DuckDB SQL over the five input tables.
+"""What the jobs return, stated in plain DuckDB SQL over the input tables.
 
 These statements favour being evidently right over being fast; the tests compare each job with its
 statement. A statement leaves out the columns that it can't know: locations, load instants,
@@ -18,6 +18,7 @@ _VIEWS = (
     "csv_records",
     "landing_records",
     "landing_order_days",
+    "export_rows",
     "order_source",
     "extract_source",
     "extract_stretches",

@@ -8,6 +8,7 @@ SELECT *, first_value(spelling) OVER label AS usual_spelling,
   first_value(line_count) OVER label AS usual_line_count
 FROM spellings
 WINDOW label AS (
-  PARTITION BY column_name, lower(trim(spelling, ' ')) ORDER BY line_count DESC, spelling DESC
+  PARTITION BY column_name, lower(trim(spelling, ' '))
+  ORDER BY line_count DESC, length(spelling) - length(trim(spelling, ' ')), spelling DESC
 )
 QUALIFY spelling <> usual_spelling

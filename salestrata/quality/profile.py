@@ -4,9 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from salestrata.operators.dedup import greatest_per_key
 from salestrata.operators.skew import frequent_values, lookup
+from salestrata.schemas import quoted
 from salestrata.storage.workspace import materialize
 
 # 2 ** 14 registers: a standard error of 0.8% in 16 kB.
@@ -46,6 +48,35 @@ def column_fill(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def typed_fill(rows: DataFrame, by: str) -> DataFrame:
+    """Per value of ``by`` and other column: its type, exact counts of its values, and their sum."""
+    fields = [field for field in rows.schema if field.name != by]
+
+    def cell(field: StructField) -> Column:
+        value = F.col(quoted(field.name))
+        # Adding zero makes -0.0 and 0.0 one value.
+        number = value + 0 if isinstance(field.dataType, NumericType) else F.lit(None)
+        text = F.coalesce(number.cast("string"), value.cast("string"))
+        return F.struct(text.alias("value"), number.cast("double").alias("number"))
+
+    cells = rows.select(by, F.posexplode(F.array(*map(cell, fields))).alias("position", "cell"))
+    values = cells.groupBy(by, "position", "cell.value", "cell.number").count()
+    figures = values.groupBy(by, "position").agg(
+        F.sum("count").alias("row_count"),
+        _total(F.when(F.col("value").isNotNull(), F.col("count"))).alias("filled_count"),
+        F.count("value").alias("distinct_count"),
+        F.sum(F.col("number") * F.col("count")).alias("value_sum"),
+    )
+    types = F.lit([field.dataType.simpleString() for field in fields])
+    return figures.select(
+        by,
+        (F.col("position") + 1).alias("column_position"),
+        _column_name([field.name for field in fields]),
+        F.get(types, "position").alias("data_type"),
+        *figures.columns[2:],
+    )
+
+
 def text_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, in one scan: nulls, padded values, lengths and an estimate of distinct values."""
     value = F.col("value")
@@ -99,12 +130,13 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -
 def stray_spellings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each value that differs only in case or outer spaces from a more usual one, beside that one.
 
-    Of equally frequent spellings, the last in text order is taken as the usual one.
+    Of equally frequent spellings, the least padded is the usual one, then the last in text order.
     """
     label = ["position", "label"]
     counts = _cells(rows, columns).dropna().groupBy("position", "value").count()
     spellings = materialize(counts.withColumn("label", F.lower(F.trim("value"))))
-    usual = greatest_per_key(spellings, label, ["count", "value"])
+    ranked = spellings.withColumn("tightness", F.length(F.trim("value")) - F.length("value"))
+    usual = greatest_per_key(ranked, label, ["count", "tightness", "value"]).drop("tightness")
     return (
         lookup(spellings, usual.toDF(*label, "usual_line_count", "usual_spelling"), label)
         .where(F.col("value") != F.col("usual_spelling"))

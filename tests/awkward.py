@@ -10,6 +10,7 @@ import io
 import json
 import random
 from datetime import date, timedelta
+from itertools import islice
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -186,7 +187,7 @@ class Maker:
 
     def csv_record(self, header) -> str:
         if self.chance(0.04):
-            return self.pick(["", "   ", "Total rows: 5", ",", '""', self.csv_text(header)])
+            return self.pick(["", "   ", "\t", "\x1a", "Rows: 5", ",", '""', self.csv_text(header)])
         line = self.line()
         if self.chance(0.1):
             line["row_id"] = self.pick(["-5", "+5", "1.0", " 5", "9" * 18, "9" * 19, "1,000", "05"])
@@ -220,6 +221,24 @@ class Maker:
         self.random.shuffle(rows)
         return rows
 
+    def exports(self) -> list[dict]:
+        """A first export, then one at the limit of shrinking, none, one below it, and a large one."""
+        header, rows = [*LANDING_HEADERS, *EXTRA_FIELDS, "Sub-Category", "No. of `Bins`"], []
+        misquoted = ['1,Oq,,,,,"Never, closed,Home', '2,Oq,,,,,In"side,Ho"me']
+        for day, count in enumerate([50, 40, 0, 39, self.size // 8], 24):
+            records = filter(str.strip, iter(lambda: self.csv_record(header), None))
+            plain = [text for text in islice(records, 2 * count) if "Row ID" not in text]
+            texts = [*misquoted, "\t", *plain][:count]
+            contents = {"100% +1.csv": texts[::2], "shop (b).csv": texts[1::2]} if count else {}
+            for name, lines in (contents | {"late.csv.part": plain}).items():
+                numbered = enumerate([" ", self.csv_text(header), "", *lines], 1)
+                rows += [(date(2019, 8, day), name, *line) for line in numbered]
+        self.random.shuffle(rows)
+        return rows
+
+    def forms(self) -> list[dict]:
+        return self.with_repeats([self.line() | {"form_id": n} for n in range(self.size // 4)])
+
 
 def write_inputs(folder: Path, **tables) -> str:
     """Store the given input tables; those left out are empty."""
@@ -238,4 +257,6 @@ def write_awkward_inputs(folder: Path, seed: int = 1, size: int = 4500) -> str:
         order_history=maker.history(bronze),
         daily_extracts=maker.extracts(),
         line_updates=maker.updates(),
+        export_lines=maker.exports(),
+        account_forms=maker.forms(),
     )

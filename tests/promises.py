@@ -26,6 +26,26 @@ def load_instants(result, db):
     assert result.empty or result.execution_datetime.nunique() > 1
 
 
+def few_files(result, db):
+    assert (result.files_after <= result.files_before).all()
+    assert result.files_after.between(1, np.ceil(result.bytes_after / 2**24)).all()
+
+
+def fewer_files(result, db):
+    assert result.files_before.sum() > 4 * result.files_after.sum()
+
+
+def some_paths(result, db):
+    assert (result.path_count >= 1).all()
+
+
+def whole_people(result, db):
+    people = result.groupby("person_id").customer_id
+    assert result.customer_id.is_unique and (result.person_accounts > 1).all()
+    assert (people.transform("size") == result.person_accounts).all()
+    assert (people.transform("min") == result.person_id).all()
+
+
 def distinct_estimates(result, db):
     exact = dict(ask(db, "SELECT column_name, count(DISTINCT cell) FROM text_cells GROUP BY 1"))
     for name, estimate in zip(result.column_name, result.approx_distinct):
@@ -140,6 +160,10 @@ ALWAYS = {
     "silver_to_gold_sales": one_location,
     "gold_sales_first_run": one_location,
     "stream_landing_to_bronze": load_instants,
+    "silver_file_compaction": few_files,
+    "silver_read_by_path": some_paths,
+    "customer_fuzzy_matching": whole_people,
+    "account_form_matching": whole_people,
     "bronze_column_profile": distinct_estimates,
     "approx_heavy_keys": heavy_keys,
     "approx_active_customers": active_customers,
@@ -150,8 +174,9 @@ ALWAYS = {
     "customer_activity_clusters": tight_clusters,
 }
 
-# These hold on held-out rows of input that has something to learn.
+# These hold on input that has something to join, or to learn for its held-out rows.
 ON_REALISTIC_INPUT = {
+    "silver_file_compaction": fewer_files,
     "customer_reorder_model": reorder_accuracy,
     "ship_days_model": ship_days_accuracy,
     "daily_orders_forecast": forecast_accuracy,
