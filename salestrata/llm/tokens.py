@@ -1,13 +1,14 @@
 """Encoding and counting tokens in Arrow batches, with a published tokenizer's vocabulary file.
 
-Texts are cut at safe boundaries: where white space follows a word, which most tokenizers never
-merge across. However long a text is, the tokenizer therefore sees only short pieces, in batches of
+Texts are cut at safe boundaries: where a word ends, as far as the tokenizer proves never to merge
+across them. However long a text is, the tokenizer therefore sees only short pieces, in batches of
 even size. A piece that comes again, as most words do, is encoded once. Only a stretch without any
 safe boundary is encoded in one go, since cutting it could change its tokens.
 """
 
 import hashlib
 import os
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -23,18 +24,19 @@ from tokenizers import Tokenizer
 
 from salestrata.llm.workers import balanced_ranges, share, text_function
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 4 << 20
 ID_TYPE = np.dtype("<u4")
 
 _PIECES_PER_CALL = 1000
 _REMEMBERED_BYTES = 64 << 20
-_BYTES_PER_REMEMBERED_PIECE = 130
+# The characters before which a text may be cut, from the boldest choice to the most careful.
+_SEPARATORS = (b" \n\t\r.,", b" \n\t\r", b" ")
 # Unicode has no white space beyond this code point.
 _LAST_SPACE = 0x3000
 # SentencePiece writes spaces as this character, and can't tell the two apart.
 _VISIBLE_SPACE = "\u2581"
 _TRIAL_WORDS = ("of", "The", "it's", "'s", "42", "...", "été", "́x", "ΟΔΟΣ", "漢字", "")
-_TRIAL_GAPS = (" ", "  ", "    ", "\n", "\n\n", " \n ", "\t", "\r\n", "  ", " 　")
+_TRIAL_GAPS = (".", ", ", " ", "  ", "    ", "\n", "\n\n", " \n ", "\t", "\r\n", "  ", " 　")
 
 
 @dataclass(frozen=True)
@@ -65,6 +67,9 @@ class _Tokenizers:
         added = self._tokenizer.get_added_tokens_decoder().values()
         self.special_strings = [token.content for token in added]
 
+    def token_texts(self) -> list[str]:
+        return self._tokenizer.decode_batch([[n] for n in range(self._tokenizer.get_vocab_size())])
+
     def encode(self, pieces: tuple[str, ...]) -> tuple[list[int], np.ndarray]:
         encoded = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
         return encoded.ids, np.bincount(np.array(encoded.word_ids, int), minlength=len(pieces))
@@ -79,6 +84,9 @@ class _SentencePiece:
     def __init__(self, contents: bytes):
         self._processor = SentencePieceProcessor(model_proto=contents)
 
+    def token_texts(self) -> list[str]:
+        return self._processor.decode([[n] for n in range(len(self._processor))], num_threads=1)
+
     def encode(self, pieces: tuple[str, ...]) -> tuple[list[int], np.ndarray]:
         encoded = self._processor.encode([piece[1:] for piece in pieces], num_threads=1)
         return list(chain.from_iterable(encoded)), np.array(list(map(len, encoded)))
@@ -107,8 +115,8 @@ class Encoder:
         self._library = _LIBRARIES[vocabulary.suffix](vocabulary.contents)
         self._batch_bytes = batch_bytes
         self._word_endings = _word_endings()
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._is_letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+        self._known = self._encoded_anew(pa.array([], pa.large_string()))
         self.separators = self._safe_separators()
 
     def count(self, texts: pa.Array) -> np.ndarray:
@@ -129,15 +137,16 @@ class Encoder:
         return np.frombuffer(data, ID_TYPE), self._running_tokens(sizes)[firsts]
 
     def _safe_separators(self) -> bytes:
-        """The characters before which a cut changes nothing on a set of awkward trial texts."""
-        special = self._library.special_strings
+        """The separators that change neither awkward trial texts nor the text of any one token."""
         trials = chain(
             product(_TRIAL_WORDS, _TRIAL_GAPS, _TRIAL_WORDS),
-            product(["a", "a ", "a\n"], special, ["b", " b", "\nb"]),
+            product(["a", "a ", "a\n"], self._library.special_strings, ["b", " b", "\nb"]),
         )
-        texts = pa.array(["".join(trial) for trial in trials])
+        tokens = pa.array(self._library.token_texts())
+        spanning = tokens.filter(np.diff(self._cut(tokens, _SEPARATORS[0])[1]) > 1)
+        texts = pa.concat_arrays([pa.array(["".join(trial) for trial in trials]), spanning])
         whole = self._encode(texts, b"")
-        for separators in (b" \n\t\r", b" "):
+        for separators in _SEPARATORS:
             if all(map(np.array_equal, whole, self._encode(texts, separators))):
                 return separators
         return b""
@@ -150,11 +159,11 @@ class Encoder:
         bounds = _offsets(texts)
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
         bounds = bounds - bounds[0]
-        blanks = np.flatnonzero(data[2:] <= ord(" ")) + 2
-        safe = np.isin(data[blanks], list(separators))
-        safe &= self._word_endings[data[blanks - 2], data[blanks - 1]]
+        at = np.flatnonzero(data[2:] <= max(separators, default=0)) + 2
+        at = at[np.isin(data[at], list(separators))]
+        after_word = self._word_endings[data[at - 2], data[at - 1]]
         begins = np.zeros(len(data) + 1, bool)
-        begins[blanks[safe]] = True
+        begins[at] = np.where(data[at] <= ord(" "), after_word, self._is_letter[data[at - 1]])
         # A text's last character stays with its piece, lest a piece be a lone separator.
         begins[bounds - 1] = False
         begins[bounds] = True
@@ -166,20 +175,32 @@ class Encoder:
         """Per batch: the ids of its distinct pieces as bytes, and the order in which they come."""
         for batch in balanced_ranges(np.diff(_offsets(pieces)), self._batch_bytes):
             coded = pieces[batch].dictionary_encode()
-            yield pa.array(self._ids(coded.dictionary.to_pylist()), pa.large_binary()), coded.indices
-
-    def _ids(self, pieces: list[str]) -> list[bytes]:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        for new in batched([piece for piece in pieces if piece not in known], _PIECES_PER_CALL):
-            ids, counts = self._library.encode(new)
-            data = np.array(ids, ID_TYPE).tobytes()
-            ends = (counts.cumsum() * ID_TYPE.itemsize).tolist()
-            for piece, start, end in zip(new, [0, *ends], ends, strict=False):
-                known[piece] = data[start:end]
-            self._known_bytes += 2 * len(data) + _BYTES_PER_REMEMBERED_PIECE * len(new)
-        return [known[piece] for piece in pieces]
+            yield self._ids(coded.dictionary), coded.indices
+
+    def _ids(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each piece. A full memory keeps its older half, where the common words are."""
+        while self._known.nbytes > _REMEMBERED_BYTES:
+            self._known = self._known[: len(self._known) // 2]
+        asked_as = pc.index_in(self._known["piece"], distinct)
+        remembered = pc.filter(self._known["ids"], asked_as.is_valid())
+        old = asked_as.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), old)
+        fresh = self._encoded_anew(distinct.take(new))
+        if len(new):
+            self._known = pa.concat_tables([self._known, fresh])
+        ids = pa.concat_arrays([*remembered.chunks, *fresh["ids"].chunks])
+        return ids.take(np.argsort(np.concatenate([old, new])))
+
+    def _encoded_anew(self, pieces: pa.Array) -> pa.Table:
+        ids, counts = [np.empty(0, ID_TYPE)], [[0]]
+        for some in batched(pieces.to_numpy(zero_copy_only=False), _PIECES_PER_CALL):
+            their_ids, their_counts = self._library.encode(some)
+            ids.append(np.array(their_ids, ID_TYPE))
+            counts.append(their_counts)
+        parts = np.concatenate(counts).cumsum() * ID_TYPE.itemsize, np.concatenate(ids)
+        buffers = [None, *map(pa.py_buffer, parts)]
+        as_bytes = pa.Array.from_buffers(pa.large_binary(), len(pieces), buffers)
+        return pa.table({"piece": pieces, "ids": as_bytes})
 
     @staticmethod
     def _running_tokens(sizes: list[pa.Array]) -> np.ndarray:
