@@ -8,7 +8,8 @@ tokenizes them, and nothing is shuffled.
 
 from collections import deque
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain
+from itertools import batched, chain, count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +21,19 @@ from salestrata.llm.columns import or_empty
 from salestrata.llm.tokens import BATCH_BYTES, ID_TYPE, Encoder, Vocabulary, encoder_for
 from salestrata.llm.workers import byte_ranges, share
 
-_PLACEMENT = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
+_PLACEMENT = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "doc_number")
 _PIECE_SCHEMA = pa.schema([*((name, pa.int64()) for name in _PLACEMENT), ("ids", pa.binary())])
 _PIECES_PER_BATCH = 1000
 _MOST_HELD_TOKENS = 1 << 22
-_WINDOW_BITS = 32
+# Each task numbers its documents and windows within a range of its own, of this many bits.
+_BITS_PER_TASK = 32
 _IMPOSSIBLE = 1 << 60
 
-_Document = tuple[int | None, np.ndarray]
+
+class _Document(NamedTuple):
+    number: int
+    doc_id: int | None
+    ids: np.ndarray
 
 
 class SumOfSquares:
@@ -73,35 +79,39 @@ class SumOfSquares:
         self._arriving[level] = 1 + 2 * count
 
 
-def _encoded(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[_Document]:
+def _encoded(
+    batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, numbers: Iterator[int]
+) -> Iterator[_Document]:
     for batch in batches:
         for rows in byte_ranges(batch["text"], BATCH_BYTES):
             ids, bounds = encoder.encode(batch["text"][rows])
             ends = bounds[1:] + np.arange(1, len(bounds))
-            documents = np.split(np.insert(ids, bounds[1:], end_id), ends[:-1])
-            yield from zip(batch["doc_id"][rows].to_pylist(), documents, strict=True)
+            ended = np.split(np.insert(ids, bounds[1:], end_id), ends[:-1])
+            for doc_id, own_ids in zip(batch["doc_id"][rows].to_pylist(), ended, strict=True):
+                yield _Document(next(numbers), doc_id, own_ids)
 
 
 def _pieces(documents: Iterable[_Document], packer: SumOfSquares, min_gap: int) -> Iterator[tuple]:
     """Place the documents in order, lagging behind by enough tokens to fill the gaps at the end."""
 
-    def place(doc_id: int | None, ids: np.ndarray, closing: bool) -> Iterator[tuple]:
-        start = 0
+    def place(document: _Document, closing: bool) -> Iterator[tuple]:
+        (number, doc_id, ids), start = document, 0
         while start < len(ids):
             gap = packer.widest_gap if closing else 0
             piece = ids[start : start + (gap if gap >= min_gap else packer.capacity)]
-            yield doc_id, start, len(piece), len(ids), *packer.place(len(piece)), piece.tobytes()
+            window, offset = packer.place(len(piece))
+            yield doc_id, start, len(piece), len(ids), window, offset, number, piece.tobytes()
             start += len(piece)
 
     held, held_tokens = deque(), 0
     for document in documents:
         held.append(document)
-        held_tokens += len(document[1])
-        while held and held_tokens - len(held[0][1]) >= min(packer.unused, _MOST_HELD_TOKENS):
-            held_tokens -= len(held[0][1])
-            yield from place(*held.popleft(), closing=False)
+        held_tokens += len(document.ids)
+        while held and held_tokens - len(held[0].ids) >= min(packer.unused, _MOST_HELD_TOKENS):
+            held_tokens -= len(held[0].ids)
+            yield from place(held.popleft(), closing=False)
     for document in held:
-        yield from place(*document, closing=True)
+        yield from place(document, closing=True)
 
 
 def pack_documents(
@@ -121,9 +131,10 @@ def pack_documents(
     ``doc_tokens``, ``sequence_id``, ``offset`` within the sequence, gapless from 0, and its ``ids``
     as little-endian unsigned 32-bit integers.
 
-    Every row is packed, also if it is repeated or lacks an id; no rows give no pieces. Sequence ids
-    are unique but not consecutive. A task that runs again packs the same way, since it sorts its
-    rows first; other input partitions give another, equally valid packing.
+    Every row is packed, also if it is repeated or lacks an id, and ``doc_number`` tells such rows
+    apart; no rows give no pieces. That number and ``sequence_id`` are unique but not consecutive. A
+    task that runs again packs the same way, since it sorts its rows first; other input partitions
+    give another, equally valid packing.
     """
     if min(capacity, min_gap) < 1:
         raise ValueError("sequences and gaps must hold at least one token")
@@ -132,8 +143,9 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        packer = SumOfSquares(capacity, first["task"][0].as_py() << _WINDOW_BITS)
-        documents = _encoded(chain([first], batches), encoder_for(shared.value), end_id)
+        origin, encoder = first["task"][0].as_py() << _BITS_PER_TASK, encoder_for(shared.value)
+        documents = _encoded(chain([first], batches), encoder, end_id, count(origin))
+        packer = SumOfSquares(capacity, origin)
         for pieces in batched(_pieces(documents, packer, min_gap), _PIECES_PER_BATCH):
             yield pa.record_batch(list(zip(*pieces, strict=True)), schema=_PIECE_SCHEMA)
 

@@ -44,7 +44,7 @@ def test_every_placement_minimises_the_sum_of_squares():
 
 
 def test_the_job_covers_every_id_once_with_little_padding(spark, tables):
-    doc_ids, texts = zip(*tuples(read_table(spark, str(tables), "documents").select("doc_id", "text")))
+    doc_ids, texts, *_ = zip(*tuples(read_table(spark, str(tables), "documents")))
     ids = {n: [*each, 0] for n, each in zip(doc_ids, ids_by_library(VOCABULARY, list(texts)))}
     packed = packed_documents(spark, str(tables))
     pieces, covered = packed.collect(), Counter()
@@ -81,14 +81,13 @@ def test_odd_rows_come_back_from_the_assembled_sequences(odd_docs):
         padding = 0 if row.length.bit_count() == 1 else 100 - row.length
         assert sequences[row.sequence_id][row.length :] == [70_000] * padding
 
-    found = [
-        (piece.doc_id, piece.start + at, sequences[piece.sequence_id][piece.offset + at])
-        for piece in pieces
-        for at in range(piece.length)
-    ]
+    rebuilt = defaultdict(tuple)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        own = sequences[piece.sequence_id][piece.offset :][: piece.length]
+        rebuilt[piece.doc_id, piece.doc_number] += tuple(own)
     whole = ids_by_library(VOCABULARY, [row[1] or "" for row in ODD_ROWS])
-    expected = [(row[0], *it) for row, ids in zip(ODD_ROWS, whole) for it in enumerate([*ids, 50256])]
-    assert Counter(found) == Counter(expected)
+    expected = Counter((row[0], (*ids, 50256)) for row, ids in zip(ODD_ROWS, whole))
+    assert Counter((doc_id, ids) for (doc_id, _), ids in rebuilt.items()) == expected
 
 
 def test_no_documents_give_no_pieces(no_docs):
