@@ -22,7 +22,7 @@ from salestrata.functions.evaluation import computed_once
 from salestrata.llm.columns import document_key, matches, shingles
 from salestrata.llm.license_notices import COMMON_NOTICES, Notice
 from salestrata.operators.skew import lookup
-from salestrata.storage.workspace import measure
+from salestrata.storage.workspace import materialize, measure
 
 SHINGLE_WORDS = 3
 HASHES = 64
@@ -163,26 +163,47 @@ def _best_matches(windows: DataFrame, catalog: DataFrame, min_containment: float
     return verified.groupBy("key", "license").agg(F.min_by(match, rank).alias("match"))
 
 
-def scan_licenses(
+def _keyed_matches(
+    docs: DataFrame, notices: Sequence[Notice], min_containment: float, max_miss: float
+) -> DataFrame:
+    catalog = _catalog(docs.sparkSession, notices, min_containment, max_miss)
+    return _best_matches(_agreeing_windows(docs, catalog), catalog, min_containment)
+
+
+def find_notices(
     docs: DataFrame,
     notices: Sequence[Notice] = COMMON_NOTICES,
     *,
     min_containment: float = 0.8,
     max_miss: float = 1e-3,
 ) -> DataFrame:
-    """For every row: ``doc_id``, the sorted ``licenses`` found in its whole text, and ``matches``.
+    """A row for each license found in a whole text, from a single scan.
 
     Words are runs of letters and digits, compared without case. A window matches if it holds
     ``min_containment`` of a notice's three-word shingles. If these lie within one and a half times
     the notice's length, they go unnoticed with a chance of at most ``max_miss``.
 
-    ``matches`` has the best window for each license: its ``containment``, ``first_word`` (from 0)
-    and ``passage``. Both lists are empty for a text without a notice, also a null one. Repeated
-    rows and rows without an id are reported like any other, and no rows give no rows.
+    A row has ``doc_id``, ``license``, and the best window's ``containment``, ``first_word`` (from
+    0) and ``passage``. Null texts hold nothing, and rows with the same id and text count once.
     """
-    catalog = _catalog(docs.sparkSession, notices, min_containment, max_miss)
-    best = _best_matches(_agreeing_windows(docs, catalog), catalog, min_containment)
+    return _keyed_matches(docs, notices, min_containment, max_miss).select("key.doc_id", "match.*")
+
+
+def scan_licenses(
+    docs: DataFrame,
+    notices: Sequence[Notice] = COMMON_NOTICES,
+    *,
+    min_containment: float = 0.8,
+    max_miss: float = 1e-3,
+) -> DataFrame:
+    """For every row: ``doc_id``, its sorted ``licenses``, and its ``matches`` by ``find_notices``.
+
+    Both lists are empty for a text without a notice, also a null or empty one. Repeated rows and
+    rows without an id are reported like any other, and no rows give no rows.
+    """
+    best = _keyed_matches(docs, notices, min_containment, max_miss)
     found = best.groupBy("key").agg(F.sort_array(F.collect_list("match")).alias("matches"))
-    rows = lookup(docs.select(document_key("text").alias("key")), measure(found), ["key"])
+    keys = materialize(docs.select(document_key("text").alias("key")))
+    rows = lookup(keys, measure(found), ["key"])
     listed = rows.withColumn("matches", F.coalesce("matches", F.array()))
     return listed.select("key.doc_id", F.col("matches.license").alias("licenses"), "matches")

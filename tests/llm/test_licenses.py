@@ -7,7 +7,7 @@ import pytest
 
 from salestrata.llm.jobs import document_licenses, read_table
 from salestrata.llm.license_notices import COMMON_NOTICES, Notice
-from salestrata.llm.licenses import choose_bands, scan_licenses
+from salestrata.llm.licenses import choose_bands, find_notices, scan_licenses
 from tests.helpers import plan_of, tuples
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
@@ -37,11 +37,12 @@ def test_the_job_equals_a_check_of_every_notice(spark, tables):
 
 def test_each_notice_is_found_wherever_it_lies_and_taken_for_no_other(spark):
     cases = [(notice, before) for notice in COMMON_NOTICES for before in range(13)]
-    texts = [f"{prose(n, at)} {it.text.upper()}\n{prose(n, n % 3)}" for n, (it, at) in enumerate(cases)]
-    for row in scan_licenses(documents(spark, list(enumerate(texts)))).collect():
-        [match] = row.matches
-        assert (match.license, match.containment) == (cases[row.doc_id][0].license, 1.0)
-        assert " ".join(plain_words(texts[row.doc_id])[match.first_word :]).startswith(match.passage)
+    texts = [f"{prose(at, at)} {notice.text.upper()}\n{prose(at, at % 3)}" for notice, at in cases]
+    found = find_notices(documents(spark, list(enumerate(texts))))
+    assert not re.search("Python|Arrow", plan_of(found))
+    for match, (notice, _), text in zip(sorted(found.collect()), cases, texts, strict=True):
+        assert (match.license, match.containment) == (notice.license, 1.0)
+        assert " ".join(plain_words(text)[match.first_word :]).startswith(match.passage)
 
 
 def test_edited_notices_match_exactly_down_to_the_threshold(spark):
@@ -70,7 +71,7 @@ def test_bands_are_as_selective_as_the_allowed_misses_let_them_be():
 
 def test_odd_rows(spark, no_docs):
     at_the_end = f"{prose(1, 70_000)} All rights reserved. Released under the MIT License"
-    scattered = f"GNU General Public {prose(2, 99)} General Public License, version 9 License version 3"
+    scattered = f"GNU General Public License {prose(2, 99)} Public License, version 3"
     rows = [(20, at_the_end), (None, "all rights reserved " * 3000), *[(21, "CC BY 4.0")] * 2]
     found = tuples(scan_licenses(documents(spark, [*ODD_ROWS, (22, scattered), *rows])))
     assert len(found) == len(ODD_ROWS) + 5
