@@ -39,7 +39,7 @@ _RESULT_TYPE = (
 
 
 class _Tokens(NamedTuple):
-    """The tokens of several texts in a row: whose they are, where they lie in it, their features."""
+    """The tokens of several texts in a row, each with its text, its place and its features."""
 
     text: np.ndarray
     start: np.ndarray
@@ -109,7 +109,8 @@ def _spans(tokens: _Tokens, chance: np.ndarray, text_count: int) -> pa.ListArray
     end, peak = (np.maximum.reduceat(values[likely], opening) for values in (tokens.end, chance))
     first = likely[opening]
     spans = pa.StructArray.from_arrays([tokens.start[first], end, peak], ["start", "end", "chance"])
-    return pa.ListArray.from_arrays(np.searchsorted(tokens.text[first], range(text_count + 1)), spans)
+    offsets = np.searchsorted(tokens.text[first], range(text_count + 1))
+    return pa.ListArray.from_arrays(offsets, spans)
 
 
 def _score_terms(toxic_tokens: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
@@ -149,8 +150,10 @@ def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
     judged = sample.select("doc_id", "label", "weight", toxicity_of("text", model).alias("it"))
     rows = judged.select("doc_id", "label", "weight", "it.toxic_tokens", "it.n_tokens").collect()
     _, label, weight, toxic_tokens, n_tokens = np.array(sorted(rows), float).reshape(-1, 5).T
+    if label.all() or not label.any():
+        return model
     terms, prior = _score_terms(toxic_tokens, n_tokens), np.array(model.score_weights)
-    weight, fitted = weight * len(weight) / max(weight.sum(), 1), prior
+    weight, fitted = weight / weight.mean(), prior
     for _ in range(_NEWTON_STEPS):
         score = _logistic(terms @ fitted)
         slope = terms.T @ (weight * ((label != 0) - score)) - (fitted - prior)
@@ -177,8 +180,8 @@ def toxicity_of(text: Column | str, model: ToxicityModel) -> Column:
 
     A span is a run of tokens that are more likely toxic than not, with ``start`` and ``end`` in
     code points and the highest ``chance`` in it. ``toxic_tokens`` is the expected number of toxic
-    ones among ``n_tokens``. A text that is null or has no letter scores 0. Each row is scored alone,
-    so repeated rows get equal results.
+    ones among ``n_tokens``. A text that is null or has no letter scores 0. Each row is scored
+    alone, so repeated rows get equal results.
     """
     shared = share(model)
 

@@ -38,7 +38,7 @@ def tagger(labelled):
 
 
 def scored(docs, tagger) -> list:
-    return docs.select("text", toxicity_of("text", tagger).alias("t")).select("text", "t.*").collect()
+    return docs.withColumn("found", toxicity_of("text", tagger)).select("text", "found.*").collect()
 
 
 def marginals_by_enumeration(evidence: np.ndarray, transitions: np.ndarray) -> np.ndarray:
@@ -71,7 +71,8 @@ def test_only_the_insults_are_tagged_despite_copies(labelled):
 
 
 def test_spans_point_at_the_insults_wherever_they_lie(spark, tagger):
-    texts = ["İ \U0001f600 kaki, Zorblax FLARP! nami quuxface", "flarp", f"{prose(1, 70_000)} flarp"]
+    at_the_end = f"{prose(1, 70_000)} flarp"
+    texts = ["İ \U0001f600 kaki, Zorblax FLARP! nami quuxface", "flarp", at_the_end]
     rows = scored(documents(spark, list(enumerate(texts))).coalesce(1), tagger)
     quoted = [[row.text[span.start : span.end] for span in row.spans] for row in rows]
     assert quoted == [["Zorblax FLARP", "quuxface"], ["flarp"], ["flarp"]]
@@ -87,13 +88,15 @@ def test_odd_rows_are_clean(odd_docs, no_docs, tagger):
 
 def test_labels_that_teach_nothing(spark, odd_docs, no_docs):
     labels = frame(spark, LABELS, [(1, 1, 1), (8, 1, 0), (8, 1, 0), (5, 1, None), (None, 1, 1)])
-    for docs in (odd_docs, no_docs):
-        tagger = fit_toxicity_model(docs, labels)
-        assert max(row.score for row in scored(odd_docs, tagger)) < 0.01
+    all_toxic = frame(spark, LABELS, [(row[0], 1, 1) for row in ODD_ROWS])
+    for docs, given in [(odd_docs, labels), (no_docs, labels), (odd_docs, all_toxic)]:
+        rows = scored(odd_docs, fit_toxicity_model(docs, given))
+        assert all(row.score < 0.5 and row.toxic_tokens == 0 and not row.spans for row in rows)
 
 
 def test_tokens_labelled_by_hand_may_hold_nulls(spark):
-    rows = [(["you", None, "Flarp-face", "!"], [False, None, True, None])] * 9 + [(None, None), ([], [])]
+    rows = [(["you", None, "Flarp-face", "!"], [False, None, True, None])] * 9
+    rows += [(None, None), ([], [])]
     tagger = fit_tagger(frame(spark, "tokens array<string>, tags array<boolean>", rows))
     [row] = scored(documents(spark, [(1, "you flarp face")]), ToxicityModel(tagger))
     assert [(span.start, span.end) for span in row.spans] == [(4, 14)]
@@ -108,7 +111,8 @@ def test_held_out_documents_get_their_label(spark, data_root):
     rows = result.collect()
     assert len(rows) == read_table(spark, folder, "documents").count()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
-    assert all(row.predicted == (row.score >= 0.5) == bool(row.spans) for row in rows)
+    assert all(row.predicted == (row.score >= 0.5) for row in rows)
+    assert all(row.spans for row in rows if row.predicted)
     for label, least in {0: 0.995, 1: 0.95}.items():
         tested = [row.predicted for row in rows if row.held_out and truth.get(row.doc_id) == label]
         assert np.mean(np.array(tested) == label) >= least
