@@ -40,7 +40,7 @@ class ChatTemplate:
 
 
 class _Transcript:
-    """The text of one part. A message is closed only by the next, since a merge may go on with it."""
+    """The text of one part. Only the next message closes the last, which a merge may continue."""
 
     def __init__(self, template: ChatTemplate, continues: bool):
         self._template, self._is_open, self._length = template, continues, 0

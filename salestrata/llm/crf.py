@@ -104,7 +104,8 @@ def fit_crf(
         pairs[0][:, begins] += pairs[1][:, begins]
         pairs[1][:, begins] = 0
         chance = pairs[:, 1].sum(axis=0)
-        advance(weights, weight_pace, per_feature(tags - chance), per_feature(chance * (1 - chance)))
+        slope, bend = per_feature(tags - chance), per_feature(chance * (1 - chance))
+        advance(weights, weight_pace, slope, bend)
         weights[-1] = 0
         spread = 2 * (pairs * (1 - pairs)).sum(axis=2)
         advance(transitions, transition_pace, seen_pairs - pairs.sum(axis=2), spread)

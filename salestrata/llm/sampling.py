@@ -23,7 +23,8 @@ def balanced_sample(rows: DataFrame, size: int) -> DataFrame:
     if not counts:
         return labelled.withColumn("weight", F.lit(1.0))
     quota = size // len(counts)
-    count = F.create_map(*(F.lit(value) for pair in sorted(counts) for value in pair))[F.col("label")]
+    by_label = F.create_map(*(F.lit(value) for pair in sorted(counts) for value in pair))
+    count = by_label[F.col("label")]
     draw = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
     thinned = labelled.where(draw * count < quota + 5 * math.sqrt(quota) + 10)
     place = F.row_number().over(Window.partitionBy("label").orderBy(draw))

@@ -91,10 +91,11 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row, unchanged, of each of the ``near_duplicate_groups``: that of the least id."""
+    """One row, unchanged, of each of the ``near_duplicate_groups``: that with the least id."""
     groups = _with_leaders(docs, shingle_words, max_distance)
     leaders = groups.where(F.col("key") == F.col("leader")).select("key").distinct()
     keyed = docs.select(document_key("text").alias("key"), F.struct("*").alias("row"))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy(F.hash(F.col("row").cast("string"))))
+    repeats = Window.partitionBy("key").orderBy(F.hash(F.col("row").cast("string")))
+    copy = F.row_number().over(repeats)
     kept = keyed.join(leaders, "key", "left_semi").withColumn("copy", copy)
     return kept.where(F.col("copy") == 1).select("row.*")

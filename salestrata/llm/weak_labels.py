@@ -53,7 +53,9 @@ def _toxic_words(sample: DataFrame, min_purity: float, max_words: int) -> list[s
     return [row.word for row in best.collect()]
 
 
-def label_tokens(texts: DataFrame, *, min_purity: float = 0.75, max_words: int = 20_000) -> DataFrame:
+def label_tokens(
+    texts: DataFrame, *, min_purity: float = 0.75, max_words: int = 20_000
+) -> DataFrame:
     """``tokens`` and boolean ``tags`` for each row of a bounded sample from ``labelled_texts``.
 
     Up to ``max_words`` words are tagged, each toxic in at least ``min_purity`` of the documents

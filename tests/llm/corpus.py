@@ -33,7 +33,8 @@ def words_of(text: str | None) -> list[str]:
 def prose(seed: int, words: int, language: str = "ka") -> str:
     chance = random.Random(seed)
     syllables = SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 # Nulls in every column, empty and very long texts, repeated rows and repeated ids.

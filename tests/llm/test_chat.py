@@ -25,7 +25,7 @@ def turns(spark, rows):
 
 
 def cheapest_by_search(roles: str) -> int:
-    """From every relabelling of the turns, try merges and insertions, cheapest first, until legal."""
+    """From every relabelling, try merges and insertions, cheapest first, until one is legal."""
     queue = sorted(
         (4 * sum(old not in ("?", new) for old, new in zip(roles, labels)), "".join(labels))
         for labels in product("sua", repeat=len(roles))
@@ -56,7 +56,11 @@ def said_in(text: str) -> list[str]:
 
 def test_every_short_conversation_gets_its_cheapest_repair(spark):
     chats = ["".join(roles) for size in range(1, 5) for roles in product(ROLES, repeat=size)]
-    rows = [(n, at, ROLES[r], f"t{at}") for n, chat in enumerate(chats) for at, r in enumerate(chat)]
+    rows = [
+        (conv_id, at, ROLES[role], f"t{at}")
+        for conv_id, chat in enumerate(chats)
+        for at, role in enumerate(chat)
+    ]
     repaired = format_chats(turns(spark, rows)).collect()
     assert len(repaired) == len(chats)
     for row in repaired:
@@ -92,7 +96,8 @@ def test_long_conversations_are_repaired_in_parts_at_the_cost_of_the_whole(spark
 def test_odd_rows(spark):
     long_text = "é" * 1_000_000
     rows = [
-        *[(1, 0, " User", "hi"), (1, 0, " User", "hi"), (1, None, "bot", "last"), (1, 5, "user", None)],
+        *[(1, 0, " User", "hi")] * 2,
+        *[(1, None, "bot", "last"), (1, 5, "user", None)],
         *[(None, 1, None, "b"), (None, 1, None, "a"), (2, -7, "assistant", long_text)],
     ]
     found = format_chats(turns(spark, rows), template=BRIEF)

@@ -25,7 +25,7 @@ def model(spark) -> LanguageModel:
 
 
 def predictions(docs, model) -> list[tuple]:
-    return tuples(docs.select("doc_id", language_of("text", model).alias("p")).select("doc_id", "p.*"))
+    return tuples(docs.withColumn("found", language_of("text", model)).select("doc_id", "found.*"))
 
 
 @pytest.mark.parametrize(("count", "least_distance"), [(2, 1), (4, 4), (5, 8), (12, 12), (200, 20)])

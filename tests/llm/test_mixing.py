@@ -54,14 +54,16 @@ def test_a_shard_of_a_huge_mix_is_drawn_on_its_own():
 
 def test_the_job_equals_its_statement_and_meets_its_targets(spark, tables):
     usage = source_mix(spark, str(tables))
-    assert_same_rows(usage.select(TARGETS), stated(MIX_TARGETS, documents=tables / "documents.parquet"))
+    expected = stated(MIX_TARGETS, documents=tables / "documents.parquet")
+    assert_same_rows(usage.select(TARGETS), expected)
     assert_meets_targets(usage)
 
 
 @pytest.mark.usefixtures("no_automatic_broadcast")
 def test_pieces_usage_and_documents_tell_of_the_same_words(spark):
+    sources = ["hot", "hot", "cold", None]
     rows = [
-        (n, "\n ".join(f"{n}:{at}" for at in range(n % 47)), None, ["hot", "hot", "cold", None][n % 4])
+        (n, "\n ".join(f"{n}:{at}" for at in range(n % 47)), None, sources[n % 4])
         for n in range(300)
     ]
     weights, options = {"hot": 1, "cold": 2, None: 1}, {"block_words": 8, "shard_blocks": 50}

@@ -60,7 +60,10 @@ def test_a_tokenizer_that_looks_across_spaces_gets_whole_texts(tmp_path):
 def test_the_job_counts_every_document_without_a_shuffle(spark, tables):
     docs = tuples(read_table(spark, str(tables), "documents").select("doc_id", "text"))
     counts = map(len, ids_by_library("word_bpe_49k.json", [text for _, text in docs]))
-    expected = [(n, len(text.encode()), count, count > 2048) for (n, text), count in zip(docs, counts)]
+    expected = [
+        (doc_id, len(text.encode()), count, count > 2048)
+        for (doc_id, text), count in zip(docs, counts)
+    ]
     counted = document_token_counts(spark, str(tables))
     assert_same_rows(counted, expected)
     assert "Exchange" not in plan_of(counted) and plan_of(counted).count("count_tokens(") == 1
