@@ -34,7 +34,7 @@ def type_rank(value: Column, integer: Column) -> Column:
 
 
 def fitting_type(rank: Column | str) -> Column:
-    """An aggregate of ranks: the name of the first type that fits all; 'string' if there are none."""
+    """An aggregate of ranks: the first type that fits all values; 'string' if there are none."""
     least, greatest = F.min(rank), F.max(rank)
     fits_all = (greatest <= _TYPES.index("double")) | (greatest == least)
     return F.when(fits_all, F.get(F.lit(list(_TYPES)), greatest)).otherwise("string")

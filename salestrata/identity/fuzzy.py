@@ -11,7 +11,7 @@ from salestrata.storage.workspace import materialize, measure
 
 
 def _links(uses: DataFrame) -> DataFrame:
-    """Link accounts to the least account with the same name, and those to the ones of like names."""
+    """Link accounts to the least one with the same name, and that to those of like names."""
     uses = uses.withColumn("name", form_of(F.col("words")))
     first_use = F.min(F.struct(F.col("customer_id").alias("account"), "postal_code", "words"))
     names = measure(uses.groupBy("name").agg(first_use.alias("first")).select("name", "first.*"))

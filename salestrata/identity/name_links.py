@@ -106,7 +106,8 @@ def _stars(near: DataFrame) -> DataFrame:
     degrees = both_ways.groupBy("name").agg(F.struct(F.count("*"), "name").alias("rank"))
     ranked = at_both_ends(near, measure(degrees), "rank")
     bids = ranked.select(F.explode(F.array("a", "b")).alias("name"), "a_rank", "b_rank")
-    centres = bids.groupBy("name").agg(F.max(F.greatest("a_rank", "b_rank"))["name"].alias("centre"))
+    best_connected = F.max(F.greatest("a_rank", "b_rank"))["name"]
+    centres = bids.groupBy("name").agg(best_connected.alias("centre"))
     centred = materialize(at_both_ends(near, measure(centres), "centre"))
     astray = centred.where(F.col("a_centre") != F.col("b_centre"))
     chained = astray.select(F.explode(F.array("a_centre", "b_centre")).alias("centre")).distinct()
@@ -127,7 +128,7 @@ def _sole_expansions(shortened: DataFrame, stars: DataFrame) -> DataFrame:
 
 
 def link_names(names: Measured) -> DataFrame:
-    """From rows of ``name``, ``postal_code`` and ``words``: links ``a``, ``b`` with their ``rule``."""
+    """From rows of ``name``, ``postal_code`` and ``words``: links ``a``, ``b`` with a ``rule``."""
     candidates, is_shortened = materialize(_candidates(names.rows)), F.col("rule") == _SHORTENED
     stars = _stars(materialize(_near_spellings(candidates.where(~is_shortened), names)))
     expansions = _sole_expansions(candidates.where(is_shortened), stars)

@@ -53,9 +53,10 @@ def landing_json_to_bronze(
 def inferred_load_to_silver(
     spark: SparkSession, data_dir: str, *, run_at: datetime = RUN_AT
 ) -> DataFrame:
-    """Load all exports to silver with names and types from the files; profile each file's columns."""
+    """Load all exports to silver with names and types from the files; profile every column."""
     folder = restore_by_day(Inputs(spark, data_dir).export_archive())
-    bronze, silver = new_table(spark, "inferred_bronze"), new_table(spark, "inferred_silver", BY_DAY)
+    bronze = new_table(spark, "inferred_bronze")
+    silver = new_table(spark, "inferred_silver", BY_DAY)
     load_bronze(Landing(folder, "*/*.csv", infer_schema=True, full_paths=True), bronze, run_at)
     refresh_silver(bronze.read(), silver, run_at, as_text=())
     profile = typed_fill(silver.read().drop("source_file", *AUDIT_COLUMNS, *BY_DAY), "source_path")

@@ -48,7 +48,9 @@ def daily_runs_in_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     extracts, exports = Inputs(spark, data_dir).extracts(), ExportFolder(spark)
     root = fresh_folder(spark, "daily_runs")
-    settings = Settings.under(root, exports.landing, BY_MONTH, max_export_shrink=1, versioning=ORDERS)
+    settings = Settings.under(
+        root, exports.landing, BY_MONTH, max_export_shrink=1.0, versioning=ORDERS
+    )
     for day in extract_days(extracts):
         exports.deliver(extracts.where(F.col("extract_date") == day))
         run_daily(spark, settings, run_instant(day))
@@ -60,8 +62,8 @@ def daily_run_shrink_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns, per morning and layer, the outcome, the records offered, and what the table then holds.
     """
-    archive, exports = Inputs(spark, data_dir).export_archive(), ExportFolder(spark, multi_line=False)
-    root = fresh_folder(spark, "guarded_runs")
+    archive = Inputs(spark, data_dir).export_archive()
+    exports, root = ExportFolder(spark, multi_line=False), fresh_folder(spark, "guarded_runs")
     settings = Settings.under(root, exports.landing, BY_MONTH, versioning=ORDERS)
 
     def report(day: date | None, outcome: str, records: int) -> DataFrame:

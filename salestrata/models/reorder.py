@@ -55,7 +55,7 @@ def _examples(customers: DataFrame, snapshot: str) -> DataFrame:
 
 
 def _prior_examples(training: DataFrame) -> DataFrame:
-    """A daily buyer who returns and a yearly one who doesn't, so that both outcomes always occur."""
+    """A daily buyer who returns and a yearly one who doesn't, so that both outcomes occur."""
     daily = F.struct(F.lit([0.0] * 4), F.lit(True))
     yearly = F.struct(F.lit([-math.log(_YEAR_DAYS)] * 3 + [1.0]), F.lit(False))
     return training.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(daily, yearly)))

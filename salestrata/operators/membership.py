@@ -1,7 +1,7 @@
 """Telling the few rows of a large table that have certain keys from the many that don't.
 
-Keys that are too many to broadcast are reduced to a Bloom filter of bounded size. Only the rows that
-it lets through are shuffled for an exact answer; all others stay where they are.
+Keys that are too many to broadcast are reduced to a Bloom filter of bounded size. Only the rows
+that it lets through are shuffled for an exact answer; all others stay where they are.
 """
 
 import math
@@ -24,8 +24,8 @@ _BIT_NUMBER_WIDTH = 6
 def _screened(rows: DataFrame, keys: Measured, key: str) -> DataFrame:
     """Add ``_maybe``: true for all rows with one of the keys, and for under 1% of the others.
 
-    Each key sets a few bits of one word. Beyond eight million keys the words fill up, and the filter
-    gradually lets more rows through.
+    Each key sets a few bits of one word. Beyond eight million keys the words fill up, and the
+    filter gradually lets more rows through.
     """
     words = min(max(math.ceil(keys.row_count / _KEYS_PER_WORD), 1), MAX_FILTER_WORDS)
     hashed = key_hash([key], rows, keys.rows)

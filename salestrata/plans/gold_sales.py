@@ -44,6 +44,9 @@ def _set_aside(
     rejects = table.companion(REJECTS, ["side"])
     if rejects.is_up_to_date:
         return
+    if rejects.current and not rejects.current.partition_by:
+        # Rejects that were stored without folders get them once.
+        rejects.publish(rejects.read())
     flag, start, end = (F.col(name).isNull() for name in VALIDITY)
     failure = F.raise_error(f"{table.location} has a row with a null in {', '.join(VALIDITY)}")
     side = F.when(flag | start | end, failure).otherwise("target").alias("side")
@@ -97,7 +100,8 @@ def _differing(
         .agg(F.min(state).alias("_least"), F.max(state).alias("_most"), stored_folders(table))
     )
     incoming = orders.rows.join(source.withColumn("_state", state), "order_id", "left")
-    agrees = F.col("_state").eqNullSafe(F.col("_least")) & F.col("_state").eqNullSafe(F.col("_most"))
+    new, least, most = map(F.col, ("_state", "_least", "_most"))
+    agrees = new.eqNullSafe(least) & new.eqNullSafe(most)
     return incoming.join(held, "order_id", "left").where(~agrees)
 
 
@@ -129,8 +133,9 @@ def merge_orders(
     changed = orders.subset(changes.select("order_id"))
     concerned, others = split_by_keys(stored.where("is_current"), changed, "order_id")
     merged = merge_current(incoming, materialize(concerned), run_at, versioning, on_missing)
-    carried = _for_storage(others.unionByName(closed_versions(stored, versioning)), table, run_at)
-    return table.replace_partitions(_for_storage(merged, table, run_at), partitions, carried=carried)
+    untouched = others.unionByName(closed_versions(stored, versioning))
+    rows, carried = (_for_storage(part, table, run_at) for part in (merged, untouched))
+    return table.replace_partitions(rows, partitions, carried=carried)
 
 
 def upsert_gold_sales(
@@ -157,8 +162,8 @@ def follow_silver_edits(
     edits = with_key(updates, "row_id")
     named = edits.select("order_id")
     if earlier := silver.edition_before(silver.label):
-        lines, rows = silver.read(earlier).select("row_id", "order_id"), changed_keys(edits, "row_id")
-        replaced, _ = split_by_keys(lines, rows, "row_id")
+        lines = silver.read(earlier).select("row_id", "order_id")
+        replaced, _ = split_by_keys(lines, changed_keys(edits, "row_id"), "row_id")
         named = named.union(replaced.select("order_id"))
     orders = changed_keys(named, "order_id")
     source = orders_from_lines(narrow_to_keys(silver.read(), orders, "order_id"))

@@ -24,7 +24,7 @@ def run_instant(day: date, run_hour: int = RUN_HOUR) -> datetime:
 
 
 def restore_by_day(exports: DataFrame) -> str:
-    """A new landing folder with the archived files, in a subfolder named for each ``export_date``."""
+    """A new landing folder with the archived files, in a subfolder for each ``export_date``."""
     spark, folder = exports.sparkSession, fresh_folder(exports.sparkSession, "landing")
     restore_files(exports, folder, subfolders=["export_date"])
     for written in files.glob(spark, f"{folder}/export_date=*"):

@@ -77,7 +77,8 @@ class Edition:
         gone, writes = set(leaves), {}
         for name, write in self.writes.items():
             if left := [leaf for leaf in write.leaves if leaf not in gone]:
-                writes[name] = write._replace(leaves=left, whole=write.whole and left == write.leaves)
+                whole = write.whole and left == write.leaves
+                writes[name] = write._replace(leaves=left, whole=whole)
         return replace(self, writes=writes)
 
     def crowded_leaves(self, level: int, count: int) -> list[str]:

@@ -198,9 +198,8 @@ class Table:
 
     def confirm(self) -> Edition:
         """Record that this writer is done and found nothing to change."""
-        edition, number = self._published(), self.latest_number + 1
-        label = self.label or edition.label
-        return self._commit(replace(edition, number=number, label=label, counts={"rows_written": 0}))
+        same = replace(self._published(), number=self.latest_number + 1, counts={"rows_written": 0})
+        return self._commit(replace(same, label=self.label or same.label))
 
     def compact(self, file_bytes: int = FILE_BYTES) -> Edition:
         """Store the same rows in the same folders, in a file for every ``file_bytes`` they hold."""
@@ -234,8 +233,9 @@ class Table:
         for path in self.paths(earlier.folders):
             if not files.exists(self.spark, path):
                 raise FileNotFoundError(f"{path} has been removed")
+        depth = len(earlier.partition_by)
         for name, write in earlier.writes.items():
-            if write.whole and self._leaves_on_disk(name, len(earlier.partition_by)) != write.leaves:
+            if write.whole and self._leaves_on_disk(name, depth) != write.leaves:
                 raise FileNotFoundError(f"parts of {self._data}/{name} have been removed")
         return self._commit(replace(earlier, number=self.latest_number + 1))
 
@@ -326,7 +326,7 @@ class Table:
         return ["/".join(path.split("/")[-depth - 1 :]) for path in paths]
 
     def _listed(self, folders: list[str], depth: int) -> dict[str, Write]:
-        """The writes of a record in the older form, which names whole writes but not their leaves."""
+        """The writes of a record in the older form, which lacks the leaves of whole writes."""
         writes = {}
         for folder in folders:
             name = folder.partition("/")[0]
@@ -335,7 +335,11 @@ class Table:
         return writes
 
     def _write(
-        self, rows: DataFrame, carried: DataFrame | None, replaced: list[str], tallies: Sequence[str]
+        self,
+        rows: DataFrame,
+        carried: DataFrame | None,
+        replaced: list[str],
+        tallies: Sequence[str],
     ) -> Edition:
         by, passes = self.partition_by, 0
         if carried is not None and self.current and self.current.partition_by == by:
@@ -362,7 +366,8 @@ class Table:
         label = self.label or (self.current.label if self.current else None)
         leaves = self._leaves_on_disk(name, len(partition_by)) if counts["rows_written"] else []
         writes = {name: Write(leaves, **history)} if leaves else {}
-        return Edition(self.latest_number + 1, label, partition_by, schema.jsonValue(), counts, writes)
+        number = self.latest_number + 1
+        return Edition(number, label, partition_by, schema.jsonValue(), counts, writes)
 
     def _join_small_writes(self, edition: Edition) -> Edition:
         by, level = edition.partition_by, 0

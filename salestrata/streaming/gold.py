@@ -28,7 +28,7 @@ class LateExportError(RuntimeError):
 
 
 def _merge_delivery(
-    lines: DataFrame, day: date, location: str, partition_by: tuple[str, ...], versioning: Versioning
+    lines: DataFrame, day: date, location: str, folders: tuple[str, ...], versioning: Versioning
 ) -> None:
     """Merge all that is known of the day's export, starting from the history before that day.
 
@@ -41,7 +41,7 @@ def _merge_delivery(
     if not unseen.row_count:
         return
     deliveries = f"{run_label(run_at)} delivery"
-    table = Table(spark, location, partition_by, label=f"{deliveries} {exports.latest_number:010d}")
+    table = Table(spark, location, folders, label=f"{deliveries} {exports.latest_number:010d}")
     if table.is_up_to_date and table.current.label != table.label:
         raise LateExportError(f"{unseen.row_count} rows of {day} came after {table.current.label}")
     if not table.is_up_to_date:

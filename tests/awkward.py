@@ -222,7 +222,7 @@ class Maker:
         return rows
 
     def exports(self) -> list[dict]:
-        """A first export, then one at the limit of shrinking, none, one below it, and a large one."""
+        """An export, one that shrinks to the limit, none, one below the limit, and a large one."""
         header, rows = [*LANDING_HEADERS, *EXTRA_FIELDS, "Sub-Category", "No. of `Bins`"], []
         misquoted = ['1,Oq,,,,,"Never, closed,Home', '2,Oq,,,,,In"side,Ho"me']
         for day, count in enumerate([50, 40, 0, 39, self.size // 8], 24):

@@ -65,7 +65,8 @@ def test_slips_around_one_name_match_but_a_run_of_look_alikes_does_not(spark):
 def test_variants_planted_among_realistic_names_are_told_from_look_alikes(spark, data_root):
     chance, forms = random.Random(5), Inputs(spark, str(data_root / "sf0.01")).forms()
     plain = forms.where(F.col("customer_name").rlike(r"\A\p{L}{4,} \p{L}{4,}\z"))
-    names = dict(reversed(name.lower().split()) for (name,) in sorted(tuples(plain[["customer_name"]])))
+    written = sorted(tuples(plain.select("customer_name")))
+    names = dict(reversed(name.lower().split()) for (name,) in written)
 
     def replaced(word: str, at: int) -> str:
         return f"{word[:at]}w{word[at + 1 :]}"

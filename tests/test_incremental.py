@@ -178,7 +178,7 @@ def exported(day: int, order_id: str, city: str) -> dict:
     return {"extract_date": date(2024, 1, day), "order_id": order_id, "city": city}
 
 
-def test_an_export_in_several_batches_gives_the_history_of_a_whole_one(spark, monkeypatch, tmp_path):
+def test_an_export_in_several_batches_merges_like_a_whole_one(spark, monkeypatch, tmp_path):
     batches = [
         [exported(1, "o", "Alby")],
         [exported(1, "p", "Cove"), exported(2, "o", "Dale")],
@@ -186,7 +186,11 @@ def test_an_export_in_several_batches_gives_the_history_of_a_whole_one(spark, mo
     ]
     gold = run_with_crash(spark, monkeypatch, tmp_path, EXTRACT_SCHEMA, batches, keep_sales_history)
     monday, tuesday = utc(2024, 1, 1, 7), utc(2024, 1, 2, 7)
-    expected = [("o", "Alby", True, monday), ("p", "Cove", False, monday), ("p", "Dale", True, tuesday)]
+    expected = [
+        ("o", "Alby", True, monday),
+        ("p", "Cove", False, monday),
+        ("p", "Dale", True, tuesday),
+    ]
     assert_same_rows(gold.read().select("order_id", "city", "is_current", "start_date"), expected)
 
 

@@ -4,6 +4,7 @@ The files, the broken ones included, are made up for the tests.
 """
 
 from datetime import date
+from itertools import product
 
 import pytest
 
@@ -29,7 +30,8 @@ LINES = ["", "Row ID,Order ID", "1,a", "\t", "  ", "\x1a", "Row ID,Order ID", "2
 
 @pytest.fixture
 def archive(spark):
-    return frame(spark, ARCHIVE_SCHEMA, [("a.csv", n, RUN_AT, text) for n, text in enumerate(LINES)])
+    rows = [("a.csv", number, RUN_AT, text) for number, text in enumerate(LINES)]
+    return frame(spark, ARCHIVE_SCHEMA, rows)
 
 
 @pytest.fixture
@@ -54,7 +56,7 @@ def test_a_file_is_read_once_in_splits_and_loses_only_its_header(spark, tmp_path
     small = {"spark.sql.files.maxPartitionBytes": "9k", "spark.sql.files.openCostInBytes": "0"}
     with session_settings(spark, small | {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
         records = read_csv(spark, Landing(str(tmp_path))).select("row_id", "order_id")
-        assert_same_rows(records, [(n, name) for name in ("a.csv", "b.csv") for n in range(1, 3000)])
+        assert_same_rows(records, list(product(range(1, 3000), ["a.csv", "b.csv"])))
         assert records.selectExpr("spark_partition_id()").distinct().count() > 4
     assert plan_of(records).count("FileScan") == 1 and "Exchange" not in plan_of(records)
 

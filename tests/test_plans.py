@@ -67,7 +67,7 @@ def test_a_stored_history_is_read_by_flag_and_closed_rows_stay_put(
     merge_gold_sales(inputs.lines(), gold, RUN_AT)
     _, rejects, merge = written_plans
     assert "IsNull(is_current)" in rejects and "EqualTo(is_current,true)" in merge
-    carrying = [line for line in merge.partition("Union")[2].splitlines() if line.strip()[:2] == "+-"]
+    carrying = re.findall(r"(?m)^ *\+- .*", merge.partition("Union")[2])
     assert "Not(EqualTo(is_current,true))" in carrying[-1]
     assert not shuffles("".join(carrying))
 

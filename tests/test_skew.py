@@ -60,7 +60,8 @@ def test_hot_keys_match_across_types(spark, skewed, own_type, other_type):
     names = frame(spark, f"key {other_type}, name string", [(-1, "hot"), (5, "plain")])
     assert_same_rows(lookup(rows, names, ["key"]), rows.join(names, "key", "left"))
 
-    versioning, then, now = Versioning("key", ("name",), ("name",)), utc(2024, 1, 1), utc(2024, 2, 1)
+    versioning = Versioning("key", ("name",), ("name",))
+    then, now = utc(2024, 1, 1), utc(2024, 2, 1)
     validity = versioning.validity(F.lit(then), F.lit(None))
     history = rows.select("key", F.lit("hot").alias("name"), *validity)
     merged = merge_versions(names, history, now, versioning).where("is_current")
@@ -75,7 +76,7 @@ def test_more_hot_keys_are_found_where_there_are_more_partitions(spark):
 
 
 def test_only_candidates_pass_the_filter_of_keys_and_the_split_is_exact(spark):
-    rows = spark.range(100_000).select(F.when(F.col("id") > 0, F.col("id").cast("int")).alias("key"))
+    rows = spark.range(100_000).select(F.nullifzero(F.col("id").cast("int")).alias("key"))
     keys = measure(spark.range(50, 100_000, 50).toDF("key"))
     candidates = narrow_to_keys(rows, keys, "key")
     assert candidates.where(F.col("key") % 50 == 0).count() == 1999 < candidates.count() < 3000

@@ -86,8 +86,7 @@ def test_an_append_is_applied_once_per_label(spark, table):
 
 
 def test_compaction_keeps_the_layout_and_splits_only_large_folders(spark, table):
-    many = spark.range(9000).select(F.hash("id").alias("id"), F.lit(None).cast("string").alias("shelf"))
-    table.append(many)
+    table.append(spark.range(9000).selectExpr("hash(id) AS id", "string(NULL) AS shelf"))
     before = table.read()
     Table(spark, table.location).compact(file_bytes=8000)
     compacted = Table(spark, table.location, ["shelf"])
