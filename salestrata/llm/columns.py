@@ -24,15 +24,21 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def shingles(words: Column, width: int) -> Column:
-    """Every run of ``width`` words, joined by spaces; none if there are fewer words."""
+def runs(items: Column, width: int, combine: Callable[..., Column]) -> Column:
+    """``combine`` of every ``width`` consecutive items; nothing if there are fewer items."""
+
+    def combined(bound: Column) -> Column:
+        def run(first: Column, at: Column) -> Column:
+            return combine(first, *(F.get(bound, at + step) for step in range(1, width)))
+
+        return F.transform(F.slice(bound, 1, F.greatest(F.size(bound) - width + 1, F.lit(0))), run)
 
-    def runs(bound: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(bound) - (width - 1))
-        joined = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(bound, start, width)))
-        return F.when(F.size(bound) >= width, joined).otherwise(F.array())
+    return let(items, combined)
 
-    return let(words, runs)
+
+def shingles(words: Column, width: int) -> Column:
+    """Every run of ``width`` words, joined by spaces."""
+    return runs(words, width, lambda *run: F.concat_ws(" ", *run))
 
 
 def document_key(*contents: str) -> Column:

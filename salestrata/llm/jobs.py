@@ -13,7 +13,7 @@ from salestrata.llm.language import fit_language_model, language_of
 from salestrata.llm.licenses import scan_licenses
 from salestrata.llm.mixing import Mix, mix_sources, weights_in_rotation
 from salestrata.llm.packing import pack_documents
-from salestrata.llm.quality import learn_quality_rules, quality_of
+from salestrata.llm.quality import REPORTED_STATISTICS, learn_quality_rules, quality_of
 from salestrata.llm.simhash import near_duplicate_groups
 from salestrata.llm.tokens import Vocabulary, token_count
 from salestrata.llm.top_k import is_finite, top_k_by_inner_product
@@ -60,8 +60,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     rules = learn_quality_rules(docs, read_table(spark, folder, "labels"))
     judged = docs.select("doc_id", computed_once(quality_of("text", rules)).alias("quality"))
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    shown = [f"quality.{name}" for name in (*counts, "base_failed", "kept", "rule")]
+    shown = [f"quality.{name}" for name in (*REPORTED_STATISTICS, "base_failed", "kept", "rule")]
     return judged.select("doc_id", *shown)
 
 

@@ -4,7 +4,7 @@ The list is a handful of readable rules such as ``symbols_per_word > 0.4``. Stat
 Spark expressions, so judging a corpus is one scan with neither a shuffle nor a Python worker.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,7 @@ from salestrata.llm.text_statistics import text_statistics
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
+REPORTED_STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # What rules may test: ratios of two statistics, which mean the same for texts of any length.
 _RATIOS = {
@@ -32,10 +33,11 @@ _RATIOS = {
 }
 
 
-def _features(statistics: Column) -> dict[str, Column]:
+def _features(statistics: Column, names: Collection[str] = tuple(_RATIOS)) -> dict[str, Column]:
     return {
         name: statistics[part] / F.greatest(statistics[whole], F.lit(1))
         for name, (part, whole) in _RATIOS.items()
+        if name in names
     }
 
 
@@ -65,22 +67,27 @@ def learn_quality_rules(
     )
 
 
-def quality_of(text: Column | str, rules: Sequence[Rule]) -> Column:
-    """The struct of ``text_statistics``, with ``base_failed``, ``rule`` and ``kept``.
+def quality_of(
+    text: Column | str, rules: Sequence[Rule], report: Collection[str] = REPORTED_STATISTICS
+) -> Column:
+    """A struct of ``base_failed``, ``rule``, ``kept``, and the statistics needed or to ``report``.
 
     A text fails the base with fewer than 10 words, as null and empty ones do, or with over 20% of
     its words in repeated windows. ``rule`` is the first learned rule that rejects it, if any. It is
     kept if neither happens. Each row is judged alone, so repeated rows get equal verdicts.
     """
+    tested = {condition.feature for rule in rules for condition in rule.conditions}
+    needed = {"n_words", "n_repeat_words", *report}.union(*(_RATIOS[name] for name in tested))
 
     def judged(statistics: Column) -> Column:
-        base_failed, rule = _fails_base(statistics), first_match(rules, _features(statistics))
+        base_failed = _fails_base(statistics)
+        rule = first_match(rules, _features(statistics, tested))
         with_reasons = statistics.withField("base_failed", base_failed).withField("rule", rule)
         return with_reasons.withField("kept", ~base_failed & rule.isNull())
 
-    return let(text_statistics(text), judged)
+    return let(text_statistics(text, needed), judged)
 
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows, unchanged, that pass both the fixed and the learned rules."""
-    return docs.where(quality_of("text", rules)["kept"])
+    return docs.where(quality_of("text", rules, report=())["kept"])

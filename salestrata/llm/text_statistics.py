@@ -1,9 +1,11 @@
 """Counts that describe the form of a text. They are computed within its row, without a shuffle."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salestrata.llm.columns import WORD, let, matches, or_empty, shingles
+from salestrata.llm.columns import WORD, let, matches, or_empty, runs, shingles
 
 REPEAT_WINDOW = 5
 
@@ -35,13 +37,15 @@ def _covered_words(starts: Column) -> Column:
     return F.aggregate(own_words, F.lit(0), lambda total, more: total + more)
 
 
-def _repeat_words(windows: Column) -> Column:
-    covered = let(_repeated_starts(windows), _covered_words)
-    return F.when(_copies(windows) > 0, covered).otherwise(0)
+def _repeat_words(words: Column) -> Column:
+    """Most texts repeat nothing. Hashes show that cheaply; only the others compare their words."""
+    hashes = runs(F.transform(words, lambda word: F.xxhash64(word)), REPEAT_WINDOW, F.xxhash64)
+    covered = let(_repeated_starts(shingles(words, REPEAT_WINDOW)), _covered_words)
+    return F.when(let(hashes, _copies) > 0, covered).otherwise(0)
 
 
-def text_statistics(text: Column | str) -> Column:
-    """A struct of counts over the whole text; all are 0 for a null or empty one.
+def text_statistics(text: Column | str, only: Collection[str] | None = None) -> Column:
+    """A struct of these counts, or ``only`` some, over the whole text; 0 for a null or empty one.
 
     - ``n_words``, ``n_distinct_words``, ``word_chars``: runs without ASCII white space.
     - ``n_symbols``: characters of ``#*$%&|<>``.
@@ -49,8 +53,9 @@ def text_statistics(text: Column | str) -> Column:
     - ``n_lines``, ``n_dup_lines``: lines with a word, and those equal to an earlier one.
     - ``n_repeat_words``: words in five-word windows that occur twice or more, the first included.
     """
+    lines = F.filter(F.split(or_empty(text), "\n"), lambda line: line.rlike(WORD))
 
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(words: Column) -> Column:
         named = {
             "n_words": F.size(words),
             "n_distinct_words": F.size(F.array_distinct(words)),
@@ -59,10 +64,10 @@ def text_statistics(text: Column | str) -> Column:
             "n_capitals": F.size(matches(text, r"\p{Lu}")),
             "n_digits": F.size(matches(text, "[0-9]")),
             "n_lines": F.size(lines),
-            "n_dup_lines": _copies(lines),
-            "n_repeat_words": let(shingles(words, REPEAT_WINDOW), _repeat_words),
+            "n_dup_lines": let(lines, _copies),
+            "n_repeat_words": _repeat_words(words),
         }
-        return F.struct(*(count.cast("long").alias(name) for name, count in named.items()))
+        wanted = [name for name in named if only is None or name in only]
+        return F.struct(*(named[name].cast("long").alias(name) for name in wanted))
 
-    worded_lines = F.filter(F.split(or_empty(text), "\n"), lambda line: line.rlike(WORD))
-    return let(matches(text, WORD), lambda words: let(worded_lines, lambda it: counts(words, it)))
+    return let(matches(text, WORD), counts)
