@@ -6,11 +6,12 @@ that it lets through are shuffled for an exact answer; all others stay where the
 
 import math
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salestrata.operators.skew import key_hash, lookup
+from salestrata.operators.skew import comparable_key, lookup
 from salestrata.storage.workspace import Measured
 
 # The filter is broadcast as a row per 64-bit word, which takes about 64 MB at this size.
@@ -21,6 +22,14 @@ _BITS_PER_KEY = 4
 _BIT_NUMBER_WIDTH = 6
 
 
+class Split(NamedTuple):
+    """The rows with one of the keys; of the others, those that had to be shuffled, and the rest."""
+
+    named: DataFrame
+    moved: DataFrame
+    in_place: DataFrame
+
+
 def _screened(rows: DataFrame, keys: Measured, key: str) -> DataFrame:
     """Add ``_maybe``: true for all rows with one of the keys, and for under 1% of the others.
 
@@ -28,7 +37,7 @@ def _screened(rows: DataFrame, keys: Measured, key: str) -> DataFrame:
     filter gradually lets more rows through.
     """
     words = min(max(math.ceil(keys.row_count / _KEYS_PER_WORD), 1), MAX_FILTER_WORDS)
-    hashed = key_hash([key], rows, keys.rows)
+    hashed = F.xxhash64(*comparable_key([key], rows, keys.rows))
 
     def bit(number: int) -> Column:
         place = F.shiftright(hashed, 64 - _BIT_NUMBER_WIDTH * (number + 1)).bitwiseAND(63)
@@ -47,20 +56,22 @@ def narrow_to_keys(rows: DataFrame, keys: Measured, key: str) -> DataFrame:
 
     The range of the keys is pushed down, so that Parquet row groups outside it aren't read.
     """
-    least, greatest = keys.rows.select(F.min(key), F.max(key)).first()
-    rows = rows.where(F.col(key).between(F.lit(least), F.lit(greatest)))
+    [value] = comparable_key([key], rows, keys.rows)
+    least, greatest = keys.rows.select(F.min(value), F.max(value)).first()
+    rows = rows.where(value.between(F.lit(least), F.lit(greatest)))
     if keys.fits_broadcast:
         return rows.join(F.broadcast(keys.rows.select(key)), key, "left_semi")
     return _screened(rows, keys, key).where("_maybe").drop("_maybe")
 
 
-def split_by_keys(rows: DataFrame, keys: Measured, key: str) -> tuple[DataFrame, DataFrame]:
-    """Exactly the rows that have one of the distinct keys, and exactly the others."""
+def split_by_keys(rows: DataFrame, keys: Measured, key: str) -> Split:
+    """Tell exactly which rows have one of the distinct keys."""
     if keys.fits_broadcast:
         known = F.broadcast(keys.rows.select(key))
-        return rows.join(known, key, "left_semi"), rows.join(known, key, "left_anti")
-    screened, named = _screened(rows, keys, key), F.col("_named").isNotNull()
+        named, others = (rows.join(known, key, how) for how in ("left_semi", "left_anti"))
+        return Split(named, rows.where(F.lit(False)), others)
+    screened, is_named = _screened(rows, keys, key), F.col("_named").isNotNull()
     marks = keys.rows.select(key, F.lit(True).alias("_named"))
     checked = lookup(screened.where("_maybe"), marks, [key])
-    others = screened.where(~F.col("_maybe")).unionByName(checked.where(~named).drop("_named"))
-    return checked.where(named).drop("_maybe", "_named"), others.drop("_maybe")
+    parts = checked.where(is_named), checked.where(~is_named), screened.where(~F.col("_maybe"))
+    return Split(*(part.drop("_maybe", "_named") for part in parts))

@@ -37,11 +37,10 @@ def frequent_values(
     return rows.groupBy(*by, shard).agg(F.count("*").alias("row_count"), sketch.alias("frequent"))
 
 
-def key_hash(key: Sequence[str], *sides: DataFrame) -> Column:
-    """A 64-bit hash on which keys agree if a join finds them equal, even across types."""
+def comparable_key(key: Sequence[str], *sides: DataFrame) -> list[Column]:
+    """The key columns in the types that a join of the sides would compare, so they hash alike."""
     common = reduce(DataFrame.union, [side.select(*key) for side in sides]).schema
-    types = [field.dataType for field in common]
-    return F.xxhash64(*(F.col(name).cast(kind) for name, kind in zip(key, types, strict=True)))
+    return [F.col(name).cast(field.dataType) for name, field in zip(key, common, strict=True)]
 
 
 def find_hot_keys(
@@ -52,7 +51,8 @@ def find_hot_keys(
     This scans the key columns once. There are fewer such keys than partitions, so one row per hot
     key can always be broadcast. The test also holds for the same keys in ``matched_with``.
     """
-    fingerprint = F.xxhash64(*key) if matched_with is None else key_hash(key, rows, matched_with)
+    columns = key if matched_with is None else comparable_key(key, rows, matched_with)
+    fingerprint = F.xxhash64(*columns)
     tasks = max(shuffle_partitions(rows.sparkSession), _FEWEST_TASKS)
     top = _FEWEST_HOT_KEYS_PER_SHARD + 2 * math.ceil(tasks / _SHARDS)
     shards = frequent_values(

@@ -131,10 +131,11 @@ def merge_orders(
 
     stored = with_key(read_history(table, partitions), "order_id").select(versioning.columns)
     changed = orders.subset(changes.select("order_id"))
-    concerned, others = split_by_keys(stored.where("is_current"), changed, "order_id")
-    merged = merge_current(incoming, materialize(concerned), run_at, versioning, on_missing)
-    untouched = others.unionByName(closed_versions(stored, versioning))
-    rows, carried = (_for_storage(part, table, run_at) for part in (merged, untouched))
+    current = split_by_keys(stored.where("is_current"), changed, "order_id")
+    merged = merge_current(incoming, materialize(current.named), run_at, versioning, on_missing)
+    rows = _for_storage(merged.unionByName(current.moved), table, run_at)
+    untouched = current.in_place.unionByName(closed_versions(stored, versioning))
+    carried = _for_storage(untouched, table, run_at)
     return table.replace_partitions(rows, partitions, carried=carried)
 
 
@@ -163,7 +164,7 @@ def follow_silver_edits(
     named = edits.select("order_id")
     if earlier := silver.edition_before(silver.label):
         lines = silver.read(earlier).select("row_id", "order_id")
-        replaced, _ = split_by_keys(lines, changed_keys(edits, "row_id"), "row_id")
+        replaced = split_by_keys(lines, changed_keys(edits, "row_id"), "row_id").named
         named = named.union(replaced.select("order_id"))
     orders = changed_keys(named, "order_id")
     source = orders_from_lines(narrow_to_keys(silver.read(), orders, "order_id"))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from salestrata.operators.conform import with_folders
 from salestrata.operators.dedup import latest_edits, with_key, without_key
 from salestrata.operators.membership import narrow_to_keys, split_by_keys
-from salestrata.schemas import EDIT_ORDER
+from salestrata.schemas import EDIT_ORDER, quoted
 from salestrata.session import no_rows
 from salestrata.storage.edition import Edition, Partition
 from salestrata.storage.table import Table
@@ -76,7 +76,7 @@ def upsert_latest(messages: DataFrame, table: Table, key: str) -> Edition:
         return table.current
 
     log.info("rewriting %d folders of %s", len(partitions), table.location)
-    stored = table.read_as(schema, partitions)
-    _, untouched = split_by_keys(stored, keys.subset(winners.select(key)), key)
-    rows = no_rows(table.spark, schema).unionByName(winners, allowMissingColumns=True)
-    return table.replace_partitions(rows.drop("_folders"), partitions, carried=untouched)
+    stored = split_by_keys(table.read_as(schema, partitions), keys.subset(winners.select(key)), key)
+    rows = stored.moved.unionByName(winners, allowMissingColumns=True)
+    rows = rows.select(*map(quoted, schema.names))
+    return table.replace_partitions(rows, partitions, carried=stored.in_place)

@@ -1,7 +1,6 @@
 """Keys with a third of all rows take another plan and give the same results."""
 
 import random
-import re
 from datetime import date, timedelta
 from itertools import accumulate, groupby
 
@@ -80,11 +79,16 @@ def test_only_candidates_pass_the_filter_of_keys_and_the_split_is_exact(spark):
     keys = measure(spark.range(50, 100_000, 50).toDF("key"))
     candidates = narrow_to_keys(rows, keys, "key")
     assert candidates.where(F.col("key") % 50 == 0).count() == 1999 < candidates.count() < 3000
-    named, others = split_by_keys(rows, keys, "key")
+    named, moved, in_place = split_by_keys(rows, keys, "key")
     assert_same_rows(named, keys.rows)
-    assert others.count() == 100_000 - 1999
-    shuffled = plan_of(others).partition("Exchange hashpartitioning(cast(key")[2]
-    assert re.match(r"[^\n]*\n[^\n]*Project[^\n]*\n[^\n]*Filter[^\n]*_bits", shuffled)
+    assert 100_000 - 1999 - in_place.count() == moved.count() < 1000
+    assert "hashpartitioning(cast(key" in plan_of(moved)
+    assert "hashpartitioning(cast(key" not in plan_of(in_place)
+
+
+def test_the_range_of_keys_is_taken_in_the_type_that_they_are_compared_in(spark):
+    keys = measure(frame(spark, "id string", [("9",), ("10",)]))
+    assert_same_rows(narrow_to_keys(spark.range(20), keys, "id"), [(9,), (10,)])
 
 
 def test_a_lookup_broadcasts_only_within_the_limit(spark):
