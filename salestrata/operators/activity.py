@@ -48,9 +48,14 @@ def _count_in_windows(
     return groups.agg(*trailing, F.sum(weight).alias(TOTAL_COUNT))
 
 
-def line_activity(lines: DataFrame, key: Sequence[str] = CUSTOMER_GROUP) -> DataFrame:
-    """Per key, the lines with an order id in each window. Undated lines count in the total only."""
-    return _count_in_windows(lines, key, one_per_order_line(), lines)
+def line_activity(
+    lines: DataFrame, key: Sequence[str] = CUSTOMER_GROUP, newest: DataFrame | None = None
+) -> DataFrame:
+    """Per key, the lines with an order id in each window. Undated lines count in the total only.
+
+    If some of the lines are known to include the ``newest``, only those are searched for it.
+    """
+    return _count_in_windows(lines, key, one_per_order_line(), lines if newest is None else newest)
 
 
 def order_activity(lines: DataFrame, key: Sequence[str] = CUSTOMER_GROUP) -> DataFrame:

@@ -179,33 +179,34 @@ def merge_current(
 def classify_changes(
     source: DataFrame, history: DataFrame, versioning: Versioning = Versioning()
 ) -> DataFrame:
-    """What a merge would find for each key: new, unchanged, changed or missing."""
-    key = versioning.key
-    paired = _pair(source, history, versioning).select(
-        key,
-        "opens",
-        F.col("incoming").isNotNull().alias("in_source"),
-        F.when(F.col("held").isNotNull(), True).alias("is_current"),
+    """What a merge would find for each key: new, unchanged, changed or missing.
+
+    The history is reduced to a row per key, with its current states, before the join. Of a hot
+    key's states, only that which equals the source's is gathered.
+    """
+    key, state, held = versioning.key, F.struct(*versioning.tracked), F.col("held")
+    source = with_key(source, key).select(key, state.alias("incoming"))
+    versions = with_key(history, key).select(
+        key, "is_current", F.when(F.col("is_current"), state).alias("held")
     )
-    past = with_key(history, key).where(~F.col("is_current")).select(key, "is_current")
-    keys = (
-        paired.unionByName(past, allowMissingColumns=True)
-        .groupBy(key)
-        .agg(
-            F.bool_or("opens").alias("opens"),
-            F.bool_or("in_source").alias("in_source"),
-            F.count_if("is_current").alias("current_rows"),
-            F.count_if(~F.col("is_current")).alias("closed_rows"),
-        )
+    hot = find_hot_keys(versions.where("is_current"), [key], matched_with=source)
+    if hot is not None:
+        crowded = versions.where(hot).join(F.broadcast(materialize(source.where(hot))), key, "left")
+        confirmed = crowded.withColumn("held", F.when(held == F.col("incoming"), held))
+        versions = versions.where(~hot).unionByName(confirmed.drop("incoming"))
+    counts = {"current_rows": F.col("is_current"), "closed_rows": ~F.col("is_current")}
+    stored = versions.groupBy(key).agg(
+        F.collect_set(held).alias("held"), *(F.count_if(it).alias(n) for n, it in counts.items())
     )
+    keys = source.join(stored, key, "full_outer").fillna(0, list(counts))
     change_class = (
         F.when(F.col("current_rows") == 0, "new")
-        .when(~F.col("in_source"), "missing")
-        .when(F.col("opens"), "changed")
-        .otherwise("unchanged")
+        .when(F.col("incoming").isNull(), "missing")
+        .when(F.array_contains(held, F.col("incoming")), "unchanged")
+        .otherwise("changed")
     )
-    in_merge = keys.where(F.col("in_source").isNotNull())
-    return in_merge.select(key, change_class.alias("change_class"), "current_rows", "closed_rows")
+    in_merge = keys.where(F.col("incoming").isNotNull() | (F.col("current_rows") > 0))
+    return in_merge.select(key, change_class.alias("change_class"), *counts)
 
 
 def fingerprint_sides(

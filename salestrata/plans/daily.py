@@ -20,7 +20,7 @@ from salestrata.plans.bronze import load_bronze
 from salestrata.plans.gold_customer import refresh_gold_customer, update_gold_customer
 from salestrata.plans.gold_sales import follow_silver_edits, merge_gold_sales
 from salestrata.plans.settings import LAYERS, Settings
-from salestrata.plans.silver import refresh_silver, upsert_silver
+from salestrata.plans.silver import newest_lines, refresh_silver, upsert_silver
 from salestrata.quality.gates import limit_shrinking
 from salestrata.storage.catalog import register
 from salestrata.storage.table import Gate, Table
@@ -128,7 +128,9 @@ def run_daily(
         "silver": lambda table: refresh_silver(
             bronze_rows(), table, run_at, settings.date_format, settings.naming
         ),
-        "gold_customer": lambda table: refresh_gold_customer(lines(), table, run_at),
+        "gold_customer": lambda table: refresh_gold_customer(
+            lines(), table, run_at, newest_lines(tables["silver"])
+        ),
         "gold_sales": lambda table: merge_gold_sales(
             lines(), table, run_at, settings.versioning, settings.on_missing
         ),

@@ -15,9 +15,11 @@ def _publish(activity: DataFrame, table: Table, run_at: datetime) -> Edition:
     return table.publish(with_audit(gold_customer_rows(activity), table.location, run_at))
 
 
-def refresh_gold_customer(lines: DataFrame, table: Table, run_at: datetime) -> Edition:
-    """Replace gold customer by the activity of the typed lines."""
-    return _publish(line_activity(lines), table, run_at)
+def refresh_gold_customer(
+    lines: DataFrame, table: Table, run_at: datetime, newest: DataFrame | None = None
+) -> Edition:
+    """Replace gold customer by the ``line_activity`` of the typed lines."""
+    return _publish(line_activity(lines, newest=newest), table, run_at)
 
 
 def update_gold_customer(silver: Table, table: Table, run_at: datetime) -> Edition:

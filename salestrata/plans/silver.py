@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.functions.dates import DAY_FIRST
-from salestrata.operators.conform import UNREADABLE_DATES, conform, with_audit, with_folders
+from salestrata.operators.conform import BY_DAY, UNREADABLE_DATES, conform, with_audit, with_folders
 from salestrata.plans.upsert import upsert_latest
-from salestrata.storage.edition import Edition
+from salestrata.storage.edition import Edition, partition_of
 from salestrata.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -42,3 +42,12 @@ def upsert_silver(updates: DataFrame, table: Table, run_at: datetime) -> Edition
     """Let each line's latest typed message replace the stored lines with its row id, or add it."""
     lines = updates.drop("delivered_at").withColumn("source_file", F.lit(None).cast("string"))
     return upsert_latest(with_audit(lines, table.location, run_at), table, "row_id")
+
+
+def newest_lines(silver: Table) -> DataFrame | None:
+    """The lines in the folder of the latest order date; None unless the folders go by date."""
+    edition = silver.current
+    dated = [folder for folder in map(partition_of, edition.leaves) if None not in folder]
+    if not dated or tuple(edition.partition_by) != BY_DAY[: len(edition.partition_by)]:
+        return None
+    return silver.read_as(edition.schema, [max(tuple(map(int, folder)) for folder in dated)])

@@ -17,7 +17,7 @@ from salestrata.operators.conform import (
 )
 from salestrata.operators.dedup import orders_from_lines
 from salestrata.operators.history import change_log, orders_as_of
-from salestrata.operators.merge import FAR_FUTURE, merge_versions
+from salestrata.operators.merge import FAR_FUTURE, classify_changes, merge_versions
 from salestrata.operators.repair import compact_history
 from salestrata.plans.gold_sales import adopt_history, merge_gold_sales
 from salestrata.plans.silver import refresh_silver, upsert_silver
@@ -78,9 +78,14 @@ def test_an_upsert_copies_the_rows_that_it_cannot_concern_without_a_shuffle(
     silver = Table(spark, str(tmp_path / "silver"), BY_MONTH)
     refresh_silver(inputs.bronze(), silver, RUN_AT)
     upsert_silver(with_typed_dates(inputs.updates()), silver, RUN_AT)
-    winners, others, candidates = re.split(r"\n {6}[:+]- ", written_plans[-1])[1:]
-    assert "silver" not in winners and "hashpartitioning(row_id" not in others
-    assert "_bits" in candidates.partition("hashpartitioning(row_id")[2].partition("FileScan")[0]
+    regrouped, copied = re.split(r"\n {6}[:+]- ", written_plans[-1])[1:]
+    assert "product_name" in copied and not re.search(r"hashpartitioning\((row_id|part)", copied)
+    assert "_bits" in regrouped.partition("hashpartitioning(row_id")[2].partition("FileScan")[0]
+
+
+def test_a_preview_of_the_merge_shuffles_each_side_once(inputs):
+    classes = classify_changes(orders_from_lines(inputs.lines()), inputs.history())
+    assert shuffles(plan_of(classes)) == 2
 
 
 @pytest.mark.parametrize("activity", [line_activity, month_end_activity])
