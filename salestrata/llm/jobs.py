@@ -35,7 +35,7 @@ def standard_mix(docs: DataFrame) -> Mix:
 
 
 def standard_packing(docs: DataFrame) -> DataFrame:
-    """Pieces of sequences of 1,024 byte-level tokens, with a checksum ``ids_crc32`` of their ids."""
+    """Pieces of sequences of 1,024 byte-level tokens, each with a checksum of its ids."""
     pieces = pack_documents(docs, Vocabulary.load(PACKING_VOCABULARY), capacity=1024, end_id=0)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(

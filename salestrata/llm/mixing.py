@@ -58,7 +58,7 @@ class Mix:
         )
 
     def usage(self) -> DataFrame:
-        """Per input row: its ``size``, its source's size and ``target``, and the words ``taken``."""
+        """Per input row: its ``size``, its source's size and ``target``, and words ``taken``."""
         taken = self._pieces.groupBy(_PLACE).agg(F.sum("length").alias("taken"))
         worded = self._layout.where(F.col("size") > 0).join(taken, _PLACE, "left")
         rows = worded.unionByName(self._layout.where(F.col("size") == 0), allowMissingColumns=True)
@@ -69,7 +69,8 @@ class Mix:
         """The mix as rows of the input: one per epoch and unbroken run of words that it takes.
 
         A document that is taken whole is unchanged. Otherwise ``text`` is the run, with its own
-        white space, and the other columns are those of the document.
+        white space, and the other columns are those of the document. Rows that are equal in id,
+        source and text all get the other columns of one of them.
         """
         in_order = Window.partitionBy(*_PLACE, "epoch").orderBy("start")
         skipped = F.col("start") + F.col("length") - F.sum("length").over(in_order)
@@ -81,20 +82,12 @@ class Mix:
             .groupBy(*_PLACE, "key", "size")
             .agg(F.collect_list(F.struct("start", "length")).alias("runs"))
         )
-        copy = F.row_number().over(Window.partitionBy("key").orderBy("tiebreak")).alias("copy")
-        rows = self._docs.select(_key(), F.struct("*").alias("row"))
-        rows = rows.withColumn("tiebreak", F.hash(F.col("row").dropFields("text").cast("string")))
-        runs = runs.withColumnRenamed("begins", "tiebreak").select("key", copy, "size", "runs")
-        # Rows with equal keys are paired off by number. As a difference, the test is no join key,
-        # so the join keeps the partitioning of the two windows and texts are shuffled only once.
-        paired = (
-            rows.select("key", copy.alias("row_copy"), "row")
-            .join(runs, "key")
-            .where(F.col("row_copy") - F.col("copy") == 0)
-        )
+        repeats = Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string"))
+        keyed = self._docs.select(_key(), F.struct("*").alias("row"))
+        rows = keyed.withColumn("copy", F.row_number().over(repeats)).where(F.col("copy") == 1)
         texts = _run_texts(F.col("row.text"), F.col("size"), F.col("runs"))
-        cut = paired.select("row", F.explode(texts).alias("text"))
-        return cut.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+        cut = runs.join(rows, "key").select("row", F.explode(texts).alias("text"))
+        return cut.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
 
 
 def _run_texts(text: Column, size: Column, runs: Column) -> Column:
@@ -104,8 +97,8 @@ def _run_texts(text: Column, size: Column, runs: Column) -> Column:
         )
 
     spaced_words = matches(text, f"[{SPACE}]*+{WORD}[{SPACE}]*")
-    always_whole = F.array_min(runs["length"]) == size
-    return F.when(always_whole, F.array_repeat(text, F.size(runs))).otherwise(let(spaced_words, cut))
+    whole = F.when(F.array_min(runs["length"]) == size, F.array_repeat(text, F.size(runs)))
+    return whole.otherwise(let(spaced_words, cut))
 
 
 def _end_to_end(sized: DataFrame, seed: int) -> DataFrame:
