@@ -12,7 +12,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import batched, chain, product
+from itertools import chain, product
 from pathlib import Path
 
 import numpy as np
@@ -22,12 +22,13 @@ from pyspark.sql import Column
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from salestrata.llm.workers import balanced_ranges, share, text_function
+from salestrata.llm.workers import byte_ranges, share, text_function
 
 BATCH_BYTES = 4 << 20
 ID_TYPE = np.dtype("<u4")
 
-_PIECES_PER_CALL = 1000
+# The libraries need some hundred times the size of what they encode.
+_BYTES_PER_CALL = 16 << 10
 _REMEMBERED_BYTES = 64 << 20
 # The characters before which a text may be cut, from the boldest choice to the most careful.
 _SEPARATORS = (b" \n\t\r.,", b" \n\t\r", b" ")
@@ -70,7 +71,7 @@ class _Tokenizers:
     def token_texts(self) -> list[str]:
         return self._tokenizer.decode_batch([[n] for n in range(self._tokenizer.get_vocab_size())])
 
-    def encode(self, pieces: tuple[str, ...]) -> tuple[list[int], np.ndarray]:
+    def encode(self, pieces: list[str]) -> tuple[list[int], np.ndarray]:
         encoded = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
         return encoded.ids, np.bincount(np.array(encoded.word_ids, int), minlength=len(pieces))
 
@@ -87,7 +88,7 @@ class _SentencePiece:
     def token_texts(self) -> list[str]:
         return self._processor.decode([[n] for n in range(len(self._processor))], num_threads=1)
 
-    def encode(self, pieces: tuple[str, ...]) -> tuple[list[int], np.ndarray]:
+    def encode(self, pieces: list[str]) -> tuple[list[int], np.ndarray]:
         encoded = self._processor.encode([piece[1:] for piece in pieces], num_threads=1)
         return list(chain.from_iterable(encoded)), np.array(list(map(len, encoded)))
 
@@ -173,7 +174,7 @@ class Encoder:
 
     def _in_batches(self, pieces: pa.Array) -> Iterator[tuple[pa.Array, pa.Array]]:
         """Per batch: the ids of its distinct pieces as bytes, and the order in which they come."""
-        for batch in balanced_ranges(np.diff(_offsets(pieces)), self._batch_bytes):
+        for batch in byte_ranges(pieces, self._batch_bytes):
             coded = pieces[batch].dictionary_encode()
             yield self._ids(coded.dictionary), coded.indices
 
@@ -193,8 +194,9 @@ class Encoder:
 
     def _encoded_anew(self, pieces: pa.Array) -> pa.Table:
         ids, counts = [np.empty(0, ID_TYPE)], [[0]]
-        for some in batched(pieces.to_numpy(zero_copy_only=False), _PIECES_PER_CALL):
-            their_ids, their_counts = self._library.encode(some)
+        strings = pieces.to_numpy(zero_copy_only=False).tolist()
+        for some in byte_ranges(pieces, _BYTES_PER_CALL):
+            their_ids, their_counts = self._library.encode(strings[some])
             ids.append(np.array(their_ids, ID_TYPE))
             counts.append(their_counts)
         parts = np.concatenate(counts).cumsum() * ID_TYPE.itemsize, np.concatenate(ids)
