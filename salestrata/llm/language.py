@@ -7,7 +7,7 @@ Radeva, 2010), in which a bit counts for a language as far as it proved reliable
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -28,7 +28,7 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 # Evidence adds up over about this many n-grams and is averaged beyond. A short text is therefore
 # uncertain, and so is a long one that mixes two languages evenly.
 _SATURATION = 256
-_NGRAMS_AT_ONCE = 1 << 16
+_LETTERS_AT_ONCE = 1 << 14
 _BATCH_BYTES = 1 << 20
 _LEARNING_RATE = 0.15
 _EPOCHS = 3
@@ -53,27 +53,29 @@ def codewords(count: int, seed: int = 0) -> np.ndarray:
     return min(tries, key=lambda code: (code @ code.T)[np.triu_indices(count, 1)].max())
 
 
-def _ngram_slots(text: str) -> np.ndarray:
-    """The hash slots of all n-grams of letters, where any run of other characters is one gap."""
+def _ngram_slots(text: str) -> Iterator[np.ndarray]:
+    """The hash slots of all n-grams of letters, in parts. A run of other characters is one gap."""
     points = folded_letters(f" {text} ")
-    points = points[np.append(True, (points[1:] | points[:-1]) != 0)] + np.uint32(1)
-    hashes = [points * _MULTIPLIER]
-    for extra in range(1, _LONGEST_NGRAM):
-        hashes.append((hashes[-1][:-1] + points[extra:]) * _MULTIPLIER)
-    return np.concatenate(hashes) >> np.uint32(32 - _SLOT_BITS)
+    points = points[np.append(True, (points[1:] | points[:-1]) != 0)]
+    for first in range(0, len(points), _LETTERS_AT_ONCE):
+        part = points[first : first + _LETTERS_AT_ONCE + _LONGEST_NGRAM - 1] + np.uint32(1)
+        hashes = [part * _MULTIPLIER]
+        for extra in range(1, _LONGEST_NGRAM):
+            hashes.append((hashes[-1][:-1] + part[extra:]) * _MULTIPLIER)
+        yield np.concatenate([each[:_LETTERS_AT_ONCE] for each in hashes]) >> (32 - _SLOT_BITS)
 
 
 def _damping(ngram_count: int) -> float:
     return _SATURATION / (_SATURATION + ngram_count)
 
 
-def _margins(weights: np.ndarray, slots: np.ndarray) -> np.ndarray:
+def _margins(weights: np.ndarray, parts: Iterable[np.ndarray]) -> np.ndarray:
     """The log-odds of each bit."""
-    total = np.zeros(weights.shape[1])
-    for first in range(0, len(slots), _NGRAMS_AT_ONCE):
-        rows = weights.take(slots[first : first + _NGRAMS_AT_ONCE], axis=0)
-        total += np.ones(len(rows), np.float32) @ rows
-    return total * _damping(len(slots))
+    total, count = np.zeros(weights.shape[1]), 0
+    for slots in parts:
+        total += np.ones(len(slots), np.float32) @ weights.take(slots, axis=0)
+        count += len(slots)
+    return total * _damping(count)
 
 
 @dataclass(frozen=True)
@@ -109,7 +111,8 @@ class LanguageModel:
 
 
 def _count_ngrams(texts: pa.Array) -> pa.Array:
-    counted = [np.unique(_ngram_slots(text), return_counts=True) for text in texts.to_pylist()]
+    slots = (np.concatenate(list(_ngram_slots(text))) for text in texts.to_pylist())
+    counted = [np.unique(each, return_counts=True) for each in slots]
     columns = [pa.array([pair[i] for pair in counted], pa.list_(pa.int32())) for i in (0, 1)]
     return pa.StructArray.from_arrays(columns, ["slots", "counts"])
 
@@ -137,12 +140,12 @@ def _fit(languages: tuple[str, ...], examples: list[_Example], seed: int) -> Lan
     epochs = max(_EPOCHS, _FEWEST_STEPS // len(examples))
     for language, drawn in _excerpts(examples, epochs, random):
         slots, counts = np.unique(drawn, return_counts=True)
-        error = (code[language] - np.tanh(_margins(weights, drawn) / 2)) / 2
+        error = (code[language] - np.tanh(_margins(weights, [drawn]) / 2)) / 2
         gradient = np.outer(counts * _damping(len(drawn)), error).astype(np.float32)
         squares[slots] = seen = squares[slots] + gradient**2
         weights[slots] += _LEARNING_RATE * gradient / np.sqrt(seen)
     for language, drawn in _excerpts(examples, 1, random):
-        hits[language] += _margins(weights, drawn) * code[language] > 0
+        hits[language] += _margins(weights, [drawn]) * code[language] > 0
     return LanguageModel(languages, code, weights, hits / hits.mean(axis=1, keepdims=True))
 
 
