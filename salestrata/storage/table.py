@@ -2,7 +2,7 @@
 
 A write goes to a new folder below ``_data``. Only when it is complete does a small record in
 ``_editions`` tell readers which folders make up the table. A job may therefore replace the very
-table that it reads, and earlier editions stay readable. No data is overwritten or deleted.
+table that it reads, and earlier editions stay readable. Nothing is overwritten or deleted.
 """
 
 import json
@@ -43,6 +43,9 @@ _TWO_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 # With fewer, several large folders often hash to one bucket, whose task then holds up the write.
 _FEWEST_BUCKETS = 64
 
+# By location, the edition that this process published last.
+_last_published: dict[str, int] = {}
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job published to the table after this one had opened it."""
@@ -276,10 +279,6 @@ class Table:
     def _data(self) -> str:
         return f"{self.location}/_data"
 
-    @property
-    def _hint_path(self) -> str:
-        return f"{self.location}/_editions/latest"
-
     def _record_path(self, number: int) -> str:
         return f"{self.location}/_editions/{number:010d}.json"
 
@@ -288,8 +287,10 @@ class Table:
         return [int(posixpath.basename(path).removesuffix(".json")) for path in records]
 
     def _find_latest_number(self) -> int:
-        """A hint spares listing all records. It may lag behind, so the next ones are tried too."""
-        number = files.read_hint(self.spark, self._hint_path) or max([0, *self._edition_numbers()])
+        """A stream lists all records only once; afterwards it looks on from its own last one."""
+        number = _last_published.get(self.location)
+        if not number or not files.exists(self.spark, self._record_path(number)):
+            return max(self._edition_numbers(), default=0)
         while files.exists(self.spark, self._record_path(number + 1)):
             number += 1
         return number
@@ -393,7 +394,7 @@ class Table:
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.location} changed during this job") from error
         self.current, self.latest_number = edition, edition.number
-        files.write_hint(self.spark, self._hint_path, edition.number)
+        _last_published[self.location] = edition.number
         log.info("published edition %d of %s: %s", edition.number, self.location, edition.counts)
         return edition
 

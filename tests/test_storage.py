@@ -117,16 +117,7 @@ def test_an_append_costs_no_more_after_hundreds_than_after_a_few(spark, tmp_path
     assert max(folders) < 20 and table.read().count() == 205
 
 
-def test_a_stale_or_torn_hint_hides_no_edition(spark, table):
-    table.publish(frame(spark, SCHEMA, FIRST[:1]))
-    hint = f"{table.location}/_editions/latest"
-    files.write_hint(spark, hint, 1)
-    assert_same_rows(as_readers_see_it(table), FIRST[:1])
-    Path(hint).write_text("7")
-    assert_same_rows(as_readers_see_it(table), FIRST[:1])
-
-
-def test_a_record_in_the_older_form_is_still_read(spark, table):
+def test_a_record_that_another_process_left_in_the_older_form_is_read(spark, table):
     record = asdict(table.current) | {"number": 2, "folders": table.current.folders}
     del record["writes"]
     files.create_text(spark, f"{table.location}/_editions/{2:010d}.json", json.dumps(record))
