@@ -134,7 +134,8 @@ def _fill_slots(layout: DataFrame, schedule: Schedule) -> DataFrame:
     blocks = layout.where(F.col("size") > 0).withColumn("block", F.explode(F.sequence(*spanned)))
     block_begins = F.col("block") * schedule.block_words
     first, stop = F.greatest(begins, block_begins), F.least(ends, block_begins + F.col("words"))
-    filled = blocks.join(slots, ["stream", "block"]).where(first < stop)
+    # Spark would judge the slots by the few shard numbers that they come from, and broadcast them.
+    filled = blocks.join(slots.hint("merge"), ["stream", "block"]).where(first < stop)
     return filled.withColumns(
         {"offset": first - block_begins, "start": first - begins, "length": stop - first}
     )
