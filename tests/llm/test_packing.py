@@ -10,22 +10,12 @@ from salestrata.llm.jobs import packed_documents, read_table
 from salestrata.llm.packing import SumOfSquares, assemble_sequences, pack_documents
 from salestrata.llm.tokens import Vocabulary
 from tests.helpers import assert_same_rows, plan_of, tuples
+from tests.llm.by_hand import fills_of, ids_by_library
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.llm.test_tokens import ids_by_library
 
 VOCABULARY = "byte_bpe_50k.json"
 
 
-def fills_of(pieces, capacity: int) -> list[int]:
-    """The tokens in each sequence, having checked that its pieces leave no gap."""
-    fills = defaultdict(int)
-    for piece in sorted(pieces, key=lambda piece: piece.offset):
-        assert piece.offset == fills[piece.sequence_id] and piece.length > 0
-        fills[piece.sequence_id] += piece.length
-    assert max(fills.values()) <= capacity
-    return list(fills.values())
-
-
 def test_every_placement_minimises_the_sum_of_squares():
     chance, packer, fills = random.Random(7), SumOfSquares(20), Counter()
 

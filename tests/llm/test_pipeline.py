@@ -5,14 +5,11 @@ from collections import Counter
 import pytest
 
 from corpus_pipeline import STAGES, run
-from salestrata.llm.jobs import read_table, standard_mix
+from salestrata.llm.jobs import PACKING_VOCABULARY, read_table, standard_mix
 from salestrata.storage.workspace import materialize
 from tests.helpers import frame, tuples
+from tests.llm.by_hand import counted_by_hand, fills_of, groups_by_hand, ids_by_library
 from tests.llm.corpus import DOCUMENTS, LABELS, words_of
-from tests.llm.test_packing import VOCABULARY, fills_of
-from tests.llm.test_quality import counted_by_hand
-from tests.llm.test_simhash import groups_by_hand
-from tests.llm.test_tokens import ids_by_library
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tables):
@@ -30,7 +27,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tables):
     assert sorted(distinct) == sorted(row for row in identified if row.doc_id in leaders)
 
     words, tokens, packed = Counter(), Counter(), Counter()
-    for row, ids in zip(mixed, ids_by_library(VOCABULARY, [row.text for row in mixed])):
+    for row, ids in zip(mixed, ids_by_library(PACKING_VOCABULARY, [row.text for row in mixed])):
         assert row.n_chars == len(row.text)
         words[row.doc_id] += len(words_of(row.text))
         tokens[row.doc_id] += len(ids) + 1

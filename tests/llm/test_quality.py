@@ -12,23 +12,12 @@ from salestrata.llm.jobs import document_quality, read_table
 from salestrata.llm.quality import keep_good, learn_quality_rules, quality_of
 from salestrata.llm.statements import TEXT_STATISTICS
 from tests.helpers import assert_same_rows, frame, plan_of, tuples
-from tests.llm.corpus import LABELS, ODD_ROWS, documents, prose, stated, words_of
+from tests.llm.by_hand import counted_by_hand
+from tests.llm.corpus import LABELS, ODD_ROWS, documents, prose, stated
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
 
-def counted_by_hand(text: str | None) -> tuple:
-    words = words_of(text)
-    lines = [line for line in (text or "").split("\n") if words_of(line)]
-    windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
-    seen = Counter(windows)
-    repeated = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(5)}
-    symbols = len(re.findall("[#*$%&|<>]", text or ""))
-    failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
-    copies = len(lines) - len(set(lines))
-    return len(words), len("".join(words)), symbols, copies, len(repeated), failed
-
-
 def test_statistics_equal_a_count_by_hand(spark):
     chance = random.Random(1)
     parts = ["a ", "a ", "b ", "#\n", "\n", "é\t", " "]

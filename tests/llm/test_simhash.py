@@ -1,11 +1,9 @@
 """Fingerprints and their groups against a comparison of all pairs."""
 
-import re
 from itertools import product
 
 import numpy as np
 import pytest
-import xxhash
 
 from salestrata.llm.hamming import (
     allocate_thresholds,
@@ -16,41 +14,8 @@ from salestrata.llm.hamming import (
 from salestrata.llm.jobs import near_duplicate_documents, read_table
 from salestrata.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.helpers import assert_same_rows, frame, tuples
-from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
-
-
-def fingerprint_by_hand(text: str | None) -> int:
-    words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    runs = [words[at : at + 4] for at in range(max(len(words) - 3, 1))] if words else []
-    hashes = [xxhash.xxh64(" ".join(run).encode(), seed=42).intdigest() for run in runs]
-    ones = (np.array(hashes, np.uint64)[:, None] >> np.arange(64, dtype=np.uint64) & 1).sum(axis=0)
-    return sum(1 << bit for bit in range(64) if 2 * ones[bit] > len(hashes))
-
-
-def least_reachable(count: int, links) -> list[int]:
-    parent = list(range(count))
-
-    def find(node: int) -> int:
-        while parent[node] != node:
-            parent[node] = node = parent[parent[node]]
-        return node
-
-    for pair in links:
-        low, high = sorted(map(find, pair))
-        parent[high] = low
-    return list(map(find, range(count)))
-
-
-def near_pairs(prints: np.ndarray, distance: int) -> list[list[int]]:
-    unsigned = prints.view(np.uint64)
-    return np.argwhere(np.triu(np.bitwise_count(unsigned[:, None] ^ unsigned) <= distance)).tolist()
-
-
-def groups_by_hand(rows: list[tuple]) -> list[tuple]:
-    rows = sorted(rows, key=lambda row: (row[0] is None, row[0]))
-    prints = np.array([fingerprint_by_hand(row[1]) for row in rows], np.uint64)
-    leaders = least_reachable(len(rows), near_pairs(prints, 4))
-    return [(row[0], int(value), rows[lead][0]) for row, value, lead in zip(rows, prints, leaders)]
+from tests.llm.by_hand import groups_by_hand, least_reachable, near_pairs
+from tests.llm.corpus import ODD_ROWS, documents, prose
 
 
 def awkward_prints() -> np.ndarray:

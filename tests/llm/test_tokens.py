@@ -1,17 +1,16 @@
 """Counts and ids equal what the libraries give for whole texts, however these are cut."""
 
 import json
-import os
 import random
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
+from salestrata.llm.__main__ import main
 from salestrata.llm.jobs import document_token_counts, read_table
 from salestrata.llm.tokens import Encoder, Vocabulary, token_count
 from tests.helpers import assert_same_rows, plan_of, tuples
+from tests.llm.by_hand import ids_by_library
 from tests.llm.corpus import ODD_ROWS
 
 FRAGMENTS = [
@@ -21,14 +20,6 @@ FRAGMENTS = [
 ]
 
 
-def ids_by_library(name: str, texts: list[str], folder: str | None = None) -> list[list[int]]:
-    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
-    if name.endswith(".model"):
-        return SentencePieceProcessor(model_file=path).encode(texts)
-    encoded = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
-    return [each.ids for each in encoded]
-
-
 def assert_encodes_like_library(name: str, folder: str | None = None) -> Encoder:
     chance = random.Random(6)
     texts = ["".join(chance.choices(FRAGMENTS, k=chance.randrange(25))) for _ in range(4000)]
@@ -79,3 +70,10 @@ def test_odd_rows(odd_docs, no_docs):
 def test_other_kinds_of_file_are_refused():
     with pytest.raises(ValueError, match="none of"):
         Vocabulary.load("byte_bpe_50k.tiktoken")
+
+
+def test_a_job_runs_from_the_command_line(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr("salestrata.llm.__main__.build_session", lambda: spark)
+    main(["document_token_counts", str(tables), "--output", str(tmp_path / "counts")])
+    stored = spark.read.parquet(str(tmp_path / "counts"))
+    assert stored.count() == read_table(spark, str(tables), "documents").count()
