@@ -1,35 +1,36 @@
 """Bounded, repeatable samples of labelled rows, which is all that the classifiers are fitted on."""
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_LABELS = 1000
 
 
+def _by_label(values: dict) -> Column:
+    return F.create_map(*(F.lit(item) for pair in values.items() for item in pair))[F.col("label")]
+
+
 def balanced_sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` rows, shared evenly between the non-null values of the column ``label``.
+    """At most ``size`` distinct rows, with about an even share for each non-null ``label``.
 
     A hash of the whole row decides, so the sample doesn't depend on partitioning. The added
     ``weight`` says how many rows each one stands for. Rows are thinned where they lie; only about
-    ``size`` of them are shuffled. More than ``MAX_LABELS`` labels, or than ``size``, are refused.
+    ``size`` of them move. More than ``MAX_LABELS`` labels, or than ``size``, are refused.
     """
-    labelled = rows.where(F.col("label").isNotNull())
+    labelled, digest = rows.where(F.col("label").isNotNull()), F.xxhash64(*rows.columns)
     most = min(size, MAX_LABELS)
-    counts = labelled.groupBy("label").count().limit(most + 1).collect()
-    if len(counts) > most:
+    counts = labelled.groupBy("label").agg(F.count("*"), F.approx_count_distinct(digest))
+    labels = sorted(counts.limit(most + 1).collect())
+    if len(labels) > most:
         raise ValueError(f"a sample of {size} rows can't cover more than {most} labels")
-    if not counts:
+    if not labels:
         return labelled.withColumn("weight", F.lit(1.0))
-    quota = size // len(counts)
-    by_label = F.create_map(*(F.lit(value) for pair in sorted(counts) for value in pair))
-    count = by_label[F.col("label")]
-    draw = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
-    thinned = labelled.where(draw * count < quota + 5 * math.sqrt(quota) + 10)
-    place = F.row_number().over(Window.partitionBy("label").orderBy(draw))
-    chosen = thinned.withColumn("place", place).where(F.col("place") <= quota)
-    return chosen.select(*rows.columns, F.greatest(count / quota, F.lit(1.0)).alias("weight"))
+    quota = size // len(labels)
+    # About the rank that a row would have among those of its label, were they sorted by hash.
+    rank = (digest / 2.0**64 + 0.5) * _by_label({label: distinct for label, _, distinct in labels})
+    weight = _by_label({label: count / min(distinct, quota) for label, count, distinct in labels})
+    chosen = labelled.where(rank <= quota).distinct().orderBy(rank).limit(size)
+    return chosen.withColumn("weight", weight)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:

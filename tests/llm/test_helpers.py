@@ -1,12 +1,14 @@
 """Batches stay within their size, and samples within their bound."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from salestrata.llm.sampling import balanced_sample
 from salestrata.llm.workers import balanced_ranges
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, tuples
 
 
 def test_ranges_cover_all_items_and_only_a_single_item_exceeds_the_limit():
@@ -21,8 +23,16 @@ def test_a_sample_is_bounded_balanced_and_independent_of_partitions(spark):
     rows = spark.range(6000).withColumn("label", label)
     sample = balanced_sample(rows, 100)
     assert_same_rows(sample, balanced_sample(rows.repartition(3), 100))
-    counts = sample.groupBy("label", "weight").count()
-    assert_same_rows(counts, [("rare", 1.0, 20), ("common", 100.0, 50)])
+    counts = Counter(row.label for row in sample.collect())
+    assert counts == {"rare": 20, "common": pytest.approx(50, abs=3 * 50**0.5)}
+    weights = dict(tuples(sample.select("label", "weight")))
+    assert weights == pytest.approx({"rare": 1, "common": 100}, rel=0.1)
+
+
+def test_copies_of_one_row_do_not_crowd_out_the_others(spark):
+    rows = spark.range(9000).select(F.least("id", F.lit(40)).alias("id"), F.lit(0).alias("label"))
+    assert_same_rows(balanced_sample(rows, 50).select("id"), spark.range(41))
+    assert all(balanced_sample(rows, size).count() <= size for size in (5, 10, 20))
 
 
 def test_more_labels_than_a_sample_can_hold_are_refused(spark):
