@@ -29,8 +29,9 @@ _BATCH_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 # Added to a hash, these tell apart word, prefix, suffix, previous word and next word.
 _FEATURE_KINDS = np.arange(5, dtype=np.uint64)[:, None] << np.uint64(56)
-# Smaller chances aren't summed, or the score of a harmless text would creep up with its length.
-_LEAST_CHANCE = 0.05
+# Tokens with a smaller chance count for neither spans nor the score. So a high score always has
+# spans to show for it, and that of a harmless text doesn't creep up with its length.
+_LEAST_CHANCE = 0.25
 _NEWTON_STEPS = 40
 _RESULT_TYPE = (
     "score double, spans array<struct<start: long, end: long, chance: double>>, "
@@ -104,7 +105,7 @@ def fit_tagger(labelled: DataFrame, *, passages: int = 10_000) -> ChainCrf:
 
 
 def _spans(tokens: _Tokens, chance: np.ndarray, text_count: int) -> pa.ListArray:
-    likely = np.flatnonzero(chance >= 0.5)
+    likely = np.flatnonzero(chance >= _LEAST_CHANCE)
     opening = np.flatnonzero((np.diff(likely, prepend=-2) > 1) | tokens.begins[likely])
     end, peak = (np.maximum.reduceat(values[likely], opening) for values in (tokens.end, chance))
     first = likely[opening]
@@ -178,10 +179,10 @@ def fit_toxicity_model(
 def toxicity_of(text: Column | str, model: ToxicityModel) -> Column:
     """A struct of the whole text's ``score`` from 0 to 1, its toxic ``spans``, and two counts.
 
-    A span is a run of tokens that are more likely toxic than not, with ``start`` and ``end`` in
-    code points and the highest ``chance`` in it. ``toxic_tokens`` is the expected number of toxic
-    ones among ``n_tokens``. A text that is null or has no letter scores 0. Each row is scored
-    alone, so repeated rows get equal results.
+    A span is a run of tokens that are each toxic with a chance of a quarter or more, with ``start``
+    and ``end`` in code points and the highest ``chance`` in it. ``toxic_tokens`` is the sum of the
+    chances in all spans, and ``n_tokens`` the length of the text. A text that is null or has no
+    letter scores 0. Each row is scored alone, so repeated rows get equal results.
     """
     shared = share(model)
 

@@ -95,7 +95,7 @@ def test_labels_that_teach_nothing(spark, odd_docs, no_docs):
 
 
 def test_tokens_labelled_by_hand_may_hold_nulls(spark):
-    rows = [(["you", None, "Flarp-face", "!"], [False, None, True, None])] * 9
+    rows = [(["you", None, "Flarp-face", "!" * n], [False, None, True, None]) for n in range(9)]
     rows += [(None, None), ([], [])]
     tagger = fit_tagger(frame(spark, "tokens array<string>, tags array<boolean>", rows))
     [row] = scored(documents(spark, [(1, "you flarp face")]), ToxicityModel(tagger))
