@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,10 +112,13 @@ class LanguageModel:
 
 
 def _count_ngrams(texts: pa.Array) -> pa.Array:
-    slots = (np.concatenate(list(_ngram_slots(text))) for text in texts.to_pylist())
-    counted = [np.unique(each, return_counts=True) for each in slots]
-    columns = [pa.array([pair[i] for pair in counted], pa.list_(pa.int32())) for i in (0, 1)]
-    return pa.StructArray.from_arrays(columns, ["slots", "counts"])
+    columns = {"slots": [], "running_counts": []}
+    for text in texts.to_pylist():
+        slots, counts = np.unique(np.concatenate(list(_ngram_slots(text))), return_counts=True)
+        columns["slots"].append(slots.astype(np.int32))
+        columns["running_counts"].append(counts.cumsum(dtype=np.int32))
+    lists = [pa.array(column, pa.list_(pa.int32())) for column in columns.values()]
+    return pa.StructArray.from_arrays(lists, list(columns))
 
 
 def _excerpts(
@@ -150,28 +154,27 @@ def _fit(languages: tuple[str, ...], examples: list[_Example], seed: int) -> Lan
 
 
 def fit_language_model(docs: DataFrame, *, sample_size: int = 2000, seed: int = 0) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of at most ``sample_size`` documents, as many per language.
+    """Learn from ``text`` and ``lang`` of at most ``sample_size`` documents, shared by language.
 
     Rows without a language or a letter teach nothing; a model that saw none knows no language.
     Executors reduce each whole text to counts of at most 262,144 slots before it is collected.
     """
     usable = docs.select("text", F.col("lang").alias("label")).where(F.col("text").rlike(r"\p{L}"))
-    count_ngrams = text_function(_count_ngrams, "slots array<int>, counts array<int>", _BATCH_BYTES)
+    counts_type = "slots array<int>, running_counts array<int>"
+    count_ngrams = text_function(_count_ngrams, counts_type, _BATCH_BYTES)
     counted = balanced_sample(usable, sample_size).select(
         "label", F.xxhash64("text").alias("digest"), count_ngrams("text").alias("ngrams")
     )
-    sample = counted.toArrow().sort_by([("label", "ascending"), ("digest", "ascending")])
-    labels = sample["label"].to_pylist()
-    languages = tuple(dict.fromkeys(labels))
-    examples = [
-        _Example(
-            languages.index(label),
-            ngrams["slots"].values.to_numpy(),
-            np.cumsum(ngrams["counts"].values.to_numpy()),
-        )
-        for label, ngrams in zip(labels, sample["ngrams"], strict=True)
-    ]
-    return _fit(languages, examples, seed)
+    sample = counted.toArrow()
+    order = pc.sort_indices(sample, [("label", "ascending"), ("digest", "ascending")]).to_pylist()
+    labels, ngrams = sample["label"].to_pylist(), sample["ngrams"]
+    languages = tuple(sorted(set(labels)))
+
+    def example(row: int) -> _Example:
+        slots, running_counts = (part.values.to_numpy() for part in ngrams[row].values())
+        return _Example(languages.index(labels[row]), slots, running_counts)
+
+    return _fit(languages, list(map(example, order)), seed)
 
 
 def language_of(text: Column | str, model: LanguageModel, *, min_lead: float = 0.2) -> Column:
