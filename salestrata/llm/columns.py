@@ -39,15 +39,3 @@ def runs(items: Column, width: int, combine: Callable[..., Column]) -> Column:
 def shingles(words: Column, width: int) -> Column:
     """Every run of ``width`` words, joined by spaces."""
     return runs(words, width, lambda *run: F.concat_ws(" ", *run))
-
-
-def document_key(*contents: str) -> Column:
-    """A short key that orders documents by id, nulls last, and then by a hash of their contents.
-
-    It tells rows apart even where ids are missing or repeated, and is never null itself.
-    """
-    return F.struct(
-        F.col("doc_id").isNull().alias("anonymous"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64(*contents).alias("digest"),
-    )

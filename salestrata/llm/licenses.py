@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestrata.functions.evaluation import computed_once
-from salestrata.llm.columns import document_key, matches, shingles
+from salestrata.llm.columns import matches, shingles
+from salestrata.llm.keys import document_key
 from salestrata.llm.license_notices import COMMON_NOTICES, Notice
 from salestrata.operators.skew import lookup
 from salestrata.storage.workspace import materialize, measure

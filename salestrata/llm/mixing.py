@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salestrata.llm.columns import SPACE, WORD, document_key, let, matches
+from salestrata.llm.columns import SPACE, WORD, let, matches
+from salestrata.llm.keys import document_key, rows_by_key
 from salestrata.llm.mix_schedule import SLOT_SCHEMA, Schedule, capped_shares
 from salestrata.llm.workers import share
 from salestrata.session import shuffle_partitions
@@ -82,9 +83,7 @@ class Mix:
             .groupBy(*_PLACE, "key", "size")
             .agg(F.collect_list(F.struct("start", "length")).alias("runs"))
         )
-        repeats = Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string"))
-        keyed = self._docs.select(_key(), F.struct("*").alias("row"))
-        rows = keyed.withColumn("copy", F.row_number().over(repeats)).where(F.col("copy") == 1)
+        rows = rows_by_key(self._docs, _key())
         texts = _run_texts(F.col("row.text"), F.col("size"), F.col("runs"))
         cut = runs.join(rows, "key").select("row", F.explode(texts).alias("text"))
         return cut.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")

@@ -8,12 +8,12 @@ from itertools import batched, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from salestrata.llm.columns import document_key
 from salestrata.llm.hamming import BITS, bits_of, connecting_links
+from salestrata.llm.keys import document_key, rows_by_key
 from salestrata.llm.workers import text_function
 from salestrata.operators.components import connected_components
 from salestrata.operators.skew import lookup
@@ -94,8 +94,5 @@ def drop_near_duplicates(
     """One row, unchanged, of each of the ``near_duplicate_groups``: that with the least id."""
     groups = _with_leaders(docs, shingle_words, max_distance)
     leaders = groups.where(F.col("key") == F.col("leader")).select("key").distinct()
-    keyed = docs.select(document_key("text").alias("key"), F.struct("*").alias("row"))
-    repeats = Window.partitionBy("key").orderBy(F.hash(F.col("row").cast("string")))
-    copy = F.row_number().over(repeats)
-    kept = keyed.join(leaders, "key", "left_semi").withColumn("copy", copy)
-    return kept.where(F.col("copy") == 1).select("row.*")
+    rows = rows_by_key(docs, document_key("text"))
+    return rows.join(leaders, "key", "left_semi").select("row.*")

@@ -1,13 +1,14 @@
 """The five stages one after the other, on realistic, odd and empty input."""
 
+import re
 from collections import Counter
 
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, mix_to_weights, remove_near_duplicates, run
 from salestrata.llm.jobs import PACKING_VOCABULARY, read_table, standard_mix
 from salestrata.storage.workspace import materialize
-from tests.helpers import frame, tuples
+from tests.helpers import frame, plan_of, tuples
 from tests.llm.by_hand import counted_by_hand, fills_of, groups_by_hand, ids_by_library
 from tests.llm.corpus import DOCUMENTS, LABELS, words_of
 
@@ -44,6 +45,14 @@ def test_every_stage_takes_odd_rows(spark, tables, odd_docs, name, stage):
     assert name == "packing" or result.dtypes == odd_docs.dtypes
 
 
+@pytest.mark.usefixtures("no_automatic_broadcast")
+@pytest.mark.parametrize("stage", [remove_near_duplicates, mix_to_weights])
+def test_texts_and_their_keys_are_each_shuffled_once(spark, tables, stage):
+    docs = read_table(spark, str(tables), "documents")
+    plan = plan_of(stage(spark, docs, str(tables)))
+    assert len(re.findall(r"Exchange hashpartitioning\((cast\()?key", plan)) == 2
+
+
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     for name, schema in {"documents": DOCUMENTS, "labels": LABELS}.items():
         frame(spark, schema, []).write.parquet(str(tmp_path / f"{name}.parquet"))
