@@ -36,6 +36,8 @@ _FILE_LISTING = "path string, modificationTime timestamp, length long, content b
 # Each pass without a shuffle may leave a folder with a few more files, so their number is limited.
 _MOST_PASSES = 7
 
+# Spark's default form of instants has no statistics, so no filter that names one could skip data.
+_PLAIN_INSTANTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # Opening a file per folder costs time however few the rows, so keep small writes parallel.
 _KEEP_WRITERS_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 # With a file open for either verdict, rows needn't be sorted by it.
@@ -166,7 +168,7 @@ class Table:
         judged = _by_folder(rows, self.partition_by).withColumn(_VERDICT, flawed)
         counts = {"rows_read": F.lit(True), "rows_written": ~flawed, "rows_set_aside": flawed}
         judged = judged.observe(observation, *(F.count_if(t).alias(n) for n, t in counts.items()))
-        with session_settings(rows.sparkSession, _TWO_OPEN_FILES):
+        with session_settings(rows.sparkSession, _PLAIN_INSTANTS | _TWO_OPEN_FILES):
             judged.write.partitionBy(_VERDICT, *self.partition_by).parquet(*self.paths([staged]))
         sound, unsound = self.paths(f"{staged}/{_VERDICT}={value}" for value in ("false", "true"))
         if observation.get["rows_written"]:
@@ -357,7 +359,8 @@ class Table:
         sums = [F.coalesce(F.sum(tally), F.lit(0)).alias(tally) for tally in tallies]
         rows = rows.observe(observation, F.count(F.lit(1)).alias("rows_written"), *sums)
         rows = rows.drop(*tallies)
-        with session_settings(rows.sparkSession, _KEEP_WRITERS_PARALLEL if partition_by else {}):
+        tuning = _KEEP_WRITERS_PARALLEL if partition_by else {}
+        with session_settings(rows.sparkSession, _PLAIN_INSTANTS | tuning):
             rows.write.partitionBy(*partition_by).parquet(*self.paths([name]))
         return self._draft(name, rows.schema, partition_by, observation.get, **history)
 
