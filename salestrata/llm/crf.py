@@ -13,38 +13,73 @@ import pandas as pd
 
 _STRONGEST_EVIDENCE = 30.0
 _MOMENTUM = 0.8
+_TOKENS_AT_ONCE = 1 << 16
 
 
-def _messages_into(steps: np.ndarray) -> np.ndarray:
-    """For 2 x 2 x n step matrices: the scaled row vector that all earlier steps hand to each."""
+def _messages_into(steps: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For 2 x 2 x n step matrices: the scaled row vector that each gets, from ``first`` on."""
     count = steps.shape[-1]
-    messages = np.ones((2, count))
+    messages = first[:, None].repeat(count, axis=1)
     if count > 1:
         evens, odds = steps[..., 0 : count - 1 : 2], steps[..., 1::2]
         pairs = np.ones((2, 2, (count + 1) // 2))
         pairs[..., : count // 2] = evens[:, :1] * odds[0] + evens[:, 1:] * odds[1]
-        messages[:, ::2] = _messages_into(pairs / pairs.sum(axis=(0, 1)))
+        messages[:, ::2] = _messages_into(pairs / pairs.sum(axis=(0, 1)), first)
         before = messages[:, 0 : count - 1 : 2]
         after = before[0] * evens[0] + before[1] * evens[1]
         messages[:, 1::2] = after / after.sum(axis=0)
     return messages
 
 
+def _messages_back(steps: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return _messages_into(steps.transpose(1, 0, 2)[..., ::-1], last)[:, ::-1]
+
+
+def _steps(evidence: np.ndarray, transitions: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    odds = np.exp(evidence.clip(-_STRONGEST_EVIDENCE, _STRONGEST_EVIDENCE))
+    steps = np.exp(transitions)[:, :, None] * np.array([np.ones_like(odds), odds])
+    steps[1][:, begins] = steps[0][:, begins]
+    return steps
+
+
 def pair_marginals(evidence: np.ndarray, transitions: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """The chance of every pair of previous and own tag at each token, as a 2 x 2 x n array.
 
     ``evidence`` is each token's score for tag 1. ``begins`` marks the first tokens of sequences,
     which are scored as if tag 0 came before; only their own tag's chance has a meaning.
     """
-    odds = np.exp(evidence.clip(-_STRONGEST_EVIDENCE, _STRONGEST_EVIDENCE))
-    steps = np.exp(transitions)[:, :, None] * np.array([np.ones_like(odds), odds])
-    steps[1][:, begins] = steps[0][:, begins]
-    forward = _messages_into(steps)
-    backward = _messages_into(steps.transpose(1, 0, 2)[..., ::-1])[:, ::-1]
-    steps *= forward[:, None] * backward
+    steps = _steps(evidence, transitions, begins)
+    steps *= _messages_into(steps, np.ones(2))[:, None] * _messages_back(steps, np.ones(2))
     return steps / steps.sum(axis=(0, 1))
 
 
+def tag_marginals(
+    evidence: np.ndarray,
+    transitions: np.ndarray,
+    begins: np.ndarray,
+    tokens_at_once: int = _TOKENS_AT_ONCE,
+) -> np.ndarray:
+    """Each token's chance of tag 1, for the same chain as ``pair_marginals``.
+
+    Both passes go stretch by stretch and hand their message on. The result is that of the whole
+    chain, but only one stretch of step matrices exists at a time.
+    """
+    stretches = [slice(at, at + tokens_at_once) for at in range(0, len(evidence), tokens_at_once)]
+    belief, message = np.empty((2, len(evidence))), np.ones(2)
+    for stretch in stretches:
+        steps = _steps(evidence[stretch], transitions, begins[stretch])
+        forward = _messages_into(steps, message / message.sum())
+        belief[:, stretch] = forward[0] * steps[0] + forward[1] * steps[1]
+        message = belief[:, stretch][:, -1]
+    message = np.ones(2)
+    for stretch in reversed(stretches):
+        steps = _steps(evidence[stretch], transitions, begins[stretch])
+        backward = _messages_back(steps, message / message.sum())
+        belief[:, stretch] *= backward
+        message = steps[..., 0] @ backward[:, 0]
+    return belief[1] / belief.sum(axis=0)
+
+
 @dataclass(frozen=True)
 class ChainCrf:
     """Weights of known 64-bit features, with a last one of 0 for all others, and of tag pairs."""
@@ -61,10 +96,13 @@ class ChainCrf:
         """Where in ``weights`` each feature is."""
         return self._index.get_indexer(features.ravel()).reshape(features.shape) % len(self.weights)
 
-    def marginals(self, features: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """Each token's chance of tag 1, from a column of features per token."""
-        evidence = self.weights[self.slots(features)].sum(axis=0)
-        return pair_marginals(evidence, self.transitions, begins)[:, 1].sum(axis=0).clip(0, 1)
+    def evidence(self, features: np.ndarray) -> np.ndarray:
+        """Each token's score for tag 1, from a column of features per token."""
+        return self.weights[self.slots(features)].sum(axis=0)
+
+    def marginals(self, evidence: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """Each token's chance of tag 1, given the evidence of its whole sequence."""
+        return tag_marginals(evidence, self.transitions, begins)
 
 
 def fit_crf(

@@ -6,7 +6,10 @@ chance of being toxic. Runs of likely tokens are the spans, and the sum of the c
 and against the length of the text, gives the score.
 """
 
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +29,8 @@ _SUFFIX_LETTERS = 4
 _PASSAGE_TOKENS = 16
 _MAX_PASSAGE_BYTES = 2048
 _BATCH_BYTES = 1 << 18
+# Letters are hashed in stretches that end at the first white space after so many characters.
+_STRETCH = re.compile(r".{1,131072}\S*", re.DOTALL)
 _BASE = 0x9E3779B97F4A7C15
 # Added to a hash, these tell apart word, prefix, suffix, previous word and next word.
 _FEATURE_KINDS = np.arange(5, dtype=np.uint64)[:, None] << np.uint64(56)
@@ -40,42 +45,58 @@ _RESULT_TYPE = (
 
 
 class _Tokens(NamedTuple):
-    """The tokens of several texts in a row, each with its text, its place and its features."""
+    """The tokens of several texts in a row, each with its text and its place in it."""
 
     text: np.ndarray
     start: np.ndarray
     end: np.ndarray
     begins: np.ndarray
-    features: np.ndarray
 
 
 def _powers(base: int, count: int) -> np.ndarray:
     return np.full(count, base, np.uint64).cumprod()
 
 
-def _tokenize(texts: list[str]) -> _Tokens:
-    letters = folded_letters(" ".join(["", *texts, ""]))
+def _hashed_words(stretch: re.Match) -> np.ndarray:
+    """A column per token: its start, its end, and the hashes of its word, prefix and suffix."""
+    letters = folded_letters(f"{stretch[0]} ")
     start, end = (np.flatnonzero(np.diff(letters != 0)) + 1).reshape(-1, 2).T
-    text_starts = np.cumsum([1, *(len(text) + 1 for text in texts)])
-    text = np.arange(len(texts)).repeat(np.diff(np.searchsorted(start, text_starts)))
-    begins = np.diff(text, prepend=-1) != 0
-    # With running sums of a polynomial hash, any stretch of letters is hashed in one step.
+    # With running sums of a polynomial hash, any run of letters is hashed in one step.
     sums = (letters * _powers(_BASE, len(letters))).cumsum()
     inverse_powers = _powers(pow(_BASE, -1, 1 << 64), len(letters))
 
     def hashed(first: np.ndarray, stop: np.ndarray) -> np.ndarray:
         return (sums[stop - 1] - sums[first - 1]) * inverse_powers[first - 1]
 
-    word = hashed(start, end)
-    features = [
-        word,
-        hashed(start, np.minimum(start + _PREFIX_LETTERS, end)),
-        hashed(np.maximum(end - _SUFFIX_LETTERS, start), end),
-        np.roll(word, 1) * ~begins,
-        np.roll(word * ~begins, -1),
-    ]
-    origin = text_starts[text]
-    return _Tokens(text, start - origin, end - origin, begins, np.array(features) + _FEATURE_KINDS)
+    prefix = hashed(start, np.minimum(start + _PREFIX_LETTERS, end))
+    suffix = hashed(np.maximum(end - _SUFFIX_LETTERS, start), end)
+    places = start + stretch.start(), end + stretch.start()
+    return np.array([*places, hashed(start, end), prefix, suffix], np.uint64)
+
+
+def _featured_stretches(texts: list[str]) -> Iterator[tuple[_Tokens, np.ndarray]]:
+    """Tokens and their features. A stretch's last token waits for its neighbour in the next."""
+    joined = " ".join(["", *texts, ""])
+    text_starts = np.cumsum([1, *(len(text) + 1 for text in texts)])
+    # Two tokens outside all texts give the first and the last real one a neighbour.
+    held, closing = (np.full((5, 1), place, np.uint64) for place in (0, len(joined)))
+    for words in chain(map(_hashed_words, _STRETCH.finditer(joined)), [closing]):
+        held = np.hstack([held[:, -2:], words])
+        places, word = held[:2].astype(np.int64), held[2]
+        text = np.searchsorted(text_starts, places[0], side="right") - 1
+        same_text = np.diff(text) == 0
+        start, end = places[:, 1:-1] - text_starts[text[1:-1]]
+        features = [*held[2:, 1:-1], word[:-2] * same_text[:-1], word[2:] * same_text[1:]]
+        yield _Tokens(text[1:-1], start, end, ~same_text[:-1]), features + _FEATURE_KINDS
+
+
+def _tokenize(
+    texts: list[str], condense: Callable[[np.ndarray], np.ndarray] = np.asarray
+) -> tuple[_Tokens, np.ndarray]:
+    """All tokens, and their features or what ``condense`` keeps of them."""
+    stretches = ((*tokens, condense(features)) for tokens, features in _featured_stretches(texts))
+    *tokens, kept = map(np.hstack, zip(*stretches, strict=True))
+    return _Tokens(*tokens), kept
 
 
 def fit_tagger(labelled: DataFrame, *, passages: int = 10_000) -> ChainCrf:
@@ -99,9 +120,9 @@ def fit_tagger(labelled: DataFrame, *, passages: int = 10_000) -> ChainCrf:
         spaced = [f"{word or ''} " for word in words]
         texts.append("".join(spaced))
         toxic_characters.append(np.repeat(np.array(tags, bool), list(map(len, spaced))))
-    tokens = _tokenize(texts)
+    tokens, features = _tokenize(texts)
     tags = [toxic_characters[text][at] for text, at in zip(tokens.text, tokens.start, strict=True)]
-    return fit_crf(tokens.features, np.array(tags, bool), tokens.begins)
+    return fit_crf(features, np.array(tags, bool), tokens.begins)
 
 
 def _spans(tokens: _Tokens, chance: np.ndarray, text_count: int) -> pa.ListArray:
@@ -132,8 +153,8 @@ class ToxicityModel:
 
     def judge(self, texts: list[str]) -> pa.StructArray:
         """The fields of ``toxicity_of`` for each text."""
-        tokens = _tokenize(texts)
-        chance = self.tagger.marginals(tokens.features, tokens.begins)
+        tokens, evidence = _tokenize(texts, self.tagger.evidence)
+        chance = self.tagger.marginals(evidence, tokens.begins)
         toxic_tokens = np.bincount(tokens.text, chance * (chance >= _LEAST_CHANCE), len(texts))
         n_tokens = np.bincount(tokens.text, minlength=len(texts))
         score = _logistic(_score_terms(toxic_tokens, n_tokens) @ self.score_weights)

@@ -5,13 +5,14 @@ The insults here are nonsense words, made up for the tests.
 
 import random
 import re
+import tracemalloc
 import zlib
 from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
-from salestrata.llm.crf import fit_crf, pair_marginals
+from salestrata.llm.crf import fit_crf, pair_marginals, tag_marginals
 from salestrata.llm.jobs import document_toxicity, read_table
 from salestrata.llm.sampling import labelled_texts
 from salestrata.llm.toxicity import ToxicityModel, fit_tagger, fit_toxicity_model, toxicity_of
@@ -55,13 +56,17 @@ def test_forward_backward_equals_a_sum_over_all_taggings():
     found = pair_marginals(np.concatenate(sequences), transitions, begins)[:, 1].sum(axis=0)
     expected = [marginals_by_enumeration(each, transitions) for each in sequences]
     assert found == pytest.approx(np.concatenate(expected))
+    for tokens_at_once in (1, 3, 8, 100):
+        found = tag_marginals(np.concatenate(sequences), transitions, begins, tokens_at_once)
+        assert found == pytest.approx(np.concatenate(expected))
 
 
 def test_transitions_bridge_words_that_are_harmless_alone():
     text = "".join(random.Random(12).choices("123", k=3000))
     tags = np.array(list(re.sub("(?<=1)2+(?=1)", lambda run: "1" * len(run[0]), text))) == "1"
     model = fit_crf(np.array([list(text)], np.uint64), tags, np.arange(len(text)) == 0)
-    chances = model.marginals(np.array([[3, 2, 3, 1, 2, 2, 1]], np.uint64), np.arange(7) == 0)
+    evidence = model.evidence(np.array([[3, 2, 3, 1, 2, 2, 1]], np.uint64))
+    chances = model.marginals(evidence, np.arange(7) == 0)
     assert (chances > 0.5).tolist() == [False, False, False, True, True, True, True]
 
 
@@ -79,6 +84,25 @@ def test_spans_point_at_the_insults_wherever_they_lie(spark, tagger):
     assert all(0.5 <= row.score <= 1 for row in rows)
 
 
+def test_a_span_is_the_same_however_far_apart_its_words_lie(tagger):
+    gaps = [1, 131_050, 131_060, 400_000]
+    texts = [f"kaki zorblax{' ' * gap}flarp nami" for gap in gaps]
+    results = [tagger.judge([text])[0].as_py() for text in texts]
+    for gap, result in zip(gaps, results):
+        assert [(span["start"], span["end"]) for span in result["spans"]] == [(5, 17 + gap)]
+        assert result["toxic_tokens"] == results[0]["toxic_tokens"]
+
+
+def test_a_long_text_needs_little_more_memory_than_the_places_of_its_tokens(tagger):
+    text = f"{prose(2, 1000)} flarp " * 700
+    tagger.judge(["kaki"])
+    tracemalloc.start()
+    [result] = tagger.judge([text])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(result["spans"]) == 700 and peak < 16 * len(text)
+
+
 def test_odd_rows_are_clean(odd_docs, no_docs, tagger):
     rows = scored(odd_docs, tagger)
     assert [row.score for row in rows[:4]] == [0.0] * 4
