@@ -4,7 +4,9 @@ Texts are read once and reduced to 64 bits. Equal fingerprints are folded before
 text with a million copies costs the search one row.
 """
 
-from itertools import batched, repeat
+import re
+from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +26,28 @@ MAX_DISTANCE = 4
 
 _HASH_SEED = 42
 _BATCH_BYTES = 1 << 20
-_SHINGLES_AT_ONCE = np.iinfo(np.uint16).max
+# Whole words of about 64 KiB: few enough that their votes can be added up in 16 bits.
+_STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
+
+
+def _shingles_by_stretch(text: bytes, width: int) -> Iterator[Iterable[bytes]]:
+    """All shingles of the text; each stretch begins with the last words of the one before."""
+    words, is_short = [], True
+    for stretch in _STRETCH.finditer(text):
+        # On bytes, these two methods know exactly the letters A-Z and ASCII white space.
+        words = words[max(len(words) - width + 1, 0) :] + stretch[0].lower().split()
+        if len(words) >= width:
+            is_short = False
+            yield map(b" ".join, zip(*(words[skip:] for skip in range(width)), strict=False))
+    if is_short and words:
+        yield [b" ".join(words)]
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    # On bytes, these two methods know exactly the letters A-Z and ASCII white space.
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(width)), strict=False))
     votes, voters = np.zeros(BITS, np.int64), 0
-    for hashes in batched(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), _SHINGLES_AT_ONCE):
-        votes += bits_of(np.array(hashes, np.uint64)).sum(axis=0, dtype=np.uint16)
+    for shingles in _shingles_by_stretch(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
+        votes += bits_of(hashes).sum(axis=0, dtype=np.uint16)
         voters += len(hashes)
     return int.from_bytes(np.packbits(2 * votes > voters, bitorder="little"), "little", signed=True)
 

@@ -12,9 +12,9 @@ from salestrata.llm.hamming import (
     group_correlated_bits,
 )
 from salestrata.llm.jobs import near_duplicate_documents, read_table
-from salestrata.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from salestrata.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from tests.helpers import assert_same_rows, frame, tuples
-from tests.llm.by_hand import groups_by_hand, least_reachable, near_pairs
+from tests.llm.by_hand import fingerprint_by_hand, groups_by_hand, least_reachable, near_pairs
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
 
@@ -80,6 +80,15 @@ def test_odd_rows_near_copies_and_a_hot_text(spark):
     assert {leader for doc_id, _, leader in found if doc_id in range(100, 120)} == {100}
 
 
+def test_shingles_reach_across_the_cuts_in_long_texts(spark):
+    gaps = [" " * width for width in (65_533, 65_534, 65_535, 140_000)]
+    texts = [gap.join(prose(n, n).split()) + gap for gap in gaps for n in (0, 1, 3, 4, 6)]
+    texts.append(" ".join(letter * 50_000 for letter in "ABCDÉF"))
+    rows = documents(spark, list(enumerate(texts))).select("doc_id", simhash("text"))
+    found = [value % 2**64 for _, value in sorted(tuples(rows))]
+    assert found == list(map(fingerprint_by_hand, texts))
+
+
 def test_one_unchanged_row_of_each_group_stays(odd_docs):
     rows = tuples(odd_docs)
     assert_same_rows(drop_near_duplicates(odd_docs), [rows[0], *rows[3:7], *rows[9:]])
