@@ -42,7 +42,7 @@ def _key() -> Column:
 
 @dataclass(frozen=True)
 class Mix:
-    """A drawn mix, and three views of it."""
+    """A drawn mix, and four views of it."""
 
     _docs: DataFrame
     _layout: DataFrame
@@ -58,6 +58,22 @@ class Mix:
             "shard", "slot", "offset", "source", "epoch", "key.doc_id", "start", "length"
         )
 
+    def blocks(self) -> DataFrame:
+        """The shards with their texts: a row per ``shard`` and ``slot``, ready to be written out.
+
+        A row has its ``source``, ``epoch``, number of ``words``, and its ``pieces`` in order, each
+        with its ``text``. A document is shuffled once, however many blocks it fills.
+        """
+        slot, position = ["shard", "slot", "source", "epoch"], ["offset", "start", "length"]
+        pieces = F.collect_list(F.struct(*slot, *position)).alias("pieces")
+        wanted = self._pieces.groupBy(*_PLACE, "key", "size").agg(pieces)
+        rows = rows_by_key(self._docs.select("doc_id", "source", "text"), _key())
+        texts = _run_texts(F.col("row.text"), F.col("size"), F.col("pieces"))
+        filled = F.zip_with("pieces", texts, lambda piece, text: piece.withField("text", text))
+        cut = wanted.join(rows, "key").select("key.doc_id", F.inline(filled))
+        in_order = F.sort_array(F.collect_list(F.struct(*position, "doc_id", "text")))
+        return cut.groupBy(slot).agg(F.sum("length").alias("words"), in_order.alias("pieces"))
+
     def usage(self) -> DataFrame:
         """Per input row: its ``size``, its source's size and ``target``, and words ``taken``."""
         taken = self._pieces.groupBy(_PLACE).agg(F.sum("length").alias("taken"))

@@ -86,6 +86,23 @@ def test_pieces_usage_and_documents_tell_of_the_same_words(spark):
     assert_same_rows(again.pieces(), mix.pieces())
 
 
+def test_blocks_hold_the_words_of_their_pieces_in_order(odd_docs):
+    mix = mix_sources(odd_docs, {row[3]: 1 for row in ODD_ROWS}, total=2, block_words=64)
+    placed, words = [], Counter()
+    for block in mix.blocks().collect():
+        filled = 0
+        for offset, start, length, doc_id, text in block.pieces:
+            assert (offset, length) == (filled, len(words_of(text)))
+            assert any(text in (row[1] or "") for row in ODD_ROWS if row[0] == doc_id)
+            placed.append((*block[:2], offset, block.source, block.epoch, doc_id, start, length))
+            words.update((doc_id, at, word) for at, word in enumerate(words_of(text), start))
+            filled += length
+        assert filled == block.words <= 64
+    assert_same_rows(mix.pieces(), placed)
+    once = [(row[0], at, word) for row in ODD_ROWS for at, word in enumerate(words_of(row[1]))]
+    assert words == Counter(once * 2)
+
+
 def test_odd_rows(odd_docs):
     usage = standard_mix(odd_docs).usage()
     expected = stated(MIX_TARGETS, documents=odd_docs.select("doc_id", "text", "source"))
@@ -98,5 +115,6 @@ def test_odd_rows(odd_docs):
 def test_no_documents_give_an_empty_mix_and_too_many_sources_are_refused(no_docs, odd_docs):
     mix = standard_mix(no_docs)
     assert mix.usage().collect() == mix.pieces().collect() == mix.documents().collect() == []
+    assert mix.blocks().collect() == []
     with pytest.raises(ValueError, match="more than 2 sources"):
         mix_sources(odd_docs, {}, max_sources=2)
