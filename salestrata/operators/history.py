@@ -43,8 +43,9 @@ def change_log(history: DataFrame) -> DataFrame:
     """One row per shipping detail in which a version differs from the order's version before."""
     order = ["start_date", "end_date", *SHIPPING_DETAILS]
     versions = with_key(history, "order_id").select("order_id", *order)
-    timeline = Timeline.of(versions, ["order_id"])
-    steps = timeline.with_previous(timeline.gather(versions).distinct(), order)
+    steps = Timeline.of(versions, ["order_id"]).per_key(
+        versions, lambda rows, timeline: timeline.with_previous(rows.distinct(), order)
+    )
     details = [
         F.struct(
             F.lit(name).alias("column_name"),

@@ -20,6 +20,16 @@ def _join_versions(versions: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
+def _join_touching(versions: DataFrame, timeline: Timeline) -> DataFrame:
+    same_values, start = list(timeline.key), F.col("start_date")
+    steps = _join_versions(versions, same_values)
+    steps = timeline.with_greatest_before(steps, ["start_date"], F.col("end_date"), "reach")
+    fresh_start = F.when(F.col("reach").isNull() | (start > F.col("reach")), start)
+    steps = timeline.with_greatest_before(steps, ["start_date"], fresh_start, "earlier_start")
+    steps = steps.withColumn("start_date", F.coalesce(fresh_start, "earlier_start"))
+    return _join_versions(steps, same_values)
+
+
 def compact_history(history: DataFrame) -> DataFrame:
     """Join an order's versions with equal values wherever their intervals touch or overlap.
 
@@ -27,15 +37,8 @@ def compact_history(history: DataFrame) -> DataFrame:
     """
     rows = history.select(*VERSION_COLUMNS, F.lit(1).cast("long").alias("merged_count"))
     joinable = F.col("order_id").isNotNull() & is_ever_valid()
-    same_values, start = ["order_id", *ORDER_VALUES], F.col("start_date")
-
-    timeline = Timeline.of(rows.where(joinable), same_values)
-    steps = _join_versions(timeline.gather(rows.where(joinable)), same_values)
-    steps = timeline.with_greatest_before(steps, ["start_date"], F.col("end_date"), "reach")
-    fresh_start = F.when(F.col("reach").isNull() | (start > F.col("reach")), start)
-    steps = timeline.with_greatest_before(steps, ["start_date"], fresh_start, "earlier_start")
-    steps = steps.withColumn("start_date", F.coalesce(fresh_start, "earlier_start"))
-    return rows.where(~joinable).unionByName(_join_versions(steps, same_values))
+    timeline = Timeline.of(rows.where(joinable), ["order_id", *ORDER_VALUES])
+    return rows.where(~joinable).unionByName(timeline.per_key(rows.where(joinable), _join_touching))
 
 
 @dataclass(frozen=True)
@@ -67,8 +70,10 @@ def repair_intervals(history: DataFrame, open_end: datetime) -> Repair:
     """
     rank = ["start_date", "is_current", "end_date", *ORDER_VALUES]
     versions = with_key(history, "order_id").select(*VERSION_COLUMNS)
-    timeline = Timeline.of(versions, ["order_id"])
-    ranked = timeline.with_next(timeline.gather(versions).groupBy(*VERSION_COLUMNS).count(), rank)
+    ranked = Timeline.of(versions, ["order_id"]).per_key(
+        versions,
+        lambda rows, timeline: timeline.with_next(rows.groupBy(*VERSION_COLUMNS).count(), rank),
+    )
 
     start, next_start = F.col("start_date"), F.col("next.start_date")
     own_end = F.when(F.col("is_current"), F.lit(open_end)).otherwise(F.col("end_date"))

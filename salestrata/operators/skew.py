@@ -7,6 +7,7 @@ been aggregated on the join key.
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -43,14 +44,25 @@ def comparable_key(key: Sequence[str], *sides: DataFrame) -> list[Column]:
     return [F.col(name).cast(field.dataType) for name, field in zip(key, common, strict=True)]
 
 
-def find_hot_keys(
-    rows: DataFrame, key: Sequence[str], matched_with: DataFrame | None = None
-) -> Column | None:
-    """A test for the keys with more rows than an average shuffle partition; None if there are none.
+@dataclass(frozen=True)
+class KeyCounts:
+    """The exact number of rows, and by ``fingerprint`` about how many the largest keys have."""
 
-    This scans the key columns once. There are fewer such keys than partitions, so one row per hot
-    key can always be broadcast. The test also holds for the same keys in ``matched_with``.
-    """
+    fingerprint: Column
+    row_count: int
+    largest: dict[int, int]
+
+    def hot_among(self, tasks: int) -> Column | None:
+        """A test for the keys with more rows than an average task; None if there are none."""
+        most = max(MIN_HOT_ROWS, self.row_count / max(tasks, _FEWEST_TASKS))
+        hot = [item for item, count in self.largest.items() if count > most]
+        return self.fingerprint.isin(sorted(hot)) if hot else None
+
+
+def count_keys(
+    rows: DataFrame, key: Sequence[str], matched_with: DataFrame | None = None
+) -> KeyCounts:
+    """Count the rows and sketch their largest keys, in one scan of the key columns."""
     columns = key if matched_with is None else comparable_key(key, rows, matched_with)
     fingerprint = F.xxhash64(*columns)
     tasks = max(shuffle_partitions(rows.sparkSession), _FEWEST_TASKS)
@@ -61,9 +73,19 @@ def find_hot_keys(
         top=top,
         counters=top * _COUNTERS_PER_HOT_KEY,
     ).collect()
-    most = max(MIN_HOT_ROWS, sum(shard.row_count for shard in shards) / tasks)
-    hot = [item for shard in shards for item, count in shard.frequent if count > most]
-    return fingerprint.isin(sorted(hot)) if hot else None
+    largest = {item: count for shard in shards for item, count in shard.frequent}
+    return KeyCounts(fingerprint, sum(shard.row_count for shard in shards), largest)
+
+
+def find_hot_keys(
+    rows: DataFrame, key: Sequence[str], matched_with: DataFrame | None = None
+) -> Column | None:
+    """A test for the keys with more rows than an average shuffle partition; None if there are none.
+
+    This scans the key columns once. There are fewer such keys than partitions, so one row per hot
+    key can always be broadcast. The test also holds for the same keys in ``matched_with``.
+    """
+    return count_keys(rows, key, matched_with).hot_among(shuffle_partitions(rows.sparkSession))
 
 
 def lookup(rows: DataFrame, table: DataFrame | Measured, key: Sequence[str]) -> DataFrame:

@@ -1,13 +1,13 @@
 """Looking at a key's earlier and later rows without putting a hot key into one task."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salestrata.operators.skew import find_hot_keys
-from salestrata.session import shuffle_partitions
+from salestrata.operators.skew import count_keys
+from salestrata.session import ROWS_PER_TASK, shuffle_partitions, shuffling_into, tasks_for
 from salestrata.storage.workspace import materialize
 
 # Slices reach their tasks by hash, which evens out only if there are several for each.
@@ -40,19 +40,31 @@ class Timeline:
     ``order`` must tell apart the rows of a key, so aggregate repeats first. Nulls sort first.
 
     ``Timeline(key)`` is for rows whose number per key has a known bound; otherwise use ``of``.
+    That also counts the rows, so that more of them make more tasks rather than larger ones.
     """
 
     key: Sequence[str]
     hot: Column | None = None
+    row_count: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str]) -> "Timeline":
         """A timeline fit for these rows and for aggregates of them."""
-        return cls(key, find_hot_keys(rows, key))
+        spark, counts = rows.sparkSession, count_keys(rows, key)
+        tasks = max(shuffle_partitions(spark), tasks_for(spark, counts.row_count))
+        return cls(key, counts.hot_among(tasks), counts.row_count)
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Partition by key if no key is hot, so that all later steps share this one shuffle."""
-        return rows.repartition(*self.key) if self.hot is None else rows
+    def per_key(
+        self, rows: DataFrame, work: Callable[[DataFrame, "Timeline"], DataFrame]
+    ) -> DataFrame:
+        """Do ``work``, which treats every key by itself, on ordinary and hot keys apart.
+
+        Ordinary keys are partitioned first, so that all steps of the work share this one shuffle.
+        """
+        if self.hot is None:
+            return work(self._spread(rows, self.key), self)
+        ordinary = replace(self, hot=None).per_key(rows.where(~self.hot), work)
+        return ordinary.unionByName(work(rows.where(self.hot), replace(self, hot=F.lit(True))))
 
     def with_previous(self, rows: DataFrame, order: Sequence[str], *columns: str) -> DataFrame:
         """Add ``previous``: the order and the given columns of the row before, if there is one."""
@@ -68,6 +80,12 @@ class Timeline:
         """Add ``name``: the greatest non-null value among the key's earlier rows."""
         return self._walk(rows, order, value, name, _FORWARD)
 
+    def _spread(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Spark would size tasks by compressed bytes, which suits only rows that fit into one."""
+        if self.row_count <= ROWS_PER_TASK:
+            return rows.repartition(*by)
+        return rows.repartition(tasks_for(rows.sparkSession, self.row_count), *by)
+
     def _walk(
         self,
         rows: DataFrame,
@@ -84,17 +102,20 @@ class Timeline:
             in_one_window = way.so_far(value, self.key, order)
         if self.hot is None:
             return rows.withColumn(name, in_one_window)
-        ordinary = rows.where(~self.hot).withColumn(name, in_one_window)
+        ordinary = self._spread(rows.where(~self.hot), self.key).withColumn(name, in_one_window)
         sliced = self._walk_slices(rows.where(self.hot), order, value, name, way)
         return ordinary.unionByName(sliced)
 
     def _walk_slices(
         self, rows: DataFrame, order: Sequence[str], value: Column, name: str, way: _Direction
     ) -> DataFrame:
-        slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+        spark = rows.sparkSession
+        tasks = tasks_for(spark, self.row_count)
+        slices = _SLICES_PER_TASK * max(shuffle_partitions(spark), tasks)
         ranged = rows.repartitionByRange(slices, *self.key, *order)
         # Written down because the cuts between slices differ from one execution to the next.
-        sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+        with shuffling_into(spark, tasks):
+            sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
         sliced = sliced.withColumn("_key", F.struct(*self.key))
         piece = ["_key", "_slice"]
 
@@ -106,7 +127,8 @@ class Timeline:
             .where(F.col("_carried").isNotNull())
         )
         return (
-            sliced.withColumn(name, way.so_far(value, piece, order))
+            self._spread(sliced, piece)
+            .withColumn(name, way.so_far(value, piece, order))
             .join(F.broadcast(carried), piece, "left")
             .withColumn(name, way.across_columns(name, "_carried"))
             .drop(*piece, "_carried")

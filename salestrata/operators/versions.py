@@ -41,11 +41,12 @@ def versions_from_edits(updates: DataFrame, versioning: Versioning = Versioning(
     """Versions by the time of the edit, whether messages came late, out of order or twice."""
     key = versioning.key
     edits = with_key(updates, key).withColumnRenamed("changed_at", "seen_at")
-    timeline = Timeline.of(edits, [key])
-    states = greatest_per_key(
-        timeline.gather(edits), [key, "seen_at"], ["update_id", *versioning.values]
-    )
-    return _versions_from_states(states, timeline, versioning)
+
+    def versions_of(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        states = greatest_per_key(rows, [key, "seen_at"], ["update_id", *versioning.values])
+        return _versions_from_states(states, timeline, versioning)
+
+    return Timeline.of(edits, [key]).per_key(edits, versions_of)
 
 
 def versions_from_latest_lines(

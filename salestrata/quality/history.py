@@ -1,6 +1,7 @@
 """Checks on the gold sales history, and on what is about to be merged into it."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +14,7 @@ from salestrata.schemas import ORDER_VALUES, VERSION_COLUMNS
 from salestrata.storage.workspace import measure
 
 
-def audit_history(history: DataFrame, open_end: datetime) -> DataFrame:
-    """The orders whose versions break a rule, with the number of breaches of each.
-
-    An order has exactly one current version, which alone ends at ``open_end``. No version is
-    repeated or empty, and each starts where the earlier ones end.
-    """
-
+def _count_breaches(versions: DataFrame, timeline: Timeline, open_end: datetime) -> DataFrame:
     def copies_if(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
@@ -30,9 +25,7 @@ def audit_history(history: DataFrame, open_end: datetime) -> DataFrame:
         "empty_count": copies_if(~is_ever_valid()),
         "bad_end_count": copies_if(F.col("is_current") != (F.col("end_date") == F.lit(open_end))),
     }
-    versions = with_key(history, "order_id").select(*VERSION_COLUMNS)
-    timeline = Timeline.of(versions, ["order_id"])
-    distinct = timeline.gather(versions).groupBy(*VERSION_COLUMNS).count()
+    distinct = versions.groupBy(*VERSION_COLUMNS).count()
     starts = distinct.groupBy("order_id", "start_date").agg(
         *[count.alias(name) for name, count in counts.items()],
         F.max(F.when(is_ever_valid(), F.col("end_date"))).alias("end_date"),
@@ -43,11 +36,22 @@ def audit_history(history: DataFrame, open_end: datetime) -> DataFrame:
     lasting = F.col("version_count") - F.col("empty_count")
     early = (lasting > 0) & (F.col("start_date") < F.col("reach"))
     late = (lasting > 0) & (F.col("start_date") > F.col("reach"))
-    orders = starts.groupBy("order_id").agg(
+    return starts.groupBy("order_id").agg(
         *[F.sum(name).alias(name) for name in counts],
         (F.sum(F.greatest(lasting - 1, F.lit(0))) + F.count_if(early)).alias("overlap_count"),
         F.count_if(late).alias("gap_count"),
     )
+
+
+def audit_history(history: DataFrame, open_end: datetime) -> DataFrame:
+    """The orders whose versions break a rule, with the number of breaches of each.
+
+    An order has exactly one current version, which alone ends at ``open_end``. No version is
+    repeated or empty, and each starts where the earlier ones end.
+    """
+    versions = with_key(history, "order_id").select(*VERSION_COLUMNS)
+    timeline = Timeline.of(versions, ["order_id"])
+    orders = timeline.per_key(versions, partial(_count_breaches, open_end=open_end))
     breaches = ["repeated_count", "empty_count", "bad_end_count", "overlap_count", "gap_count"]
     return orders.where((F.col("current_count") != 1) | (F.greatest(*breaches) > 0))
 

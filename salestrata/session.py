@@ -1,13 +1,17 @@
 """Creating a Spark session, and the few session settings that the library consults."""
 
+import math
 import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Every sort and aggregation of a stage holds the task's rows in memory, uncompressed.
+ROWS_PER_TASK = 250_000
+
 
 def build_session(
     app_name: str = "salestrata", settings: Mapping[str, str] | None = None
@@ -39,6 +43,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, row_count: int, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """Enough tasks to keep the cores busy, and their average share within ``rows_per_task``."""
+    cores = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return max(cores, math.ceil(row_count / rows_per_task))
+
+
+def shuffling_into(spark: SparkSession, tasks: int) -> AbstractContextManager[None]:
+    """Give that many tasks to the aggregations that run within a ``with`` block."""
+    settings = {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return session_settings(spark, settings)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session allows in a broadcast; negative if it allows none."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
