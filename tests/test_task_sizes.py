@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salestrata.jobs.defaults import OPEN_END
+from salestrata.operators.repair import compact_history
 from salestrata.operators.timeline import Timeline
 from salestrata.quality.history import audit_history
 from salestrata.session import session_settings
@@ -61,3 +62,9 @@ def test_a_timeline_keeps_its_tasks_small_beside_a_hot_key(spark):
     followers = sums_by_task(walked, F.col("previous").isNotNull().cast("int"))
     assert timeline.hot is not None
     assert sum(followers) == ROWS - 901 and max(followers) <= MOST_ROWS_IN_A_TASK
+
+
+def test_a_long_history_is_compacted_in_small_tasks(history):
+    compacted = compact_history(history).where(F.col("merged_count") == 3)
+    versions = sums_by_task(compacted, "merged_count")
+    assert sum(versions) == ROWS and max(versions) <= MOST_ROWS_IN_A_TASK
