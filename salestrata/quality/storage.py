@@ -6,20 +6,27 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salestrata.session import shuffling_into, tasks_for
 from salestrata.storage.table import Table
+from salestrata.storage.workspace import materialize
+
+_IDS_PER_TASK = 1_000_000
 
 
 def compaction_report(silver: Table, files_before: DataFrame) -> DataFrame:
-    """Per folder: its lines, row ids and orders, its files before and now, and their size now."""
-    by = silver.current.partition_by
+    """Per folder: its lines, row ids and orders, its files before and now, and their size now.
+
+    Row ids and orders are counted one after the other, in more tasks the more lines there are.
+    """
+    spark, lines, by = silver.spark, silver.read(), silver.current.partition_by
+    row_ids = lines.groupBy(by).agg(
+        F.count("*").alias("line_count"), F.count_distinct("row_id").alias("row_id_count")
+    )
+    orders = lines.groupBy(by).agg(F.count_distinct("order_id").alias("order_count"))
+    with shuffling_into(spark, tasks_for(spark, lines.count(), _IDS_PER_TASK)):
+        counted = [materialize(row_ids), materialize(orders)]
     figures = [
-        silver.read()
-        .groupBy(by)
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct("row_id").alias("row_id_count"),
-            F.count_distinct("order_id").alias("order_count"),
-        ),
+        *counted,
         files_before.groupBy(by).agg(F.count("*").alias("files_before")),
         silver.data_files()
         .groupBy(by)

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -40,7 +40,7 @@ _MOST_PASSES = 7
 _PLAIN_INSTANTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # Opening a file per folder costs time however few the rows, so keep small writes parallel.
 _KEEP_WRITERS_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
-# With a file open for either verdict, rows needn't be sorted by it.
+# A task that writes to one or two folders keeps a file open for each, and needn't sort its rows.
 _TWO_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 # With fewer, several large folders often hash to one bucket, whose task then holds up the write.
 _FEWEST_BUCKETS = 64
@@ -207,18 +207,27 @@ class Table:
         return self._commit(replace(same, label=self.label or same.label))
 
     def compact(self, file_bytes: int = FILE_BYTES) -> Edition:
-        """Store the same rows in the same folders, in a file for every ``file_bytes`` they hold."""
+        """Store the same rows in the same folders, in a file for every ``file_bytes`` they hold.
+
+        Each file has a task to itself, which writes the rows as they arrive instead of holding
+        them for a sort.
+        """
         by = self._published().partition_by
         folder = F.struct(F.lit(0), *by).alias("_folder")
         wanted = F.greatest(F.floor(F.sum("length") / file_bytes), F.lit(1)).alias("_files")
         plan = self.data_files().groupBy(folder).agg(wanted)
         tasks = max(plan.select(F.sum("_files")).first()[0] or 0, 1)
+        files_so_far = F.sum("_files").over(Window.orderBy("_folder"))  # One row per folder.
+        plan = plan.withColumn("_first", files_so_far - F.col("_files"))
         part = F.pmod(F.xxhash64(F.struct("*").cast("string")), F.col("_files"))
         spread = self.read().select("*", folder).join(F.broadcast(plan), "_folder", "left")
-        spread = spread.withColumn("_part", F.when(F.col("_files") > 1, part))
-        rows = spread.repartition(tasks, *by, "_part").drop("_folder", "_files", "_part")
+        task = F.col("_first") + F.when(F.col("_files") > 1, part).otherwise(0)
+        spread = spread.withColumn("_task", task.cast("int")).repartitionById(tasks, "_task")
+        rows = spread.drop(*plan.columns, "_task")
         level = max((write.level for write in self.current.writes.values()), default=0) + 1
-        return self._release(self._store(rows, by, level=level))
+        with session_settings(self.spark, _TWO_OPEN_FILES):
+            edition = self._store(rows, by, level=level)
+        return self._release(edition)
 
     def changes_since(self, earlier: Edition) -> Changes | None:
         """What differs from that edition; None if it was replaced in full or has been expired."""

@@ -1,15 +1,20 @@
 """More rows make more tasks, not larger ones, however few partitions the session asks for."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from salestrata.jobs.defaults import OPEN_END
 from salestrata.operators.repair import compact_history
 from salestrata.operators.timeline import Timeline
 from salestrata.quality.history import audit_history
+from salestrata.quality.storage import compaction_report
 from salestrata.session import session_settings
+from salestrata.storage.table import Table
 from salestrata.storage.workspace import materialize
-from tests.helpers import tuples
+from tests.helpers import assert_same_rows, plan_of, tuples
 
 ROWS = 600_000
 MOST_ROWS_IN_A_TASK = 250_000
@@ -68,3 +73,42 @@ def test_a_long_history_is_compacted_in_small_tasks(history):
     compacted = compact_history(history).where(F.col("merged_count") == 3)
     versions = sums_by_task(compacted, "merged_count")
     assert sum(versions) == ROWS and max(versions) <= MOST_ROWS_IN_A_TASK
+
+
+def note_writes(monkeypatch, describe) -> list:
+    """What ``describe`` says of all rows that are written from now on, as they are written."""
+    notes, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        notes.append(describe(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return notes
+
+
+def test_each_compacted_file_has_a_task_that_need_not_sort(spark, tmp_path, monkeypatch):
+    rows = spark.range(240).selectExpr("id", "nullifzero(int(id % 24)) AS shelf")
+    table = Table(spark, str(tmp_path / "table"), ["shelf"])
+    table.publish(rows)
+
+    def describe(written):
+        open_files = int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        return sums_by_task(written, F.lit(1)), open_files > 1
+
+    writes = note_writes(monkeypatch, describe)
+    table.compact()
+    assert writes == [([10] * 24, True)]
+    assert_same_rows(table.read(), rows)
+
+
+def test_the_ids_of_many_lines_are_counted_in_several_tasks(spark, tmp_path, monkeypatch):
+    ids = ["nullifzero(id % 1000) AS row_id", "string(nullifzero(id % 10)) AS order_id"]
+    table = Table(spark, str(tmp_path / "table"), ["shelf"])
+    table.publish(spark.range(1_200_000).selectExpr(*ids, "nullifzero(int(id % 2)) AS shelf"))
+    plans = note_writes(monkeypatch, plan_of)
+    report = compaction_report(table, table.data_files())
+    shuffled_ids = r"hashpartitioning\([^)]*(?:row|order)_id[^)]*, (\d+)\)"
+    assert set(re.findall(shuffled_ids, "".join([*plans, plan_of(report)]))) == {"2"}
+    counts = report.select("shelf", "line_count", "row_id_count", "order_count")
+    assert_same_rows(counts, [(None, 600_000, 499, 4), (1, 600_000, 500, 5)])
